@@ -23,6 +23,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     )
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Compute a narrow table now and broadcast it if it has at most ``max_rows``. Otherwise return it as it was.
+
+    The planner takes a summary of a large table to be large, and would shuffle the other side of a join before
+    finding out. Checking first spares that shuffle.
+    """
+    fetched = table.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(fetched, table.schema))
+
+
 def _same_typed(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Sequence[str]:
     """Equal values of different types hash differently, which would lose matches silently."""
     for key in on:
@@ -36,27 +48,38 @@ def restrict_to(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, salts: int = 32) -> DataFrame:
-    """A left join that spreads each key over ``salts`` tasks, for streams, where adaptive execution is off."""
+def stream_lookup(
+    stream: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    max_broadcast_rows: int = 2_000_000,
+    salts: int = 16,
+) -> DataFrame:
+    """Join a narrow fixed table onto a stream, where no adaptive execution splits hot keys.
+
+    The table is counted, and broadcast if it is short enough. Otherwise each key's rows are spread over ``salts``
+    tasks by their ``spread_by`` column.
+    """
+    if table.count() <= max_broadcast_rows:
+        return stream.join(F.broadcast(table), list(on), how)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).join(copies, [*on, "_salt"], "left").drop("_salt")
+    return stream.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def range_join(points: DataFrame, ranges: DataFrame, at: str, first: str, last: str, bucket_days: int = 16) -> DataFrame:
+def range_join(
+    points: DataFrame, ranges: DataFrame, at: str, first: str, last: str, keep_empty: bool = False, bucket_days: int = 16
+) -> DataFrame:
     """Pair each point with every range that holds its date or time ``at``, both ends included.
 
     Ranges are cut into buckets of days and joined on the bucket, so a point meets only the ranges around it.
+    With ``keep_empty``, a range's buckets without points stay as rows with a null point.
     """
 
     def bucket(moment: str) -> Column:
         return F.floor(F.unix_date(F.col(moment).cast("date")) / bucket_days)
 
-    pieces = ranges.filter(F.col(first) <= F.col(last)).withColumn(
-        "_bucket", F.explode(F.sequence(bucket(first), bucket(last)))
-    )
-    return (
-        points.withColumn("_bucket", bucket(at))
-        .join(pieces, "_bucket")
-        .filter(F.col(at).between(F.col(first), F.col(last)))
-        .drop("_bucket")
-    )
+    pieces = ranges.withColumn("_bucket", F.explode(F.sequence(bucket(first), F.greatest(bucket(first), bucket(last)))))
+    holds = (F.col("_bucket") == bucket(at)) & F.col(at).between(F.col(first), F.col(last))
+    return points.join(pieces, holds, "right" if keep_empty else "inner").drop("_bucket")

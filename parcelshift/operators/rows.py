@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from parcelshift.functions.columns import all_of, indicator
 
@@ -63,6 +66,21 @@ def stack(*tables: DataFrame, distinct: bool = False) -> DataFrame:
     return stacked.distinct() if distinct else stacked
 
 
+def with_every_label(summary: DataFrame, labels: Mapping[str, Sequence[object]], zero: Sequence[str] = ()) -> DataFrame:
+    """Give a summary a row for every combination of labels. Added rows are null but for the ``zero`` columns."""
+    expected = summary.sparkSession.range(1, numPartitions=1).drop("id")
+    for name, values in labels.items():
+        expected = expected.withColumn(name, F.explode(F.lit(list(values))))
+    return expected.join(summary, list(labels), "left").fillna(0, list(zero))
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
+    """A few rows computed in Python, such as a model's coefficients, as a DataFrame."""
+    fields = DataType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a list that is short by nature, such as sites or calendar dates, and fail if it is not."""
     fetched = rows.limit(limit + 1).collect()

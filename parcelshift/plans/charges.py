@@ -14,6 +14,7 @@ from parcelshift.settings import Scope, Study
 from parcelshift.sources.tables import Sources
 
 COMPONENTS = ("base_cost", "fuel_surch", "residential_surch", "handling_surch")
+RANKED_AMOUNTS = ("rank_amount", "cost", *COMPONENTS)
 WEIGHTS = ("bill_weight", "actual_weight", "dim_weight")
 
 
@@ -99,7 +100,7 @@ def carrier_charges(sources: Sources, study: Study) -> DataFrame:
     return stack(*(lines.select(F.lit(carrier).alias("carrier"), "*") for carrier, lines in by_carrier.items()))
 
 
-def ranked_line(amounts: tuple[str, ...], weights: tuple[str, ...]) -> Column:
+def ranked_line(amounts: tuple[str, ...] = RANKED_AMOUNTS, weights: tuple[str, ...] = WEIGHTS) -> Column:
     """An invoice line as a struct whose maximum over a package is its main line.
 
     Lines compare by the amounts, in cents, and then by the weights. A null ranks below any value.

@@ -58,7 +58,8 @@ def latest_week_supply(weekly_supply: DataFrame) -> DataFrame:
 def with_inspections(facts: DataFrame, inspections: DataFrame) -> DataFrame:
     """Add what a shipment inspection system measured and estimated for each order.
 
-    A package inspected several times counts once, with its highest measured cost.
+    A package inspected several times counts once, with its highest measured cost. Costs per package divide by
+    the inspected packages, and the totals add the order's variable cost.
     """
     readings = ("measured_cost", "estimated_cost", "measured_weight", "units")
     packages = keep_first(
@@ -72,6 +73,12 @@ def with_inspections(facts: DataFrame, inspections: DataFrame) -> DataFrame:
             cpo_est_shipment_inspector=F.sum("estimated_cost"),
             ship_weight_si=F.sum("measured_weight"),
             upo_si=F.sum("units"),
+            num_shipments_si=F.count("*"),
         )
     )
-    return facts.join(orders, "order_id", "left")
+    derived = {}
+    for basis in ("shipment_inspector", "est_shipment_inspector"):
+        derived[f"cpp_{basis}"] = f"try_divide(cpo_{basis}, num_shipments_si)"
+        derived[f"tcpo_{basis}"] = f"cpo_{basis} + vcpo"
+        derived[f"tcpp_{basis}"] = f"try_divide(cpo_{basis} + vcpo, num_shipments_si)"
+    return facts.join(orders, "order_id", "left").select("*", *named(**derived))

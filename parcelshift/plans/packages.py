@@ -12,24 +12,25 @@ from parcelshift.functions.carriers import SERVICES, carrier_family
 from parcelshift.functions.columns import named
 from parcelshift.operators.periods import in_padded_days
 from parcelshift.operators.rows import scope_filter
-from parcelshift.plans.charges import COMPONENTS, WEIGHTS, ranked_line
+from parcelshift.plans.charges import COMPONENTS, ranked_line
 from parcelshift.plans.keys import PACKAGE
 from parcelshift.plans.sites import SiteNetwork
 from parcelshift.settings import CostRules, Period, Scope, Study
 
 
-def shipment_details(lines: DataFrame, products: DataFrame, sites: SiteNetwork, scope: Scope) -> DataFrame:
-    """Tracked, cartonized lines of known products that eligible sites shipped, each with its products' volume."""
+def lines_in_scope(lines: DataFrame, sites: SiteNetwork, scope: Scope) -> DataFrame:
+    """The tracked, cartonized shipment lines of the business unit that eligible sites shipped."""
     tracked = lines.withColumnRenamed("shipment_tracking_number", "tracking_number").filter(
         "tracking_number IS NOT NULL AND cartonization_flag"
     )
-    in_scope = scope_filter(tracked, allow={"product_company_description": [scope.business_unit]})
+    of_unit = scope_filter(tracked, allow={"product_company_description": [scope.business_unit]})
+    return sites.keep_eligible(of_unit, "ffmcenter_name")
+
+
+def shipment_details(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Keep the lines of known products, and add the volume that each line takes up."""
     unit_volume = volume("product_length", "product_width", "product_height")
-    return (
-        sites.keep_eligible(in_scope, "ffmcenter_name")
-        .join(products, "product_part_number")
-        .withColumn("line_volume", unit_volume * F.col("shipment_quantity"))
-    )
+    return lines.join(products, "product_part_number").withColumn("line_volume", unit_volume * F.col("shipment_quantity"))
 
 
 def collapse_packages(details: DataFrame, periods: Sequence[Period], scope: Scope) -> DataFrame:
@@ -55,9 +56,7 @@ def main_invoice_lines(charges: DataFrame, periods: Sequence[Period], scope: Sco
     Carriers are columns so that the result is partitioned like the packages and joins them without a shuffle.
     """
     padding = scope.padding_days
-    lines = charges.filter("tracking_number IS NOT NULL").withColumn(
-        "line", ranked_line(("rank_amount", "cost", *COMPONENTS), WEIGHTS)
-    )
+    lines = charges.filter("tracking_number IS NOT NULL").withColumn("line", ranked_line())
     return (
         in_padded_days(lines, "charge_date", periods, padding, padding, always=F.col("carrier") == "usps")
         .groupBy(*PACKAGE)

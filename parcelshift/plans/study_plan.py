@@ -15,7 +15,7 @@ from parcelshift.plans.keys import ORDER
 from parcelshift.plans.order_costs import order_costs
 from parcelshift.plans.sites import SiteNetwork
 from parcelshift.settings import Period, Study
-from parcelshift.sources.tables import Sources
+from parcelshift.sources.tables import Data, Sources
 
 INVOICE_TABLES = ("fedex_invoices", "ontrac_invoices", "usps_invoices")
 COST_TABLES = ("locations", "products", "order_items", "shipment_lines", *INVOICE_TABLES, "predicted_costs")
@@ -34,8 +34,8 @@ class StudyPlan:
         self.periods = periods or study.periods
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, study: Study) -> StudyPlan:
-        return cls(Sources.from_folder(spark, data_dir), study)
+    def of(cls, spark: SparkSession, data: Data, study: Study) -> StudyPlan:
+        return cls(Sources.of(spark, data), study)
 
     @cached_property
     def sites(self) -> SiteNetwork:
@@ -55,8 +55,8 @@ class StudyPlan:
 
     @cached_property
     def shipment_details(self) -> DataFrame:
-        lines, products = self.sources["shipment_lines"], self.sources["products"]
-        return packages.shipment_details(lines, products, self.sites, self.study.scope)
+        lines = packages.lines_in_scope(self.sources["shipment_lines"], self.sites, self.study.scope)
+        return packages.shipment_details(lines, self.sources["products"])
 
     @cached_property
     def packages(self) -> DataFrame:
@@ -71,10 +71,13 @@ class StudyPlan:
     def predicted_charges(self) -> DataFrame:
         return charges.predicted_charges(self.sources["predicted_costs"], self.study.scope)
 
+    @cached_property
+    def main_invoice_lines(self) -> DataFrame:
+        return packages.main_invoice_lines(self.carrier_charges, self.periods, self.study.scope)
+
     @cached_property
     def invoiced_packages(self) -> DataFrame:
-        main_lines = packages.main_invoice_lines(self.carrier_charges, self.periods, self.study.scope)
-        return packages.attach_invoice(self.packages, main_lines)
+        return packages.attach_invoice(self.packages, self.main_invoice_lines)
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -92,11 +95,14 @@ class StudyPlan:
 
     @cached_property
     def order_costs(self) -> DataFrame:
-        """Lines, invoices and predictions are each shuffled once, by package, and meet the batches only as orders."""
         self.sources.open(*COST_TABLES)
-        pooled = packages.pool_predictions(self.predictions).hint("merge")
-        predicted = packages.attach_predictions(self.invoiced_packages, pooled)
+        return self.order_costs_of(self.packages)
+
+    def order_costs_of(self, package_rows: DataFrame) -> DataFrame:
+        """Lines, invoices and predictions are each shuffled once, by package, and meet the batches only as orders."""
         rules = self.study.cost_rules
+        invoiced = packages.attach_invoice(package_rows, self.main_invoice_lines)
+        predicted = packages.attach_predictions(invoiced, packages.pool_predictions(self.predictions).hint("merge"))
         return order_costs(packages.reconcile(predicted, rules), self.latest_batch, rules)
 
     @cached_property
@@ -116,9 +122,13 @@ class StudyPlan:
     def listings(self) -> DataFrame:
         return supply.listing_sites(self.on_period_days(self.sources["assortment"], "inv_date"), self.sites)
 
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return self.sources["batch_inventory"]
+
     @cached_property
     def stock(self) -> DataFrame:
-        return supply.stocking_sites(self.sources["batch_inventory"], self.sites)
+        return supply.stocking_sites(self.inventory, self.sites)
 
     def product_supply(self, listings: DataFrame | None = None, stock: DataFrame | None = None) -> DataFrame:
         return supply.product_supply(self.latest_lines, self.zone_rings, self.sites, listings, stock)
@@ -130,7 +140,14 @@ class StudyPlan:
     @cached_property
     def order_facts(self) -> DataFrame:
         self.sources.open(*COST_TABLES, *NETWORK_TABLES)
-        return facts.order_facts(self.order_costs, self.route_features, self.order_supply)
+        return self.order_facts_of(self.order_costs, self.order_supply)
+
+    def order_facts_of(self, costs: DataFrame, order_supply: DataFrame) -> DataFrame:
+        """Order facts from the given parts, with the inspector's columns if the study's cost basis needs them."""
+        rows = facts.order_facts(costs, self.route_features, order_supply)
+        if self.study.outcomes.basis.startswith("inspector"):
+            return facts.with_inspections(rows, self.sources["inspections"])
+        return rows
 
     def on_period_days(self, snapshots: DataFrame, day: str) -> DataFrame:
         """Keep the snapshots of the days that some period touches."""

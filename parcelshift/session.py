@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,3 +45,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit independent Spark work for all items at once, under the caller's job group, and wait for it."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [result.result() for result in pending]

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelshift.session import concurrently
 from parcelshift.sources.schemas import conform
 
 
@@ -27,8 +26,11 @@ class Sources:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Sources:
-        return cls(lambda table: spark.read.parquet(table_path(data_dir, table)))
+    def of(cls, spark: SparkSession, data: Data) -> Sources:
+        """The given sources, or the Parquet tables in the given folder."""
+        if isinstance(data, Sources):
+            return data
+        return cls(lambda table: spark.read.parquet(table_path(data, table)))
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from elsewhere, such as a database."""
@@ -36,10 +38,12 @@ class Sources:
 
     def open(self, *tables: str) -> None:
         """Open and check several tables at once, since listing files and reading footers is mostly waiting."""
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(inheritable_thread_target(SparkSession.active())(self.__getitem__), tables))
+        concurrently(self.__getitem__, [table for table in tables if table not in self._opened])
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = conform(self._load(table), table)
         return self._opened[table]
+
+
+Data = str | Sources

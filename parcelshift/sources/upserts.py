@@ -20,29 +20,36 @@ class KeyedTable:
     them the next one writes a new full copy, which keeps reads quick. Keys must not be null.
     """
 
-    def __init__(self, root: SharedPath, keys: Sequence[str], max_upserts: int = 64) -> None:
+    def __init__(
+        self, root: SharedPath, keys: Sequence[str], max_upserts: int = 64, empty_schema: StructType | None = None
+    ) -> None:
         self.root = root
         self.keys = list(keys)
         self.max_upserts = max_upserts
+        self.empty_schema = empty_schema
 
     def save(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, whole=True, batch_id=None)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert rows, replacing saved rows with the same keys. Repeating an upsert changes nothing.
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Insert rows in place of saved rows with the same keys, and return them as saved.
 
-        ``batch_id`` is noted with the files, to trace them to the micro-batch that wrote them.
+        Repeating an upsert changes nothing. ``batch_id`` is noted with the files, to trace them to a micro-batch.
         """
         versions = versions_in_use(self.root)
-        self._write(rows, whole=not versions, batch_id=batch_id)
+        saved = self._write(rows, whole=not versions, batch_id=batch_id)
         if len(versions) > self.max_upserts:
             self.save(self.read())
+        return saved
 
     def read(self) -> DataFrame:
+        """The current row of every key. Before the first write this fails, unless ``empty_schema`` was given."""
         versions = versions_in_use(self.root)
         if not versions:
-            raise FileNotFoundError(f"nothing is saved in {self.root}")
+            if self.empty_schema is None:
+                raise FileNotFoundError(f"nothing is saved in {self.root}")
+            return self.root.spark.createDataFrame([], self.empty_schema)
         *upserts, full_copy = versions
         schema = StructType.fromJson(versions[0].notes["schema"])
         saved = self._scan([full_copy], schema)
@@ -55,6 +62,7 @@ class KeyedTable:
         reader = self.root.spark.read.schema(schema).option("basePath", str(self.root))
         return reader.parquet(*(str(version.folder) for version in versions))
 
-    def _write(self, rows: DataFrame, whole: bool, batch_id: int | None) -> None:
+    def _write(self, rows: DataFrame, whole: bool, batch_id: int | None) -> DataFrame:
         with new_version(self.root, whole=whole, batch_id=batch_id, schema=rows.schema.jsonValue()) as folder:
             rows.write.parquet(str(folder))
+        return self.root.spark.read.schema(rows.schema).parquet(str(folder))
