@@ -14,6 +14,10 @@ _PACKAGES = ("parcelshift.jobs", "parcelshift.streaming")
 _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    return set(_statements())
+
+
 def definition(name: str) -> str:
     """A statement over the source tables alone that computes the named result."""
     return compose(_statements()[name])

@@ -1,4 +1,4 @@
-"""Probability distributions as column expressions."""
+"""Moments and probability distributions as column expressions."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ from parcelshift.functions.columns import Expression, as_column
 Z_95 = 1.959964
 
 
+def population_variance(column: str) -> str:
+    """A SQL aggregate that is exactly 0 for a constant, so that dividing by it can give null rather than noise."""
+    return f"if(min({column}) < max({column}), var_pop({column}), 0)"
+
+
 def normal_cdf(z: Expression) -> Column:
     """The standard normal probability below ``z``, accurate far into the tails.
 

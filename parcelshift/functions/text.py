@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelshift.functions.columns import Expression, any_of, as_column
+from parcelshift.functions.columns import Expression, as_column
 
-PADDING = " \t\n\r"
+# Space, tab and line breaks, as Spark SQL escapes them.
+_PADDING = (" ", r"\t", r"\n", r"\r")
 
 
-def trimmed(column: Expression) -> Column:
-    """Text without leading and trailing spaces, tabs and line breaks."""
-    return F.btrim(as_column(column), F.lit(PADDING))
+def trimmed(column: str) -> Column:
+    """Text without leading and trailing spaces, tabs and line breaks.
 
+    Trimming a set of characters is slow and most codes are clean, so it is done only where there is padding.
+    """
+    return F.expr(f"if({_padded(column)}, btrim({column}, '{''.join(_PADDING)}'), {column})")
 
-def is_padded(column: Expression) -> Column:
+
+def is_padded(column: str) -> Column:
     """Whether text begins or ends with a space, tab or line break."""
-    text = as_column(column)
-    return any_of(text.startswith(pad) | text.endswith(pad) for pad in PADDING)
+    return F.expr(_padded(column))
+
+
+def _padded(column: str) -> str:
+    return " OR ".join(f"{test}({column}, '{pad}')" for test in ("startswith", "endswith") for pad in _PADDING)
 
 
 def fingerprint(key: Expression, seed: int = 0) -> Column:

@@ -13,6 +13,7 @@ from parcelshift.functions.columns import indicator, named
 from parcelshift.jobs.packages import best_invoices
 from parcelshift.jobs.preparation import model_plan
 from parcelshift.operators.comparison import ARM_SIZES, bootstrap_difference, mann_whitney, mean_difference
+from parcelshift.operators.rows import with_every_label
 from parcelshift.plans import analysis
 from parcelshift.plans.charges import COMPONENTS, priced_predictions
 from parcelshift.plans.keys import ORDER
@@ -67,9 +68,9 @@ def cost_basis_sensitivity(spark: SparkSession, data: Data, study: Study = DEFAU
 
     Each order is cleaned anew under each of the eight settings, all in one pass over the facts.
     """
-    switches, replaceable = ("basis", "with_variable_cost", "with_packaging"), BASIS_COLUMNS["predicted"]
-    variants = []
-    for setting in product(("invoice", "predicted"), (True, False), (True, False)):
+    switches = {"basis": ("invoice", "predicted"), "with_variable_cost": (True, False), "with_packaging": (True, False)}
+    replaceable, variants = BASIS_COLUMNS["predicted"], []
+    for setting in product(*switches.values()):
         sources = basis_substitutions(replace(study.outcomes, basis=setting[0], with_variable_cost=setting[1]))
         columns = {name: sources.get(name, name) for name in replaceable} | dict(zip(switches, map(F.lit, setting)))
         variants.append(F.struct(*named(**columns)))
@@ -83,7 +84,8 @@ def cost_basis_sensitivity(spark: SparkSession, data: Data, study: Study = DEFAU
     )
     packaging = indicator("with_packaging") * study.outcomes.packaging_cost
     orders = keep_clean(check_orders(label_orders(selected, study), packaging))
-    return mean_difference(orders, METRICS, by=switches).drop("mean_treated", "mean_control")
+    differences = mean_difference(orders, METRICS, by=list(switches)).drop("mean_treated", "mean_control")
+    return with_every_label(differences, {**switches, "metric": METRICS}, zero=list(ARM_SIZES))
 
 
 def site_rank_tests(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -87,7 +87,7 @@ def approx_distinct_orders(spark: SparkSession, data: Data, study: Study = DEFAU
     )
 
 
-def product_demand(spark: SparkSession, data: Data, study: Study) -> DataFrame:
+def product_demand(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One series per product: its distinct orders per local date, with the ``weekend`` flag as a regressor."""
     daily = (
         Sources.of(spark, data)["order_items"]

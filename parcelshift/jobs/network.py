@@ -13,13 +13,14 @@ from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.operators.joins import lookup
 from parcelshift.plans import routes, supply
 from parcelshift.plans.routing import with_product_count
+from parcelshift.plans.sites import SiteNetwork
 from parcelshift.plans.study_plan import StudyPlan
 from parcelshift.settings import DEFAULT_STUDY, Period, Study
-from parcelshift.sources.database import Database
+from parcelshift.sources.database import Database, may_contain
 from parcelshift.sources.extracts import Extracts
-from parcelshift.sources.schemas import SCHEMAS
+from parcelshift.sources.schemas import SCHEMAS, conform
 from parcelshift.sources.scratch import materialize
-from parcelshift.sources.tables import Data, Sources
+from parcelshift.sources.tables import Data
 
 
 def lowest_zone_routes(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -102,11 +103,9 @@ def database_route_extract(
     routes_table: str = "routes",
 ) -> DataFrame:
     """Fetch the distinct routes of eligible sites, week by week in parallel. The sites come from the warehouse."""
+    locations = warehouse.read_query(f"SELECT {', '.join(SCHEMAS['locations'])} FROM {locations_table}")
+    sites = SiteNetwork.from_locations(conform(locations, "locations"), study.scope)
     weeks = [(week.start, week.end) for week in dates.weeks(clip=True)]
-    # Databases may ignore case or trailing spaces in the filter pushed down to them, so Spark compares the bytes too.
-    exact_type = F.col("itemtype").cast("binary") == F.lit(study.scope.route_item_type.encode())
-    tables = {
-        "locations": warehouse.read_query(f"SELECT {', '.join(SCHEMAS['locations'])} FROM {locations_table}"),
-        "routes": routing.read_date_ranges(routes_table, "route_date", weeks).filter(exact_type),
-    }
-    return StudyPlan(Sources(tables.__getitem__), study).routes.distinct()
+    wanted = f"{may_contain('itemtype', [study.scope.route_item_type])} AND {may_contain('fcname', sites.codes)}"
+    fetched = conform(routing.read_date_ranges(routes_table, "route_date", weeks, wanted), "routes")
+    return routes.eligible_routes(fetched, sites, study.scope).distinct()

@@ -12,7 +12,6 @@ from parcelshift.functions.columns import named
 from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.plans import charges, sites
 from parcelshift.plans.charges import COMPONENTS, WEIGHTS
-from parcelshift.plans.keys import PACKAGE
 from parcelshift.plans.packages import attach_predictions
 from parcelshift.plans.study_plan import StudyPlan
 from parcelshift.settings import DEFAULT_STUDY, Study
@@ -83,7 +82,7 @@ def package_predictions(
     plan = StudyPlan.of(spark, data, study)
     predicted = attach_predictions(plan.with_batch(plan.packages), plan.predictions)
     predicted = materialize(predicted.select(*PREDICTION_COLUMNS))
-    repeated = predicted.groupBy(*PACKAGE).agg(F.count("*").alias("n_predictions")).filter("n_predictions > 1")
+    repeated = predicted.groupBy("period", "tracking_number").agg(F.count("*").alias("n_predictions")).filter("n_predictions > 1")
     with StudyFolder(spark, study, output).new_results("repeated_predictions") as report:
         repeated.write.parquet(str(report))
     if n_repeated := spark.read.schema(repeated.schema).parquet(str(report)).count():

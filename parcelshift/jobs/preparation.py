@@ -27,8 +27,9 @@ LIGHT_ORDER_STUDY = replace(DEFAULT_STUDY, outcomes=Outcomes(row_filter="actual_
 
 
 def model_plan(spark: SparkSession, data: Data, study: Study) -> ModelPlan:
-    """The way to the model table straight from the sources."""
-    return ModelPlan(StudyPlan.of(spark, data, study).order_facts, study)
+    """The way to the model table, from saved facts if the data comes with them and otherwise from the sources."""
+    plan = StudyPlan.of(spark, data, study)
+    return ModelPlan(plan.order_facts, study, saved=plan.sources.saved_facts is not None)
 
 
 def export_model_table(plan: ModelPlan, folder: SharedPath) -> None:
@@ -47,9 +48,9 @@ def labelled_orders(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
 
 def model_table(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, output: str | None = None) -> DataFrame:
     """Clean the labelled orders, add packaging, scale the covariates and export the result as CSV."""
-    facts = StudyPlan.of(spark, data, study).order_facts
-    is_filtered = bool(study.outcomes.row_filter)
-    plan = ModelPlan(materialize(facts) if is_filtered else facts, study, saved=is_filtered)
+    plan = model_plan(spark, data, study)
+    if study.outcomes.row_filter and not plan.saved:
+        plan = ModelPlan(materialize(plan.facts), study, saved=True)
     with StudyFolder(spark, study, output).new_results("model_table") as folder:
         export_model_table(plan, folder)
     return plan.table.selectExpr(*MODEL_COLUMNS)

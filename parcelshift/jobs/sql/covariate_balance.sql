@@ -18,5 +18,6 @@ SELECT covariate, min(mean) FILTER (treated = 1) AS mean_treated, min(mean) FILT
     (mean_treated - mean_control) / nullif(sqrt(avg(variance)), 0) AS std_difference,
     (min(weighted_mean) FILTER (treated = 1) - min(weighted_mean) FILTER (treated = 0)) / nullif(sqrt(avg(variance)), 0)
         AS weighted_std_difference
-FROM arms
+FROM (SELECT column_name AS covariate FROM (DESCRIBE SELECT * EXCLUDE (treated, weight) FROM weighted))
+LEFT JOIN arms USING (covariate)
 GROUP BY covariate

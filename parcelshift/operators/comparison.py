@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelshift.functions.amounts import whole_units
 from parcelshift.functions.columns import named, rows_by_label
-from parcelshift.functions.distributions import normal_cdf, poisson_draw
+from parcelshift.functions.distributions import normal_cdf, poisson_draw, population_variance
 from parcelshift.operators.ranking import total_before
 from parcelshift.operators.rows import with_every_label
 
@@ -124,21 +124,16 @@ def bootstrap_difference(
 
 def covariate_balance(rows: DataFrame, covariates: Sequence[str], propensity: str = "m") -> DataFrame:
     """The standardized difference between the arms in each covariate, plain and inverse-propensity weighted."""
-
-    def per_arm(name: str) -> dict[str, str]:
-        return {
-            "mean": f"avg({name})",
-            "variance": f"if(min({name}) < max({name}), var_pop({name}), 0)",
-            "weighted_mean": f"sum({name} * weight) / sum(weight)",
-        }
-
+    values = rows.selectExpr(
+        "treated", f"1 / if(treated = 1, {propensity}, 1 - {propensity}) AS weight", *(f"double({x}) AS {x}" for x in covariates)
+    )
     arms = (
-        rows.withColumn("weight", F.expr(f"1 / if(treated = 1, {propensity}, 1 - {propensity})"))
-        .groupBy("treated")
-        .agg(rows_by_label("covariate", {name: per_arm(name) for name in covariates}))
+        values.unpivot(["treated", "weight"], list(covariates), "covariate", "x")
+        .groupBy("covariate", "treated")
+        .agg(*named(mean="avg(x)", variance=population_variance("x"), weighted_mean="sum(x * weight) / sum(weight)"))
     )
     plain, weighted, spread = arm_means("mean"), arm_means("weighted_mean"), "sqrt(avg(variance))"
-    return arms.groupBy("covariate").agg(
+    balance = arms.groupBy("covariate").agg(
         *named(
             mean_treated=plain["mean_treated"],
             mean_control=plain["mean_control"],
@@ -146,3 +141,4 @@ def covariate_balance(rows: DataFrame, covariates: Sequence[str], propensity: st
             weighted_std_difference=f"try_divide({weighted['difference']}, {spread})",
         )
     )
+    return with_every_label(balance, {"covariate": covariates})

@@ -1,62 +1,60 @@
 """Assigning rows to periods.
 
 Each function keeps the rows that fall in some period and names it in a ``period`` column, repeating a row
-that falls in several. All periods thus share one scan, and the overall range is pushed down to it.
+that falls in several. All periods thus share one scan, and their ranges are pushed down to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime, time, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from parcelshift.functions.dates import wall_time
 from parcelshift.settings import Clock, Period
 
 
 def in_local_hours(rows: DataFrame, utc_time: str, periods: Sequence[Period], clock: Clock) -> DataFrame:
     """A period runs from the clock's start hour on its first date up to the end hour on its last."""
     bounds = {p.name: (clock.to_utc(p.start, clock.start_hour), clock.to_utc(p.end, clock.end_hour)) for p in periods}
-    return _assign(rows, utc_time, bounds, wall_time)
+    return _assign(rows, utc_time, bounds)
 
 
 def in_local_days(rows: DataFrame, utc_time: str, periods: Sequence[Period], clock: Clock) -> DataFrame:
     """A period covers whole local days, its first and last included."""
     bounds = {p.name: (clock.to_utc(p.start), clock.to_utc(p.end + timedelta(days=1))) for p in periods}
-    return _assign(rows, utc_time, bounds, wall_time)
+    return _assign(rows, utc_time, bounds)
 
 
 def in_padded_days(
-    rows: DataFrame, dated: str, periods: Sequence[Period], before: int = 0, after: int = 0, always: Column | None = None
+    rows: DataFrame, dated: str, periods: Sequence[Period], before: int = 0, after: int = 0, always: str = "false"
 ) -> DataFrame:
-    """A period covers its whole days and some more on either side. Rows that meet ``always`` are in every period.
+    """A period covers its whole days and some more on either side.
 
-    ``dated`` is a date or a local wall time.
+    ``dated`` is a date or a local wall time. Rows that meet the SQL condition ``always`` are in every period.
     """
     bounds = {p.name: (p.start - timedelta(days=before), p.end + timedelta(days=after + 1)) for p in periods}
-    return _assign(rows, dated, bounds, F.lit if rows.schema[dated].dataType == DateType() else _midnight, always)
+    return _assign(rows, dated, bounds, always)
 
 
-def _midnight(day: date) -> Column:
-    return wall_time(datetime.combine(day, time()))
+def _assign(rows: DataFrame, column: str, bounds: Mapping[str, tuple[date, date]], always: str = "false") -> DataFrame:
+    kind = rows.schema[column].dataType.simpleString()
 
+    def within(start: date, stop: date) -> str:
+        return f"({always}) OR ({column} >= {kind} '{start}' AND {column} < {kind} '{stop}')"
 
-def _assign(
-    rows: DataFrame,
-    column: str,
-    bounds: Mapping[str, tuple[date, date]],
-    literal: Callable[..., Column],
-    always: Column | None = None,
-) -> DataFrame:
-    def within(start: date, stop: date) -> Column:
-        inside = (F.col(column) >= literal(start)) & (F.col(column) < literal(stop))
-        return inside if always is None else always | inside
-
-    starts, stops = zip(*bounds.values())
-    names = F.array(*(F.when(within(start, stop), name) for name, (start, stop) in bounds.items()))
-    return (
-        rows.filter(within(min(starts), max(stops))).withColumn("period", F.explode(names)).filter("period IS NOT NULL")
-    )
+    names = F.array(*(F.when(F.expr(within(*ends)), name) for name, ends in bounds.items()))
+    in_some_period = " OR ".join(within(*ends) for ends in _joined(list(bounds.values())))
+    return rows.filter(in_some_period).select("*", F.explode(names).alias("period")).filter("period IS NOT NULL")
+
+
+def _joined(ranges: list[tuple[date, date]]) -> list[tuple[date, date]]:
+    """Half-open ranges with those that touch or overlap made one."""
+    joined: list[tuple[date, date]] = []
+    for start, stop in sorted(ranges):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], stop))
+        else:
+            joined.append((start, stop))
+    return joined

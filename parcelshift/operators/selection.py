@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import indicator, named, translate
+from parcelshift.functions.distributions import population_variance
 from parcelshift.learners.base import Fit, Learner, fit_models
 from parcelshift.operators.folds import for_other_folds
 from parcelshift.operators.rows import with_every_label
@@ -16,16 +17,11 @@ from parcelshift.operators.rows import with_every_label
 _R_SQUARED = "1 - try_divide(mse, y_variance)"
 
 
-def _variance(column: str) -> str:
-    """The population variance, exactly 0 for a constant."""
-    return f"if(min({column}) < max({column}), var_pop({column}), 0)"
-
-
 def fold_metrics(predictions: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """Mean squared error and R-squared per group and fold. R-squared is null where the label is constant."""
     return (
         predictions.groupBy(*by, "fold")
-        .agg(*named(n_rows="count(*)", mse=f"avg(pow({prediction} - {label}, 2))", y_variance=_variance(label)))
+        .agg(*named(n_rows="count(*)", mse=f"avg(pow({prediction} - {label}, 2))", y_variance=population_variance(label)))
         .withColumn("r2", F.expr(_R_SQUARED))
         .drop("y_variance")
     )
@@ -43,8 +39,8 @@ def line_fold_metrics(rows: DataFrame, x: str, y: str, folds: int = 5) -> DataFr
             x_max=f"max({x})",
             x_mean=f"avg({x})",
             y_mean=f"avg({y})",
-            x_variance=_variance(x),
-            y_variance=_variance(y),
+            x_variance=population_variance(x),
+            y_variance=population_variance(y),
             covariance=f"covar_pop({x}, {y})",
         )
     )

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from parcelshift.learners.base import Fit, Learner
 from parcelshift.learners.blocks import ArrayModel
 from parcelshift.learners.boosting import BoostedTrees
 from parcelshift.learners.linear import Regression
+from parcelshift.learners.mllib import MllibLearner
 from parcelshift.operators.comparison import ARM_SIZES, mann_whitney, mean_difference
 from parcelshift.operators.crossfit import clip_propensity, nuisance_fits, stratum_predictions
 from parcelshift.operators.effects import by_metric, treatment_effects, with_effect_score
@@ -85,19 +88,28 @@ def sparse_logistic(penalty: float = 1.0) -> Regression:
     return Regression(logistic=True, l1=penalty)
 
 
+def outcome_learner(estimation: Estimation) -> Learner:
+    trees, depth = estimation.outcome_trees, estimation.outcome_depth
+    if estimation.trainer == "mllib":
+        return MllibLearner(GBTRegressor(maxIter=trees, maxDepth=depth, minInstancesPerNode=3, seed=estimation.seed))
+    return BoostedTrees(trees, depth)
+
+
 def propensity_learner(estimation: Estimation) -> Learner:
+    """Boosted propensities use shallow trees with large leaves, because overconfident ones inflate the error."""
+    trees = estimation.propensity_trees
     if estimation.propensity_model == "logistic":
         return sparse_logistic()
-    return BoostedTrees(estimation.propensity_trees, max_depth=3, logistic=True, min_leaf_weight=5.0)
+    if estimation.trainer == "mllib":
+        return MllibLearner(GBTClassifier(maxIter=trees, maxDepth=3, minInstancesPerNode=20, seed=estimation.seed))
+    return BoostedTrees(trees, max_depth=3, logistic=True, min_leaf_weight=5.0)
 
 
-def crossfit_plan(estimation: Estimation) -> list[Fit]:
-    """The models that the settings call for, per fold."""
-    outcome_learner = BoostedTrees(estimation.outcome_trees, estimation.outcome_depth)
+def crossfit_plan(estimation: Estimation, outcome: Learner | None = None, propensity: Learner | None = None) -> list[Fit]:
+    """The models to fit per fold, with the given learners or else those that the settings call for."""
+    learners = outcome or outcome_learner(estimation), propensity or propensity_learner(estimation)
     arms = (0,) if estimation.estimand == "ATTE" else (0, 1)
-    return nuisance_fits(
-        METRICS, covariates(estimation), outcome_learner, propensity_learner(estimation), estimation.folds, arms
-    )
+    return nuisance_fits(METRICS, covariates(estimation), *learners, estimation.folds, arms)
 
 
 def diagnostic_fit(estimation: Estimation) -> Fit:

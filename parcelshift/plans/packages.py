@@ -58,7 +58,7 @@ def main_invoice_lines(charges: DataFrame, periods: Sequence[Period], scope: Sco
     padding = scope.padding_days
     lines = charges.filter("tracking_number IS NOT NULL").withColumn("line", ranked_line())
     return (
-        in_padded_days(lines, "charge_date", periods, padding, padding, always=F.col("carrier") == "usps")
+        in_padded_days(lines, "charge_date", periods, padding, padding, always="carrier = 'usps'")
         .groupBy(*PACKAGE)
         .agg(*named(**{carrier: f"max(if(carrier = '{carrier}', line, NULL))" for carrier in SERVICES}))
     )

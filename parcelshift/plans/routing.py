@@ -19,10 +19,7 @@ from parcelshift.settings import Clock, Period, Scope, Study
 
 def routed_items(order_items: DataFrame, scope: Scope) -> DataFrame:
     """The routing rows of the studied item type."""
-    item_type = F.col("itemtype")
-    return order_items.filter(item_type.contains(scope.item_type) & (trimmed(item_type) == scope.item_type)).drop(
-        "itemtype"
-    )
+    return order_items.filter(trimmed("itemtype") == scope.item_type).drop("itemtype")
 
 
 def with_batch_time(rows: DataFrame, clock: Clock) -> DataFrame:
@@ -64,6 +61,12 @@ def latest_lines(items: DataFrame, periods: Sequence[Period], clock: Clock) -> D
     return latest.withColumn("batch_date", local_date("batch_dttm", clock.zone)).drop("batch_dttm")
 
 
+def batch_id_ranges(items: DataFrame, periods: Sequence[Period], clock: Clock) -> list[tuple[int, int]]:
+    """The lowest and highest batch id on the days of each period that has any."""
+    ranges = in_local_days(items, "batch_dttm", periods, clock).groupBy("period").agg(F.min("batch_id"), F.max("batch_id"))
+    return [(lowest, highest) for _, lowest, highest in ranges.collect()]
+
+
 def with_product_count(lines: DataFrame) -> DataFrame:
     """Add ``units_in_order``, the number of distinct products of the line's order."""
     counts = lines.groupBy(*ORDER).agg(F.count_distinct("partnumber").alias("units_in_order"))

@@ -79,10 +79,17 @@ class SiteNetwork:
     def has_any(self, sites: str) -> str:
         return f"{self.size(sites)} > 0"
 
-    def positions(self, sites: str) -> str:
-        """The members of a set, as an array of their positions in ``codes``."""
-        is_member = f"getbit({sites}[int(place DIV {_WORD_BITS})], place % {_WORD_BITS}) = 1"
-        return f"filter(sequence(0, {max(len(self.codes) - 1, 0)}), place -> {is_member})"
+    def contains(self, sites: str, position: str) -> str:
+        """Whether a set has the site at a position of ``codes``."""
+        return f"getbit({sites}[int({position} DIV {_WORD_BITS})], {position} % {_WORD_BITS}) = 1"
+
+    def positions_from_first(self, sites: str) -> str:
+        """The positions in ``codes`` from a set's first member to the end, or null for the empty set."""
+        firsts = (
+            f"{index * _WORD_BITS} + bit_count(nullifzero({word} & -{word}) - 1)"
+            for index, word in enumerate(self._words_of(sites))
+        )
+        return f"sequence(coalesce({', '.join(firsts)}), {len(self.codes) - 1})"
 
     def _words_of(self, sites: str) -> list[str]:
         return [f"coalesce({sites}[{word}], 0)" for word in self._words]

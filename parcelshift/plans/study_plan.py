@@ -124,7 +124,12 @@ class StudyPlan:
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return self.sources["batch_inventory"]
+        """Stock snapshots, narrowed to the range of each period's batch ids.
+
+        The largest source has no date. These bounds reach its scan, which then skips the rest of its history.
+        """
+        ranges = routing.batch_id_ranges(self.sources["order_items"], self.periods, self.study.clock)
+        return self.sources["batch_inventory"].filter(any_of(F.col("batch_id").between(*ids) for ids in ranges))
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -139,6 +144,8 @@ class StudyPlan:
 
     @cached_property
     def order_facts(self) -> DataFrame:
+        if self.sources.saved_facts is not None:
+            return self.sources.saved_facts
         self.sources.open(*COST_TABLES, *NETWORK_TABLES)
         return self.order_facts_of(self.order_costs, self.order_supply)
 

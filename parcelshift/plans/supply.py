@@ -46,7 +46,9 @@ def product_supply(
     for snapshot, key, column in ((stock, "batch_id", "stocked_at"), (listings, "batch_date", "listed_at")):
         lines = lines.withColumn(column, nowhere) if snapshot is None else lookup(lines, snapshot, [key, "partnumber"])
 
-    has_stock = sites.has_any(sites.intersect("ring.sites", "stocked_at"))
+    def has_stock(ring: str) -> str:
+        return sites.has_any(sites.intersect(f"{ring}.sites", "stocked_at"))
+
     routed = lookup(lines, rings, DESTINATION).select(
         *ORDER_PRODUCT,
         "batch_date",
@@ -54,7 +56,7 @@ def product_supply(
         *named(
             min_zone="rings[0].zone",
             listed_near=sites.intersect("rings[0].sites", "listed_at"),
-            stock_ring=f"get(filter(rings, ring -> {has_stock}), 0)",
+            stock_ring=f"if({has_stock('rings[0]')}, rings[0], get(filter(rings, ring -> {has_stock('ring')}), 0))",
         ),
     )
 
@@ -129,9 +131,9 @@ def _site_tallies(products: DataFrame, sites: SiteNetwork) -> DataFrame:
     This leaves an order with at most dates x zones x sites rows, however many products it has. A product
     adds to ``n_at_site`` at each of its sites, and to the other counts only at the first.
     """
-    each_site = F.posexplode_outer(F.expr(sites.positions("stocked_near"))).alias("nth_site", "site_position")
     return (
-        products.select("*", each_site)
+        products.selectExpr("*", f"posexplode_outer({sites.positions_from_first('stocked_near')}) AS (nth_site, site_position)")
+        .filter(f"site_position IS NULL OR {sites.contains('stocked_near', 'site_position')}")
         .groupBy(*ORDER, "batch_date", "stock_zone", "site_position")
         .agg(
             *named(

@@ -13,6 +13,7 @@ BUSINESS_UNITS = ("Core", "Pharmacy", "Health")
 COST_BASES = ("invoice", "predicted", "inspector", "inspector_estimate")
 ESTIMANDS = ("ATE", "ATTE")
 PROPENSITY_MODELS = ("boosted", "logistic")
+TRAINERS = ("shared", "mllib")
 
 # Item types that can be studied, each with its code in the routes table.
 ROUTE_ITEM_TYPES = {"NORMAL": "N"}
@@ -128,10 +129,14 @@ class Outcomes:
 
 @dataclass(frozen=True)
 class Estimation:
-    """The effect to estimate, the covariates to control for and the models that do so."""
+    """The effect to estimate, the covariates to control for and the models that do so.
+
+    The ``shared`` trainer grows all boosted models in the same passes over the orders; ``mllib`` grows each alone.
+    """
 
     estimand: str = "ATE"
     propensity_model: str = "boosted"
+    trainer: str = "shared"
     with_routes: bool = True
     with_inventory: bool = True
     dropped_covariates: Collection[str] = ("dow_weekend", "batch_hour_scaled")
@@ -145,6 +150,7 @@ class Estimation:
     def __post_init__(self) -> None:
         require_choice("estimand", self.estimand, ESTIMANDS)
         require_choice("propensity_model", self.propensity_model, PROPENSITY_MODELS)
+        require_choice("trainer", self.trainer, TRAINERS)
         if self.folds < 2:
             raise ValueError("cross-fitting needs at least two folds")
         if not 0 < self.clip < 0.5:

@@ -21,7 +21,8 @@ class Sources:
     ``load`` may be any function from a table name to a DataFrame, such as ``spark.table``.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+    def __init__(self, load: Callable[[str], DataFrame], saved_facts: DataFrame | None = None) -> None:
+        self.saved_facts = saved_facts
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
@@ -36,6 +37,10 @@ class Sources:
         """The same sources with some tables taken from elsewhere, such as a database."""
         return Sources(lambda table: tables[table] if table in tables else self[table])
 
+    def with_facts(self, saved_facts: DataFrame) -> Sources:
+        """The same sources with a study's saved order facts, which its analysis jobs then use instead of new ones."""
+        return Sources(self.__getitem__, saved_facts)
+
     def open(self, *tables: str) -> None:
         """Open and check several tables at once, since listing files and reading footers is mostly waiting."""
         concurrently(self.__getitem__, [table for table in tables if table not in self._opened])
