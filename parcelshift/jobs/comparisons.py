@@ -93,7 +93,8 @@ def site_rank_tests(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
 
     The p-values are not corrected for the number of tests.
     """
-    invoices = best_invoices(spark, data, study).withColumn("treated", indicator(F.col("period") == study.treatment.name))
+    treated = indicator(F.col("period") == study.treatment.name)
+    invoices = best_invoices(spark, data, study).withColumn("treated", treated)
     return mann_whitney(invoices, "cost", by=["site", "carrier"], decimals=2)
 
 

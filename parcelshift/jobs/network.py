@@ -28,6 +28,13 @@ def lowest_zone_routes(spark: SparkSession, data: Data, study: Study = DEFAULT_S
     return routes.with_lowest_zone(routes.site_zones(StudyPlan.of(spark, data, study).routes))
 
 
+def route_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Give the lowest zone of every day and ZIP and the number of sites in it: the study's two route covariates."""
+    plan = StudyPlan.of(spark, data, study)
+    features = routes.route_features(routes.zone_rings(plan.routes, plan.sites), plan.sites)
+    return features.select("batch_date", "zipcode", "min_zone", "num_lz_fc")
+
+
 def latest_lines(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Keep the last routing of each product of each order, with the order's number of distinct products."""
     lines = with_product_count(StudyPlan.of(spark, data, study).latest_lines)
@@ -41,6 +48,28 @@ def assortment_features(spark: SparkSession, data: Data, study: Study = DEFAULT_
     return orders.filter("assortment IS NOT NULL").select("period", "order_id", "assortment.*")
 
 
+def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Show per product how often no site near the customer listed it, and how often one did but none had stock.
+
+    The first calls for listing the product at more sites, the second for replenishing it sooner.
+    """
+    plan = StudyPlan.of(spark, data, study)
+    listed = plan.sites.has_any("listed_near")
+    return (
+        plan.product_supply(plan.listings, plan.stock)
+        .filter("min_zone IS NOT NULL")
+        .groupBy("period", "partnumber")
+        .agg(
+            *named(
+                n_orders="count(*)",
+                n_unlisted=f"count_if(NOT {listed})",
+                n_sold_out=f"count_if({listed} AND stock_zone IS DISTINCT FROM min_zone)",
+                mean_listing_sites=f"avg({plan.sites.size('listed_near')})",
+            )
+        )
+    )
+
+
 def stocked_sites(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """List the sites that had each ordered product when it was routed, with their zones to the customer."""
     plan = StudyPlan.of(spark, data, study)

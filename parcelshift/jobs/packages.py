@@ -20,12 +20,16 @@ from parcelshift.sources.tables import Data, Sources
 
 log = logging.getLogger(__name__)
 
-PACKAGE_COLUMNS = "period tracking_number order_id site carrier_code planned_weight item_count batch_id batch_date".split()
+PACKAGE_COLUMNS = """
+    period tracking_number order_id site carrier_code planned_weight item_count batch_id batch_date
+    """.split()
 PREDICTION_COLUMNS = """
     period tracking_number order_id carrier_pred cost_pred vcpu_pred units_pred
     ship_weight_pred actual_weight_pred dim_weight_pred ship_zone_pred ship_volume oversize_flag handling_flag
     """.split()
-RECONCILED_COLUMNS = "invoiced null_invoice carrier cost vcpu units ship_weight actual_weight dim_weight ship_zone".split()
+RECONCILED_COLUMNS = """
+    invoiced null_invoice carrier cost vcpu units ship_weight actual_weight dim_weight ship_zone
+    """.split()
 
 
 def eligible_sites(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -38,6 +42,14 @@ def latest_batch(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY)
     return StudyPlan.of(spark, data, study).latest_batch
 
 
+def shipment_volumes(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """List the shipment lines in scope, of all dates, with their site and the volume of their products."""
+    details = StudyPlan.of(spark, data, study).shipment_details
+    return details.select(
+        "tracking_number", "order_id", "site", "product_part_number", "shipment_quantity", "line_volume"
+    )
+
+
 def shipped_packages(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Collapse shipment lines to packages, for the orders routed in each period."""
     plan = StudyPlan.of(spark, data, study)
@@ -82,7 +94,8 @@ def package_predictions(
     plan = StudyPlan.of(spark, data, study)
     predicted = attach_predictions(plan.with_batch(plan.packages), plan.predictions)
     predicted = materialize(predicted.select(*PREDICTION_COLUMNS))
-    repeated = predicted.groupBy("period", "tracking_number").agg(F.count("*").alias("n_predictions")).filter("n_predictions > 1")
+    counts = predicted.groupBy("period", "tracking_number").agg(F.count("*").alias("n_predictions"))
+    repeated = counts.filter("n_predictions > 1")
     with StudyFolder(spark, study, output).new_results("repeated_predictions") as report:
         repeated.write.parquet(str(report))
     if n_repeated := spark.read.schema(repeated.schema).parquet(str(report)).count():

@@ -1,21 +1,11 @@
--- needs: latest_lines, lowest_zone_routes
-WITH listings AS (
-    SELECT DISTINCT inv_date AS batch_date, trim(location_code, E' \t\n\r') AS site,
-        product_part_number AS partnumber, product_part_number AS listed_part
-    FROM assortment
-    WHERE NOT discontinued
-), pairs AS (
-    SELECT period, order_id, units_in_order, site, listed_part
-    FROM latest_lines
-    JOIN (SELECT route_date AS batch_date, * FROM lowest_zone_routes WHERE ship_zone = min_zone) USING (batch_date, zipcode)
-    LEFT JOIN listings USING (batch_date, site, partnumber)
-), alone AS (
+-- needs: near_site_listings
+WITH alone AS (
     SELECT period, order_id, count(DISTINCT listed_part) = min(units_in_order) AS lists_all
-    FROM pairs
+    FROM near_site_listings
     GROUP BY period, order_id, site
 ), together AS (
     SELECT period, order_id, count(DISTINCT listed_part) = min(units_in_order) AS list_all
-    FROM pairs
+    FROM near_site_listings
     GROUP BY period, order_id
 )
 SELECT period, order_id, count(*) FILTER (lists_all) AS num_lz_fc_assort_shipcomplete,

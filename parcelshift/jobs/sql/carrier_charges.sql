@@ -8,7 +8,8 @@ WITH ontrac AS (
         coalesce(fuel_surcharge, 0) + coalesce(residential_fee, 0) + handling AS fees
     FROM ontrac
 ), usps AS (
-    SELECT shipment_tracking_number, if(isnan(amount), NULL, amount) AS amount, if(isnan(weight), NULL, weight) AS weight
+    SELECT shipment_tracking_number, if(isnan(amount), NULL, amount) AS amount,
+        if(isnan(weight), NULL, weight) AS weight
     FROM usps_invoices
 )
 SELECT 'fedex' AS carrier, * FROM fedex_charges

@@ -2,7 +2,8 @@
 WITH bases AS (
     SELECT 'invoice' AS basis, * FROM order_facts UNION ALL SELECT 'predicted', * FROM predicted_facts
 ), settings AS (
-    SELECT *, unnest([true, true, false, false]) AS with_variable_cost, unnest([true, false, true, false]) AS with_packaging
+    SELECT *, unnest([true, true, false, false]) AS with_variable_cost,
+        unnest([true, false, true, false]) AS with_packaging
     FROM bases
 ), orders AS (
     SELECT basis, with_variable_cost, with_packaging, (batch_date, batch_hour) >= (DATE '2023-09-11', 6) AS treated,

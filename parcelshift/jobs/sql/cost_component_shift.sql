@@ -1,6 +1,7 @@
 -- needs: model_table
 WITH parts AS (
-    SELECT treated, base_cost, fuel_surch, residential_surch, handling_surch, 1.3::DOUBLE * num_shipments_order AS packaging,
+    SELECT treated, base_cost, fuel_surch, residential_surch, handling_surch,
+        1.3::DOUBLE * num_shipments_order AS packaging,
         cpo - (base_cost + fuel_surch + residential_surch + handling_surch + packaging) AS other
     FROM model_table
 )

@@ -1,8 +1,9 @@
 -- needs: stratum_crossfit_scores, model_table
 WITH weighted AS (
     SELECT treated, if(treated = 1, 1 / m, 1 / (1 - m)) AS weight, COLUMNS([
-        'ship_weight_scaled', 'actual_weight_scaled', 'dim_weight_scaled', 'upo_scaled', 'carrier_fedex', 'carrier_ontrac',
-        'singles', 'num_shipments_order', 'num_shipments_order_fedex', 'num_shipments_order_ontrac', 'min_zone', 'num_lz_fc',
+        'ship_weight_scaled', 'actual_weight_scaled', 'dim_weight_scaled', 'upo_scaled',
+        'carrier_fedex', 'carrier_ontrac', 'singles',
+        'num_shipments_order', 'num_shipments_order_fedex', 'num_shipments_order_ontrac', 'min_zone', 'num_lz_fc',
         'ship_complete_assort_lzfc', 'num_lz_fc_assort_shipcomplete', 'lz_fc_assort_all_fc', 'min_zone_has_inv',
         'min_zone_inv', 'ship_complete_inv_lzfc', 'num_lz_fc_inv_shipcomplete', 'lz_fc_inv_all_fc', 'percent_inv_lzfc'
     ])::DOUBLE

@@ -12,7 +12,8 @@ WITH RECURSIVE chains(seed, members) AS (
         ON least(abs(epoch(near.valid_from - earliest)), abs(epoch(near.valid_from - latest))) < 360 * 3600
     GROUP BY seed, members
 )
-SELECT seed AS event_name, count(DISTINCT change_events.event_name) AS n_events, min(valid_from)::DATE - 7 AS start_date,
+SELECT seed AS event_name, count(DISTINCT change_events.event_name) AS n_events,
+    min(valid_from)::DATE - 7 AS start_date,
     least(if(max(valid_to) = TIMESTAMP '2099-12-31', max(valid_from)::DATE + 7, max(valid_to)::DATE), DATE '2023-09-25')
         AS end_date
 FROM chains

@@ -2,7 +2,8 @@
 WITH calendar AS (
     SELECT list(DISTINCT batch_date ORDER BY batch_date) AS dates FROM local_items
 ), origins AS (
-    SELECT origin::INT AS origin, dates[origin] AS train_end, dates[origin + 1] AS test_start, dates[origin + 7] AS test_end
+    SELECT origin::INT AS origin, dates[origin] AS train_end, dates[origin + 1] AS test_start,
+        dates[origin + 7] AS test_end
     FROM (SELECT dates, unnest(range(21, len(dates) - 6)) AS origin FROM calendar)
 ), demand AS (
     SELECT partnumber, batch_date, count(DISTINCT order_id) AS y FROM local_items GROUP BY ALL

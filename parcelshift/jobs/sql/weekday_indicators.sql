@@ -1,7 +1,8 @@
 -- needs: local_items
 SELECT *, dayname(batch_date) AS dow,
-    (dow = 'Monday')::INT AS monday_ind, (dow = 'Tuesday')::INT AS tuesday_ind, (dow = 'Wednesday')::INT AS wednesday_ind,
-    (dow = 'Thursday')::INT AS thursday_ind, (dow = 'Friday')::INT AS friday_ind, (dow = 'Saturday')::INT AS saturday_ind,
+    (dow = 'Monday')::INT AS monday_ind, (dow = 'Tuesday')::INT AS tuesday_ind,
+    (dow = 'Wednesday')::INT AS wednesday_ind, (dow = 'Thursday')::INT AS thursday_ind,
+    (dow = 'Friday')::INT AS friday_ind, (dow = 'Saturday')::INT AS saturday_ind,
     (dow = 'Sunday')::INT AS sunday_ind, friday_ind + saturday_ind + sunday_ind AS dow_weekend,
     count(*) OVER (PARTITION BY batch_date) AS num_orders_day
 FROM (

@@ -47,7 +47,7 @@ class StudyFolder:
     @contextmanager
     def new_results(self, name: str = "results") -> Iterator[SharedPath]:
         """A new folder of results, which replaces the earlier ones of that name once the block succeeds."""
-        with new_version(self.path / name, facts=self._facts_version()) as folder:
+        with new_version(self.path / name, whole=True, facts=self._facts_version()) as folder:
             yield folder
         log.info("saved %s", folder)
 

@@ -29,7 +29,9 @@ def order_folds(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -
     """Give every order its fingerprint and the cross-fitting fold that follows from it."""
     folds, seed = study.estimation.folds, study.estimation.seed
     orders = Sources.of(spark, data)["order_items"].select("order_id").distinct()
-    return orders.select("*", *named(fingerprint=fingerprint("order_id", seed), fold=hash_fold("order_id", folds, seed)))
+    return orders.select(
+        "*", *named(fingerprint=fingerprint("order_id", seed), fold=hash_fold("order_id", folds, seed))
+    )
 
 
 def stratified_folds(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

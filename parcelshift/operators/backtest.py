@@ -62,7 +62,12 @@ def rolling_origins(series: DataFrame, key: str, min_train: int, horizon: int) -
 
 
 def forecast_search(
-    series: DataFrame, key: str, regressors: Sequence[str], candidates: Sequence[Forecaster], min_train: int, horizon: int
+    series: DataFrame,
+    key: str,
+    regressors: Sequence[str],
+    candidates: Sequence[Forecaster],
+    min_train: int,
+    horizon: int,
 ) -> DataFrame:
     """Score every candidate on every series by its mean squared error, averaged over the rolling origins.
 
@@ -74,9 +79,8 @@ def forecast_search(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.stack([np.stack(batch[name]) for name in names[1:]], axis=-1).astype(float)
-            errors = np.stack(
-                [_origin_errors(model, values[..., 0], values[..., 1:], min_train, horizon) for model in candidates], axis=1
-            )
+            y, x = values[..., 0], values[..., 1:]
+            errors = np.stack([_origin_errors(model, y, x, min_train, horizon) for model in candidates], axis=1)
             failed = ~np.isfinite(errors)
             scores = np.where(failed, FAILED_FIT_SCORE, errors).mean(axis=2)
             best = (scores <= scores.min(axis=1, keepdims=True) + BEST_TOLERANCE).argmax(axis=1)

@@ -124,9 +124,8 @@ def bootstrap_difference(
 
 def covariate_balance(rows: DataFrame, covariates: Sequence[str], propensity: str = "m") -> DataFrame:
     """The standardized difference between the arms in each covariate, plain and inverse-propensity weighted."""
-    values = rows.selectExpr(
-        "treated", f"1 / if(treated = 1, {propensity}, 1 - {propensity}) AS weight", *(f"double({x}) AS {x}" for x in covariates)
-    )
+    weight = f"1 / if(treated = 1, {propensity}, 1 - {propensity})"
+    values = rows.select("treated", *named(weight=weight, **{name: f"double({name})" for name in covariates}))
     arms = (
         values.unpivot(["treated", "weight"], list(covariates), "covariate", "x")
         .groupBy("covariate", "treated")

@@ -21,7 +21,7 @@ def with_stratified_fold(rows: DataFrame, key: str, label: str, folds: int = 5,
     size into even pieces to sort.
     """
     shuffled = rows.withColumn("_fingerprint", fingerprint(key, seed))
-    numbered = with_position(shuffled, [label], ["_fingerprint", key], F.substring("_fingerprint", 1, 4))
+    numbered = with_position(shuffled, [label], ["_fingerprint", key], F.expr("coalesce(left(_fingerprint, 3), '')"))
     return numbered.select(*rows.columns, (F.col("position") % folds).cast("int").alias("fold"))
 
 

@@ -69,7 +69,13 @@ def stream_lookup(
 
 
 def range_join(
-    points: DataFrame, ranges: DataFrame, at: str, first: str, last: str, keep_empty: bool = False, bucket_days: int = 16
+    points: DataFrame,
+    ranges: DataFrame,
+    at: str,
+    first: str,
+    last: str,
+    keep_empty: bool = False,
+    bucket_days: int = 16,
 ) -> DataFrame:
     """Pair each point with every range that holds its date or time ``at``, both ends included.
 

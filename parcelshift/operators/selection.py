@@ -5,67 +5,53 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import indicator, named, translate
 from parcelshift.functions.distributions import population_variance
 from parcelshift.learners.base import Fit, Learner, fit_models
-from parcelshift.operators.folds import for_other_folds
 from parcelshift.operators.rows import with_every_label
 
-_R_SQUARED = "1 - try_divide(mse, y_variance)"
-
 
 def fold_metrics(predictions: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """Mean squared error and R-squared per group and fold. R-squared is null where the label is constant."""
-    return (
-        predictions.groupBy(*by, "fold")
-        .agg(*named(n_rows="count(*)", mse=f"avg(pow({prediction} - {label}, 2))", y_variance=population_variance(label)))
-        .withColumn("r2", F.expr(_R_SQUARED))
-        .drop("y_variance")
+    mse = f"avg(pow({prediction} - {label}, 2))"
+    return predictions.groupBy(*by, "fold").agg(
+        *named(n_rows="count(*)", mse=mse, r2=f"1 - try_divide({mse}, {population_variance(label)})")
     )
 
 
 def line_fold_metrics(rows: DataFrame, x: str, y: str, folds: int = 5) -> DataFrame:
     """Cross-validate the least-squares line of ``y`` on ``x``: one row per fold, with the means over folds.
 
-    Both the lines and their held-out errors follow from each fold's moments, so the rows are read once.
+    Each row tests its own fold and trains the others. A line's error follows from the test rows' moments, so one
+    aggregation both fits and scores all the lines.
     """
-    moments = rows.groupBy("fold").agg(
+    roles = rows.withColumn("held_out", F.explode(F.lit(list(range(folds))))).select(
+        F.col("held_out").alias("fold"),
+        *named(**{f"test_{axis}": f"if(fold = held_out, {name}, NULL)" for axis, name in (("x", x), ("y", y))}),
+        *named(**{f"train_{axis}": f"if(fold = held_out, NULL, {name})" for axis, name in (("x", x), ("y", y))}),
+    )
+    moments = roles.groupBy("fold").agg(
         *named(
-            n_rows="count(*)",
-            x_min=f"min({x})",
-            x_max=f"max({x})",
-            x_mean=f"avg({x})",
-            y_mean=f"avg({y})",
-            x_variance=population_variance(x),
-            y_variance=population_variance(y),
-            covariance=f"covar_pop({x}, {y})",
+            n_rows="count(test_y)",
+            intercept="if(min(train_x) < max(train_x), regr_intercept(train_y, train_x), NULL)",
+            slope="if(min(train_x) < max(train_x), regr_slope(train_y, train_x), NULL)",
+            x_mean="avg(test_x)",
+            y_mean="avg(test_y)",
+            x_variance=population_variance("test_x"),
+            y_variance=population_variance("test_y"),
+            covariance="covar_pop(test_x, test_y)",
         )
     )
-    moments = rows.sparkSession.createDataFrame(moments.filter(F.col("fold").between(0, folds - 1)).toArrow())
-
-    def pooled(value: str) -> str:
-        return f"sum(n_rows * ({value})) / sum(n_rows)"
-
-    training = for_other_folds(moments, folds).withColumn("x_shift", F.avg("x_mean").over(Window.partitionBy("fold")))
-    dx = "(x_mean - x_shift)"
-    covariance = f"{pooled(f'covariance + {dx} * y_mean')} - {pooled(dx)} * {pooled('y_mean')}"
-    variance = f"{pooled(f'x_variance + {dx} * {dx}')} - pow({pooled(dx)}, 2)"
-    slope = f"if(min(x_min) < max(x_max), try_divide({covariance}, {variance}), NULL)"
-    lines = training.groupBy("fold").agg(
-        *named(intercept=f"{pooled('y_mean')} - {slope} * {pooled('x_mean')}", slope=slope)
-    )
-    mse = "y_variance - 2 * slope * covariance + slope * slope * x_variance + pow(y_mean - intercept - slope * x_mean, 2)"
+    scatter = "abs(y_variance - 2 * slope * covariance + slope * slope * x_variance)"
     scored = (
-        moments.join(lines, "fold", "left")
-        .withColumn("mse", F.abs(F.expr(mse)))
-        .selectExpr("fold", "n_rows", "intercept", "slope", "mse", f"{_R_SQUARED} AS r2")
-    )
-    return scored.agg(*named(folds="collect_list(struct(*))", mean_mse="avg(mse)", mean_r2="avg(r2)")).selectExpr(
-        "inline(folds)", "mean_mse", "mean_r2"
+        moments.filter("n_rows > 0")
+        .withColumn("mse", F.expr(f"{scatter} + pow(y_mean - intercept - slope * x_mean, 2)"))
+        .selectExpr("fold", "n_rows", "intercept", "slope", "mse", "1 - try_divide(mse, y_variance) AS r2")
     )
+    return _with_overall(scored, mean_mse="avg(mse)", mean_r2="avg(r2)")
 
 
 def grid_search(
@@ -104,13 +90,16 @@ def grid_search(
     scores = with_every_label(scores, {"candidate": list(candidates)}, zero=["n_rows", "n_folds"])
     best = "min(struct(mean_mse, candidate)) FILTER (WHERE mean_mse IS NOT NULL)"
     parameters = {name: translate("candidate", {n: chosen[name] for n, chosen in candidates.items()}) for name in grid}
-    return (
-        scores.agg(*named(candidates="collect_list(struct(*))", best=best))
-        .selectExpr("inline(candidates)", "best")
-        .select("candidate", *named(**parameters), *scores.columns[1:], indicator("candidate = best.candidate").alias("is_best"))
+    return _with_overall(scores, best=best).select(
+        "candidate", *named(**parameters), *scores.columns[1:], indicator("candidate = best.candidate").alias("is_best")
     )
 
 
+def _with_overall(summary: DataFrame, **aggregates: str) -> DataFrame:
+    """Add aggregates over all rows to each row of a summary that has one row per fold or candidate."""
+    return summary.agg(*named(_rows="collect_list(struct(*))", **aggregates)).selectExpr("inline(_rows)", *aggregates)
+
+
 def _mean(per_fold: str) -> str:
     """A mean over folds taken in sorted order, so that candidates with equal fold scores tie exactly."""
     return f"try_divide(aggregate(sort_array(collect_list({per_fold})), 0D, (a, b) -> a + b), count({per_fold}))"

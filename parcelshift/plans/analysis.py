@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
 from parcelshift.learners.base import Fit, Learner
-from parcelshift.learners.blocks import ArrayModel
 from parcelshift.learners.boosting import BoostedTrees
 from parcelshift.learners.linear import Regression
 from parcelshift.learners.mllib import MllibLearner
@@ -105,7 +104,9 @@ def propensity_learner(estimation: Estimation) -> Learner:
     return BoostedTrees(trees, max_depth=3, logistic=True, min_leaf_weight=5.0)
 
 
-def crossfit_plan(estimation: Estimation, outcome: Learner | None = None, propensity: Learner | None = None) -> list[Fit]:
+def crossfit_plan(
+    estimation: Estimation, outcome: Learner | None = None, propensity: Learner | None = None
+) -> list[Fit]:
     """The models to fit per fold, with the given learners or else those that the settings call for."""
     learners = outcome or outcome_learner(estimation), propensity or propensity_learner(estimation)
     arms = (0,) if estimation.estimand == "ATTE" else (0, 1)
@@ -138,9 +139,9 @@ def clipping_report(predictions: DataFrame, clip: float) -> DataFrame:
     )
 
 
-def top_features(spark: SparkSession, fit: Fit, model: ArrayModel | None, count: int = 5) -> DataFrame:
+def top_features(spark: SparkSession, fit: Fit, model: object | None, count: int = 5) -> DataFrame:
     """A model's most important features. Ties go to the name that sorts first."""
-    importances = model.importances().tolist() if model else [0.0] * len(fit.features)
+    importances = [0.0] * len(fit.features) if model is None else fit.learner.importances(model)
     ranked = sorted(zip(fit.features, importances), key=lambda pair: (-pair[1], pair[0]))
     rows = [(rank, *pair) for rank, pair in enumerate(ranked[:count], start=1)]
     return small_table(spark, rows, "feature_rank int, feature string, importance double")

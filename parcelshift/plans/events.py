@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
 from parcelshift.functions.dates import wall_time
-from parcelshift.operators.joins import range_join
+from parcelshift.operators.joins import lookup, range_join
 from parcelshift.sources.scratch import materialize
 
 OPEN_END = datetime(2099, 12, 31)
@@ -40,52 +40,59 @@ def study_windows(events: DataFrame, as_of: date, start: date | None = None, end
     spans = events.groupBy("event_name").agg(
         *named(earliest="min(valid_from)", latest="max(valid_from)", last_end="max(valid_to)")
     )
-    neighbours = materialize(_neighbours(events.select("event_name", "valid_from").distinct().join(spans, "event_name")))
-    chains = _grow_chains(spans, neighbours)
-    members = chains.withColumn("anchor", F.explode("anchors")).join(
-        neighbours.select("anchor", "neighbour", "last_end"), "anchor"
-    )
+    starts = events.select("event_name", "valid_from").distinct().join(spans, "event_name")
+    chains = _grow_chains(spans, materialize(_reach(starts))).withColumn("stretches", _stretches("anchors"))
     derived_end = F.when(is_open_ended("last_end"), F.date_add("latest", MARGIN_DAYS)).otherwise(F.to_date("last_end"))
-    return (
-        members.groupBy("event_name", "event_date", "earliest", "latest")
-        .agg(*named(n_events="count(DISTINCT neighbour)", last_end="max(last_end)"))
-        .select(
-            "event_name",
-            "event_date",
-            "n_events",
-            *named(
-                start_date=F.lit(start) if start else F.date_sub("earliest", MARGIN_DAYS),
-                end_date=F.least(F.lit(end) if end else derived_end, F.lit(as_of - timedelta(days=1))),
-            ),
-        )
+    return lookup(chains, _members(chains, starts), ["stretches"]).select(
+        "event_name",
+        "event_date",
+        "n_events",
+        *named(
+            start_date=F.lit(start) if start else F.date_sub("earliest", MARGIN_DAYS),
+            end_date=F.least(F.lit(end) if end else derived_end, F.lit(as_of - timedelta(days=1))),
+        ),
     )
 
 
-def _neighbours(starts: DataFrame) -> DataFrame:
-    """For each start time, the ``anchor``, the names that have a start near it, each with its own span."""
-    distance = f"INTERVAL {CHAIN_DAYS} DAYS"
-    anchors = starts.selectExpr(
-        "valid_from AS anchor", f"valid_from - {distance} AS after", f"valid_from + {distance} AS before"
-    ).distinct()
-    return (
-        range_join(starts, anchors, "valid_from", "after", "before")
-        .filter("after < valid_from AND valid_from < before")
-        .selectExpr("anchor", "event_name AS neighbour", "earliest", "latest", "last_end")
+def _reach(starts: DataFrame) -> DataFrame:
+    """For each start time, how far back and ahead the names with a start near it extend.
+
+    Time is cut into blocks of ``CHAIN_DAYS``. Near a start are its own block, the later part of the block before
+    and the earlier part of the block after, so running extremes answer this without pairing starts.
+    """
+    microseconds = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', valid_from)"
+    block_length = timedelta(days=CHAIN_DAYS) // timedelta(microseconds=1)
+    copies = (
+        starts.groupBy("valid_from")
+        .agg(*named(earliest="min(earliest)", latest="max(latest)"))
+        .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .selectExpr("*", f"{microseconds} DIV {block_length} - side AS block", f"{microseconds} % {block_length} AS at")
     )
+    block = Window.partitionBy("block")
+    near_part = {
+        -1: block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1),
+        0: block,
+        1: block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1),
+    }
+
+    def per_side(extreme: str, column: str) -> list[Column]:
+        return [F.expr(f"{extreme}(if(side = {side}, {column}, NULL))").over(part) for side, part in near_part.items()]
 
+    reach = F.struct(*named(back=F.least(*per_side("min", "earliest")), ahead=F.greatest(*per_side("max", "latest"))))
+    return copies.withColumn("reach", reach).filter("side = 0").select("valid_from", "reach")
 
-def _grow_chains(spans: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Widen each name's span by the spans of the names near its two ends, until no span moves.
+
+def _grow_chains(spans: DataFrame, reach: DataFrame) -> DataFrame:
+    """Widen each name's span by the reach of its two ends, until no span moves.
 
     Only the two ends travel from step to step, with the ``anchors`` they have passed, never the set of names.
     """
-    reach = neighbours.groupBy("anchor").agg(*named(reach="struct(min(earliest) AS back, max(latest) AS ahead)"))
+    back, ahead = "least(earliest, one.back, other.back)", "greatest(latest, one.ahead, other.ahead)"
     chains = spans.selectExpr(
         "event_name", "date(earliest) AS event_date", "earliest", "latest", "array(earliest, latest) AS anchors"
     )
     while True:
         for _ in range(_STEPS_PER_PASS):
-            back, ahead = "least(earliest, one.back, other.back)", "greatest(latest, one.ahead, other.ahead)"
             chains = (
                 chains.join(reach.toDF("earliest", "one"), "earliest")
                 .join(reach.toDF("latest", "other"), "latest")
@@ -94,10 +101,32 @@ def _grow_chains(spans: DataFrame, neighbours: DataFrame) -> DataFrame:
                     "event_date",
                     f"{back} AS earliest",
                     f"{ahead} AS latest",
-                    f"array_union(anchors, array({back}, {ahead})) AS anchors",
+                    f"sort_array(array_union(anchors, array({back}, {ahead}))) AS anchors",
                     f"{back} < earliest OR {ahead} > latest AS moved",
                 )
             )
         chains = materialize(chains)
         if chains.filter("moved").isEmpty():
             return chains
+
+
+def _stretches(anchors: str) -> Column:
+    """The open intervals of time that are near any of the sorted anchors."""
+    near = f"INTERVAL {CHAIN_DAYS} DAYS"
+
+    def edges(sign: str) -> str:
+        apart = f"coalesce(abs(anchor - get({anchors}, i {sign} 1)) >= 2 * {near}, true)"
+        return f"transform(filter({anchors}, (anchor, i) -> {apart}), anchor -> anchor {sign} {near})"
+
+    return F.expr(f"zip_with({edges('-')}, {edges('+')}, (after, before) -> struct(after, before))")
+
+
+def _members(chains: DataFrame, starts: DataFrame) -> DataFrame:
+    """Count the names that start in a chain's stretches. Changes that chain alike are counted once for all."""
+    intervals = chains.select("stretches").distinct().select("*", F.inline("stretches"))
+    return (
+        range_join(starts, intervals, "valid_from", "after", "before")
+        .filter("after < valid_from AND valid_from < before")
+        .groupBy("stretches")
+        .agg(*named(n_events="count(DISTINCT event_name)", last_end="max(last_end)"))
+    )

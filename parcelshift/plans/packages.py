@@ -29,8 +29,8 @@ def lines_in_scope(lines: DataFrame, sites: SiteNetwork, scope: Scope) -> DataFr
 
 def shipment_details(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Keep the lines of known products, and add the volume that each line takes up."""
-    unit_volume = volume("product_length", "product_width", "product_height")
-    return lines.join(products, "product_part_number").withColumn("line_volume", unit_volume * F.col("shipment_quantity"))
+    line_volume = volume("product_length", "product_width", "product_height") * F.col("shipment_quantity")
+    return lines.join(products, "product_part_number").withColumn("line_volume", line_volume)
 
 
 def collapse_packages(details: DataFrame, periods: Sequence[Period], scope: Scope) -> DataFrame:

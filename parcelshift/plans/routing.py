@@ -18,8 +18,11 @@ from parcelshift.settings import Clock, Period, Scope, Study
 
 
 def routed_items(order_items: DataFrame, scope: Scope) -> DataFrame:
-    """The routing rows of the studied item type."""
-    return order_items.filter(trimmed("itemtype") == scope.item_type).drop("itemtype")
+    """The routing rows of the studied item type.
+
+    Stating that there is an order id keeps joins from adding that filter to some uses only, so all share one scan.
+    """
+    return order_items.filter(F.isnotnull("order_id") & (trimmed("itemtype") == scope.item_type)).drop("itemtype")
 
 
 def with_batch_time(rows: DataFrame, clock: Clock) -> DataFrame:
@@ -48,8 +51,8 @@ def last_routing_time(order_items: DataFrame, clock: Clock) -> DataFrame:
 
 def latest_batch(items: DataFrame, periods: Sequence[Period], clock: Clock) -> DataFrame:
     """One row per period and order: its last batch inside the period."""
-    latest = last_routing(in_local_hours(items, "batch_dttm", periods, clock), ORDER)
-    return with_batch_time(latest, clock).select("period", "order_id", "batch_id", "batch_date", "batch_hour", "zipcode")
+    latest = with_batch_time(last_routing(in_local_hours(items, "batch_dttm", periods, clock), ORDER), clock)
+    return latest.select("period", "order_id", "batch_id", "batch_date", "batch_hour", "zipcode")
 
 
 def latest_lines(items: DataFrame, periods: Sequence[Period], clock: Clock) -> DataFrame:
@@ -63,7 +66,8 @@ def latest_lines(items: DataFrame, periods: Sequence[Period], clock: Clock) -> D
 
 def batch_id_ranges(items: DataFrame, periods: Sequence[Period], clock: Clock) -> list[tuple[int, int]]:
     """The lowest and highest batch id on the days of each period that has any."""
-    ranges = in_local_days(items, "batch_dttm", periods, clock).groupBy("period").agg(F.min("batch_id"), F.max("batch_id"))
+    routings = in_local_days(items, "batch_dttm", periods, clock)
+    ranges = routings.groupBy("period").agg(F.min("batch_id"), F.max("batch_id"))
     return [(lowest, highest) for _, lowest, highest in ranges.collect()]
 
 

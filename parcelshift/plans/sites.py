@@ -49,8 +49,7 @@ class SiteNetwork:
 
     @classmethod
     def from_locations(cls, locations: DataFrame, scope: Scope) -> SiteNetwork:
-        sites = eligible_sites(locations, scope).select("site").distinct()
-        return cls(row.site for row in collect_at_most(sites, MAX_SITES, "eligible sites"))
+        return cls(row.site for row in collect_at_most(eligible_sites(locations, scope), MAX_SITES, "eligible sites"))
 
     def keep_eligible(self, rows: DataFrame, code: str) -> DataFrame:
         """Keep the rows of eligible sites and add their trimmed code as ``site``."""

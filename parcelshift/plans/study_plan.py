@@ -71,13 +71,10 @@ class StudyPlan:
     def predicted_charges(self) -> DataFrame:
         return charges.predicted_charges(self.sources["predicted_costs"], self.study.scope)
 
-    @cached_property
-    def main_invoice_lines(self) -> DataFrame:
-        return packages.main_invoice_lines(self.carrier_charges, self.periods, self.study.scope)
-
     @cached_property
     def invoiced_packages(self) -> DataFrame:
-        return packages.attach_invoice(self.packages, self.main_invoice_lines)
+        main_lines = packages.main_invoice_lines(self.carrier_charges, self.periods, self.study.scope)
+        return packages.attach_invoice(self.packages, main_lines)
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -95,16 +92,20 @@ class StudyPlan:
 
     @cached_property
     def order_costs(self) -> DataFrame:
-        self.sources.open(*COST_TABLES)
-        return self.order_costs_of(self.packages)
-
-    def order_costs_of(self, package_rows: DataFrame) -> DataFrame:
         """Lines, invoices and predictions are each shuffled once, by package, and meet the batches only as orders."""
-        rules = self.study.cost_rules
-        invoiced = packages.attach_invoice(package_rows, self.main_invoice_lines)
-        predicted = packages.attach_predictions(invoiced, packages.pool_predictions(self.predictions).hint("merge"))
+        self.sources.open(*COST_TABLES)
+        rules, pooled = self.study.cost_rules, packages.pool_predictions(self.predictions)
+        predicted = packages.attach_predictions(self.invoiced_packages, pooled.hint("merge"))
         return order_costs(packages.reconcile(predicted, rules), self.latest_batch, rules)
 
+    @cached_property
+    def weekly_order_costs(self) -> DataFrame:
+        return facts.label_weeks(self._by_week.order_costs, self.study)
+
+    @cached_property
+    def _by_week(self) -> StudyPlan:
+        return StudyPlan(self.sources, self.study, facts.study_weeks(self.study))
+
     @cached_property
     def routes(self) -> DataFrame:
         """Eligible routes of all dates."""
@@ -147,10 +148,18 @@ class StudyPlan:
         if self.sources.saved_facts is not None:
             return self.sources.saved_facts
         self.sources.open(*COST_TABLES, *NETWORK_TABLES)
-        return self.order_facts_of(self.order_costs, self.order_supply)
+        return self.facts_from(self.weekly_order_costs if self.study.weekly else self.order_costs)
 
-    def order_facts_of(self, costs: DataFrame, order_supply: DataFrame) -> DataFrame:
-        """Order facts from the given parts, with the inspector's columns if the study's cost basis needs them."""
+    def facts_from(self, costs: DataFrame) -> DataFrame:
+        """Order facts from the given order costs, with the inspector's columns if the cost basis needs them.
+
+        A weekly study takes weekly costs, and an order's later week replaces its earlier one in the same period.
+        """
+        if self.study.weekly:
+            costs = facts.latest_week_costs(costs)
+            order_supply = facts.latest_week_supply(facts.label_weeks(self._by_week.order_supply, self.study))
+        else:
+            order_supply = self.order_supply
         rows = facts.order_facts(costs, self.route_features, order_supply)
         if self.study.outcomes.basis.startswith("inspector"):
             return facts.with_inspections(rows, self.sources["inspections"])

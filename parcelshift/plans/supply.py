@@ -131,8 +131,9 @@ def _site_tallies(products: DataFrame, sites: SiteNetwork) -> DataFrame:
     This leaves an order with at most dates x zones x sites rows, however many products it has. A product
     adds to ``n_at_site`` at each of its sites, and to the other counts only at the first.
     """
+    candidates = sites.positions_from_first("stocked_near")
     return (
-        products.selectExpr("*", f"posexplode_outer({sites.positions_from_first('stocked_near')}) AS (nth_site, site_position)")
+        products.selectExpr("*", f"posexplode_outer({candidates}) AS (nth_site, site_position)")
         .filter(f"site_position IS NULL OR {sites.contains('stocked_near', 'site_position')}")
         .groupBy(*ORDER, "batch_date", "stock_zone", "site_position")
         .agg(

@@ -50,9 +50,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark work for all items at once, under the caller's job group, and wait for it."""
+def concurrently(action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8) -> list[Result]:
+    """Submit independent Spark work for several items at once, under the caller's job group, and wait for it."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in pending]

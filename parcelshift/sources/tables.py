@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+@dataclass(frozen=True, eq=False)
 class Sources:
     """Source tables by name. Each is opened and checked against its declared schema when first used.
 
     ``load`` may be any function from a table name to a DataFrame, such as ``spark.table``.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], saved_facts: DataFrame | None = None) -> None:
-        self.saved_facts = saved_facts
-        self._load = load
-        self._opened: dict[str, DataFrame] = {}
+    load: Callable[[str], DataFrame]
+    saved_facts: DataFrame | None = None
+    parallel_opens: int = 8
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, data: Data) -> Sources:
@@ -34,20 +36,20 @@ class Sources:
         return cls(lambda table: spark.read.parquet(table_path(data, table)))
 
     def replacing(self, **tables: DataFrame) -> Sources:
-        """The same sources with some tables taken from elsewhere, such as a database."""
-        return Sources(lambda table: tables[table] if table in tables else self[table])
+        """The same sources with some tables taken from elsewhere. Facts saved from the old ones no longer apply."""
+        return replace(self, load=lambda table: tables[table] if table in tables else self[table], saved_facts=None)
 
     def with_facts(self, saved_facts: DataFrame) -> Sources:
         """The same sources with a study's saved order facts, which its analysis jobs then use instead of new ones."""
-        return Sources(self.__getitem__, saved_facts)
+        return replace(self, load=self.__getitem__, saved_facts=saved_facts)
 
     def open(self, *tables: str) -> None:
         """Open and check several tables at once, since listing files and reading footers is mostly waiting."""
-        concurrently(self.__getitem__, [table for table in tables if table not in self._opened])
+        concurrently(self.__getitem__, [table for table in tables if table not in self._opened], self.parallel_opens)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = conform(self._load(table), table)
+            self._opened[table] = conform(self.load(table), table)
         return self._opened[table]
 
 

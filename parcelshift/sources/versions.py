@@ -57,6 +57,12 @@ def versions_in_use(root: SharedPath) -> list[Version]:
     return versions
 
 
+def superseded_folders(root: SharedPath) -> list[str]:
+    """The folders that no new reader will use, complete or not, for a retention policy to clear."""
+    oldest_in_use = min((version.number for version in versions_in_use(root)), default=0)
+    return [str(_folder(root, number)) for number in sorted(_numbers(root)) if number < oldest_in_use]
+
+
 def _numbers(root: SharedPath) -> list[int]:
     return [int(match[1]) for match in map(_FOLDER_NAME.fullmatch, root.child_names()) if match]
 

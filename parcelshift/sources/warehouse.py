@@ -1,0 +1,58 @@
+"""A study's source tables, fetched from the two databases in which they are kept."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from parcelshift.settings import Period, Study
+from parcelshift.sources.database import Database, DateRange
+from parcelshift.sources.schemas import SCHEMAS, conform
+from parcelshift.sources.scratch import materialize
+from parcelshift.sources.tables import Sources
+
+ROUTING_TABLES = ("routes", "batch_inventory")
+
+# The column that dates each table, and whether its rows may lie up to the study's padding outside a period.
+_DATED_BY = {
+    "order_items": ("batch_dttm", False),
+    "routes": ("route_date", False),
+    "assortment": ("inv_date", False),
+    "shipment_lines": ("order_placed_dttm", True),
+    "fedex_invoices": ("order_placed_dttm", True),
+    "ontrac_invoices": ("invoice_date", True),
+    "predicted_costs": ("ship_date", True),
+}
+
+
+def database_sources(
+    warehouse: Database, routing: Database, study: Study, table_names: Mapping[str, str] | None = None
+) -> Sources:
+    """Sources that hold what the study's periods need, so they do not suit the jobs that read all dates.
+
+    Dated tables are fetched by week and stock by batch id, in parallel. Each table is fetched once, when first
+    used, and kept as Parquet. ``table_names`` gives the tables or views whose names differ from the usual ones.
+    """
+
+    def fetch(table: str) -> DataFrame:
+        database = routing if table in ROUTING_TABLES else warehouse
+        name = (table_names or {}).get(table, table)
+        if table in _DATED_BY:
+            column, is_padded = _DATED_BY[table]
+            # The extra day covers the difference between UTC and local dates.
+            weeks = _weeks(study, margin=timedelta(days=1 + is_padded * study.scope.padding_days))
+            return database.read_date_ranges(name, column, weeks, has_time=SCHEMAS[table][column] != "date")
+        if table == "batch_inventory":
+            batch_ids = sources["order_items"].selectExpr("nvl(min(batch_id), 1)", "nvl(max(batch_id), 0)").first()
+            return database.read_id_range(name, "batch_id", *batch_ids)
+        return database.read_query(f"SELECT {', '.join(SCHEMAS[table])} FROM {name}")
+
+    sources = Sources(lambda table: materialize(conform(fetch(table), table)), parallel_opens=1)
+    return sources
+
+
+def _weeks(study: Study, margin: timedelta) -> list[DateRange]:
+    widened = (Period(period.name, period.start - margin, period.end + margin) for period in study.periods)
+    return [(week.start, week.end) for period in widened for week in period.weeks(clip=True)]

@@ -25,7 +25,7 @@ def stream_latest_batch(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each order's last routing batch and its arm up to date. A late row counts only if it is the later routing."""
+    """Keep each order's last routing batch and its arm up to date. A late row counts only if it was routed later."""
     run = StreamRun.of(spark, data, output, files_per_batch)
     # The smallest of these structs has the latest time, then the highest batch, then the lowest known ZIP.
     last_routing = """min(struct(
@@ -60,13 +60,14 @@ def stream_daily_order_volume(
         "n_lines": {"order_id": "order_id", "batch_id": "batch_id", "partnumber": "partnumber"},
     }
     day = business_date("batch_dttm", study.clock.zone, study.clock.start_hour).alias("business_date")
+    treated = indicator(F.col("business_date") >= study.treatment.start).alias("treated")
     counts = (
         routed_items(run.streams["order_items"], study.scope)
         .select(day, rows_by_label("counted", identities))
         .dropDuplicates()
         .groupBy("business_date")
         .agg(*named(**{name: f"count_if(counted = '{name}')" for name in identities}))
-        .select("business_date", indicator(F.col("business_date") >= study.treatment.start).alias("treated"), *identities)
+        .select("business_date", treated, *identities)
     )
     return run.upsert("daily_order_volume", counts, ["business_date"])
 

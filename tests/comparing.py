@@ -26,10 +26,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """Both tables have the same columns, types and rows, with numbers equal up to the tolerance."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        differing = {name: (found[name], value) for name, value in wanted.items() if not _close(found[name], value, tolerance)}
+        differing = {
+            name: (found[name], value) for name, value in wanted.items() if not _close(found[name], value, tolerance)
+        }
         assert not differing, f"{differing} in row {wanted}"
 
 

@@ -1,6 +1,6 @@
 import logging
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -14,76 +14,8 @@ from parcelshift.sources.extracts import Extracts
 from parcelshift.sources.paths import SharedPath
 from parcelshift.sources.versions import versions_in_use
 from tests.comparing import assert_same_rows, rows_by, run_sql
-from tests.tables import eligible_locations, sources_of, table_of
-
-PLACED, SHIPPED = datetime(2023, 9, 3, 8), date(2023, 9, 4)
-
-
-def shipment(tracking, order, service, quantity):
-    return dict(
-        shipment_tracking_number=tracking,
-        order_id=order,
-        carrier_code=service,
-        shipment_quantity=quantity,
-        product_part_number=1,
-        order_placed_dttm=PLACED,
-        ffmcenter_name="DGWD1 ",
-        cartonization_flag=True,
-        product_company_description="Core",
-    )
-
-
-def prediction(tracking, service, **values):
-    return dict(tracking_number=tracking, carrier=service, fc="DGWD1", segment="Retail", ship_date=SHIPPED, **values)
-
-
-def fedex_line(**amounts):
-    return dict(shipment_tracking_number="F", order_placed_dttm=PLACED, bill_to_account="A1", **amounts)
-
-
-def ontrac_line(tracking, amount, dated=SHIPPED):
-    return dict(shipment_tracking_number=tracking, ground_service_charge_cost=amount, invoice_date=dated)
-
-
-# Order 1 has an invoiced FedEx package and an uninvoiced OnTrac one. Orders 2 and 3 have one OnTrac package each.
-TABLES = dict(
-    locations=eligible_locations("DGWD1"),
-    products=[dict(product_part_number=1)],
-    order_items=[
-        dict(order_id=order, batch_id=9, batch_dttm=datetime(2023, 9, 3, 16), itemtype="NORMAL", partnumber=1)
-        for order in (1, 2, 3)
-    ],
-    shipment_lines=[
-        shipment("F", 1, "FDXGD", 2),
-        shipment("O1", 1, "ONTRGD", 3),
-        shipment("O2", 2, "ONTRGD", 1),
-        shipment("O3", 3, "ONTRGD", 1),
-    ],
-    fedex_invoices=[
-        fedex_line(freight_amt=3.0),
-        fedex_line(
-            freight_amt=10.0,
-            fuel_surcharge_amount=1.0,
-            residential_delivery_amount=2.0,
-            earned_discount=-1.0,
-            miscellaneous_service_charge1_code_key=2869,
-            miscellaneous1_amount=4.0,
-            bill_weight=12.0,
-            original_weight=10.0,
-            package_length=12.0,
-            package_width=10.0,
-            package_height=8.0,
-        ),
-    ],
-    ontrac_invoices=[ontrac_line("F", 99.0), ontrac_line("O2", 7.0), ontrac_line("O3", 7.0)],
-    predicted_costs=[
-        prediction("F", "FDXGD", base_rate=9.0, fuel=1.0, ship_zone=4, actual_weight=9.0, oversize_flag=1),
-        prediction("O1", "ONTRGD", base_rate=6.0, fuel=0.5, handling_weight_amt=1.0, ship_zone=2, actual_weight=4.0),
-        prediction("O2", "ONTRGD", base_rate=6.0),
-        prediction("O3", "ONTRGD", base_rate=6.0),
-        prediction("O3", "ONTRGD", base_rate=8.0),
-    ],
-)
+from tests.tables import sources_of, table_of
+from tests.three_orders import TABLES, ontrac_line
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +32,9 @@ def orders(sources):
     "expected",
     [
         dict(cpo=16, cpp=16, vcpo=2.1, tcpo=18.1, tcpp=18.1, num_shipments_order=1, upo=2),
-        dict(cpo_predicted=17.5, cpp_predicted=8.75, vcpo_pred=5.25, tcpo_pred=22.75, tcpp_predicted=11.375, upo_pred=5),
+        dict(
+            cpo_predicted=17.5, cpp_predicted=8.75, vcpo_pred=5.25, tcpo_pred=22.75, tcpp_predicted=11.375, upo_pred=5
+        ),
         dict(base_cost=16, fuel_surch=1.5, residential_surch=2, handling_surch=1),
         dict(ship_weight=12, actual_weight=10, actual_weight_pred=13, dim_weight=6),
         dict(max_ship_zone=4, avg_ship_zone=2, avg_ship_zone_exp=3, num_null_invoice=1, oversize_flag=0, batch_hour=12),
@@ -140,7 +74,8 @@ def test_late_invoices_update_only_their_orders_and_only_once(spark, sources, tm
     saved.save(sources)
     for _ in range(2):
         saved.merge_late_invoices(complete, table_of(spark, "ontrac_invoices", late))
-        assert sorted(saved.read().select("order_id", "cpo", "changed").collect()) == [(1, 21, 1), (2, 7, 0), (3, 14, 0)]
+        merged = saved.read().select("order_id", "cpo", "changed")
+        assert sorted(merged.collect()) == [(1, 21, 1), (2, 7, 0), (3, 14, 0)]
     assert_same_rows(saved.read().drop("changed"), StudyPlan(complete, DEFAULT_STUDY).order_costs)
     assert spark.read.parquet(str(versions_in_use(saved.table.root)[0].folder)).count() == 2
 
@@ -167,7 +102,8 @@ def test_a_stopped_backfill_keeps_finished_weeks_and_ends_with_the_same_rows(spa
 def test_weeks_stop_at_the_periods_end_and_are_redone_when_settings_change(spark, sources, tmp_path):
     study = Study(control=Period("control", date(2023, 8, 26), date(2023, 9, 5)), weekly=True)
     first = rows_by("order_id", costs.weekly_order_costs(spark, sources, study, str(tmp_path)))[2]
-    assert (first.period, first.week_start, first.week_end, first.vcpo) == ("control", date(2023, 9, 2), date(2023, 9, 5), 1.05)
+    assert (first.period, first.week_start, first.week_end) == ("control", date(2023, 9, 2), date(2023, 9, 5))
+    assert first.vcpo == 1.05
     assert list(StudyFolder(spark, study, str(tmp_path)).weekly_costs.folders()) == ["2023-09-02"]
     new_rates = replace(study, cost_rules=CostRules(site_rates={"DGWD1": 3.0}))
     assert rows_by("order_id", costs.weekly_order_costs(spark, sources, new_rates, str(tmp_path)))[2].vcpo == 3

@@ -1,5 +1,8 @@
+import random
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from parcelshift.jobs.events import event_study_windows
 from parcelshift.plans.events import OPEN_END
 from tests.comparing import rows_by
@@ -21,7 +24,9 @@ def windows(spark, changes, **dates):
 
 def test_a_change_exactly_fifteen_days_later_stays_out_of_the_chain(spark):
     chained = (3, date(2023, 2, 22), date(2023, 4, 5))
-    assert windows(spark, CHANGES * 2) == dict(A=chained, B=chained, C=chained, D=(1, date(2023, 4, 6), date(2023, 4, 20)))
+    assert windows(spark, CHANGES * 2) == dict(
+        A=chained, B=chained, C=chained, D=(1, date(2023, 4, 6), date(2023, 4, 20))
+    )
 
 
 def test_given_dates_replace_derived_ones_but_no_window_reaches_today(spark):
@@ -34,4 +39,26 @@ def test_a_reused_name_carries_the_chain_over_the_changes_in_between(spark):
     starts = [("reused", 0), ("reused", 100), ("between", 50), *((f"step {n}", 100 + 14 * n) for n in range(1, 16))]
     first_day = datetime(2020, 1, 1)
     found = windows(spark, [(name, first_day + timedelta(day), first_day + timedelta(day + 1)) for name, day in starts])
-    assert {name: window[0] for name, window in found.items()} == {name: 1 if name == "between" else 16 for name, _ in starts}
+    assert {name: window[0] for name, window in found.items()} == {
+        name: 1 if name == "between" else 16 for name, _ in starts
+    }
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_chains_match_a_brute_force_version_on_random_logs(spark, seed):
+    chance = random.Random(seed)
+    starts = [
+        (f"change {chance.randrange(150)}", datetime(2018, 1, 1) + timedelta(days=5 * chance.randrange(250)))
+        for _ in range(80)
+    ]
+
+    def chain(names):
+        own = [start for name, start in starts if name in names]
+        ends = min(own), max(own)
+        near = {name for name, start in starts for end in ends if abs(start - end) < timedelta(days=15)}
+        return (len(names), (ends[0] - timedelta(days=7)).date(), ends[1].date()) if near <= names else chain(
+            names | near
+        )
+
+    found = windows(spark, [(name, start, start) for name, start in starts])
+    assert found == {name: chain({name}) for name, _ in starts}

@@ -52,7 +52,9 @@ def test_search_matches_exact_arithmetic_also_on_degenerate_series(spark):
         "once, late": [int(day == 20) for day in range(30)],
         "weekends": [5 * flag for flag in weekend],
     }
-    table = small_table(spark, [[name, y, weekend] for name, y in series.items()], "k string, y array<bigint>, x array<int>")
+    table = small_table(
+        spark, [[name, y, weekend] for name, y in series.items()], "k string, y array<bigint>, x array<int>"
+    )
     candidates = [LeastSquaresArima(order) for order in demand.AUTOREGRESSIONS]
     found = rows_by(("k", "candidate"), backtest.forecast_search(table, "k", ["x"], candidates, 21, 7))
     for name, y in series.items():

@@ -12,7 +12,9 @@ from parcelshift.operators.rows import small_table
 @pytest.fixture
 def apply(spark):
     def evaluate(column, values, kind):
-        return [row[0] for row in small_table(spark, [[value] for value in values], f"x {kind}").select(column).collect()]
+        return [
+            row[0] for row in small_table(spark, [[value] for value in values], f"x {kind}").select(column).collect()
+        ]
 
     return evaluate
 
@@ -39,7 +41,8 @@ def test_a_missing_base_leaves_the_total_unknown_but_a_missing_extra_does_not(ap
 
 
 def test_unlisted_sites_pay_the_default_rate(apply):
-    assert apply(amounts.site_rate("x", {"A": 1, "B": 1.05}, 1.1), ["A", "B", "C", None], "string") == [1, 1.05, 1.1, 1.1]
+    rate = amounts.site_rate("x", {"A": 1, "B": 1.05}, 1.1)
+    assert apply(rate, ["A", "B", "C", None], "string") == [1, 1.05, 1.1, 1.1]
     assert apply(amounts.site_rate("x", {}, 1.1), ["A"], "string") == [1.1]
 
 

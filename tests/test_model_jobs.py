@@ -33,7 +33,9 @@ def orders(medium_dir):
 
 @pytest.fixture(scope="module")
 def assert_near_stratum_effects(medium_dir, orders):
-    strata = {(row["metric"], row["estimand"]): row for row in run_sql(definition("stratum_effects"), medium_dir).to_pylist()}
+    strata = {
+        (row["metric"], row["estimand"]): row for row in run_sql(definition("stratum_effects"), medium_dir).to_pylist()
+    }
 
     def check(estimates, estimand):
         found = rows_by("metric", estimates)
@@ -41,7 +43,9 @@ def assert_near_stratum_effects(medium_dir, orders):
             row, simple = found[metric], strata[metric, estimand]
             assert (row.n_orders, row.n_treated) == (len(orders), orders.treated.sum())
             assert row.estimate == pytest.approx(simple["estimate"], abs=3 * max(row.std_error, simple["std_error"]))
-            assert (row.t_stat, row.ci_high) == pytest.approx((row.estimate / row.std_error, row.estimate + 1.959964 * row.std_error))
+            assert (row.t_stat, row.ci_high) == pytest.approx(
+                (row.estimate / row.std_error, row.estimate + 1.959964 * row.std_error)
+            )
 
     return check
 
@@ -71,7 +75,9 @@ def ridge(train, test, columns, label):
     return design(test, columns) @ np.linalg.solve(x.T @ x + np.diag([0] + [1] * len(columns)), x.T @ train[label])
 
 
-def test_boosted_predictions_are_accurate_out_of_fold_and_give_a_plausible_effect(spark, data, orders, assert_near_stratum_effects):
+def test_boosted_predictions_are_accurate_out_of_fold_and_give_a_plausible_effect(
+    spark, data, orders, assert_near_stratum_effects
+):
     predictions = effects.boosted_crossfit(spark, data)
     found = in_order(predictions)
     assert found.fold.tolist() == orders.fold.tolist()
@@ -93,7 +99,11 @@ def test_forests_give_a_plausible_effect(spark, data, assert_near_stratum_effect
 def test_the_mllib_trainer_takes_its_sizes_from_the_settings(spark):
     estimation = Estimation(trainer="mllib")
     regressor, classifier = analysis.outcome_learner(estimation), analysis.propensity_learner(estimation)
-    assert (regressor.estimator.getMaxIter(), regressor.estimator.getMaxDepth(), regressor.is_classifier) == (200, 4, False)
+    assert (regressor.estimator.getMaxIter(), regressor.estimator.getMaxDepth(), regressor.is_classifier) == (
+        200,
+        4,
+        False,
+    )
     assert (classifier.estimator.getMaxIter(), classifier.is_classifier) == (100, True)
 
 
@@ -118,7 +128,9 @@ def test_covariate_group_sensitivity_matches_a_brute_force_version(spark, data,
     found = effects.covariate_group_sensitivity(spark, data).collect()
     assert len(found) == 8
     for row in found:
-        columns = list(covariates(replace(Estimation(), with_routes=row.with_routes, with_inventory=row.with_inventory)))
+        columns = list(
+            covariates(replace(Estimation(), with_routes=row.with_routes, with_inventory=row.with_inventory))
+        )
         scores = []
         for _, test in orders.groupby("fold"):
             train, y, d = orders.drop(test.index), test[row.metric], test.treated

@@ -14,7 +14,14 @@ from parcelshift.settings import DEFAULT_STUDY
 from tests.comparing import assert_same_rows, rows_by
 from tests.tables import table_of
 
-DERIVED = ("treated", "num_orders_day", "dow_weekend", "handling_surch_ind", "residential_surch_ind", "min_zone_has_inv")
+DERIVED = (
+    "treated",
+    "num_orders_day",
+    "dow_weekend",
+    "handling_surch_ind",
+    "residential_surch_ind",
+    "min_zone_has_inv",
+)
 SOUND_ORDER = {name: 1 for name in ANALYSIS_COLUMNS if name not in DERIVED} | dict(
     period="control",
     batch_date=date(2023, 9, 3),
@@ -31,7 +38,9 @@ SOUND_ORDER = {name: 1 for name in ANALYSIS_COLUMNS if name not in DERIVED} | di
 
 
 def facts_of(spark, *changes):
-    return spark.createDataFrame([{**SOUND_ORDER, "order_id": number, **change} for number, change in enumerate(changes)])
+    return spark.createDataFrame(
+        [{**SOUND_ORDER, "order_id": number, **change} for number, change in enumerate(changes)]
+    )
 
 
 def plan_of(facts, **outcomes):
@@ -83,7 +92,9 @@ def test_inspector_bases_replace_invoices_and_drop_uninspected_orders(spark, bas
     first = dict(tracking_number="A", order_id=0, measured_cost=5.0, estimated_cost=4.0, measured_weight=7.0, units=1)
     second = dict(tracking_number="B", order_id=0, measured_cost=6.0, estimated_cost=5.0, measured_weight=8.0, units=2)
     facts = with_inspections(facts_of(spark, {}, {}), table_of(spark, "inspections", [first, first, second]))
-    assert plan_of(facts, basis=basis).clean.select("cpo", "cpp", "ship_weight", "upo").collect() == [pytest.approx(expected)]
+    assert plan_of(facts, basis=basis).clean.select("cpo", "cpp", "ship_weight", "upo").collect() == [
+        pytest.approx(expected)
+    ]
 
 
 def test_savings_scale_by_daily_volume_and_by_packages(spark):
@@ -96,7 +107,9 @@ def test_savings_scale_by_daily_volume_and_by_packages(spark):
 def test_covariate_groups_can_be_switched_off_but_package_counts_stay():
     sizes = [len(covariates(Estimation(with_routes=a, with_inventory=b))) for b in (False, True) for a in (False, True)]
     assert sizes == [10, 12, 19, 21]
-    assert {"dow_weekend", "num_shipments_order"} <= set(covariates(Estimation(dropped_covariates=["num_shipments_order"])))
+    assert {"dow_weekend", "num_shipments_order"} <= set(
+        covariates(Estimation(dropped_covariates=["num_shipments_order"]))
+    )
 
 
 def test_the_csv_export_holds_the_table_and_the_filter_is_reported(spark, small_dir, tmp_path, caplog):

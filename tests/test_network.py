@@ -78,7 +78,8 @@ def test_features_worked_out_by_hand(supply, order, assortment, inventory):
 def test_forced_sites_beat_every_rule_and_denied_ones_stay_out(spark):
     locations = [*eligible_locations("A ", "B", None), dict(location_key=9, location_code="\tC")]
     study = Study(scope=Scope(denied_sites=["B", "C"], forced_sites=["C"]))
-    assert sorted(packages.eligible_sites(spark, sources_of(spark, locations=locations), study).collect()) == [(0, "A"), (9, "C")]
+    sites = packages.eligible_sites(spark, sources_of(spark, locations=locations), study)
+    assert sorted(sites.collect()) == [(0, "A"), (9, "C")]
 
 
 def test_extracting_one_day_of_stock_again_replaces_only_that_day(spark, tmp_path):

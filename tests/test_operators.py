@@ -31,7 +31,9 @@ def test_ties_stay_but_copies_do_not(spark):
 
 def test_repeats_collapse_only_where_their_values_agree(spark):
     values = {"same": [3, None, 3], "differ": [3, 4], "null last": [3, None], "all null": [None, None], "alone": [None]}
-    table = small_table(spark, [[k, week, v] for k in values for week, v in enumerate(values[k])], "k string, week int, v int")
+    table = small_table(
+        spark, [[k, week, v] for k in values for week, v in enumerate(values[k])], "k string, week int, v int"
+    )
     kept = rows.dedupe_if_agreed(table, "k", F.col("v"), "week").select("k", "week", "n_extracts", "conflict")
     assert tuples(kept) == [
         ("all null", 0, 2, 1),
@@ -57,10 +59,14 @@ def test_a_list_longer_than_expected_fails_instead_of_being_cut(spark):
 
 def test_hourly_periods_are_half_open_and_daily_ones_share_a_date(spark):
     utc_times = [(2, 3, 59), (2, 9, 59), (2, 10, 0), (6, 9, 59), (6, 10, 0), (9, 3, 59), (9, 4, 0)]
-    table = small_table(spark, [[n, datetime(2023, 9, *at)] for n, at in enumerate(utc_times)], "n int, at timestamp_ntz")
+    table = small_table(
+        spark, [[n, datetime(2023, 9, *at)] for n, at in enumerate(utc_times)], "n int, at timestamp_ntz"
+    )
 
     def members(assign):
-        assigned = assign(table, "at", [FIRST, SECOND], Clock()).groupBy("period").agg(F.sort_array(F.collect_list("n")))
+        assigned = assign(table, "at", [FIRST, SECOND], Clock()).groupBy("period").agg(
+            F.sort_array(F.collect_list("n"))
+        )
         return dict(assigned.collect())
 
     assert members(periods.in_local_hours) == {"first": [2, 3], "second": [4]}
@@ -92,16 +98,20 @@ def test_only_a_table_within_the_bound_is_marked_for_broadcast(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salting_changes_no_result(spark, how):
     left, right = spark.range(200).selectExpr("id", "id % 4 AS k"), spark.range(3).selectExpr("id AS k", "-id AS v")
-    assert_same_rows(joins.stream_lookup(left, right, ["k"], "id", how, max_broadcast_rows=0), left.join(right, "k", how))
+    assert_same_rows(
+        joins.stream_lookup(left, right, ["k"], "id", how, max_broadcast_rows=0), left.join(right, "k", how)
+    )
 
 
 def test_range_join_finds_each_pair_once_across_buckets(spark):
     days = [date(2023, 1, day) for day in range(1, 29)]
     spans = [["long", days[1], days[20]], ["one day", days[4], days[4]], ["backwards", days[20], days[1]]]
-    points, ranges = small_table(spark, [[day] for day in days], "day date"), small_table(spark, spans, "r string, a date, b date")
+    points = small_table(spark, [[day] for day in days], "day date")
+    ranges = small_table(spark, spans, "r string, a date, b date")
 
     def counts(**options):
-        return dict(joins.range_join(points, ranges, "day", "a", "b", bucket_days=3, **options).groupBy("r").agg(F.count("day")).collect())
+        pairs = joins.range_join(points, ranges, "day", "a", "b", bucket_days=3, **options)
+        return dict(pairs.groupBy("r").agg(F.count("day")).collect())
 
     assert counts() == {"long": 20, "one day": 1}
     assert counts(keep_empty=True) == {"long": 20, "one day": 1, "backwards": 0}
@@ -113,12 +123,15 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
 
 
 def test_rows_with_any_null_count_once(spark):
-    profile = rows_by("column_name", profiles.null_profile(small_table(spark, [[None, None], [0, None], [0, 0]], "a int, b int")))
+    profile = rows_by(
+        "column_name", profiles.null_profile(small_table(spark, [[None, None], [0, None], [0, 0]], "a int, b int"))
+    )
     assert {name: row.n_missing for name, row in profile.items()} == {"a": 1, "b": 2, "*": 2}
 
 
 def test_stages_see_earlier_ones_and_bind_parameters_as_values(spark):
-    script = "-- stage: big\nSELECT id FROM {numbers} WHERE id > :low\n-- stage: total\nSELECT sum(id), :note FROM {big}"
+    script = "-- stage: big\nSELECT id FROM {numbers} WHERE id > :low\n"
+    script += "-- stage: total\nSELECT sum(id), :note FROM {big}"
     # A made-up value that would break the query if it were pasted in.
     note = "x'; DROP TABLE numbers; -- {big}"
     assert tuples(run_stages(spark, script, {"numbers": spark.range(5)}, {"low": 2, "note": note})) == [(7, note)]

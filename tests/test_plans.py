@@ -54,7 +54,15 @@ def test_order_costs_shuffle_each_source_once(spark, small_dir, plan_of):
 def test_periods_reach_the_scans_and_long_text_is_not_read(spark, small_dir, plan_of):
     plan = plan_of(StudyPlan.of(spark, small_dir, DEFAULT_STUDY).order_facts)
     pushed = set(re.findall(r"GreaterThanOrEqual\((\w+)", plan))
-    assert pushed == {"batch_dttm", "order_placed_dttm", "invoice_date", "ship_date", "route_date", "inv_date", "batch_id"}
+    assert pushed == {
+        "batch_dttm",
+        "order_placed_dttm",
+        "invoice_date",
+        "ship_date",
+        "route_date",
+        "inv_date",
+        "batch_id",
+    }
     assert "invoice_note" not in plan and "product_name" not in plan
 
 

@@ -16,7 +16,9 @@ from parcelshift.operators.rows import small_table
 from parcelshift.operators.selection import line_fold_metrics
 from tests.comparing import assert_same_rows, rows_by
 
-VALUES = st.lists(st.one_of(st.integers(-3, 3).map(float), st.integers(-(10**10), 10**10).map(lambda n: n / 1000)), max_size=40)
+VALUES = st.lists(
+    st.one_of(st.integers(-3, 3).map(float), st.integers(-(10**10), 10**10).map(lambda n: n / 1000)), max_size=40
+)
 PREDICTIONS = "metric string, fold int, treated int, y double, g0 double, g1 double, m double"
 SIX_ORDERS = [
     (1, 10, 11, 10, 0.5),
@@ -109,7 +111,9 @@ def test_stratified_folds_deal_out_each_label_in_fingerprint_order(spark):
 
 def test_bootstrap_agrees_with_theory_and_ignores_partitioning(spark):
     random = np.random.default_rng(1)
-    orders = pd.DataFrame({"id": range(1500), "treated": (random.random(1500) < 0.3) * 1, "y": random.gamma(2, 5, 1500)})
+    orders = pd.DataFrame(
+        {"id": range(1500), "treated": (random.random(1500) < 0.3) * 1, "y": random.gamma(2, 5, 1500)}
+    )
     arms = orders.groupby("treated").y
     difference, error = arms.mean().diff()[1], np.sqrt((arms.var(ddof=0) / arms.size()).sum())
     table = spark.createDataFrame(orders)
@@ -117,7 +121,9 @@ def test_bootstrap_agrees_with_theory_and_ignores_partitioning(spark):
     found = result.first()
     assert (found.n_resamples, found.difference) == pytest.approx((500, difference))
     assert found.boot_std_error == pytest.approx(error, rel=0.12)
-    assert (found.ci_low, found.ci_high) == pytest.approx((difference - 1.96 * error, difference + 1.96 * error), abs=0.5 * error)
+    assert (found.ci_low, found.ci_high) == pytest.approx(
+        (difference - 1.96 * error, difference + 1.96 * error), abs=0.5 * error
+    )
     assert_same_rows(bootstrap_difference(table.repartition(3), ["y"], ["id"]), result)
     assert bootstrap_difference(table.filter("treated = 0"), ["y"], ["id"]).first()[2:] == (None,) * 4
 
@@ -125,7 +131,7 @@ def test_bootstrap_agrees_with_theory_and_ignores_partitioning(spark):
 def test_histogram_bins_hold_their_lower_edge_and_the_last_also_its_upper(spark):
     scores = [[1, score] for score in (0.0, 0.25, 0.49, 1.0, 1.0)] + [[0, 0.3], [0, 0.3]]
     bins = overlap_histogram(small_table(spark, scores, "treated int, p double"), "p", bins=4)
-    found = bins.orderBy(F.desc("treated"), "bin_index").select("bin_low", "bin_high", "n_orders", "arm_orders").collect()
+    found = bins.orderBy(F.desc("treated"), "bin_index").drop("treated", "bin_index").collect()
     assert found[:4] == [(0, 0.25, 1, 5), (0.25, 0.5, 2, 5), (0.5, 0.75, 0, 5), (0.75, 1, 2, 5)]
     assert [row.n_orders for row in found[4:]] == [2, 0, 0, 0]
 
