@@ -1,13 +1,15 @@
 import logging
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from parcelshift import CostRules, Period, Study
 from parcelshift.definitions import definition
 from parcelshift.jobs import costs, packages
+from parcelshift.jobs.study import weekly_order_facts
 from parcelshift.jobs.study_folder import StudyFolder
+from parcelshift.operators.rows import small_table
 from parcelshift.plans.study_plan import StudyPlan
 from parcelshift.settings import DEFAULT_STUDY, WEEKLY_STUDY
 from parcelshift.sources.extracts import Extracts
@@ -78,6 +80,10 @@ def test_late_invoices_update_only_their_orders_and_only_once(spark, sources, tm
         assert sorted(merged.collect()) == [(1, 21, 1), (2, 7, 0), (3, 14, 0)]
     assert_same_rows(saved.read().drop("changed"), StudyPlan(complete, DEFAULT_STUDY).order_costs)
     assert spark.read.parquet(str(versions_in_use(saved.table.root)[0].folder)).count() == 2
+    old_facts = small_table(
+        spark, [["control", 1, 16.0, 4]], "period string, order_id bigint, cpo double, min_zone int"
+    )
+    assert saved.refresh_facts(old_facts).collect() == [("control", 1, 21, 4)]
 
 
 def test_a_stopped_backfill_keeps_finished_weeks_and_ends_with_the_same_rows(spark, small_dir, tmp_path, monkeypatch):
@@ -107,3 +113,11 @@ def test_weeks_stop_at_the_periods_end_and_are_redone_when_settings_change(spark
     assert list(StudyFolder(spark, study, str(tmp_path)).weekly_costs.folders()) == ["2023-09-02"]
     new_rates = replace(study, cost_rules=CostRules(site_rates={"DGWD1": 3.0}))
     assert rows_by("order_id", costs.weekly_order_costs(spark, sources, new_rates, str(tmp_path)))[2].vcpo == 3
+
+
+def test_a_later_week_replaces_an_orders_earlier_one_and_loading_again_changes_nothing(spark, sources, tmp_path):
+    rerouted = {**TABLES["order_items"][0], "batch_id": 10, "batch_dttm": datetime(2023, 9, 5, 16)}
+    data = sources.replacing(order_items=table_of(spark, "order_items", [*TABLES["order_items"], rerouted]))
+    first, again = (weekly_order_facts(spark, data, output=str(tmp_path)) for _ in range(2))
+    assert sorted(first.selectExpr("order_id", "day(week_start)").collect()) == [(1, 4), (2, 28), (3, 28)]
+    assert_same_rows(again, first)
