@@ -60,7 +60,7 @@ def _reach(starts: DataFrame) -> DataFrame:
     Time is cut into blocks of ``CHAIN_DAYS``. Near a start are its own block, the later part of the block before
     and the earlier part of the block after, so running extremes answer this without pairing starts.
     """
-    microseconds = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', valid_from)"
+    microseconds = "bigint(cast(valid_from - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(20, 6)) * 1000000)"
     block_length = timedelta(days=CHAIN_DAYS) // timedelta(microseconds=1)
     copies = (
         starts.groupBy("valid_from")
