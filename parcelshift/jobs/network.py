@@ -73,8 +73,8 @@ def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
 def stocked_sites(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """List the sites that had each ordered product when it was routed, with their zones to the customer."""
     plan = StudyPlan.of(spark, data, study)
-    zones = routes.site_zones(plan.on_period_days(plan.routes, "route_date"))
-    return supply.stocked_sites(with_product_count(plan.latest_lines), plan.inventory, zones, plan.sites)
+    period_routes = plan.on_period_days(plan.routes, "route_date")
+    return supply.stocked_sites(with_product_count(plan.latest_lines), plan.inventory, period_routes, plan.sites)
 
 
 def inventory_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -38,6 +38,21 @@ def keep_first_with_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[C
     return rows.distinct().withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it is first seen.
+
+    Spark shuffles every copy of a streamed row to the task that remembers it. Copies are therefore merged within
+    each Arrow batch first, so that a much repeated row does not flood that task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+
+
 def dedupe_if_agreed(rows: DataFrame, key: str, value: Column, extract: str) -> DataFrame:
     """Collapse a key repeated across extracts to its last row if its non-null values agree, else keep all its rows.
 

@@ -116,7 +116,7 @@ def attach_predictions(packages: DataFrame, measures: DataFrame) -> DataFrame:
     The planned weight stands in for a prediction's missing actual weight.
     """
     planned = "planned_weight * nullifzero(n_unweighed)"
-    return packages.join(measures, PACKAGE).select(
+    return measures.join(packages, PACKAGE).select(
         "*",
         *named(
             units_pred="item_count * n_predictions",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,15 @@ class SiteNetwork:
         """Keep the rows of eligible sites and add their trimmed code as ``site``."""
         return rows.withColumn("site", trimmed(code)).filter(F.col("site").isin(*self.codes))
 
+    def pivot(self, rows: DataFrame, keys: Sequence[str], code: str, aggregate: str, name: str) -> DataFrame:
+        """One row per key, with an array ``name`` that holds a SQL aggregate for each site in ``codes``."""
+        position = translate(trimmed(code), {site: position for position, site in enumerate(self.codes)})
+        per_site = _array(f"{aggregate} FILTER (WHERE _position = {index})" for index in range(len(self.codes) or 1))
+        return rows.withColumn("_position", position).groupBy(*keys).agg(F.expr(per_site).alias(name))
+
+    def code_at(self, position: str) -> Column:
+        return F.get(F.lit(self.codes).cast("array<string>"), position)
+
     def collect(self, code: str) -> Column:
         """Aggregate site codes, padded or not, into the set of the eligible ones."""
         words = [self.codes[word * _WORD_BITS : (word + 1) * _WORD_BITS] for word in self._words]

@@ -149,16 +149,27 @@ def _site_tallies(products: DataFrame, sites: SiteNetwork) -> DataFrame:
     )
 
 
-def stocked_sites(lines: DataFrame, inventory: DataFrame, zones: DataFrame, sites: SiteNetwork) -> DataFrame:
-    """One row per period, order, product and site that had the product, with its zone if it has a route."""
-    stock = (
-        sites.keep_eligible(inventory.filter("quantity_available > 0"), "fc_name")
-        .groupBy("batch_id", "partnumber", "site")
-        .agg(F.max("quantity_available").alias("quantity_available"))
+def stocked_sites(lines: DataFrame, inventory: DataFrame, routes: DataFrame, sites: SiteNetwork) -> DataFrame:
+    """One row per period, order, product and site that had the product, with its zone if it has a route.
+
+    Quantities and zones travel as one array per line, and become rows only after the last shuffle.
+    """
+    in_stock = inventory.filter("quantity_available > 0")
+    stock = sites.pivot(in_stock, ["batch_id", "partnumber"], "fc_name", "max(quantity_available)", "quantities")
+    zones = sites.pivot(
+        routes.withColumnRenamed("route_date", "batch_date"), DESTINATION, "site", "min(ship_zone)", "zones"
     )
-    pairs = lines.join(stock, ["batch_id", "partnumber"])
     return (
-        lookup(pairs, zones.withColumnRenamed("route_date", "batch_date"), [*DESTINATION, "site"])
-        .groupBy("period", "order_id", "partnumber", "site", "batch_date", "units_in_order")
-        .agg(*named(ship_zone=F.min("ship_zone"), quantity_available=F.max("quantity_available")))
+        lookup(lookup(lines, stock, ["batch_id", "partnumber"], "inner"), zones, DESTINATION)
+        .repartition(*ORDER_PRODUCT)
+        .selectExpr("*", "posexplode(quantities) AS (site_position, quantity)")
+        .filter("quantity IS NOT NULL")
+        .groupBy("period", "order_id", "partnumber", sites.code_at("site_position").alias("site"), "batch_date")
+        .agg(
+            *named(
+                units_in_order="min(units_in_order)",
+                ship_zone="min(zones[site_position])",
+                quantity_available="max(quantity)",
+            )
+        )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelshift.functions.columns import indicator, named, rows_by_label
 from parcelshift.functions.dates import business_date, local_date
 from parcelshift.operators.joins import stream_lookup
+from parcelshift.operators.rows import first_occurrences
 from parcelshift.plans import routes
 from parcelshift.plans.keys import DESTINATION
 from parcelshift.plans.packages import lines_in_scope
@@ -61,10 +62,9 @@ def stream_daily_order_volume(
     }
     day = business_date("batch_dttm", study.clock.zone, study.clock.start_hour).alias("business_date")
     treated = indicator(F.col("business_date") >= study.treatment.start).alias("treated")
+    items = routed_items(run.streams["order_items"], study.scope)
     counts = (
-        routed_items(run.streams["order_items"], study.scope)
-        .select(day, rows_by_label("counted", identities))
-        .dropDuplicates()
+        first_occurrences(items.select(day, rows_by_label("counted", identities)))
         .groupBy("business_date")
         .agg(*named(**{name: f"count_if(counted = '{name}')" for name in identities}))
         .select("business_date", treated, *identities)
@@ -83,11 +83,10 @@ def stream_route_enrichment(
     run = StreamRun.of(spark, data, output, files_per_batch)
     network = StudyPlan(run.tables, study)
     lowest_zones = materialize(routes.route_features(routes.zone_rings(network.routes, network.sites), network.sites))
-    routings = (
+    routings = first_occurrences(
         routed_items(run.streams["order_items"], study.scope)
         .filter("zipcode IS NOT NULL")
         .select("order_id", "batch_id", local_date("batch_dttm", study.clock.zone).alias("batch_date"), "zipcode")
-        .dropDuplicates()
     )
     enriched = stream_lookup(routings, lowest_zones, DESTINATION, spread_by="order_id")
     return run.append("routings", enriched.select(*routings.columns, "min_zone", "num_lz_fc"), by="batch_date")

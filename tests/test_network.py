@@ -54,9 +54,13 @@ ORDERS = [
 
 
 @pytest.fixture(scope="module", params=[0, 70], ids=["three sites", "over a hundred sites"])
-def supply(spark, request):
+def sources(spark, request):
     idle_sites = [f"{letter}{number}" for letter in "AB" for number in range(request.param)]
-    sources = sources_of(spark, locations=eligible_locations("A", "B", "C", *idle_sites), order_items=ORDERS, **TABLES)
+    return sources_of(spark, locations=eligible_locations("A", "B", "C", *idle_sites), order_items=ORDERS, **TABLES)
+
+
+@pytest.fixture(scope="module")
+def supply(sources):
     return rows_by("order_id", StudyPlan(sources, DEFAULT_STUDY).order_supply)
 
 
@@ -75,6 +79,11 @@ def test_features_worked_out_by_hand(supply, order, assortment, inventory):
     assert (supply[order].assortment, supply[order].inventory) == (assortment, inventory)
 
 
+def test_stocked_sites_keep_unrouted_pairs_and_the_lowest_zone_of_tied_lines(spark, sources):
+    pairs = network.stocked_sites(spark, sources).filter("order_id IN (4, 5)").select("order_id", "site", "ship_zone")
+    assert sorted(pairs.collect()) == [(4, "A", None), (4, "C", None), (5, "A", 2), (5, "C", 2)]
+
+
 def test_forced_sites_beat_every_rule_and_denied_ones_stay_out(spark):
     locations = [*eligible_locations("A ", "B", None), dict(location_key=9, location_code="\tC")]
     study = Study(scope=Scope(denied_sites=["B", "C"], forced_sites=["C"]))
