@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from parcelshift import Estimation
+from parcelshift import Estimation, Study
 from parcelshift.definitions import compose, definition
 from parcelshift.jobs import effects, tuning
 from parcelshift.plans import analysis
@@ -92,6 +93,21 @@ def test_the_effect_on_the_treated_is_plausible(spark, data, assert_near_stratum
     assert_near_stratum_effects(effects.estimate_effects_on_treated(spark, data), "ATTE")
 
 
+@pytest.mark.parametrize("estimand", ["ATE", "ATTE"])
+def test_adding_a_constant_to_treated_costs_moves_the_effect_by_that_constant(data, estimand):
+    study = Study(estimation=Estimation(estimand=estimand, propensity_model="logistic", outcome_trees=5))
+
+    def estimate(extra):
+        surcharge = F.when(F.col("period") == "treatment", extra).otherwise(0)
+        facts = data.saved_facts.withColumns({cost: F.col(cost) + surcharge for cost in ("tcpo", "tcpp")})
+        return rows_by("metric", effects.estimate_effects_on_treated(facts.sparkSession, data.with_facts(facts), study))
+
+    before, after = estimate(0), estimate(25)
+    for metric in METRICS:
+        assert after[metric].estimate == pytest.approx(before[metric].estimate + 25, abs=1e-3)
+        assert after[metric].std_error == pytest.approx(before[metric].std_error, abs=1e-3)
+
+
 def test_forests_give_a_plausible_effect(spark, data, assert_near_stratum_effects):
     assert_near_stratum_effects(effects.forest_effects(spark, data), "ATE")
 
