@@ -15,6 +15,7 @@ from parcelshift.plans.charges import COMPONENTS, WEIGHTS
 from parcelshift.plans.packages import attach_predictions
 from parcelshift.plans.study_plan import StudyPlan
 from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sources.paths import save_parquet
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Data, Sources
 
@@ -95,10 +96,9 @@ def package_predictions(
     predicted = attach_predictions(plan.with_batch(plan.packages), plan.predictions)
     predicted = materialize(predicted.select(*PREDICTION_COLUMNS))
     counts = predicted.groupBy("period", "tracking_number").agg(F.count("*").alias("n_predictions"))
-    repeated = counts.filter("n_predictions > 1")
     with StudyFolder(spark, study, output).new_results("repeated_predictions") as report:
-        repeated.write.parquet(str(report))
-    if n_repeated := spark.read.schema(repeated.schema).parquet(str(report)).count():
+        n_repeated = save_parquet(counts.filter("n_predictions > 1"), report).count()
+    if n_repeated:
         log.warning("%d packages have more than one prediction; they are listed in %s", n_repeated, report)
     return predicted
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -56,3 +56,9 @@ class SharedPath:
             raise FileExistsError(str(self))
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+
+def save_parquet(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    """Write rows to a new folder, and return them as read back from there."""
+    rows.write.parquet(str(folder))
+    return folder.spark.read.schema(rows.schema).parquet(str(folder))

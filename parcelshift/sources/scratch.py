@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelshift.sources.paths import SharedPath
+from parcelshift.sources.paths import SharedPath, save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,9 +36,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than cached, so later passes read only the columns they need, the
     planner knows their true size and a lost executor costs nothing. The copy goes when the application ends.
     """
-    spark = rows.sparkSession
-    folder = checkpoint_root(spark) / f"scratch-{uuid4().hex}"
+    folder = checkpoint_root(rows.sparkSession) / f"scratch-{uuid4().hex}"
     folder.make_temporary_folder()
-    location = f"{folder}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return save_parquet(rows, folder / "rows")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelshift.operators.rows import keep_first
-from parcelshift.sources.paths import SharedPath
+from parcelshift.sources.paths import SharedPath, save_parquet
 from parcelshift.sources.versions import VERSION_COLUMN, Version, new_version, versions_in_use
 
 
@@ -64,5 +64,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, whole: bool, batch_id: int | None) -> DataFrame:
         with new_version(self.root, whole=whole, batch_id=batch_id, schema=rows.schema.jsonValue()) as folder:
-            rows.write.parquet(str(folder))
-        return self.root.spark.read.schema(rows.schema).parquet(str(folder))
+            return save_parquet(rows, folder)
