@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -50,13 +57,27 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_folder(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
             raise FileExistsError(str(self))
         self._files.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[SharedPath]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
 
 def save_parquet(rows: DataFrame, folder: SharedPath) -> DataFrame:
     """Write rows to a new folder, and return them as read back from there."""

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelshift.session import session_settings
 from parcelshift.sources.paths import SharedPath, save_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEAR_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
@@ -26,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> SharedPath:
-    """The caller's output folder, or a new one in the checkpoint folder if there is none."""
-    return SharedPath(spark, output) if output else checkpoint_root(spark) / f"output-{uuid4().hex}"
+    """The caller's output folder, or else a new one that lasts as long as the application."""
+    return SharedPath(spark, output) if output else session_folder(spark) / "output"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +42,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than cached, so later passes read only the columns they need, the
     planner knows their true size and a lost executor costs nothing. The copy goes when the application ends.
     """
-    folder = checkpoint_root(rows.sparkSession) / f"scratch-{uuid4().hex}"
+    return save_parquet(rows, session_folder(rows.sparkSession) / "rows")
+
+
+def session_folder(spark: SparkSession) -> SharedPath:
+    """A new shared folder that goes when the application ends."""
+    folder = checkpoint_root(spark) / f"scratch-{uuid4().hex}"
     folder.make_temporary_folder()
-    return save_parquet(rows, folder / "rows")
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
+    """A new shared folder for the length of a block."""
+    return (checkpoint_root(spark) / f"scratch-{uuid4().hex}").as_temporary_folder()
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """A ``materialize`` for the inner steps of an algorithm, whose tables go when the block ends.
+
+    Every step ends in a table that later steps start from, so its shuffle files are cleared as soon as it is done.
+    Use ``materialize`` itself for the result that outlives the block.
+    """
+    with scratch_folder(spark) as folder, session_settings(spark, _CLEAR_SHUFFLE_FILES):
+        yield lambda rows: save_parquet(rows, folder / uuid4().hex)
