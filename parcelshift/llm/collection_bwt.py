@@ -1,72 +1,67 @@
 """The Burrows-Wheeler transform, common prefixes and suffix array of a collection of strings, built column by column.
 
 This is the construction of Cox, Garofalo, Rosone and Sciortino 2016, "Lightweight LCP construction for very large
-collections of strings". Pass ``j`` puts the last ``j`` bytes of every string among the shorter suffixes. The new places
-and common prefixes follow from the transform so far, so no suffixes are ever compared. Each pass reads the transform
-and common prefixes from one sequential file and writes them to the next.
+collections of strings". Pass ``j`` inserts one more symbol of every string, which puts its last ``j`` symbols among the
+shorter suffixes. The new places and common prefixes follow from the transform so far, so no suffixes are ever compared.
+Each pass reads the transform and common prefixes from one sequential file and writes them to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 
-from parcelshift.llm.batches import offsets_of
 from parcelshift.llm.files import locate
-
-# Stands before the first byte of a string. It never occurs in UTF-8.
-START_MARK = 0xFF
+from parcelshift.llm.words import Runs
 
 
 class CollectionIndex(NamedTuple):
-    """One entry per suffix in sorted order, beginning with the empty ones.
+    """One entry per non-empty suffix, in sorted order.
 
-    ``bwt`` is the byte before the suffix and ``lcp`` its common prefix with the suffix before it. ``suffixes`` counts
-    positions through all strings, of which string ``i`` has those from ``starts[i]``: one per byte and one for its end.
+    ``suffixes`` is where it starts among the values of the strings, and ``lcp`` its common prefix with the suffix before
+    it. ``bwt`` is the symbol before it; for a whole string that is a mark above all symbols.
     """
 
     bwt: np.ndarray
     lcp: np.ndarray
     suffixes: np.ndarray
-    starts: np.ndarray
 
 
-def build_index(strings: Sequence[bytes], max_lcp: int, folder: str) -> CollectionIndex:
-    """Index strings through files in ``folder``. Common prefixes longer than ``max_lcp`` are reported as that."""
-    mark = bytes([START_MARK])
-    byte_before = np.frombuffer(mark + mark.join(strings), np.uint8)
-    starts = offsets_of(np.array([len(string) + 1 for string in strings]))
-    files = _PassFiles(folder, np.min_scalar_type(max_lcp + 1))
+def build_index(strings: Runs, max_lcp: int, folder: str) -> CollectionIndex:
+    """Index strings of small integers through files in ``folder``. Longer common prefixes are given as ``max_lcp``."""
+    n_strings, mark = len(strings.sizes), int(strings.values.max(initial=0)) + 1
+    symbol_before = np.insert(strings.values.astype(np.min_scalar_type(mark)), strings.offsets[:-1], mark)
+    ends = strings.offsets[1:] + np.arange(n_strings)
+    files = _PassFiles(folder)
 
-    cursors, rows = starts[1:] - 1, np.arange(len(strings))
-    files.write(byte_before[cursors], np.zeros(len(strings), files.lcp_type))
-    while (unfinished := byte_before[cursors] != START_MARK).any():
+    cursors, rows = ends, np.arange(n_strings)
+    files.write(symbol_before[cursors], np.zeros(n_strings, np.min_scalar_type(max_lcp + 1)))
+    while (unfinished := symbol_before[cursors] != mark).any():
         bwt, lcp = files.read()
         cursors, rows = cursors[unfinished], rows[unfinished]
         order, rows, own_lcp, next_lcp = _extend(bwt, lcp, rows, max_lcp)
-        cursors, rows = cursors[order] - 1, rows + len(strings)
-        files.write(*_insert(bwt, lcp, rows, byte_before[cursors], own_lcp, next_lcp))
+        cursors, rows = cursors[order] - 1, rows + n_strings
+        files.write(*_insert(bwt, lcp, rows, symbol_before[cursors], own_lcp, next_lcp))
     bwt, lcp = files.read()
-    return CollectionIndex(bwt, lcp, _suffix_array(bwt, starts), starts)
+    return CollectionIndex(bwt[n_strings:], lcp[n_strings:], _suffix_array(bwt, mark, strings.offsets[1:]))
 
 
 def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, max_lcp: int) -> tuple[np.ndarray, ...]:
-    """Where the suffixes at the ascending ``rows`` belong once the byte before each is put in front of it.
+    """Where the suffixes at the ascending ``rows`` belong once the symbol before each is put in front of it.
 
-    Extended suffixes sort by that byte and then as before, which is the last-to-first mapping. A new suffix's
-    neighbours come from the nearest rows with the same byte, and share one byte more than the least ``lcp`` between.
+    Extended suffixes sort by that symbol and then as before, which is the last-to-first mapping. A new suffix's
+    neighbours come from the nearest rows with the same symbol, and share one more than the least ``lcp`` between.
     Returns the new order of the rows, their places, and their common prefixes with the suffixes before and after.
     """
-    by_byte = np.argsort(bwt, kind="stable")
-    is_new = np.zeros(len(bwt), bool)
-    is_new[rows] = True
-    places = np.flatnonzero(is_new.take(by_byte, mode="clip"))
-    order = np.argsort(bwt[rows], kind="stable")
+    keys, row_mask = _symbol_and_row(bwt)
+    order = np.argsort(keys[rows])
+    own_keys = keys[rows[order]]
+    keys.sort()
+    places = np.searchsorted(keys, own_keys)
     above, below = np.empty_like(rows), np.empty_like(rows)
-    above[order], below[order] = by_byte.take(places - 1, mode="clip"), by_byte.take(places + 1, mode="clip")
+    above[order], below[order] = (keys.take(places + side, mode="clip") & row_mask for side in (-1, 1))
 
     def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
         # Taken from the last to the first, the gaps between the wanted ranges run backwards and cost nothing.
@@ -79,47 +74,56 @@ def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, max_lcp: int) ->
     return order, places, shared(above, rows), shared(rows, below)
 
 
+def _symbol_and_row(bwt: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each row's symbol and number packed into one narrow integer, which sorts fastest, and the mask for the number."""
+    row_bits = len(bwt).bit_length()
+    keys = bwt.astype(np.uint32 if 8 * bwt.itemsize + row_bits <= 32 else np.uint64)
+    keys <<= row_bits
+    keys |= np.arange(len(bwt), dtype=keys.dtype)
+    return keys, (1 << row_bits) - 1
+
+
 def _insert(
     bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, symbols: np.ndarray, own_lcp: np.ndarray, next_lcp: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     is_old = np.ones(len(bwt) + len(rows), bool)
     is_old[rows] = False
-    new_bwt, new_lcp = np.empty(len(is_old), np.uint8), np.empty(len(is_old), lcp.dtype)
+    new_bwt, new_lcp = np.empty(len(is_old), bwt.dtype), np.empty(len(is_old), lcp.dtype)
     new_bwt[is_old], new_bwt[rows] = bwt, symbols
     new_lcp[is_old], new_lcp[rows] = lcp, own_lcp
     new_lcp[rows[next_lcp > 0] + 1] = next_lcp[next_lcp > 0]
     return new_bwt, new_lcp
 
 
-def _suffix_array(bwt: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Walk all strings backwards through the finished transform, noting which suffix each row is."""
-    n_strings = len(starts) - 1
+def _suffix_array(bwt: np.ndarray, mark: int, stops: np.ndarray) -> np.ndarray:
+    """Walk all strings backwards through the finished transform, from their empty suffixes in its first rows."""
+    keys, row_mask = _symbol_and_row(bwt)
     last_to_first, suffixes = np.empty(len(bwt), np.int64), np.empty(len(bwt), np.int64)
-    last_to_first[np.argsort(bwt, kind="stable")] = n_strings + np.arange(len(bwt))
-    rows, cursors = np.arange(n_strings), starts[1:] - 1
+    last_to_first[np.sort(keys) & row_mask] = len(stops) + np.arange(len(bwt))
+    rows, cursors = np.arange(len(stops)), stops
     while len(rows):
         suffixes[rows] = cursors
-        unfinished = bwt[rows] != START_MARK
+        unfinished = bwt[rows] != mark
         rows, cursors = last_to_first[rows[unfinished]], cursors[unfinished] - 1
-    return suffixes
+    return suffixes[len(stops) :]
 
 
 class _PassFiles:
     """The file that one pass leaves for the next. It has a name of its own, and goes once it has been read."""
 
-    def __init__(self, folder: str, lcp_type: np.dtype) -> None:
+    def __init__(self, folder: str) -> None:
         self._files, path = locate(folder)
-        self._path, self.lcp_type = f"{path}/pass-{uuid4().hex}", lcp_type
+        self._path = f"{path}/pass-{uuid4().hex}"
+        self._layout: list[tuple[int, np.dtype]] = []
 
-    def write(self, bwt: np.ndarray, lcp: np.ndarray) -> None:
+    def write(self, *arrays: np.ndarray) -> None:
         with self._files.open_output_stream(self._path, compression=None) as file:
-            file.write(bwt)
-            file.write(lcp)
-        self._size = len(bwt)
+            for values in arrays:
+                file.write(values)
+        self._layout = [(values.nbytes, values.dtype) for values in arrays]
 
-    def read(self) -> tuple[np.ndarray, np.ndarray]:
+    def read(self) -> list[np.ndarray]:
         with self._files.open_input_stream(self._path, compression=None) as file:
-            bwt = np.frombuffer(file.read(self._size), np.uint8)
-            lcp = np.frombuffer(file.read(self._size * self.lcp_type.itemsize), self.lcp_type)
+            arrays = [np.frombuffer(file.read(size), kind) for size, kind in self._layout]
         self._files.delete_file(self._path)
-        return bwt, lcp
+        return arrays

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
-from parcelshift.llm.batches import over_texts
+from parcelshift.llm.batches import offsets_of, over_texts, ranges
 from parcelshift.llm.collection_bwt import build_index
 from parcelshift.llm.corpus import attach, document_key, or_empty, unpack
 from parcelshift.llm.fragments import fragments
+from parcelshift.llm.words import Runs
 from parcelshift.operators.joins import lookup
 from parcelshift.sources.scratch import Save, materialize, scratch_folder, workspace
 
@@ -37,8 +38,8 @@ def dedup_substrings(
     id_column: str = "doc_id",
     text_column: str = "text",
     window: int = 200,
-    collection_size: int = 1024,
-    max_anchor_fragments: int = 8192,
+    collection_size: int = 200,
+    max_anchor_fragments: int = 4096,
 ) -> DataFrame:
     """Remove each byte that is covered by a string of ``window`` bytes which also starts anywhere else.
 
@@ -141,24 +142,42 @@ def _index_collections(
 
 
 def _repeats_in(collection: list[tuple], window: int, folder: str) -> pa.RecordBatch:
-    """Suffixes that share a window are adjacent in the suffix array; it is repeated if they stand for two copies."""
-    anchors, contents, copies, strings = zip(*collection)
-    index = build_index(strings, window, folder)
-    owner_of = np.repeat(np.arange(len(strings)), np.diff(index.starts))
-    owners = owner_of[index.suffixes]
-    intervals = np.cumsum(index.lcp < window)
-    has_window = index.suffixes + window < index.starts[owners + 1]
-    repeated = np.zeros(len(owners), bool)
-    repeated[index.suffixes] = has_window & (np.bincount(intervals, np.array(copies)[owners])[intervals] > 1)
+    """The spans of each fragment that repeated windows cover.
 
+    Every pass of the construction rewrites the whole transform, so a symbol is made as many bytes as fit a machine word
+    and divide the window. A fragment is entered once for each byte on which its symbols may begin. All windows are then
+    prefixes of suffixes, and equal ones are adjacent in the suffix array: repeated, if they stand for several copies.
+    """
+    anchors, contents, copies, pieces = zip(*collection)
+    sizes = np.array([len(piece) for piece in pieces])
+    bounds = offsets_of(sizes)
+    width = max(width for width in range(1, 9) if window % width == 0)
+    joined = b"".join(pieces) + bytes(7)
+    symbol_at = np.ndarray(bounds[-1], "<u8", joined, strides=(1,)) & np.uint64(256**width - 1)
+
+    n_phases = np.minimum(width, sizes - window + 1)
+    firsts, owners = ranges(bounds[:-1], n_phases), np.repeat(np.arange(len(pieces)), n_phases)
+    lengths = (bounds[owners + 1] - firsts) // width
+    places = np.repeat(firsts, lengths) + width * ranges(np.zeros_like(lengths), lengths)
+    symbols = np.unique(symbol_at[places], return_inverse=True)[1]
+    index = build_index(Runs(symbols, offsets_of(lengths)), window // width, folder)
+
+    places, owners = places[index.suffixes], np.repeat(owners, lengths)[index.suffixes]
+    intervals = np.cumsum(index.lcp < window // width)
+    n_copies = np.bincount(intervals, np.array(copies)[owners])[intervals]
+    repeated = np.zeros(bounds[-1] + len(pieces), bool)
+    repeated[places + owners] = (places + window <= bounds[owners + 1]) & (n_copies > 1)
+
+    # One unused place after each fragment keeps runs of windows from reaching into the next.
+    starts = bounds + np.arange(len(bounds))
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    owners = owner_of[edges[::2]]
+    owners = np.searchsorted(starts, edges[::2], "right") - 1
     return pa.record_batch(
         {
             "anchor": np.array(anchors)[owners],
             "content": np.array(contents)[owners],
-            "first": (edges[::2] - index.starts[owners]).astype(np.int32),
-            "last": (edges[1::2] - index.starts[owners] + window - 1).astype(np.int32),
+            "first": (edges[::2] - starts[owners]).astype(np.int32),
+            "last": (edges[1::2] - starts[owners] + window - 1).astype(np.int32),
         }
     )
 
