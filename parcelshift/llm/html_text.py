@@ -98,7 +98,7 @@ def article_of(html: str, window: int = 2, surge: int = 80) -> str:
 
 
 class _Line(NamedTuple):
-    """A block of text. Its ``weight`` is its length without links, and ``box`` is its place in the layout."""
+    """A block of text. Its ``weight`` is its length, or 0 for a menu, and ``box`` is its place in the layout."""
 
     text: str = ""
     weight: int = 0
@@ -198,14 +198,22 @@ def _end_block(pieces: list[tuple[str, _Element]], lines: list[_Line]) -> None:
     if text := " ".join("".join(piece for piece, _ in pieces).split()):
         element = pieces[0][1]
         box = element.box if element.zone == _ARTICLE else element.box_of_own_text
-        unlinked = len(text) - sum(len(" ".join(piece.split())) for piece, owner in pieces if owner.in_link)
-        is_menu = unlinked < len(text) / 3 and not (element.zone == _ARTICLE and (unlinked or element.in_title))
         if lines and not lines[-1].is_title:
             lines += [_Line()] * _distance(lines[-1].box, box)
-        lines.append(_Line(text, 0 if is_menu else max(unlinked, 1), element.zone, box, element.in_title))
+        lines.append(_Line(text, 0 if _is_menu(pieces) else len(text), element.zone, box, element.in_title))
     pieces.clear()
 
 
+def _is_menu(pieces: list[tuple[str, _Element]]) -> bool:
+    """Whether most letters of a block are in links. In a marked article all must be, and its title never counts."""
+    if not any(owner.in_link for _, owner in pieces):
+        return False
+    letters = Counter(owner.in_link for piece, owner in pieces for _ in filter(str.isalnum, piece))
+    if pieces[0][1].zone == _ARTICLE:
+        return letters[False] == 0 and not pieces[0][1].in_title
+    return letters[True] > 2 * letters[False]
+
+
 def _distance(one: tuple, other: tuple) -> int:
     shared = next((depth for depth, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
     return len(one) + len(other) - 2 * shared
