@@ -30,8 +30,7 @@ def lowest_zone_routes(spark: SparkSession, data: Data, study: Study = DEFAULT_S
 
 def route_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give the lowest zone of every day and ZIP and the number of sites in it: the study's two route covariates."""
-    plan = StudyPlan.of(spark, data, study)
-    features = routes.route_features(routes.zone_rings(plan.routes, plan.sites), plan.sites)
+    features = routes.route_features(routes.zone_rings(StudyPlan.of(spark, data, study).routes))
     return features.select("batch_date", "zipcode", "min_zone", "num_lz_fc")
 
 
@@ -44,7 +43,7 @@ def latest_lines(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY)
 def assortment_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Tell whether the sites nearest to each order list all its products, alone or together."""
     plan = StudyPlan.of(spark, data, study)
-    orders = supply.order_supply(plan.product_supply(listings=plan.listings), plan.sites)
+    orders = supply.order_supply(plan.product_supply(listings=plan.listings))
     return orders.filter("assortment IS NOT NULL").select("period", "order_id", "assortment.*")
 
 
@@ -54,7 +53,7 @@ def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
     The first calls for listing the product at more sites, the second for replenishing it sooner.
     """
     plan = StudyPlan.of(spark, data, study)
-    listed = plan.sites.has_any("listed_near")
+    listed = "size(listed_near) > 0"
     return (
         plan.product_supply(plan.listings, plan.stock)
         .filter("min_zone IS NOT NULL")
@@ -64,7 +63,7 @@ def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
                 n_orders="count(*)",
                 n_unlisted=f"count_if(NOT {listed})",
                 n_sold_out=f"count_if({listed} AND stock_zone IS DISTINCT FROM min_zone)",
-                mean_listing_sites=f"avg({plan.sites.size('listed_near')})",
+                mean_listing_sites="avg(size(listed_near))",
             )
         )
     )
@@ -73,14 +72,14 @@ def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
 def stocked_sites(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """List the sites that had each ordered product when it was routed, with their zones to the customer."""
     plan = StudyPlan.of(spark, data, study)
-    period_routes = plan.on_period_days(plan.routes, "route_date")
-    return supply.stocked_sites(with_product_count(plan.latest_lines), plan.inventory, period_routes, plan.sites)
+    zones = routes.site_zones(plan.period_routes)
+    return supply.stocked_sites(with_product_count(plan.latest_lines), plan.inventory, zones, plan.sites)
 
 
 def inventory_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Find each order's lowest zone with stock, and how much of the order a single site there could ship."""
     plan = StudyPlan.of(spark, data, study)
-    orders = supply.order_supply(plan.product_supply(stock=plan.stock), plan.sites)
+    orders = supply.order_supply(plan.product_supply(stock=plan.stock))
     return orders.filter("inventory IS NOT NULL").select("period", "order_id", "inventory.*")
 
 
@@ -133,7 +132,7 @@ def database_route_extract(
 ) -> DataFrame:
     """Fetch the distinct routes of eligible sites, week by week in parallel. The sites come from the warehouse."""
     locations = warehouse.read_query(f"SELECT {', '.join(SCHEMAS['locations'])} FROM {locations_table}")
-    sites = SiteNetwork.from_locations(conform(locations, "locations"), study.scope)
+    sites = SiteNetwork(conform(locations, "locations"), study.scope)
     weeks = [(week.start, week.end) for week in dates.weeks(clip=True)]
     wanted = f"{may_contain('itemtype', [study.scope.route_item_type])} AND {may_contain('fcname', sites.codes)}"
     fetched = conform(routing.read_date_ranges(routes_table, "route_date", weeks, wanted), "routes")

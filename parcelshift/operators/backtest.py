@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
 from parcelshift.learners.forecasting import Forecaster
-from parcelshift.operators.rows import collect_at_most
 from parcelshift.sources.scratch import materialize
 
 FAILED_FIT_SCORE = 9_999_999.0
 BEST_TOLERANCE = 1e-6
-MAX_CALENDAR_DAYS = 20_000
 
 
 def dense_series(observations: DataFrame, key: str, day: str, value: str) -> DataFrame:
@@ -29,11 +27,11 @@ def dense_series(observations: DataFrame, key: str, day: str, value: str) -> Dat
     ``dates`` are all days on which any key was observed. A key's value is 0 on those on which it was not.
     """
     observations = materialize(observations)
-    days = collect_at_most(observations.select(day).distinct(), MAX_CALENDAR_DAYS, "calendar days")
+    calendar = observations.select(day).distinct().agg(F.sort_array(F.collect_list(day)))
     return (
         observations.groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct(day, value))).alias("observed"))
-        .withColumn("dates", F.lit(sorted(row[day] for row in days)).cast("array<date>"))
+        .withColumn("dates", calendar.scalar())
         .select(key, "dates", F.expr("transform(dates, day -> zeroifnull(observed[day])) AS y"))
     )
 

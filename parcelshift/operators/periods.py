@@ -6,6 +6,7 @@ that falls in several. All periods thus share one scan, and their ranges are pus
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
@@ -28,25 +29,33 @@ def in_local_days(rows: DataFrame, utc_time: str, periods: Sequence[Period], clo
 
 
 def in_padded_days(
-    rows: DataFrame, dated: str, periods: Sequence[Period], before: int = 0, after: int = 0, always: str = "false"
+    rows: DataFrame, dated: str, periods: Sequence[Period], before: int = 0, after: int = 0
 ) -> DataFrame:
-    """A period covers its whole days and some more on either side.
-
-    ``dated`` is a date or a local wall time. Rows that meet the SQL condition ``always`` are in every period.
-    """
+    """A period covers its whole days and some more on either side. ``dated`` is a date or a local wall time."""
     bounds = {p.name: (p.start - timedelta(days=before), p.end + timedelta(days=after + 1)) for p in periods}
-    return _assign(rows, dated, bounds, always)
+    return _assign(rows, dated, bounds)
 
 
-def _assign(rows: DataFrame, column: str, bounds: Mapping[str, tuple[date, date]], always: str = "false") -> DataFrame:
+def _assign(rows: DataFrame, column: str, bounds: Mapping[str, tuple[date, date]]) -> DataFrame:
+    """A row's day number picks the few periods that touch its day, so its cost does not grow with all the others."""
     kind = rows.schema[column].dataType.simpleString()
-
-    def within(start: date, stop: date) -> str:
-        return f"({always}) OR ({column} >= {kind} '{start}' AND {column} < {kind} '{stop}')"
-
-    names = F.array(*(F.when(F.expr(within(*ends)), name) for name, ends in bounds.items()))
-    in_some_period = " OR ".join(within(*ends) for ends in _joined(list(bounds.values())))
-    return rows.filter(in_some_period).select("*", F.explode(names).alias("period")).filter("period IS NOT NULL")
+    first_day = min(start.toordinal() for start, _ in bounds.values())
+    by_day: list[list[dict]] = [[] for _ in range(first_day, max(stop.toordinal() for _, stop in bounds.values()) + 1)]
+    for name, (start, stop) in bounds.items():
+        for day in range(start.toordinal(), stop.toordinal() + 1):
+            by_day[day - first_day].append({"period": name, "_start": str(start), "_stop": str(stop)})
+    fields = "array<array<struct<period: string, _start: {0}, _stop: {0}>>>".format
+    calendar = F.from_json(F.lit(json.dumps(by_day)), fields("string")).cast(fields(kind))
+
+    in_some_period = " OR ".join(
+        f"({column} >= {kind} '{start}' AND {column} < {kind} '{stop}')" for start, stop in _joined([*bounds.values()])
+    )
+    return (
+        rows.filter(in_some_period)
+        .select("*", F.inline(F.get(calendar, F.datediff(column, F.lit(date.fromordinal(first_day))))))
+        .filter(f"{column} >= _start AND {column} < _stop AND period IS NOT NULL")
+        .drop("_start", "_stop")
+    )
 
 
 def _joined(ranges: list[tuple[date, date]]) -> list[tuple[date, date]]:

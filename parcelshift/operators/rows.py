@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -32,10 +32,15 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn("_position", position).filter("_position = 1").drop("_position")
 
 
-def keep_first_with_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The distinct rows of each key that tie for first place. Copies of a row all tie, so they are merged first."""
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.distinct().withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
+def keep_latest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The distinct rows of each key that tie for the latest ``time``, in one shuffle that copies of a row never reach.
+
+    A key's distinct rows are gathered, so this suits keys that have few, such as one per routing run.
+    """
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    versions = rows.groupBy(*keys).agg(F.max(time).alias("_latest"), F.collect_set(others).alias("_versions"))
+    tied = F.filter("_versions", lambda version: version[time].eqNullSafe(F.col("_latest")))
+    return versions.select(*keys, F.inline(tied)).select(*rows.columns)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -94,11 +99,3 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
     fields = DataType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a list that is short by nature, such as sites or calendar dates, and fail if it is not."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"expected at most {limit} {what}")
-    return fetched

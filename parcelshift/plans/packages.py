@@ -11,7 +11,7 @@ from parcelshift.functions.amounts import site_rate, volume
 from parcelshift.functions.carriers import SERVICES, carrier_family
 from parcelshift.functions.columns import named
 from parcelshift.operators.periods import in_padded_days
-from parcelshift.operators.rows import scope_filter
+from parcelshift.operators.rows import scope_filter, stack
 from parcelshift.plans.charges import COMPONENTS, ranked_line
 from parcelshift.plans.keys import PACKAGE
 from parcelshift.plans.sites import SiteNetwork
@@ -50,15 +50,28 @@ def collapse_packages(details: DataFrame, periods: Sequence[Period], scope: Scop
     )
 
 
-def main_invoice_lines(charges: DataFrame, periods: Sequence[Period], scope: Scope) -> DataFrame:
+def main_invoice_lines(charges: DataFrame, shipped: DataFrame, periods: Sequence[Period], scope: Scope) -> DataFrame:
     """One row per period and tracking number, with each carrier's main invoice line in a column of its own.
 
-    Carriers are columns so that the result is partitioned like the packages and joins them without a shuffle.
+    Carriers are columns so that the result is partitioned like the packages and joins them without a shuffle. USPS
+    lines have no date: they are reduced once, and enter only the periods in which the lines ``shipped`` have their
+    package.
     """
     padding = scope.padding_days
     lines = charges.filter("tracking_number IS NOT NULL").withColumn("line", ranked_line())
+    dated = in_padded_days(lines.filter("carrier != 'usps'"), "charge_date", periods, padding, padding)
+    posted = shipped.filter(F.col("carrier_code").isin(*SERVICES["usps"]))
+    undated = (
+        stack(
+            lines.filter("carrier = 'usps'").select("tracking_number", "line"),
+            in_padded_days(posted, "order_placed_dttm", periods, before=padding).select(*PACKAGE),
+        )
+        .groupBy("tracking_number")
+        .agg(*named(line="max(line)", periods="collect_set(period)"))
+        .selectExpr("tracking_number", "explode(periods) AS period", "'usps' AS carrier", "line")
+    )
     return (
-        in_padded_days(lines, "charge_date", periods, padding, padding, always="carrier = 'usps'")
+        stack(dated.select(*undated.columns), undated)
         .groupBy(*PACKAGE)
         .agg(*named(**{carrier: f"max(if(carrier = '{carrier}', line, NULL))" for carrier in SERVICES}))
     )

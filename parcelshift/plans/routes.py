@@ -38,20 +38,20 @@ def with_lowest_zone(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_rings(routes: DataFrame, sites: SiteNetwork) -> DataFrame:
+def zone_rings(routes: DataFrame) -> DataFrame:
     """One row per destination and date. ``rings`` lists its zones from near to far, each with its set of sites."""
     return (
         routes.filter("ship_zone IS NOT NULL")
         .groupBy("zipcode", F.col("route_date").alias("batch_date"), F.col("ship_zone").alias("zone"))
-        .agg(sites.collect("site").alias("sites"))
+        .agg(F.collect_set("site").alias("sites"))
         .groupBy(*DESTINATION)
         .agg(F.sort_array(F.collect_list(F.struct("zone", "sites"))).alias("rings"))
     )
 
 
-def route_features(rings: DataFrame, sites: SiteNetwork) -> DataFrame:
+def route_features(rings: DataFrame) -> DataFrame:
     """The lowest zone of each destination and date, and the number of sites in it."""
-    return rings.select(*DESTINATION, *named(min_zone="rings[0].zone", num_lz_fc=sites.size("rings[0].sites")))
+    return rings.select(*DESTINATION, *named(min_zone="rings[0].zone", num_lz_fc="bigint(size(rings[0].sites))"))
 
 
 def with_region(rows: DataFrame, routes: DataFrame) -> DataFrame:

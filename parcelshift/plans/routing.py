@@ -12,7 +12,7 @@ from parcelshift.functions.dates import is_from_cutover, local_date, local_time
 from parcelshift.functions.text import trimmed
 from parcelshift.operators.joins import lookup
 from parcelshift.operators.periods import in_local_days, in_local_hours
-from parcelshift.operators.rows import keep_first, keep_first_with_ties
+from parcelshift.operators.rows import keep_first, keep_latest
 from parcelshift.plans.keys import ORDER, ORDER_PRODUCT
 from parcelshift.settings import Clock, Period, Scope, Study
 
@@ -60,7 +60,7 @@ def latest_lines(items: DataFrame, periods: Sequence[Period], clock: Clock) -> D
     routings = in_local_days(items, "batch_dttm", periods, clock).select(
         *ORDER_PRODUCT, "batch_id", "zipcode", "batch_dttm"
     )
-    latest = keep_first_with_ties(routings, ORDER_PRODUCT, [F.desc("batch_dttm")])
+    latest = keep_latest(routings, ORDER_PRODUCT, "batch_dttm")
     return latest.withColumn("batch_date", local_date("batch_dttm", clock.zone)).drop("batch_dttm")
 
 

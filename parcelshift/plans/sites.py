@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelshift.functions.columns import translate
 from parcelshift.functions.text import trimmed
-from parcelshift.operators.rows import collect_at_most
+from parcelshift.operators.joins import broadcast_if_small, lookup
 from parcelshift.settings import Scope
 
-MAX_SITES = 4096
-_WORD_BITS = 63
+# Up to this many codes are written into the plan as a filter. More are joined, with the same result.
+_LISTED_CODES = 128
 
 
 def eligible_sites(locations: DataFrame, scope: Scope) -> DataFrame:
@@ -35,73 +32,17 @@ def eligible_sites(locations: DataFrame, scope: Scope) -> DataFrame:
 
 
 class SiteNetwork:
-    """The codes of the eligible sites, and expressions on sets of those sites.
-
-    A network has few sites however many orders it ships, so the large tables are filtered by a literal list
-    instead of a join. A set of sites is a bit mask, held as an array with one ``bigint`` per 63 sites. This
-    shrinks a snapshot to one row per product before it is shuffled, and joining it multiplies no order line.
-    The set operations take and return Spark SQL expressions, and read null as the empty set.
-    """
+    """The distinct ``codes`` of the eligible sites. Testing a row costs one hash lookup however many there are."""
 
-    def __init__(self, codes: Iterable[str]) -> None:
-        self.codes = sorted(set(codes))
-        self._words = range(max(len(self.codes) - 1, 0) // _WORD_BITS + 1)
-
-    @classmethod
-    def from_locations(cls, locations: DataFrame, scope: Scope) -> SiteNetwork:
-        return cls(row.site for row in collect_at_most(eligible_sites(locations, scope), MAX_SITES, "eligible sites"))
+    def __init__(self, locations: DataFrame, scope: Scope) -> None:
+        self.codes = eligible_sites(locations, scope).select("site").distinct()
+        self._first_codes = sorted(row.site for row in self.codes.take(_LISTED_CODES + 1))
+        if len(self._first_codes) > _LISTED_CODES:
+            self.codes = broadcast_if_small(self.codes)
 
     def keep_eligible(self, rows: DataFrame, code: str) -> DataFrame:
         """Keep the rows of eligible sites and add their trimmed code as ``site``."""
-        return rows.withColumn("site", trimmed(code)).filter(F.col("site").isin(*self.codes))
-
-    def pivot(self, rows: DataFrame, keys: Sequence[str], code: str, aggregate: str, name: str) -> DataFrame:
-        """One row per key, with an array ``name`` that holds a SQL aggregate for each site in ``codes``."""
-        position = translate(trimmed(code), {site: position for position, site in enumerate(self.codes)})
-        per_site = _array(f"{aggregate} FILTER (WHERE _position = {index})" for index in range(len(self.codes) or 1))
-        return rows.withColumn("_position", position).groupBy(*keys).agg(F.expr(per_site).alias(name))
-
-    def code_at(self, position: str) -> Column:
-        return F.get(F.lit(self.codes).cast("array<string>"), position)
-
-    def collect(self, code: str) -> Column:
-        """Aggregate site codes, padded or not, into the set of the eligible ones."""
-        words = [self.codes[word * _WORD_BITS : (word + 1) * _WORD_BITS] for word in self._words]
-        bits = [translate(trimmed(code), {site: 1 << bit for bit, site in enumerate(word)}) for word in words]
-        return F.array(*(F.bit_or(bit.cast("long")) for bit in bits))
-
-    def union_agg(self, sites: str) -> str:
-        """Aggregate: the sites in any of the sets."""
-        return _array(f"bit_or({word})" for word in self._words_of(sites))
-
-    def intersect_agg(self, sites: str) -> str:
-        """Aggregate: the sites in all of the sets."""
-        return _array(f"bit_and({word})" for word in self._words_of(sites))
-
-    def intersect(self, left: str, right: str) -> str:
-        return _array(f"{one} & {other}" for one, other in zip(self._words_of(left), self._words_of(right)))
-
-    def size(self, sites: str) -> str:
-        return "bigint(" + " + ".join(f"bit_count({word})" for word in self._words_of(sites)) + ")"
-
-    def has_any(self, sites: str) -> str:
-        return f"{self.size(sites)} > 0"
-
-    def contains(self, sites: str, position: str) -> str:
-        """Whether a set has the site at a position of ``codes``."""
-        return f"getbit({sites}[int({position} DIV {_WORD_BITS})], {position} % {_WORD_BITS}) = 1"
-
-    def positions_from_first(self, sites: str) -> str:
-        """The positions in ``codes`` from a set's first member to the end, or null for the empty set."""
-        firsts = (
-            f"{index * _WORD_BITS} + bit_count(nullifzero({word} & -{word}) - 1)"
-            for index, word in enumerate(self._words_of(sites))
-        )
-        return f"sequence(coalesce({', '.join(firsts)}), {len(self.codes) - 1})"
-
-    def _words_of(self, sites: str) -> list[str]:
-        return [f"coalesce({sites}[{word}], 0)" for word in self._words]
-
-
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+        rows = rows.withColumn("site", trimmed(code))
+        if len(self._first_codes) <= _LISTED_CODES:
+            return rows.filter(F.col("site").isin(*self._first_codes))
+        return lookup(rows, self.codes, ["site"], "left_semi").select(*rows.columns)

@@ -39,7 +39,7 @@ class StudyPlan:
 
     @cached_property
     def sites(self) -> SiteNetwork:
-        return SiteNetwork.from_locations(self.sources["locations"], self.study.scope)
+        return SiteNetwork(self.sources["locations"], self.study.scope)
 
     @cached_property
     def routed_items(self) -> DataFrame:
@@ -53,10 +53,13 @@ class StudyPlan:
     def latest_lines(self) -> DataFrame:
         return routing.latest_lines(self.routed_items, self.periods, self.study.clock)
 
+    @cached_property
+    def shipment_lines(self) -> DataFrame:
+        return packages.lines_in_scope(self.sources["shipment_lines"], self.sites, self.study.scope)
+
     @cached_property
     def shipment_details(self) -> DataFrame:
-        lines = packages.lines_in_scope(self.sources["shipment_lines"], self.sites, self.study.scope)
-        return packages.shipment_details(lines, self.sources["products"])
+        return packages.shipment_details(self.shipment_lines, self.sources["products"])
 
     @cached_property
     def packages(self) -> DataFrame:
@@ -73,7 +76,7 @@ class StudyPlan:
 
     @cached_property
     def invoiced_packages(self) -> DataFrame:
-        main_lines = packages.main_invoice_lines(self.carrier_charges, self.periods, self.study.scope)
+        main_lines = packages.main_invoice_lines(self.carrier_charges, self.shipment_lines, self.periods, self.study.scope)
         return packages.attach_invoice(self.packages, main_lines)
 
     @cached_property
@@ -111,13 +114,17 @@ class StudyPlan:
         """Eligible routes of all dates."""
         return routes.eligible_routes(self.sources["routes"], self.sites, self.study.scope)
 
+    @cached_property
+    def period_routes(self) -> DataFrame:
+        return self.on_period_days(self.routes, "route_date")
+
     @cached_property
     def zone_rings(self) -> DataFrame:
-        return routes.zone_rings(self.on_period_days(self.routes, "route_date"), self.sites)
+        return routes.zone_rings(self.period_routes)
 
     @cached_property
     def route_features(self) -> DataFrame:
-        return routes.route_features(self.zone_rings, self.sites)
+        return routes.route_features(self.zone_rings)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -137,11 +144,11 @@ class StudyPlan:
         return supply.stocking_sites(self.inventory, self.sites)
 
     def product_supply(self, listings: DataFrame | None = None, stock: DataFrame | None = None) -> DataFrame:
-        return supply.product_supply(self.latest_lines, self.zone_rings, self.sites, listings, stock)
+        return supply.product_supply(self.latest_lines, self.zone_rings, listings, stock)
 
     @cached_property
     def order_supply(self) -> DataFrame:
-        return supply.order_supply(self.product_supply(self.listings, self.stock), self.sites)
+        return supply.order_supply(self.product_supply(self.listings, self.stock))
 
     @cached_property
     def order_facts(self) -> DataFrame:

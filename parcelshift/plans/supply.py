@@ -1,4 +1,8 @@
-"""How well the sites near a customer could have filled an order: what they listed and what they had in stock."""
+"""How well the sites near a customer could have filled an order: what they listed and what they had in stock.
+
+Snapshots shrink to one row per product, with the set of sites that have it, before they meet order lines. So no join
+multiplies a line, and a site that holds nothing costs nothing.
+"""
 
 from __future__ import annotations
 
@@ -10,74 +14,74 @@ from parcelshift.operators.joins import lookup
 from parcelshift.plans.keys import DESTINATION, ORDER, ORDER_PRODUCT
 from parcelshift.plans.sites import SiteNetwork
 
+# An order's products are dealt over this many shares, which are tallied apart before the order is gathered.
+_SHARES = 64
+
 
 def listing_sites(assortment: DataFrame, sites: SiteNetwork) -> DataFrame:
     """For each date and product, the set of sites that list it."""
     return (
-        assortment.filter(~F.col("discontinued"))
+        sites.keep_eligible(assortment.filter(~F.col("discontinued")), "location_code")
         .groupBy(*named(partnumber="product_part_number", batch_date="inv_date"))
-        .agg(sites.collect("location_code").alias("listed_at"))
+        .agg(F.collect_set("site").alias("listed_at"))
     )
 
 
 def stocking_sites(inventory: DataFrame, sites: SiteNetwork) -> DataFrame:
     """For each batch and product, the set of sites that have any of it. Ordered quantities play no part."""
-    return (
-        inventory.filter("quantity_available > 0")
-        .groupBy("batch_id", "partnumber")
-        .agg(sites.collect("fc_name").alias("stocked_at"))
-    )
+    return _in_stock(inventory, sites).groupBy("partnumber", "batch_id").agg(F.collect_set("site").alias("stocked_at"))
+
+
+def _in_stock(inventory: DataFrame, sites: SiteNetwork) -> DataFrame:
+    return sites.keep_eligible(inventory.filter("quantity_available > 0"), "fc_name")
 
 
 def product_supply(
-    lines: DataFrame,
-    rings: DataFrame,
-    sites: SiteNetwork,
-    listings: DataFrame | None = None,
-    stock: DataFrame | None = None,
+    lines: DataFrame, rings: DataFrame, listings: DataFrame | None = None, stock: DataFrame | None = None
 ) -> DataFrame:
     """One row per period, order and product, saying where it could have come from.
 
     ``min_zone`` is the destination's lowest zone and ``listed_near`` the set of sites there that list the
     product. ``stocked`` tells whether any site had it, ``stock_zone`` is the lowest zone that did and
     ``stocked_near`` the set of sites in that zone that did. A snapshot that is left out counts as empty.
+    A product routed twice at the same moment has two lines, and the one with nearer stock counts.
     """
-    nowhere = F.lit(None).cast("array<bigint>")
+    nowhere = F.lit(None).cast("array<string>")
     for snapshot, key, column in ((stock, "batch_id", "stocked_at"), (listings, "batch_date", "listed_at")):
         lines = lines.withColumn(column, nowhere) if snapshot is None else lookup(lines, snapshot, [key, "partnumber"])
 
-    def has_stock(ring: str) -> str:
-        return sites.has_any(sites.intersect(f"{ring}.sites", "stocked_at"))
-
-    routed = lookup(lines, rings, DESTINATION).select(
-        *ORDER_PRODUCT,
-        "batch_date",
-        "stocked_at",
-        *named(
-            min_zone="rings[0].zone",
-            listed_near=sites.intersect("rings[0].sites", "listed_at"),
-            stock_ring=f"if({has_stock('rings[0]')}, rings[0], get(filter(rings, ring -> {has_stock('ring')}), 0))",
-        ),
-    )
-
-    # A product routed twice at the same moment has two lines, and the one with nearer stock counts.
-    lowest_of_lines = F.min("stock_ring.zone").over(Window.partitionBy(*ORDER_PRODUCT))
-    stocked_in_ring = sites.intersect("stock_ring.sites", "stocked_at")
+    stock_of_line = "struct(ring.zone, array_intersect(ring.sites, stocked_at) AS sites)"
     return (
-        routed.withColumn("stock_zone", lowest_of_lines)
-        .groupBy(*ORDER_PRODUCT, "batch_date", "stock_zone")
+        lookup(lines, rings, DESTINATION)
+        .withColumn("ring", F.expr("get(filter(rings, ring -> arrays_overlap(ring.sites, stocked_at)), 0)"))
+        .select(
+            *ORDER_PRODUCT,
+            "batch_date",
+            *named(
+                share=f"pmod(hash(partnumber), {_SHARES})",
+                min_zone="rings[0].zone",
+                listed_near="array_intersect(rings[0].sites, listed_at)",
+                stocked="stocked_at IS NOT NULL",
+                stock=stock_of_line,
+            ),
+        )
+        .repartition(*ORDER, "share")
+        .groupBy(*ORDER_PRODUCT, "share", "batch_date")
         .agg(
             *named(
                 min_zone="min(min_zone)",
-                listed_near=sites.union_agg("listed_near"),
-                stocked=f"bool_or({sites.has_any('stocked_at')})",
-                stocked_near=sites.union_agg(f"if(stock_ring.zone = stock_zone, {stocked_in_ring}, NULL)"),
+                listed_near="array_distinct(flatten(collect_list(listed_near)))",
+                stocked="bool_or(stocked)",
+                stock_zone="min(stock.zone)",
+                stock="collect_list(stock)",
             )
         )
+        .withColumn("stocked_near", F.expr("array_distinct(flatten(filter(stock, s -> s.zone = stock_zone).sites))"))
+        .drop("stock")
     )
 
 
-def order_supply(products: DataFrame, sites: SiteNetwork) -> DataFrame:
+def order_supply(products: DataFrame) -> DataFrame:
     """One row per period and order with two structs of features.
 
     ``assortment`` says whether the near sites list the whole order, alone or together. It is null for an
@@ -85,23 +89,22 @@ def order_supply(products: DataFrame, sites: SiteNetwork) -> DataFrame:
     site with a route had any of the order's products. It is null if there is no such date.
     """
     whole_order = Window.partitionBy(*ORDER)
-    latest_then_nearest = "if(stock_zone IS NULL, NULL, struct(batch_date, -stock_zone, stock_zone))"
-    tallies = _site_tallies(products, sites).withColumns(
+    tallies = _tallies(products).withColumns(
         {
-            "units_in_order": F.sum("n_products").over(whole_order),
-            "best": F.max(F.expr(latest_then_nearest)).over(whole_order),
+            "units_in_order": F.sum(F.expr("if(kind = 'ordered', n, 0)")).over(whole_order),
+            "best": F.max(F.expr("if(kind = 'stocked', struct(day, -zone, zone), NULL)")).over(whole_order),
         }
     )
-    in_best_zone = "batch_date = best.batch_date AND stock_zone = best.stock_zone"
+    in_best_zone = "day = best.day AND zone = best.zone"
     orders = tallies.groupBy(*ORDER, "units_in_order").agg(
         *named(
             routed="bool_or(routed)",
-            n_listing_all=sites.size(sites.intersect_agg("listing_all")),
+            n_listing_all="count_if(kind = 'listed' AND n = units_in_order)",
             all_listed="bool_and(all_listed)",
-            best_zone="min(best.stock_zone)",
-            n_stocking_all=f"count_if({in_best_zone} AND n_at_site = units_in_order)",
-            most_at_one_site=f"max(n_at_site) FILTER (WHERE {in_best_zone})",
-            n_stocked="sum(n_stocked) FILTER (WHERE batch_date = best.batch_date)",
+            best_zone="min(best.zone)",
+            n_stocking_all=f"count_if({in_best_zone} AND n = units_in_order)",
+            most_at_one_site=f"max(n) FILTER (WHERE {in_best_zone})",
+            n_stocked="sum(n_stocked) FILTER (WHERE kind = 'ordered' AND day = best.day)",
         )
     )
     assortment = named(
@@ -125,51 +128,56 @@ def order_supply(products: DataFrame, sites: SiteNetwork) -> DataFrame:
     )
 
 
-def _site_tallies(products: DataFrame, sites: SiteNetwork) -> DataFrame:
-    """Count an order's products by date, lowest stock zone and site in that zone.
+def _tallies(products: DataFrame) -> DataFrame:
+    """Count an order's products: those ``ordered`` by day, ``stocked`` by day, zone and site, and ``listed`` by site.
 
-    This leaves an order with at most dates x zones x sites rows, however many products it has. A product
-    adds to ``n_at_site`` at each of its sites, and to the other counts only at the first.
+    Each share is counted where it already lies, so however many products an order has, its number of rows in the last
+    shuffle depends only on the days, zones and sites.
     """
-    candidates = sites.positions_from_first("stocked_near")
+    sites = "concat(array(NULL), stocked_near, listed_near)"
+    kind = "CASE WHEN nth = 0 THEN 'ordered' WHEN nth <= size(stocked_near) THEN 'stocked' ELSE 'listed' END"
+    cell = named(day="if(kind = 'listed', NULL, batch_date)", zone="if(kind = 'stocked', stock_zone, NULL)")
     return (
-        products.selectExpr("*", f"posexplode_outer({candidates}) AS (nth_site, site_position)")
-        .filter(f"site_position IS NULL OR {sites.contains('stocked_near', 'site_position')}")
-        .groupBy(*ORDER, "batch_date", "stock_zone", "site_position")
+        products.selectExpr("*", f"posexplode({sites}) AS (nth, site)")
+        .withColumn("kind", F.expr(kind))
+        .groupBy(*ORDER, "share", "kind", *cell, "site")
         .agg(
             *named(
-                n_at_site="count(*)",
-                n_products="count_if(zeroifnull(nth_site) = 0)",
-                n_stocked="count_if(zeroifnull(nth_site) = 0 AND stocked)",
+                n="count(*)",
+                n_stocked="count_if(stocked)",
                 routed="bool_or(min_zone IS NOT NULL)",
-                all_listed=f"bool_and({sites.has_any('listed_near')})",
-                listing_all=sites.intersect_agg("listed_near"),
+                all_listed="bool_and(size(listed_near) > 0)",
             )
         )
+        .repartition(*ORDER)
+        .groupBy(*ORDER, "kind", "day", "zone", "site")
+        .agg(*named(n="sum(n)", n_stocked="sum(n_stocked)", routed="any(routed)", all_listed="every(all_listed)"))
     )
 
 
-def stocked_sites(lines: DataFrame, inventory: DataFrame, routes: DataFrame, sites: SiteNetwork) -> DataFrame:
+def stocked_sites(lines: DataFrame, inventory: DataFrame, zones: DataFrame, sites: SiteNetwork) -> DataFrame:
     """One row per period, order, product and site that had the product, with its zone if it has a route.
 
-    Quantities and zones travel as one array per line, and become rows only after the last shuffle.
+    Quantities and zones travel as one list per line, and become rows only after the last shuffle.
     """
-    in_stock = inventory.filter("quantity_available > 0")
-    stock = sites.pivot(in_stock, ["batch_id", "partnumber"], "fc_name", "max(quantity_available)", "quantities")
-    zones = sites.pivot(
-        routes.withColumnRenamed("route_date", "batch_date"), DESTINATION, "site", "min(ship_zone)", "zones"
+    stock = (
+        _in_stock(inventory, sites)
+        .groupBy("partnumber", "batch_id")
+        .agg(F.expr("collect_set(struct(site, quantity_available)) AS quantities"))
+    )
+    zones = zones.groupBy("zipcode", F.col("route_date").alias("batch_date")).agg(
+        F.expr("map_from_entries(collect_list(struct(site, ship_zone))) AS zones")
     )
     return (
         lookup(lookup(lines, stock, ["batch_id", "partnumber"], "inner"), zones, DESTINATION)
         .repartition(*ORDER_PRODUCT)
-        .selectExpr("*", "posexplode(quantities) AS (site_position, quantity)")
-        .filter("quantity IS NOT NULL")
-        .groupBy("period", "order_id", "partnumber", sites.code_at("site_position").alias("site"), "batch_date")
+        .selectExpr("*", "inline(quantities)")
+        .groupBy("period", "order_id", "partnumber", "site", "batch_date")
         .agg(
             *named(
                 units_in_order="min(units_in_order)",
-                ship_zone="min(zones[site_position])",
-                quantity_available="max(quantity)",
+                ship_zone="min(zones[site])",
+                quantity_available="max(quantity_available)",
             )
         )
     )

@@ -82,7 +82,7 @@ def stream_route_enrichment(
     """Write each routing of an order once, with the lowest zone to its ZIP, to one folder per batch date."""
     run = StreamRun.of(spark, data, output, files_per_batch)
     network = StudyPlan(run.tables, study)
-    lowest_zones = materialize(routes.route_features(routes.zone_rings(network.routes, network.sites), network.sites))
+    lowest_zones = materialize(routes.route_features(routes.zone_rings(network.routes)))
     routings = first_occurrences(
         routed_items(run.streams["order_items"], study.scope)
         .filter("zipcode IS NOT NULL")

@@ -78,6 +78,11 @@ def test_series_share_one_calendar_and_need_room_for_an_origin(spark):
     assert backtest.rolling_origins(series, "k", 9, 2).isEmpty()
 
 
+def test_the_calendar_may_be_of_any_length(spark):
+    observed = spark.range(25_000).selectExpr("id DIV 100 AS k", "date_from_unix_date(int(id)) AS day", "1L AS n")
+    assert backtest.dense_series(observed, "k", "day", "n").selectExpr("size(y)").first()[0] == 25_000
+
+
 def test_a_moving_average_term_helps_where_shocks_linger():
     shocks = np.random.default_rng(0).normal(size=(400, 202))
     y, x = shocks[:, 1:] + 0.7 * shocks[:, :-1], np.empty((400, 201, 0))

@@ -51,12 +51,13 @@ ORDERS = [
     *(line(5, 1), line(5, 1, zipcode="99950")),
     *(line(6, 1), line(6, 2), line(6, 2, batch=2)),
 ]
+MORE_SITES = {"three sites": [], "repeated records": ["A"] * 5000, "idle sites": [f"A{n}" for n in range(5000)]}
 
 
-@pytest.fixture(scope="module", params=[0, 70], ids=["three sites", "over a hundred sites"])
+@pytest.fixture(scope="module", params=MORE_SITES)
 def sources(spark, request):
-    idle_sites = [f"{letter}{number}" for letter in "AB" for number in range(request.param)]
-    return sources_of(spark, locations=eligible_locations("A", "B", "C", *idle_sites), order_items=ORDERS, **TABLES)
+    locations = eligible_locations("A", "B", "C", *MORE_SITES[request.param])
+    return sources_of(spark, locations=locations, order_items=ORDERS, **TABLES)
 
 
 @pytest.fixture(scope="module")

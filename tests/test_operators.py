@@ -26,7 +26,7 @@ def test_null_fails_allow_and_deny_lists(spark):
 
 def test_ties_stay_but_copies_do_not(spark):
     table = small_table(spark, [[1, 5, "a"], [1, 5, "a"], [1, 5, None], [1, 4, "c"]], "k int, t int, v string")
-    assert tuples(rows.keep_first_with_ties(table, ["k"], [F.desc("t")])) == [(1, 5, "a"), (1, 5, None)]
+    assert tuples(rows.keep_latest(table, ["k"], "t")) == [(1, 5, "a"), (1, 5, None)]
 
 
 def test_repeats_collapse_only_where_their_values_agree(spark):
@@ -52,11 +52,6 @@ def test_stacking_matches_columns_by_name(spark):
     assert tuples(rows.stack(wide, narrow, narrow, distinct=True)) == [(1, 2), (None, 2)]
 
 
-def test_a_list_longer_than_expected_fails_instead_of_being_cut(spark):
-    with pytest.raises(ValueError, match="at most 3 sites"):
-        rows.collect_at_most(spark.range(4), 3, "sites")
-
-
 def test_hourly_periods_are_half_open_and_daily_ones_share_a_date(spark):
     utc_times = [(2, 3, 59), (2, 9, 59), (2, 10, 0), (6, 9, 59), (6, 10, 0), (9, 3, 59), (9, 4, 0)]
     table = small_table(
@@ -74,10 +69,10 @@ def test_hourly_periods_are_half_open_and_daily_ones_share_a_date(spark):
 
 
 def test_padding_includes_both_ends_and_null_dates_fail(spark):
-    days = [date(2023, 8, 30), date(2023, 8, 31), date(2023, 9, 7), date(2023, 9, 8), None, None]
+    days = [date(2023, 8, 30), date(2023, 8, 31), date(2023, 9, 7), date(2023, 9, 8), None]
     table = small_table(spark, list(enumerate(days)), "n int, day date")
-    padded = periods.in_padded_days(table, "day", [FIRST], before=2, after=1, always="n = 5")
-    assert tuples(padded.select("n")) == [(1,), (2,), (5,)]
+    padded = periods.in_padded_days(table, "day", [FIRST], before=2, after=1)
+    assert tuples(padded.select("n")) == [(1,), (2,)]
 
 
 def test_null_keys_match_nothing_and_repeated_keys_multiply_nothing(spark):

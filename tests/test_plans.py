@@ -1,15 +1,28 @@
 """Properties of the physical plans that small tables cannot reveal through timing."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelshift.jobs import audits, comparisons, demand, events, network, tuning
 from parcelshift.operators.joins import lookup
+from parcelshift.plans.packages import main_invoice_lines
 from parcelshift.plans.study_plan import StudyPlan
 from parcelshift.session import session_settings
-from parcelshift.settings import DEFAULT_STUDY
+from parcelshift.settings import DEFAULT_STUDY, Period
+from parcelshift.sources.scratch import materialize
+from parcelshift.sources.tables import Sources
+from tests.tables import sources_of
+from tests.three_orders import TABLES, shipment
+
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -48,7 +61,22 @@ def test_no_cross_join_python_step_forced_broadcast_or_single_task(spark, small_
 def test_order_costs_shuffle_each_source_once(spark, small_dir, plan_of):
     plan = plan_of(StudyPlan.of(spark, small_dir, DEFAULT_STUDY).order_costs)
     leading_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
-    assert leading_keys == ["order_id"] * 2 + ["product_part_number"] * 2 + ["tracking_number"] * 3
+    assert leading_keys == ["order_id"] * 2 + ["product_part_number"] * 2 + ["tracking_number"] * 4
+
+
+def test_undated_invoices_enter_only_the_weeks_of_their_packages(spark):
+    history = [dict(shipment_tracking_number=name, amount=5.0) for name in ("U", "U", "older", "oldest")]
+    tables = dict(locations=TABLES["locations"], shipment_lines=[shipment("U", 1, "FIRST", 1)], usps_invoices=history)
+    plan = StudyPlan(sources_of(spark, **tables), DEFAULT_STUDY)
+    weeks = Period("year", date(2023, 1, 1), date(2024, 1, 1)).weeks()
+    lines = main_invoice_lines(plan.carrier_charges, plan.shipment_lines, weeks, DEFAULT_STUDY.scope)
+    assert sorted(row[:2] for row in lines.collect()) == [("U", f"2023-{day}") for day in ("08-27", "09-03", "09-10")]
+
+
+def test_order_lines_pass_six_shuffles_at_most(spark, small_dir, plan_of):
+    plan = plan_of(StudyPlan.of(spark, small_dir, DEFAULT_STUDY).order_supply)
+    on_the_way_to_the_lines = plan[: plan.index("order_items")]
+    assert on_the_way_to_the_lines.count("Exchange") == 6
 
 
 def test_periods_reach_the_scans_and_long_text_is_not_read(spark, small_dir, plan_of):
@@ -69,12 +97,27 @@ def test_periods_reach_the_scans_and_long_text_is_not_read(spark, small_dir, pla
 def test_a_hot_key_is_split_in_a_lookup_on_an_aggregated_table(spark, plan_of):
     rows = spark.range(60_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
     table = spark.range(120_000).groupBy(F.expr("id DIV 2 AS k")).count()
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, small_partitions):
+    with session_settings(spark, SMALL_PARTITIONS):
         joined = lookup(rows, table, ["k"])
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_the_facts_plan_splits_a_product_and_a_zip_that_hold_half_of_the_rows(spark, medium_dir, plan_of):
+    sources = Sources.of(spark, medium_dir)
+
+    def heated(table, *columns):
+        rows = sources[table]
+        hot = rows.dropna().first()
+        changed = {name: F.when(F.hash("order_id") > 0, hot[name]).otherwise(F.col(name)) for name in columns}
+        return materialize(rows.withColumns(changed).repartition(8))
+
+    skewed = sources.replacing(
+        order_items=heated("order_items", "partnumber", "zipcode", "batch_id", "batch_dttm"),
+        shipment_lines=heated("shipment_lines", "product_part_number"),
+    )
+    with session_settings(spark, SMALL_PARTITIONS):
+        facts = StudyPlan(skewed, DEFAULT_STUDY, [Period("all", date(2023, 8, 1), date(2023, 10, 1))]).order_facts
+        assert facts.collect()
+        split_joins = " ".join(re.findall(r"Join\(skew=true\) \[(.*?)\]", plan_of(facts)))
+    assert "product_part_number" in split_joins and split_joins.count("partnumber") == split_joins.count("zipcode") == 2
