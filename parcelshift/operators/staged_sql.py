@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 _STAGE_HEADER = re.compile(r"^-- stage: (\w+)[ \t]*$", re.MULTILINE)
+_BRACES = re.compile(r"\{(\w+)\}|[{}]")
 
 
 def run_stages(
@@ -16,8 +17,8 @@ def run_stages(
     """Declare each stage of a script in turn and return the last.
 
     A stage is a line ``-- stage: <name>`` followed by one query. It reads ``tables`` and earlier stages as
-    ``{name}`` and takes ``parameters`` as ``:name``, which Spark binds as typed values. Stages stay lazy, so
-    the script is optimized as one plan, and no view is left in the session.
+    ``{name}`` and takes ``parameters`` as ``:name``, which Spark binds as typed values. Other braces stand
+    for themselves. Stages stay lazy, so the script is optimized as one plan, and no view is left in the session.
     """
     _, *pieces = _STAGE_HEADER.split(script)
     if not pieces:
@@ -27,5 +28,11 @@ def run_stages(
     for name, query in zip(names, queries):
         if name in visible:
             raise ValueError(f"stage name {name} is already taken")
+        if visible:
+            query = _BRACES.sub(lambda found: found[0] if found[1] in visible else _escaped(found[0]), query)
         visible[name] = spark.sql(query, args=dict(parameters), **visible)
     return visible[names[-1]]
+
+
+def _escaped(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")

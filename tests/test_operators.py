@@ -132,6 +132,11 @@ def test_stages_see_earlier_ones_and_bind_parameters_as_values(spark):
     assert tuples(run_stages(spark, script, {"numbers": spark.range(5)}, {"low": 2, "note": note})) == [(7, note)]
 
 
+def test_braces_that_name_no_table_stand_for_themselves(spark):
+    script = "-- stage: pairs\nSELECT id, '{other} }{' FROM {numbers} WHERE string(id) RLIKE '^[0-9]{2}$'"
+    assert tuples(run_stages(spark, script, {"numbers": spark.range(11)}, {})) == [(10, "{other} }{")]
+
+
 def test_scripts_need_stages_with_distinct_names(spark):
     with pytest.raises(ValueError, match="no line"):
         run_stages(spark, "SELECT 1", {}, {})
