@@ -4,9 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from parcelshift.settings import Clock, CostRules, Estimation, Outcomes, Period, Scope, Study
+from parcelshift.settings import Clock, CostRules, Estimation, Outcomes, Period, Reports, Scope, Study
 
-__all__ = ["Clock", "CostRules", "Estimation", "Outcomes", "Period", "Scope", "Study"]
+__all__ = ["Clock", "CostRules", "Estimation", "Outcomes", "Period", "Reports", "Scope", "Study"]
 
 # The few functions that run inside Python tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from parcelshift import jobs, streaming
 from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.session import build_session
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.settings import Study
 from parcelshift.sources.tables import Sources
 
 # The job parameters that can be given as options, each with its parser and its help.
 _OPTIONS = {
     "study": (Study.from_toml, "TOML file of study settings"),
     "output": (str, "folder for what the job saves"),
+    "fact_folder": (str, "folder of Parquet files with order facts"),
     "mode": (str, "all, data or model"),
     "start": (date.fromisoformat, "first date"),
     "end": (date.fromisoformat, "last date"),
@@ -52,12 +53,13 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data", help="folder of Parquet source tables")
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
-        if job.__module__.startswith(jobs.__name__):
+        if job.__module__.startswith(jobs.__name__) and "study" in inspect.signature(job).parameters:
             command.add_argument("--facts", help="output folder of a data run, to reuse the study's order facts")
         for option, (parse, explanation) in _OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, type=parse, default=argparse.SUPPRESS, help=explanation)
+                required = option == "study"
+                command.add_argument(flag, type=parse, required=required, default=argparse.SUPPRESS, help=explanation)
     return parser
 
 
@@ -68,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("parcelshift").setLevel(logging.INFO)
     spark = build_session()
     if earlier_output := options.pop("facts", None):
-        facts = StudyFolder(spark, options.get("study", DEFAULT_STUDY), earlier_output).saved_facts()
+        facts = StudyFolder(spark, options["study"], earlier_output).saved_facts()
         options["data"] = Sources.of(spark, options["data"]).with_facts(facts)
     result = job(spark, **options)
     if destination:

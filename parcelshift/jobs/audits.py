@@ -18,7 +18,8 @@ from parcelshift.operators.rows import stack
 from parcelshift.plans.keys import ORDER, PACKAGE
 from parcelshift.plans.model_table import ModelPlan
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
 from parcelshift.sources.schemas import REQUIRED_TABLES
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Data, Sources
@@ -31,7 +32,7 @@ def validate_sources(spark: SparkSession, data: Data, tables: Sequence[str] = RE
     return stack(*(defect_profile(sources[table]).select(F.lit(table).alias("table_name"), "*") for table in tables))
 
 
-def invoice_coverage(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def invoice_coverage(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Count by day and carrier the packages with an invoice, with a prediction, and lost for want of a prediction."""
     plan = StudyPlan.of(spark, data, study)
     predicted = plan.predictions.select(*PACKAGE).distinct().withColumn("predicted", F.lit(True))
@@ -50,7 +51,7 @@ def invoice_coverage(spark: SparkSession, data: Data, study: Study = DEFAULT_STU
     )
 
 
-def prediction_accuracy(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def prediction_accuracy(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Measure predicted against invoiced package costs by carrier and zone, to see if the predicted basis will do."""
     costs_vary = F.min(cents("cost")) < F.max(cents("cost"))
     return (
@@ -71,7 +72,7 @@ def prediction_accuracy(spark: SparkSession, data: Data, study: Study = DEFAULT_
     )
 
 
-def repeated_invoice_audit(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def repeated_invoice_audit(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Find tracking numbers billed more than once, and the amount beyond their largest line, which studies ignore."""
     return (
         StudyPlan.of(spark, data, study)
@@ -92,7 +93,7 @@ def repeated_invoice_audit(spark: SparkSession, data: Data, study: Study = DEFAU
     )
 
 
-def recurring_unshipped_orders(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def recurring_unshipped_orders(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Find orders that are routed in batch after batch and never get a tracking number.
 
     A cheap first pass finds the few such orders, so that only their rows are counted distinctly.
@@ -117,7 +118,7 @@ def recurring_unshipped_orders(spark: SparkSession, data: Data, study: Study = D
     )
 
 
-def order_attrition(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def order_attrition(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Count by day the routed orders that reach each step up to the model table. Uneven losses can bias a study."""
     plan = StudyPlan.of(spark, data, study)
     shipped = plan.packages.select(*ORDER).distinct().withColumn("shipped", F.lit(True))
@@ -162,7 +163,7 @@ def order_shipping_context(spark: SparkSession, data: Data) -> DataFrame:
     return lookup(packages, orders, ["order_id"])
 
 
-def package_fill_rates(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def package_fill_rates(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Compare the volume of each package's products with that of its box, since carriers also bill for air."""
     plan = StudyPlan.of(spark, data, study)
     contents = plan.shipment_details.groupBy("tracking_number").agg(

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelshift.functions.amounts import whole_units
+from parcelshift.functions.carriers import ground_mode
 from parcelshift.functions.columns import indicator, named
 from parcelshift.jobs.packages import best_invoices
 from parcelshift.jobs.preparation import model_plan
-from parcelshift.operators.comparison import ARM_SIZES, bootstrap_difference, mann_whitney, mean_difference
+from parcelshift.operators.comparison import ARM_SIZES, arm_means, bootstrap_difference, mann_whitney, mean_difference
 from parcelshift.operators.rows import with_every_label
 from parcelshift.plans import analysis
 from parcelshift.plans.charges import COMPONENTS, priced_predictions
-from parcelshift.plans.keys import ORDER
+from parcelshift.plans.keys import ORDER, PACKAGE
 from parcelshift.plans.model_table import (
     BASIS_COLUMNS,
     METRICS,
@@ -24,32 +25,34 @@ from parcelshift.plans.model_table import (
     check_orders,
     keep_clean,
     label_orders,
+    required_columns,
 )
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, Period, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Period, Study
 from parcelshift.sources.tables import Data, Sources
 
 
 def raw_cost_comparison(
-    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, days: float | None = None
+    spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY, days: float | None = None
 ) -> DataFrame:
     """Compare mean costs and units between the arms, and project each cost difference to a day and a year."""
     return analysis.raw_comparison(model_plan(spark, data, study).clean, days)
 
 
-def cost_rank_test(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def cost_rank_test(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Test whether treated orders rank lower in cost, which a few very costly orders cannot sway."""
     return analysis.rank_tests(model_plan(spark, data, study).clean)
 
 
 def bootstrap_cost_difference(
-    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, resamples: int = 500
+    spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY, resamples: int = 500
 ) -> DataFrame:
     """Put a bootstrap interval around the raw cost differences, on which the projected savings rest."""
     return bootstrap_difference(model_plan(spark, data, study).clean, METRICS, ORDER, resamples, study.estimation.seed)
 
 
-def cost_component_shift(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def cost_component_shift(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Split the raw change in cost per order into base cost, the surcharges, packaging and the rest.
 
     The rest holds variable cost and discounts, less what uninvoiced packages lend to the other components.
@@ -63,7 +66,7 @@ def cost_component_shift(spark: SparkSession, data: Data, study: Study = DEFAULT
     return mean_difference(orders, (*parts, "other")).drop(*ARM_SIZES).withColumnRenamed("metric", "component")
 
 
-def cost_basis_sensitivity(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def cost_basis_sensitivity(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Repeat the raw comparison on invoiced and predicted costs, with and without variable cost and packaging.
 
     Each order is cleaned anew under each of the eight settings, all in one pass over the facts.
@@ -83,12 +86,42 @@ def cost_basis_sensitivity(spark: SparkSession, data: Data, study: Study = DEFAU
         .filter(study.outcomes.row_filter or "true")
     )
     packaging = indicator("with_packaging") * study.outcomes.packaging_cost
-    orders = keep_clean(check_orders(label_orders(selected, study), packaging))
+    orders = keep_clean(check_orders(label_orders(selected, study), packaging, required_columns(study)))
     differences = mean_difference(orders, METRICS, by=list(switches)).drop("mean_treated", "mean_control")
     return with_every_label(differences, {**switches, "metric": METRICS}, zero=list(ARM_SIZES))
 
 
-def site_rank_tests(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def delivery_speed_shift(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
+    """Check whether the change slowed delivery or moved packages off ground services, per lowest zone.
+
+    A modelled order's ``max_transit_days`` is that of its slowest package, and its ``ground_share`` the share of its
+    invoiced packages that went by ground. An order counts for a metric only if it has a value.
+    """
+    plan = StudyPlan.of(spark, data, study)
+    transit = (
+        plan.sources["shipment_lines"]
+        .groupBy(F.col("shipment_tracking_number").alias("tracking_number"), "order_id")
+        .agg(F.max("actual_transit_days").alias("transit_days"))
+    )
+    metrics = {"max_transit_days": "double(max(transit_days))", "ground_share": "avg(ground_mode)"}
+    deliveries = (
+        plan.invoiced_packages.join(plan.predictions.select(*PACKAGE).distinct(), PACKAGE)
+        .join(transit, ["tracking_number", "order_id"])
+        .withColumn("ground_mode", F.when(F.isnotnull("invoice"), ground_mode("carrier_code")))
+        .groupBy(*ORDER)
+        .agg(*named(**metrics))
+    )
+    return (
+        model_plan(spark, plan.sources, study)
+        .clean.join(deliveries, ORDER)
+        .unpivot(["min_zone", "treated"], list(metrics), "metric", "value")
+        .filter("value IS NOT NULL")
+        .groupBy("metric", "min_zone")
+        .agg(*named(**ARM_SIZES, **arm_means("value")))
+    )
+
+
+def site_rank_tests(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Test per site and carrier whether invoiced package costs rank lower after the change.
 
     The p-values are not corrected for the number of tests.
@@ -98,7 +131,7 @@ def site_rank_tests(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
     return mann_whitney(invoices, "cost", by=["site", "carrier"], decimals=2)
 
 
-def approx_rank_comparison(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def approx_rank_comparison(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Give per carrier the chance that a package after the change is predicted to cost less than one before it.
 
     Counts per cent are as small as a sketch would be, and are exact to the cent.
@@ -109,7 +142,7 @@ def approx_rank_comparison(spark: SparkSession, data: Data, study: Study = DEFAU
     )
 
 
-def placebo_cutover_scan(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def placebo_cutover_scan(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Slide the study's two windows over every ship date, to see how unusual the real cut-over's saving is.
 
     ``saving_rank`` is 1 at a carrier's lowest difference in predicted cost. The windows run over daily totals.

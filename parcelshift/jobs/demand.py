@@ -16,7 +16,8 @@ from parcelshift.operators import backtest
 from parcelshift.operators.features import one_hot, with_daily_volume, with_weekday
 from parcelshift.plans.routes import with_region
 from parcelshift.plans.routing import last_routing, last_routing_time, routed_items
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
 from parcelshift.sources.tables import Data, Sources
 
 MIN_TRAIN_DAYS = 21
@@ -37,7 +38,7 @@ ARIMA_ORDERS = (
 _SKETCH_BITS = 14
 
 
-def weekday_indicators(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def weekday_indicators(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Give every order the local date of its last batch, weekday indicators and that date's order volume."""
     orders = last_routing_time(Sources.of(spark, data)["order_items"], study.clock)
     return with_daily_volume(with_weekday(orders, "batch_date"), "batch_date", "num_orders_day")
@@ -55,7 +56,7 @@ def state_indicators(spark: SparkSession, data: Data) -> DataFrame:
     return one_hot(order_regions(spark, data), "state_code", STATES, "state").drop("zipcode", "state_code", "region")
 
 
-def approx_distinct_orders(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def approx_distinct_orders(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Estimate distinct orders and products per day, and orders per trailing week, to size a study's periods.
 
     Only one sketch per day is shuffled, and a week is the union of its days' sketches.
@@ -87,7 +88,7 @@ def approx_distinct_orders(spark: SparkSession, data: Data, study: Study = DEFAU
     )
 
 
-def product_demand(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def product_demand(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """One series per product: its distinct orders per local date, with the ``weekend`` flag as a regressor."""
     daily = (
         Sources.of(spark, data)["order_items"]
@@ -101,7 +102,7 @@ def product_demand(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY
 def rolling_origins(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     min_train: int = MIN_TRAIN_DAYS,
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
@@ -112,30 +113,35 @@ def rolling_origins(
 def forecast_search(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     orders: Sequence[ArimaOrder] = AUTOREGRESSIONS,
     model: Callable[[ArimaOrder], Forecaster] = LeastSquaresArima,
     min_train: int = MIN_TRAIN_DAYS,
     horizon: int = HORIZON_DAYS,
+    with_errors: bool = False,
 ) -> DataFrame:
-    """Backtest candidate models, by default four autoregressions, on every product's demand and mark its best."""
+    """Backtest candidate models, by default four autoregressions, on every product's demand and mark its best.
+
+    ``with_errors`` adds ``first_error``, the reason for a candidate's first failed fit.
+    """
     candidates = [model(order) for order in orders]
     series = product_demand(spark, data, study)
-    return backtest.forecast_search(series, "partnumber", ["weekend"], candidates, min_train, horizon)
+    scores = backtest.forecast_search(series, "partnumber", ["weekend"], candidates, min_train, horizon)
+    return scores if with_errors else scores.drop("first_error")
 
 
 def seasonal_arima_search(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     orders: Sequence[ArimaOrder] = ARIMA_ORDERS,
     model: Callable[[ArimaOrder], Forecaster] = LeastSquaresArima,
 ) -> DataFrame:
-    """Backtest seasonal ARIMA orders, moving-average terms included, and show each beside its score.
+    """Backtest seasonal ARIMA orders, moving-average terms included, and show each beside its score and errors.
 
     For a likelihood-based fit, pass ``model=functools.partial(PerSeriesModel, SARIMAX)``.
     """
-    scores = forecast_search(spark, data, study, orders, model)
+    scores = forecast_search(spark, data, study, orders, model, with_errors=True)
     numbered = {number: asdict(order) for number, order in enumerate(orders, start=1)}
     terms = {name: translate("candidate", {n: order[name] for n, order in numbered.items()}) for name in numbered[1]}
     return scores.select(*scores.columns[:2], *named(**terms), *scores.columns[2:])

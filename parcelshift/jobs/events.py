@@ -2,39 +2,61 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
-from parcelshift.functions.dates import local_time
+from parcelshift.functions.dates import local_time, wall_time
 from parcelshift.operators.joins import range_join
 from parcelshift.plans import events
 from parcelshift.plans.charges import priced_predictions
 from parcelshift.plans.routing import routed_items
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
+from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Data, Sources
 
-DEFAULT_AS_OF = date(2023, 9, 26)
-
 
 def event_study_windows(
-    spark: SparkSession, data: Data, as_of: date = DEFAULT_AS_OF, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    data: Data,
+    study: Study = SAMPLE_STUDY,
+    as_of: date | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """Chain each change with those that start too close to tell apart, and derive the dates to study."""
-    return events.study_windows(Sources.of(spark, data)["change_events"], as_of, start, end).drop("event_date")
+    """Chain each change with those that start too close to tell apart, and derive the dates to study.
+
+    No window reaches ``as_of``, by default the day that the study takes as today.
+    """
+    log = Sources.of(spark, data)["change_events"]
+    return events.study_windows(log, as_of or study.reports.today, start, end).drop("event_date")
+
 
+def event_chain_members(spark: SparkSession, data: Data) -> DataFrame:
+    """List for each change all intervals of the changes chained to it, which are what confounds its study."""
+    return events.chain_members(Sources.of(spark, data)["change_events"])
 
-def concurrent_events(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """List the changes that start during the study and could confound it, with the orders routed under each."""
+
+def concurrent_events(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
+    """List the changes that start during the study and could confound it, with the orders routed under each.
+
+    Routings are reduced to one row per order and time first, and changes are cut off at the last of those.
+    """
     sources = Sources.of(spark, data)
-    changes = events.starting_between(sources["change_events"], study.control.start, study.treatment.end)
-    routings = routed_items(sources["order_items"], study.scope).select(
-        "order_id", local_time("batch_dttm", study.clock.zone).alias("routed_at")
+    changes = materialize(events.starting_between(sources["change_events"], *study.dates))
+    routings = materialize(
+        routed_items(sources["order_items"], study.scope)
+        .filter(F.col("batch_dttm") >= wall_time(study.clock.to_utc(study.control.start)))
+        .select("order_id", local_time("batch_dttm", study.clock.zone).alias("routed_at"))
+        .distinct()
     )
+    last_routed = routings.agg(F.max("routed_at")).first()[0] or datetime.min
+    clipped = changes.withColumn("last", F.least("valid_to", wall_time(last_routed)))
     touched = (
-        range_join(routings, changes, "routed_at", "valid_from", "valid_to")
+        range_join(routings, clipped, "routed_at", "valid_from", "last", spread_by="order_id")
         .filter("routed_at < valid_to")
         .groupBy(*changes.columns)
         .agg(F.count_distinct("order_id").alias("n_orders"))
@@ -45,14 +67,14 @@ def concurrent_events(spark: SparkSession, data: Data, study: Study = DEFAULT_ST
 
 
 def event_cost_comparison(
-    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY, as_of: date | None = None
 ) -> DataFrame:
     """Screen all changes at once by predicted package cost before and after each, within its own study window.
 
     Predictions are summed per day first, so the work on them does not grow with the number of changes.
     """
     sources = Sources.of(spark, data)
-    windows = events.study_windows(sources["change_events"], as_of)
+    windows = events.study_windows(sources["change_events"], as_of or study.reports.today)
     days = (
         priced_predictions(sources["predicted_costs"], study)
         .groupBy("ship_date")

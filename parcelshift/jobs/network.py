@@ -13,41 +13,39 @@ from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.operators.joins import lookup
 from parcelshift.plans import routes, supply
 from parcelshift.plans.routing import with_product_count
-from parcelshift.plans.sites import SiteNetwork
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, Period, Study
-from parcelshift.sources.database import Database, may_contain
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
 from parcelshift.sources.extracts import Extracts
-from parcelshift.sources.schemas import SCHEMAS, conform
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Data
 
 
-def lowest_zone_routes(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def lowest_zone_routes(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Give each site's zone for every day and ZIP, with the lowest zone and the number of sites that offer it."""
     return routes.with_lowest_zone(routes.site_zones(StudyPlan.of(spark, data, study).routes))
 
 
-def route_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def route_features(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Give the lowest zone of every day and ZIP and the number of sites in it: the study's two route covariates."""
     features = routes.route_features(routes.zone_rings(StudyPlan.of(spark, data, study).routes))
     return features.select("batch_date", "zipcode", "min_zone", "num_lz_fc")
 
 
-def latest_lines(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def latest_lines(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Keep the last routing of each product of each order, with the order's number of distinct products."""
     lines = with_product_count(StudyPlan.of(spark, data, study).latest_lines)
     return lines.select("period", "order_id", "partnumber", "batch_id", "zipcode", "batch_date", "units_in_order")
 
 
-def assortment_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def assortment_features(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Tell whether the sites nearest to each order list all its products, alone or together."""
     plan = StudyPlan.of(spark, data, study)
     orders = supply.order_supply(plan.product_supply(listings=plan.listings))
     return orders.filter("assortment IS NOT NULL").select("period", "order_id", "assortment.*")
 
 
-def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def assortment_gaps(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Show per product how often no site near the customer listed it, and how often one did but none had stock.
 
     The first calls for listing the product at more sites, the second for replenishing it sooner.
@@ -69,21 +67,21 @@ def assortment_gaps(spark: SparkSession, data: Data, study: Study = DEFAULT_STUD
     )
 
 
-def stocked_sites(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def stocked_sites(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """List the sites that had each ordered product when it was routed, with their zones to the customer."""
     plan = StudyPlan.of(spark, data, study)
     zones = routes.site_zones(plan.period_routes)
     return supply.stocked_sites(with_product_count(plan.latest_lines), plan.inventory, zones, plan.sites)
 
 
-def inventory_features(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def inventory_features(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Find each order's lowest zone with stock, and how much of the order a single site there could ship."""
     plan = StudyPlan.of(spark, data, study)
     orders = supply.order_supply(plan.product_supply(stock=plan.stock))
     return orders.filter("inventory IS NOT NULL").select("period", "order_id", "inventory.*")
 
 
-def stockout_zone_penalty(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def stockout_zone_penalty(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Show per product how often, and by how many zones, its nearest stock lay beyond the customer's lowest zone."""
     plan = StudyPlan.of(spark, data, study)
     return (
@@ -104,7 +102,7 @@ def stockout_zone_penalty(spark: SparkSession, data: Data, study: Study = DEFAUL
 def study_stock_extract(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     days: Collection[date] | None = None,
 ) -> DataFrame:
@@ -120,20 +118,3 @@ def study_stock_extract(
     extract = Extracts(StudyFolder(spark, study, output).path / "stock", by="batch_date")
     extract.save(stock.select("batch_date", "batch_id", "site", "partnumber", "quantity_available"), only=days)
     return extract.read()
-
-
-def database_route_extract(
-    warehouse: Database,
-    routing: Database,
-    dates: Period,
-    study: Study = DEFAULT_STUDY,
-    locations_table: str = "locations",
-    routes_table: str = "routes",
-) -> DataFrame:
-    """Fetch the distinct routes of eligible sites, week by week in parallel. The sites come from the warehouse."""
-    locations = warehouse.read_query(f"SELECT {', '.join(SCHEMAS['locations'])} FROM {locations_table}")
-    sites = SiteNetwork(conform(locations, "locations"), study.scope)
-    weeks = [(week.start, week.end) for week in dates.weeks(clip=True)]
-    wanted = f"{may_contain('itemtype', [study.scope.route_item_type])} AND {may_contain('fcname', sites.codes)}"
-    fetched = conform(routing.read_date_ranges(routes_table, "route_date", weeks, wanted), "routes")
-    return routes.eligible_routes(fetched, sites, study.scope).distinct()

@@ -14,7 +14,8 @@ from parcelshift.plans import charges, sites
 from parcelshift.plans.charges import COMPONENTS, WEIGHTS
 from parcelshift.plans.packages import attach_predictions
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
 from parcelshift.sources.paths import save_parquet
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Data, Sources
@@ -33,17 +34,17 @@ RECONCILED_COLUMNS = """
     """.split()
 
 
-def eligible_sites(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def eligible_sites(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """List the site records whose shipments, routes and stock count in the study."""
     return sites.eligible_sites(Sources.of(spark, data)["locations"], study.scope)
 
 
-def latest_batch(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def latest_batch(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Find each order's last routing batch within each period, which dates the order and decides its arm."""
     return StudyPlan.of(spark, data, study).latest_batch
 
 
-def shipment_volumes(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def shipment_volumes(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """List the shipment lines in scope, of all dates, with their site and the volume of their products."""
     details = StudyPlan.of(spark, data, study).shipment_details
     return details.select(
@@ -51,28 +52,28 @@ def shipment_volumes(spark: SparkSession, data: Data, study: Study = DEFAULT_STU
     )
 
 
-def shipped_packages(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def shipped_packages(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Collapse shipment lines to packages, for the orders routed in each period."""
     plan = StudyPlan.of(spark, data, study)
     return plan.with_batch(plan.packages).select(*PACKAGE_COLUMNS)
 
 
-def fedex_charges(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def fedex_charges(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Work out the net charge of each FedEx invoice line billed to the retailer's own accounts."""
     return charges.fedex_charges(Sources.of(spark, data)["fedex_invoices"], study)
 
 
-def carrier_charges(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def carrier_charges(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Bring the invoice lines of the three carriers into one table with common columns."""
     return StudyPlan.of(spark, data, study).carrier_charges
 
 
-def predicted_charges(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def predicted_charges(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Bring the rating system's cost predictions into the same form as the invoices."""
     return StudyPlan.of(spark, data, study).predicted_charges
 
 
-def best_invoices(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def best_invoices(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Pick each package's main invoice line, the largest from its own carrier, so that rebills never add up."""
     plan = StudyPlan.of(spark, data, study)
     return plan.with_batch(plan.invoiced_packages.filter("invoice IS NOT NULL")).select(
@@ -85,7 +86,7 @@ def best_invoices(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY)
 
 
 def package_predictions(
-    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, output: str | None = None
+    spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY, output: str | None = None
 ) -> DataFrame:
     """Attach predicted cost, weights and variable cost to each package, once for every prediction it has.
 
@@ -103,6 +104,6 @@ def package_predictions(
     return predicted
 
 
-def package_costs(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def package_costs(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Reconcile each package's invoice with its prediction. These rows add up to the order costs."""
     return StudyPlan.of(spark, data, study).package_costs.select(*PREDICTION_COLUMNS, *RECONCILED_COLUMNS, *COMPONENTS)

@@ -11,25 +11,26 @@ from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.operators.profiles import describe, null_profile
 from parcelshift.plans import analysis
 from parcelshift.plans import model_table as cleaning
-from parcelshift.plans.model_table import ANALYSIS_COLUMNS, MODEL_COLUMNS, ModelPlan
+from parcelshift.plans.model_table import ANALYSIS_COLUMNS, ModelPlan
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, Outcomes, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Outcomes, Study, require_choice
 from parcelshift.sources.extracts import export_csv
 from parcelshift.sources.paths import SharedPath
 from parcelshift.sources.scratch import materialize
-from parcelshift.sources.tables import Data
+from parcelshift.sources.tables import Data, Sources
 
 log = logging.getLogger(__name__)
 
-PREDICTED_COST_STUDY = replace(DEFAULT_STUDY, outcomes=Outcomes(basis="predicted"))
-INSPECTED_COST_STUDY = replace(DEFAULT_STUDY, outcomes=Outcomes(basis="inspector"))
-LIGHT_ORDER_STUDY = replace(DEFAULT_STUDY, outcomes=Outcomes(row_filter="actual_weight < 67"))
+PREDICTED_COST_STUDY = replace(SAMPLE_STUDY, outcomes=Outcomes(basis="predicted"))
+INSPECTED_COST_STUDY = replace(SAMPLE_STUDY, outcomes=Outcomes(basis="inspector"))
+LIGHT_ORDER_STUDY = replace(SAMPLE_STUDY, outcomes=Outcomes(row_filter="actual_weight < 67"))
 
 
 def model_plan(spark: SparkSession, data: Data, study: Study) -> ModelPlan:
     """The way to the model table, from saved facts if the data comes with them and otherwise from the sources."""
     plan = StudyPlan.of(spark, data, study)
-    return ModelPlan(plan.order_facts, study, saved=plan.sources.saved_facts is not None)
+    return ModelPlan(plan.order_facts, study, plan.sources.saved_facts is not None, lambda: plan.sources["routes"])
 
 
 def export_model_table(plan: ModelPlan, folder: SharedPath) -> None:
@@ -38,28 +39,29 @@ def export_model_table(plan: ModelPlan, folder: SharedPath) -> None:
     if row_filter := plan.study.outcomes.row_filter:
         log.info("the filter %s keeps %d of %d orders", row_filter, sum(counts.values()), plan.facts.count())
     log.info("orders by cleaning rule: %s", counts)
-    export_csv(plan.table.selectExpr(*MODEL_COLUMNS), folder)
+    export_csv(plan.table.selectExpr(*plan.columns), folder)
 
 
-def labelled_orders(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def labelled_orders(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Give every order its cost outcomes, arm, flags and daily volume, before any is dropped."""
     return model_plan(spark, data, study).labelled.selectExpr(*ANALYSIS_COLUMNS)
 
 
-def model_table(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, output: str | None = None) -> DataFrame:
+def model_table(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY, output: str | None = None) -> DataFrame:
     """Clean the labelled orders, add packaging, scale the covariates and export the result as CSV."""
     plan = model_plan(spark, data, study)
     if study.outcomes.row_filter and not plan.saved:
-        plan = ModelPlan(materialize(plan.facts), study, saved=True)
+        plan = model_plan(spark, Sources.of(spark, data).with_facts(materialize(plan.facts)), study)
     with StudyFolder(spark, study, output).new_results("model_table") as folder:
         export_model_table(plan, folder)
-    return plan.table.selectExpr(*MODEL_COLUMNS)
+    return plan.table.selectExpr(*plan.columns)
 
 
 def predicted_basis_model_table(
     spark: SparkSession, data: Data, study: Study = PREDICTED_COST_STUDY, output: str | None = None
 ) -> DataFrame:
     """Build the model table on predicted costs, for a first look before the invoices are in."""
+    require_choice("this job's cost basis", study.outcomes.basis, ["predicted"])
     return model_table(spark, data, study, output)
 
 
@@ -67,6 +69,7 @@ def inspector_basis_model_table(
     spark: SparkSession, data: Data, study: Study = INSPECTED_COST_STUDY, output: str | None = None
 ) -> DataFrame:
     """Build the model table on the costs of a shipment inspection system. The data must include ``inspections``."""
+    require_choice("this job's cost basis", study.outcomes.basis, ["inspector", "inspector_estimate"])
     return model_table(spark, data, study, output)
 
 
@@ -74,15 +77,17 @@ def filtered_model_table(
     spark: SparkSession, data: Data, study: Study = LIGHT_ORDER_STUDY, output: str | None = None
 ) -> DataFrame:
     """Build the model table for only the orders that a change can affect, by default those under 67 pounds."""
+    if not study.outcomes.row_filter:
+        raise ValueError("this job needs a study with a row_filter")
     return model_table(spark, data, study, output)
 
 
-def quality_report(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def quality_report(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Count each arm's orders with missing invoices, missing values, doubtful weights or no cost."""
     return cleaning.quality_report(model_plan(spark, data, study).checked)
 
 
-def missing_value_profile(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def missing_value_profile(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Show which analysis columns have gaps, and how many orders the study loses to them."""
     return null_profile(labelled_orders(spark, data, study))
 
@@ -90,13 +95,13 @@ def missing_value_profile(spark: SparkSession, data: Data, study: Study = DEFAUL
 def fact_distributions(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     columns: tuple[str, ...] = ("percent_inv_lzfc", "tcpo", "tcpp"),
 ) -> DataFrame:
     """Describe stock coverage and total costs over all order facts, with exact quartiles."""
     return describe(StudyPlan.of(spark, data, study).order_facts, columns)
 
 
-def treatment_calendar(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def treatment_calendar(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Show each date's arm, volume and mean costs, as a check on the periods and the cut-over."""
     return analysis.treatment_calendar(model_plan(spark, data, study).unscaled)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
 from parcelshift.plans.charges import predicted_charges, priced_predictions
-from parcelshift.settings import DEFAULT_STUDY, Period, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Period, Study
 from parcelshift.sources.tables import Data, Sources
 
 COST_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -18,12 +19,13 @@ COST_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def monthly_predicted_spend(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
-    start: date = date(2023, 8, 28),
-    end: date = date(2023, 10, 1),
+    study: Study = SAMPLE_STUDY,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """Total predicted spend per site and carrier for the whole calendar months that a range touches."""
-    months = Period("spend", start, end).months()
+    first, last = study.reports.spend or study.dates
+    months = Period("spend", start or first, end or last).months()
     return (
         predicted_charges(Sources.of(spark, data)["predicted_costs"], study.scope)
         .filter(F.col("ship_date").between(months[0].start, months[-1].end))
@@ -40,7 +42,7 @@ def monthly_predicted_spend(
 
 
 def approx_cost_quantiles(
-    spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY, rank_error: float = 0.0002
+    spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY, rank_error: float = 0.0002
 ) -> DataFrame:
     """Sketch the spread of predicted package costs per day and carrier. Counts and extremes are exact."""
     sketch = F.percentile_approx("cost", list(COST_QUANTILES.values()), round(1 / rank_error))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,11 @@ from parcelshift.sources.versions import complete_versions, new_version
 log = logging.getLogger(__name__)
 
 
+def fact_files(folder: SharedPath) -> Extracts:
+    """Order facts in a folder of ordinary Parquet files, by period or not, whoever wrote them."""
+    return Extracts(folder, "period", ["batch_date"])
+
+
 class StudyFolder:
     """The folder of one study inside an output folder, named for the event and its dates."""
 
@@ -27,11 +33,11 @@ class StudyFolder:
         self.path = output_folder(spark, output) / name
         self.order_costs = Extracts(self.path / "order_costs", "period", ["batch_date"])
         self.weekly_costs = Extracts(self.path / "weekly_order_costs", "week_start", ["batch_date"])
-        self.order_facts = Extracts(self.path / "order_facts", "period", ["batch_date"])
+        self.order_facts = fact_files(self.path / "order_facts")
 
     def save_periods(self, table: Extracts, rows: DataFrame) -> DataFrame:
         """Replace a table by one extract per period, report their sizes and return the rows read back."""
-        table.save(rows)
+        table.save(rows, made_with=self.study.data_settings())
         saved = table.read()
         sizes = dict(saved.groupBy("period").count().collect())
         for period in self.study.periods:
@@ -39,6 +45,11 @@ class StudyFolder:
         return saved
 
     def saved_facts(self) -> DataFrame:
+        """The facts of the last data run. They are refused if it had other periods, scope, clock or cost rules."""
+        wanted = json.loads(self.study.data_settings())
+        used = json.loads(self.order_facts.made_with() or "{}")
+        if differing := [name for name in used if used[name] != wanted[name]]:
+            raise ValueError(f"the facts in {self.path} were made with other {', '.join(differing)}; run the data step")
         try:
             return self.order_facts.read()
         except FileNotFoundError:
@@ -59,4 +70,4 @@ class StudyFolder:
         return latest.folder
 
     def _facts_version(self) -> int | None:
-        return next((version.number for version in complete_versions(self.order_facts.root)), None)
+        return next((version.number for version in complete_versions(self.order_facts.history)), None)

@@ -15,7 +15,8 @@ from parcelshift.operators.folds import hash_fold, with_stratified_fold
 from parcelshift.operators.selection import grid_search, line_fold_metrics
 from parcelshift.plans.analysis import sparse_logistic
 from parcelshift.plans.routing import last_routing_time, with_treatment
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Data, Sources
 
@@ -25,7 +26,7 @@ TREE_GRID: Grid = {"n_trees": (20, 50), "max_depth": (2, 4)}
 PENALTY_GRID: Grid = {"penalty": (1.0, 10.0, 100.0)}
 
 
-def order_folds(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def order_folds(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Give every order its fingerprint and the cross-fitting fold that follows from it."""
     folds, seed = study.estimation.folds, study.estimation.seed
     orders = Sources.of(spark, data)["order_items"].select("order_id").distinct()
@@ -34,7 +35,7 @@ def order_folds(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -
     )
 
 
-def stratified_folds(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def stratified_folds(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Split all orders into folds with equal shares of each arm. An order's last batch decides its arm."""
     orders = with_treatment(last_routing_time(Sources.of(spark, data)["order_items"], study.clock), study)
     return with_stratified_fold(
@@ -42,7 +43,7 @@ def stratified_folds(spark: SparkSession, data: Data, study: Study = DEFAULT_STU
     )
 
 
-def freight_fold_metrics(spark: SparkSession, data: Data, study: Study = DEFAULT_STUDY) -> DataFrame:
+def freight_fold_metrics(spark: SparkSession, data: Data, study: Study = SAMPLE_STUDY) -> DataFrame:
     """Cross-validate a straight line from billed weight to FedEx freight. A package's lines share a fold."""
     folds, seed = study.estimation.folds, study.estimation.seed
     lines = (
@@ -56,7 +57,7 @@ def freight_fold_metrics(spark: SparkSession, data: Data, study: Study = DEFAULT
 def outcome_model_grid_search(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     model: Callable[..., Learner] = BoostedTrees,
     grid: Grid = TREE_GRID,
 ) -> DataFrame:
@@ -68,7 +69,7 @@ def outcome_model_grid_search(
 def propensity_grid_search(
     spark: SparkSession,
     data: Data,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     model: Callable[..., Learner] = sparse_logistic,
     grid: Grid = PENALTY_GRID,
 ) -> DataFrame:

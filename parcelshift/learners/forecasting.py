@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any, Protocol
 
@@ -12,10 +11,16 @@ import numpy as np
 _SINGULAR = 1e-11
 _SHOCK_LAGS = (1, 2, 3)
 
+# The first error of each series of a batch, by the series' position.
+Errors = dict[int, str]
+
 
 class Forecaster(Protocol):
-    def forecast(self, y: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """Continue ``y`` (series x time) as far as ``x`` (series x time x regressors) goes. A failed fit gives NaN."""
+    def forecast(self, y: np.ndarray, x: np.ndarray, errors: Errors | None = None) -> np.ndarray:
+        """Continue ``y`` (series x time) as far as ``x`` (series x time x regressors) goes.
+
+        A failed fit gives NaN, and may note why in ``errors``.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ class LeastSquaresArima:
 
     order: ArimaOrder
 
-    def forecast(self, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    def forecast(self, y: np.ndarray, x: np.ndarray, errors: Errors | None = None) -> np.ndarray:
         return self._integrated(y, x, [1] * self.order.i + [self.order.s] * self.order.si)
 
     def _integrated(self, y: np.ndarray, x: np.ndarray, differences: list[int]) -> np.ndarray:
@@ -104,17 +109,24 @@ def _least_squares(design: np.ndarray, y: np.ndarray) -> Callable[[np.ndarray],
 class PerSeriesModel:
     """Runs a model class with the interface of statsmodels' ``SARIMAX`` on one series at a time.
 
-    Whatever the model raises counts as a failed fit for that series and origin.
+    Whatever the model raises counts as a failed fit for that series and origin, and is noted.
     """
 
     model: Callable[..., Any]
     order: ArimaOrder
 
-    def forecast(self, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    def __post_init__(self) -> None:
+        if not callable(self.model):
+            raise TypeError(f"the model must be a class or function, not {self.model!r}")
+
+    def forecast(self, y: np.ndarray, x: np.ndarray, errors: Errors | None = None) -> np.ndarray:
         order, known, forecasts = self.order, y.shape[1], _failed(y, x)
         orders = {"order": (order.ar, order.i, order.ma), "seasonal_order": (order.sar, order.si, order.sma, order.s)}
         for series, (values, regressors) in enumerate(zip(y, x)):
-            with suppress(Exception):
+            try:
                 fitted = self.model(endog=values, exog=regressors[:known], **orders).fit()
                 forecasts[series] = fitted.forecast(steps=forecasts.shape[1], exog=regressors[known:])
+            except Exception as error:
+                if errors is not None:
+                    errors.setdefault(series, f"{type(error).__name__}: {error}")
         return forecasts

@@ -6,6 +6,7 @@ the series spread over the cluster.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
-from parcelshift.learners.forecasting import Forecaster
+from parcelshift.learners.forecasting import Errors, Forecaster
 from parcelshift.sources.scratch import materialize
 
 FAILED_FIT_SCORE = 9_999_999.0
@@ -69,17 +70,24 @@ def forecast_search(
 ) -> DataFrame:
     """Score every candidate on every series by its mean squared error, averaged over the rolling origins.
 
-    ``regressors`` name further array columns. A failed fit scores ``FAILED_FIT_SCORE`` and never stops the job.
+    ``regressors`` name further array columns. A failed fit scores ``FAILED_FIT_SCORE`` and never stops the job;
+    ``first_error`` says why the first one failed, and each task logs the first error that a model raises.
     ``is_best`` marks each series' first candidate within ``BEST_TOLERANCE`` of its lowest score.
     """
     names = [key, "y", *regressors]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        logged = False
         for batch in batches:
             values = np.stack([np.stack(batch[name]) for name in names[1:]], axis=-1).astype(float)
             y, x = values[..., 0], values[..., 1:]
-            errors = np.stack([_origin_errors(model, y, x, min_train, horizon) for model in candidates], axis=1)
+            errors, raised = zip(*(_origin_errors(model, y, x, min_train, horizon) for model in candidates))
+            errors = np.stack(errors, axis=1)
             failed = ~np.isfinite(errors)
+            reasons = [own.get(row, "no finite forecast") for row in range(len(batch)) for own in raised]
+            if not logged and (first := next((error for own in raised for error in own.values()), None)):
+                logging.getLogger(__name__).warning("a forecast model failed with %s", first)
+                logged = True
             scores = np.where(failed, FAILED_FIT_SCORE, errors).mean(axis=2)
             best = (scores <= scores.min(axis=1, keepdims=True) + BEST_TOLERANCE).argmax(axis=1)
             numbers = np.arange(len(candidates))
@@ -91,19 +99,23 @@ def forecast_search(
                     "n_failed": failed.sum(axis=2).ravel(),
                     "mean_mse": scores.ravel(),
                     "is_best": (numbers == best[:, None]).ravel().astype("int32"),
+                    "first_error": np.where(failed.any(axis=2).ravel(), reasons, None),
                 }
             )
 
     key_type = series.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, candidate int, n_origins bigint, n_failed bigint, mean_mse double, is_best int"
+    scores = "n_origins bigint, n_failed bigint, mean_mse double, is_best int, first_error string"
+    schema = f"{key} {key_type}, candidate int, {scores}"
     return series.filter(F.size("y") >= min_train + horizon).select(*names).mapInPandas(search, schema)
 
 
-def _origin_errors(model: Forecaster, y: np.ndarray, x: np.ndarray, min_train: int, horizon: int) -> np.ndarray:
-    """Mean squared error per series and origin; not finite where the fit failed."""
-    errors = []
+def _origin_errors(
+    model: Forecaster, y: np.ndarray, x: np.ndarray, min_train: int, horizon: int
+) -> tuple[np.ndarray, Errors]:
+    """Mean squared error per series and origin, not finite where the fit failed, and what the model raised."""
+    errors, raised = [], {}
     with np.errstate(all="ignore"):
         for origin in range(min_train, y.shape[1] - horizon + 1):
-            forecast = model.forecast(y[:, :origin], x[:, : origin + horizon])
+            forecast = model.forecast(y[:, :origin], x[:, : origin + horizon], raised)
             errors.append(np.mean((forecast - y[:, origin : origin + horizon]) ** 2, axis=1))
-    return np.stack(errors, axis=1)
+    return np.stack(errors, axis=1), raised

@@ -76,11 +76,14 @@ def range_join(
     last: str,
     keep_empty: bool = False,
     bucket_days: int = 16,
+    spread_by: str | None = None,
+    salts: int = 256,
 ) -> DataFrame:
     """Pair each point with every range that holds its date or time ``at``, both ends included.
 
     Ranges are cut into buckets of days and joined on the bucket, so a point meets only the ranges around it.
-    With ``keep_empty``, a range's buckets without points stay as rows with a null point.
+    With ``keep_empty``, a range's buckets without points stay as rows with a null point. Buckets are few, so where
+    the points are many, name a column ``spread_by`` whose hash deals each bucket over ``salts`` tasks.
     """
 
     def bucket(moment: str) -> Column:
@@ -88,4 +91,7 @@ def range_join(
 
     pieces = ranges.withColumn("_bucket", F.explode(F.sequence(bucket(first), F.greatest(bucket(first), bucket(last)))))
     holds = (F.col("_bucket") == bucket(at)) & F.col(at).between(F.col(first), F.col(last))
-    return points.join(pieces, holds, "right" if keep_empty else "inner").drop("_bucket")
+    if spread_by:
+        pieces = pieces.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        holds &= F.col("_salt") == F.pmod(F.hash(spread_by), salts)
+    return points.join(pieces, holds, "right" if keep_empty else "inner").drop("_bucket", "_salt")

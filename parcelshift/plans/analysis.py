@@ -7,6 +7,8 @@ Carrier and package counts are controlled for, although the change itself may ha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
@@ -22,7 +24,7 @@ from parcelshift.operators.comparison import ARM_SIZES, mann_whitney, mean_diffe
 from parcelshift.operators.crossfit import clip_propensity, nuisance_fits, stratum_predictions
 from parcelshift.operators.effects import by_metric, treatment_effects, with_effect_score
 from parcelshift.operators.rows import small_table, with_every_label
-from parcelshift.plans.model_table import METRICS, covariates
+from parcelshift.plans.model_table import METRICS, all_covariates, covariates
 from parcelshift.settings import Estimation
 
 DAYS_PER_YEAR = 365
@@ -107,21 +109,29 @@ def propensity_learner(estimation: Estimation) -> Learner:
 def crossfit_plan(
     estimation: Estimation, outcome: Learner | None = None, propensity: Learner | None = None
 ) -> list[Fit]:
-    """The models to fit per fold, with the given learners or else those that the settings call for."""
+    """The models to fit per fold, with the given learners or else those that the settings call for.
+
+    Metrics share their propensity model unless their covariates differ.
+    """
     learners = outcome or outcome_learner(estimation), propensity or propensity_learner(estimation)
     arms = (0,) if estimation.estimand == "ATTE" else (0, 1)
-    return nuisance_fits(METRICS, covariates(estimation), *learners, estimation.folds, arms)
+    fits: list[Fit] = []
+    for chosen, group in groupby(METRICS, partial(covariates, estimation)):
+        metrics = list(group)
+        propensity = f"m_{metrics[0]}" if fits else "m"
+        fits += nuisance_fits(metrics, chosen, *learners, estimation.folds, arms, propensity=propensity)
+    return fits
 
 
 def diagnostic_fit(estimation: Estimation) -> Fit:
     """The propensity model on all orders, which shows overlap and what tells the arms apart."""
-    return Fit("propensity", propensity_learner(estimation), "treated", covariates(estimation))
+    return Fit("propensity", propensity_learner(estimation), "treated", all_covariates(estimation))
 
 
 def effects(predictions: DataFrame, estimation: Estimation) -> DataFrame:
     """The chosen effect on each cost, from orders with out-of-fold predictions. It is null if an arm is empty."""
     sizes = predictions.agg(*named(n_orders="count(*)", n_treated=ARM_SIZES["n_treated"])).first()
-    scored = by_metric(clip_propensity(predictions, estimation.clip), METRICS)
+    scored = clip_propensity(by_metric(predictions, METRICS), estimation.clip)
     return with_every_label(treatment_effects(scored, [estimation.estimand]), {"metric": METRICS}).select(
         "metric", *(F.lit(size).cast("long").alias(name) for name, size in sizes.asDict().items()), *EFFECT_COLUMNS
     )

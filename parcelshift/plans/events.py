@@ -37,13 +37,10 @@ def study_windows(events: DataFrame, as_of: date, start: date | None = None, end
     ends, or a week after the latest start if one is open-ended, and at the latest the day before ``as_of``. A
     given ``start`` or ``end`` replaces the derived one. ``event_date`` is the change's own first day.
     """
-    spans = events.groupBy("event_name").agg(
-        *named(earliest="min(valid_from)", latest="max(valid_from)", last_end="max(valid_to)")
-    )
-    starts = events.select("event_name", "valid_from").distinct().join(spans, "event_name")
-    chains = _grow_chains(spans, materialize(_reach(starts))).withColumn("stretches", _stretches("anchors"))
+    chains, starts = _chains(events)
+    sizes = starts.groupBy("stretches").agg(*named(n_events="count(DISTINCT event_name)", last_end="max(last_end)"))
     derived_end = F.when(is_open_ended("last_end"), F.date_add("latest", MARGIN_DAYS)).otherwise(F.to_date("last_end"))
-    return lookup(chains, _members(chains, starts), ["stretches"]).select(
+    return lookup(chains, sizes, ["stretches"]).select(
         "event_name",
         "event_date",
         "n_events",
@@ -54,6 +51,30 @@ def study_windows(events: DataFrame, as_of: date, start: date | None = None, end
     )
 
 
+def chain_members(events: DataFrame) -> DataFrame:
+    """For each change, every distinct interval of the names in its set, as ``study_windows`` forms it."""
+    chains, starts = _chains(events)
+    members = starts.select("stretches", "event_name").distinct().join(events.distinct(), "event_name")
+    return lookup(chains, members.withColumnRenamed("event_name", "member_name"), ["stretches"], "inner").selectExpr(
+        "event_name", "member_name", "valid_from", "valid_to", "event_name = member_name AS is_seed"
+    )
+
+
+def _chains(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each change's final span with its ``stretches``, and the starts within each distinct value of those.
+
+    Changes that chain alike have the same stretches, so their members are found once for all.
+    """
+    spans = events.groupBy("event_name").agg(
+        *named(earliest="min(valid_from)", latest="max(valid_from)", last_end="max(valid_to)")
+    )
+    starts = events.select("event_name", "valid_from").distinct().join(spans, "event_name")
+    chains = _grow_chains(spans, materialize(_reach(starts))).withColumn("stretches", _stretches("anchors"))
+    intervals = chains.select("stretches").distinct().select("*", F.inline("stretches"))
+    within = range_join(starts, intervals, "valid_from", "after", "before")
+    return chains, within.filter("after < valid_from AND valid_from < before")
+
+
 def _reach(starts: DataFrame) -> DataFrame:
     """For each start time, how far back and ahead the names with a start near it extend.
 
@@ -119,14 +140,3 @@ def _stretches(anchors: str) -> Column:
         return f"transform(filter({anchors}, (anchor, i) -> {apart}), anchor -> anchor {sign} {near})"
 
     return F.expr(f"zip_with({edges('-')}, {edges('+')}, (after, before) -> struct(after, before))")
-
-
-def _members(chains: DataFrame, starts: DataFrame) -> DataFrame:
-    """Count the names that start in a chain's stretches. Changes that chain alike are counted once for all."""
-    intervals = chains.select("stretches").distinct().select("*", F.inline("stretches"))
-    return (
-        range_join(starts, intervals, "valid_from", "after", "before")
-        .filter("after < valid_from AND valid_from < before")
-        .groupBy("stretches")
-        .agg(*named(n_events="count(DISTINCT event_name)", last_end="max(last_end)"))
-    )

@@ -55,19 +55,15 @@ def latest_week_supply(weekly_supply: DataFrame) -> DataFrame:
     return weekly_supply.groupBy(*ORDER).agg(latest("assortment"), latest("inventory"))
 
 
-def with_inspections(facts: DataFrame, inspections: DataFrame) -> DataFrame:
+def with_inspections(facts: DataFrame, packages: DataFrame, inspections: DataFrame) -> DataFrame:
     """Add what a shipment inspection system measured and estimated for each order.
 
-    A package inspected several times counts once, with its highest measured cost. Costs per package divide by
-    the inspected packages, and the totals add the order's variable cost.
+    A package counts once, with its latest inspection, and for the order that it was shipped with: the order noted at
+    an inspection may be wrong. Costs per package divide by the inspected packages, and the totals add variable cost.
     """
-    readings = ("measured_cost", "estimated_cost", "measured_weight", "units")
-    packages = keep_first(
-        inspections.filter("tracking_number IS NOT NULL"),
-        ["order_id", "tracking_number"],
-        [F.desc_nulls_last(name) for name in readings],
-    )
-    orders = packages.groupBy("order_id").agg(
+    latest = keep_first(inspections.filter("tracking_number IS NOT NULL"), ["tracking_number"], [F.desc("inspection_id")])
+    inspected = packages.select(*ORDER, "tracking_number").join(latest.drop("order_id"), "tracking_number")
+    orders = inspected.groupBy(*ORDER).agg(
         *named(
             cpo_shipment_inspector=F.sum("measured_cost"),
             cpo_est_shipment_inspector=F.sum("estimated_cost"),
@@ -81,4 +77,4 @@ def with_inspections(facts: DataFrame, inspections: DataFrame) -> DataFrame:
         derived[f"cpp_{basis}"] = f"try_divide(cpo_{basis}, num_shipments_si)"
         derived[f"tcpo_{basis}"] = f"cpo_{basis} + vcpo"
         derived[f"tcpp_{basis}"] = f"try_divide(cpo_{basis} + vcpo, num_shipments_si)"
-    return facts.join(orders, "order_id", "left").select("*", *named(**derived))
+    return facts.join(orders, ORDER, "left").select(*facts.columns, *orders.columns[len(ORDER) :], *named(**derived))

@@ -5,6 +5,7 @@ The order of the steps matters: cost basis, the caller's filter, labels and dail
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import indicator, named
 from parcelshift.functions.dates import is_weekend
-from parcelshift.operators.features import standardize, with_daily_volume
+from parcelshift.functions.geography import STATES
+from parcelshift.operators.features import one_hot, standardize, with_daily_volume
 from parcelshift.operators.folds import hash_fold
 from parcelshift.operators.profiles import any_null
+from parcelshift.plans.routes import with_region
 from parcelshift.plans.routing import with_treatment
 from parcelshift.settings import Estimation, Outcomes, Study
 from parcelshift.sources.scratch import materialize
@@ -55,7 +58,7 @@ BASIS_COLUMNS = {
     },
 }
 
-# An order that lacks any of these is left out of the model table, whichever covariates are in use.
+# Unless a study names its own required columns, an order that lacks any of these is left out of the model table.
 ANALYSIS_COLUMNS = tuple(
     """
     period order_id batch_id batch_date batch_hour treated
@@ -86,27 +89,55 @@ INVENTORY_COVARIATES = (
     "lz_fc_inv_all_fc",
     "percent_inv_lzfc",
 )
+STATE_COVARIATES = tuple(f"state_{state.lower()}" for state in STATES)
+_NOT_COVARIATES = ("period", "order_id", "batch_id", "batch_date", "treated", *METRICS)
 
-# Why an order is left out, in the order in which the rules are tried. Packaging is in the cost by the last one.
+# Why a complete order is left out, in the order in which the rules are tried. Packaging is in the cost by the last one.
 CLEANING_RULES = {
-    "incomplete": any_null(_ROW_COLUMNS),
     "no_weight": "ship_weight <= 0 OR actual_weight <= 0",
     "underweight": "ship_weight - actual_weight <= -1",
     "no_cost": "cpo <= 0",
 }
 
 
-def covariates(estimation: Estimation) -> tuple[str, ...]:
-    """The model table's columns to control for. The package counts always stay."""
+def covariates(estimation: Estimation, metric: str = METRICS[0]) -> tuple[str, ...]:
+    """The model table's columns to control for: the metric's own list, or else the groups and the package counts."""
+    _require_known("outcome", estimation.covariates, METRICS)
+    known = set(MODEL_COLUMNS + STATE_COVARIATES).difference(_NOT_COVARIATES)
+    _require_known("covariate", [*estimation.covariates.get(metric, ()), *estimation.dropped_covariates], known)
+    if metric in estimation.covariates:
+        return tuple(dict.fromkeys(estimation.covariates[metric]))
     groups = (
         ORDER_COVARIATES,
         ROUTE_COVARIATES if estimation.with_routes else (),
         INVENTORY_COVARIATES if estimation.with_inventory else (),
+        STATE_COVARIATES if estimation.with_states else (),
     )
     chosen = [name for group in groups for name in group if name not in estimation.dropped_covariates]
     return (*chosen, *PACKAGE_COVARIATES)
 
 
+def all_covariates(estimation: Estimation) -> tuple[str, ...]:
+    """The covariates of any metric."""
+    return tuple(dict.fromkeys(name for metric in METRICS for name in covariates(estimation, metric)))
+
+
+def required_columns(study: Study) -> tuple[str, ...]:
+    """The columns without which an order is incomplete: those that the study names, and those that its models use."""
+    wanted = study.outcomes.required_columns
+    if wanted is None:
+        return _ROW_COLUMNS
+    _require_known("required column", wanted, ANALYSIS_COLUMNS)
+    used = (name.replace("carrier_", "num_shipments_order_") for name in all_covariates(study.estimation))
+    needed = {*wanted, *METRICS, *(name.removesuffix("_scaled") for name in used)}
+    return tuple(name for name in _ROW_COLUMNS if name in needed)
+
+
+def _require_known(what: str, names: Iterable[str], known: Iterable[str]) -> None:
+    if unknown := sorted(set(names).difference(known)):
+        raise ValueError(f"unknown {what}: {', '.join(unknown)}")
+
+
 def basis_substitutions(outcomes: Outcomes) -> dict[str, str]:
     """For each column that the settings replace, the fact column that takes its place."""
     chosen = dict(BASIS_COLUMNS[outcomes.basis])
@@ -136,10 +167,11 @@ def label_orders(facts: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def check_orders(labelled: DataFrame, packaging_cost: float | Column) -> DataFrame:
+def check_orders(labelled: DataFrame, packaging_cost: float | Column, required: Sequence[str]) -> DataFrame:
     """Add packaging to both costs, and ``dropped_by``: the first cleaning rule that an order breaks, if any."""
     packaging = F.lit(packaging_cost)
-    first_broken = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in CLEANING_RULES.items())
+    rules = {"incomplete": any_null(required), **CLEANING_RULES}
+    first_broken = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in rules.items())
     return labelled.withColumns(
         {"cpo": F.col("cpo") + packaging * F.col("num_shipments_order"), "cpp": F.col("cpp") + packaging}
     ).withColumn("dropped_by", F.expr(f"CASE {first_broken} END"))
@@ -172,13 +204,19 @@ class ModelPlan:
 
     ``checked`` and ``clean`` work row by row, so a single summary of them computes the facts just once. The
     others need several passes, and first save the labelled orders unless the facts are ``saved`` already.
+    ``routes`` gives the routes table, which is opened only if destination states are among the covariates.
     """
 
-    def __init__(self, facts: DataFrame, study: Study, saved: bool = False) -> None:
+    def __init__(
+        self, facts: DataFrame, study: Study, saved: bool = False, routes: Callable[[], DataFrame] | None = None
+    ) -> None:
         self.facts = facts
         self.study = study
         self.saved = saved
-        self.covariates = covariates(study.estimation)
+        self.covariates = all_covariates(study.estimation)
+        self.with_states = not set(STATE_COVARIATES).isdisjoint(self.covariates)
+        self.columns = MODEL_COLUMNS + STATE_COVARIATES * self.with_states
+        self._required, self._routes = required_columns(study), routes
 
     @cached_property
     def _labelled_rows(self) -> DataFrame:
@@ -188,22 +226,25 @@ class ModelPlan:
 
     @cached_property
     def checked(self) -> DataFrame:
-        return check_orders(self._labelled_rows, self.study.outcomes.packaging_cost)
+        return check_orders(self._labelled_rows, self.study.outcomes.packaging_cost, self._required)
 
     @cached_property
     def clean(self) -> DataFrame:
         """The model table's orders, without the columns that depend on other rows."""
         return keep_clean(self.checked)
 
+    @cached_property
+    def _saved_rows(self) -> DataFrame:
+        return self._labelled_rows if self.saved else materialize(self._labelled_rows)
+
     @cached_property
     def labelled(self) -> DataFrame:
         """All selected orders with their labels and daily volume, before any cleaning."""
-        rows = self._labelled_rows if self.saved else materialize(self._labelled_rows)
-        return with_daily_volume(rows, "batch_date", "num_orders_day")
+        return with_daily_volume(self._saved_rows, "batch_date", "num_orders_day")
 
     @cached_property
     def unscaled(self) -> DataFrame:
-        return keep_clean(check_orders(self.labelled, self.study.outcomes.packaging_cost)).select(
+        return keep_clean(check_orders(self.labelled, self.study.outcomes.packaging_cost, self._required)).select(
             "*",
             *named(
                 carrier_fedex="int(num_shipments_order_fedex > 0)",
@@ -214,11 +255,14 @@ class ModelPlan:
 
     @cached_property
     def table(self) -> DataFrame:
-        """The model table: ``MODEL_COLUMNS``, with each order's ``fold`` and ``zipcode``."""
-        return standardize(self.unscaled, SCALED_COLUMNS)
+        """The model table: its ``columns``, with each order's ``fold`` and ``zipcode``. It is computed once."""
+        table = standardize(self.unscaled, SCALED_COLUMNS)
+        if self.with_states:
+            table = one_hot(with_region(table, self._routes()), "state_code", STATES, "state")
+        return materialize(table.selectExpr(*self.columns, "fold", "zipcode"))
 
     def cleaning_counts(self) -> dict[str, int]:
         """How many orders each cleaning rule drops, and how many are ``kept``."""
-        counts = {rule: f"count_if(dropped_by = '{rule}')" for rule in CLEANING_RULES}
-        checked = check_orders(self.labelled, self.study.outcomes.packaging_cost)
+        counts = {rule: f"count_if(dropped_by = '{rule}')" for rule in ("incomplete", *CLEANING_RULES)}
+        checked = check_orders(self._saved_rows, self.study.outcomes.packaging_cost, self._required)
         return checked.agg(*named(**counts, kept="count_if(dropped_by IS NULL)")).first().asDict()

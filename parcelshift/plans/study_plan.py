@@ -37,6 +37,16 @@ class StudyPlan:
     def of(cls, spark: SparkSession, data: Data, study: Study) -> StudyPlan:
         return cls(Sources.of(spark, data), study)
 
+    @cached_property
+    def _in_periods(self) -> StudyPlan:
+        """The plan for steps that look only at the periods. Its sources may hold no more than those need."""
+        narrow = self.sources.load_for_study
+        return StudyPlan(narrow(self.study), self.study, self.periods) if narrow else self
+
+    def open(self, *tables: str) -> None:
+        """Open and check the tables, as far as the periods need them."""
+        self._in_periods.sources.open(*tables)
+
     @cached_property
     def sites(self) -> SiteNetwork:
         return SiteNetwork(self.sources["locations"], self.study.scope)
@@ -47,11 +57,11 @@ class StudyPlan:
 
     @cached_property
     def latest_batch(self) -> DataFrame:
-        return routing.latest_batch(self.routed_items, self.periods, self.study.clock)
+        return routing.latest_batch(self._in_periods.routed_items, self.periods, self.study.clock)
 
     @cached_property
     def latest_lines(self) -> DataFrame:
-        return routing.latest_lines(self.routed_items, self.periods, self.study.clock)
+        return routing.latest_lines(self._in_periods.routed_items, self.periods, self.study.clock)
 
     @cached_property
     def shipment_lines(self) -> DataFrame:
@@ -64,7 +74,7 @@ class StudyPlan:
     @cached_property
     def packages(self) -> DataFrame:
         """Packages of the orders placed in or shortly before each period, whether or not they were routed in it."""
-        return packages.collapse_packages(self.shipment_details, self.periods, self.study.scope)
+        return packages.collapse_packages(self._in_periods.shipment_details, self.periods, self.study.scope)
 
     @cached_property
     def carrier_charges(self) -> DataFrame:
@@ -76,12 +86,13 @@ class StudyPlan:
 
     @cached_property
     def invoiced_packages(self) -> DataFrame:
-        main_lines = packages.main_invoice_lines(self.carrier_charges, self.shipment_lines, self.periods, self.study.scope)
+        charged, shipped = self._in_periods.carrier_charges, self._in_periods.shipment_lines
+        main_lines = packages.main_invoice_lines(charged, shipped, self.periods, self.study.scope)
         return packages.attach_invoice(self.packages, main_lines)
 
     @cached_property
     def predictions(self) -> DataFrame:
-        return packages.prediction_measures(self.predicted_charges, self.periods, self.study)
+        return packages.prediction_measures(self._in_periods.predicted_charges, self.periods, self.study)
 
     def with_batch(self, package_rows: DataFrame) -> DataFrame:
         """Keep the packages whose order was routed in the period, and add that order's last batch."""
@@ -96,7 +107,7 @@ class StudyPlan:
     @cached_property
     def order_costs(self) -> DataFrame:
         """Lines, invoices and predictions are each shuffled once, by package, and meet the batches only as orders."""
-        self.sources.open(*COST_TABLES)
+        self.open(*COST_TABLES)
         rules, pooled = self.study.cost_rules, packages.pool_predictions(self.predictions)
         predicted = packages.attach_predictions(self.invoiced_packages, pooled.hint("merge"))
         return order_costs(packages.reconcile(predicted, rules), self.latest_batch, rules)
@@ -116,7 +127,7 @@ class StudyPlan:
 
     @cached_property
     def period_routes(self) -> DataFrame:
-        return self.on_period_days(self.routes, "route_date")
+        return self.on_period_days(self._in_periods.routes, "route_date")
 
     @cached_property
     def zone_rings(self) -> DataFrame:
@@ -128,7 +139,7 @@ class StudyPlan:
 
     @cached_property
     def listings(self) -> DataFrame:
-        return supply.listing_sites(self.on_period_days(self.sources["assortment"], "inv_date"), self.sites)
+        return supply.listing_sites(self.on_period_days(self._in_periods.sources["assortment"], "inv_date"), self.sites)
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -136,8 +147,9 @@ class StudyPlan:
 
         The largest source has no date. These bounds reach its scan, which then skips the rest of its history.
         """
-        ranges = routing.batch_id_ranges(self.sources["order_items"], self.periods, self.study.clock)
-        return self.sources["batch_inventory"].filter(any_of(F.col("batch_id").between(*ids) for ids in ranges))
+        sources = self._in_periods.sources
+        ranges = routing.batch_id_ranges(sources["order_items"], self.periods, self.study.clock)
+        return sources["batch_inventory"].filter(any_of(F.col("batch_id").between(*ids) for ids in ranges))
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -154,7 +166,7 @@ class StudyPlan:
     def order_facts(self) -> DataFrame:
         if self.sources.saved_facts is not None:
             return self.sources.saved_facts
-        self.sources.open(*COST_TABLES, *NETWORK_TABLES)
+        self.open(*COST_TABLES, *NETWORK_TABLES)
         return self.facts_from(self.weekly_order_costs if self.study.weekly else self.order_costs)
 
     def facts_from(self, costs: DataFrame) -> DataFrame:
@@ -169,7 +181,7 @@ class StudyPlan:
             order_supply = self.order_supply
         rows = facts.order_facts(costs, self.route_features, order_supply)
         if self.study.outcomes.basis.startswith("inspector"):
-            return facts.with_inspections(rows, self.sources["inspections"])
+            return facts.with_inspections(rows, self.packages, self.sources["inspections"])
         return rows
 
     def on_period_days(self, snapshots: DataFrame, day: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
@@ -18,9 +19,6 @@ TRAINERS = ("shared", "mllib")
 # Item types that can be studied, each with its code in the routes table.
 ROUTE_ITEM_TYPES = {"NORMAL": "N"}
 
-# Variable cost in dollars per item at the sites that do not pay the default rate.
-SITE_RATES = {"ALDR1": 1.00, "BRCH1": 1.00, "CEDR1": 1.00, "DGWD1": 1.05, "ELMS2": 1.05}
-
 
 def require_choice(setting: str, value: str, choices: Collection[str]) -> None:
     if value not in choices:
@@ -87,9 +85,9 @@ class Scope:
 
     business_unit: str = "Core"
     item_type: str = "NORMAL"
-    denied_sites: Collection[str] = ("VOID0",)
-    forced_sites: Collection[str] = ("KELP2",)
-    foreign_accounts: Collection[str] = ("X901", "X902", "X903", "X904", "X905")
+    denied_sites: Collection[str] = ()
+    forced_sites: Collection[str] = ()
+    foreign_accounts: Collection[str] = ()
     excluded_segments: Collection[str] = ("Dropship", "Pharmacy")
     padding_days: int = 10
 
@@ -104,24 +102,32 @@ class Scope:
 
 @dataclass(frozen=True)
 class CostRules:
-    """Constants of the cost calculation. An order is flagged once ``min_flagged_packages`` of its packages are."""
+    """Constants of the cost calculation. An order is flagged once ``min_flagged_packages`` of its packages are.
+
+    ``site_rates`` are the variable costs, in dollars per item, of the sites that do not pay the default rate.
+    """
 
     oversize_code: int = 2869
     fedex_dim_divisor: float = 166.0
     ontrac_dim_divisor: float = 1.0
-    site_rates: Mapping[str, float] = field(default_factory=SITE_RATES.copy)
+    site_rates: Mapping[str, float] = field(default_factory=dict)
     default_site_rate: float = 1.10
     min_flagged_packages: int = 2
 
 
 @dataclass(frozen=True)
 class Outcomes:
-    """How the two cost outcomes are formed. ``row_filter`` is a Spark SQL predicate on the order facts."""
+    """How the two cost outcomes are formed. ``row_filter`` is a Spark SQL predicate on the order facts.
+
+    An order is dropped if it lacks one of the ``required_columns``, by default any analysis column. It always needs
+    those that the models use.
+    """
 
     basis: str = "invoice"
     with_variable_cost: bool = True
     packaging_cost: float = 1.3
     row_filter: str | None = None
+    required_columns: Collection[str] | None = None
 
     def __post_init__(self) -> None:
         require_choice("basis", self.basis, COST_BASES)
@@ -132,6 +138,7 @@ class Estimation:
     """The effect to estimate, the covariates to control for and the models that do so.
 
     The ``shared`` trainer grows all boosted models in the same passes over the orders; ``mllib`` grows each alone.
+    ``covariates`` can give ``cpo`` or ``cpp`` a list of its own, in place of the groups that are switched on.
     """
 
     estimand: str = "ATE"
@@ -139,7 +146,9 @@ class Estimation:
     trainer: str = "shared"
     with_routes: bool = True
     with_inventory: bool = True
+    with_states: bool = False
     dropped_covariates: Collection[str] = ("dow_weekend", "batch_hour_scaled")
+    covariates: Mapping[str, Sequence[str]] = field(default_factory=dict)
     outcome_trees: int = 200
     outcome_depth: int = 4
     propensity_trees: int = 100
@@ -158,18 +167,36 @@ class Estimation:
 
 
 @dataclass(frozen=True)
+class Reports:
+    """Dates for the jobs that look beyond the two periods.
+
+    ``as_of`` is the day taken as today, by default the real one. ``costs`` and ``spend`` are the first and last date of
+    the shipping cost and the spend report, by default those of the study.
+    """
+
+    as_of: date | None = None
+    costs: Sequence[date] | None = None
+    spend: Sequence[date] | None = None
+
+    @property
+    def today(self) -> date:
+        return self.as_of or date.today()
+
+
+@dataclass(frozen=True, kw_only=True)
 class Study:
     """A before-and-after study of one change, which begins on the first day of the treatment period."""
 
     event_name: str = "change"
-    control: Period = Period("control", date(2023, 9, 2), date(2023, 9, 6))
-    treatment: Period = Period("treatment", date(2023, 9, 11), date(2023, 9, 15))
+    control: Period
+    treatment: Period
     weekly: bool = False
     clock: Clock = field(default_factory=Clock)
     scope: Scope = field(default_factory=Scope)
     cost_rules: CostRules = field(default_factory=CostRules)
     outcomes: Outcomes = field(default_factory=Outcomes)
     estimation: Estimation = field(default_factory=Estimation)
+    reports: Reports = field(default_factory=Reports)
 
     def __post_init__(self) -> None:
         if self.treatment.start < self.control.end:
@@ -181,9 +208,25 @@ class Study:
     def periods(self) -> tuple[Period, Period]:
         return self.control, self.treatment
 
+    @property
+    def dates(self) -> tuple[date, date]:
+        return self.control.start, self.treatment.end
+
+    def data_settings(self) -> str:
+        """All that order costs and order facts depend on, as text that is equal exactly if those settings are."""
+        scope = {name: value if isinstance(value, str | int) else sorted(value) for name, value in vars(self.scope).items()}
+        settings = {
+            "periods": [vars(period) for period in self.periods],
+            "weekly": self.weekly,
+            "clock": [self.clock.zone, self.clock.start_hour, self.clock.end_hour],
+            "scope": scope,
+            "cost_rules": vars(self.cost_rules) | {"site_rates": dict(self.cost_rules.site_rates)},
+        }
+        return json.dumps(settings, sort_keys=True, default=str)
+
     @classmethod
     def from_toml(cls, path: str | Path) -> Study:
-        """Read settings from a file with one TOML table per group. Whatever is left out keeps its default."""
+        """Read settings from a file with one TOML table per group. All but the two periods may be left out."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         for name in values.keys() & {"control", "treatment"}:
             values[name] = Period(name, **values[name])
@@ -192,12 +235,11 @@ class Study:
         return cls(**values)
 
 
-_GROUPS = {"clock": Clock, "scope": Scope, "cost_rules": CostRules, "outcomes": Outcomes, "estimation": Estimation}
-
-DEFAULT_STUDY = Study()
-
-WEEKLY_STUDY = Study(
-    control=Period("control", date(2023, 8, 28), date(2023, 9, 11)),
-    treatment=Period("treatment", date(2023, 9, 11), date(2023, 9, 25)),
-    weekly=True,
-)
+_GROUPS = {
+    "clock": Clock,
+    "scope": Scope,
+    "cost_rules": CostRules,
+    "outcomes": Outcomes,
+    "estimation": Estimation,
+    "reports": Reports,
+}

@@ -1,4 +1,4 @@
-"""Saved extracts: one Parquet folder per period, week or day, and CSV exports."""
+"""Saved extracts: one ordinary Parquet folder per period, week or day, and CSV exports."""
 
 from __future__ import annotations
 
@@ -6,17 +6,22 @@ from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelshift.functions.dates import utc_midnight, utc_wall_time
 from parcelshift.session import session_settings
 from parcelshift.sources.paths import SharedPath
-from parcelshift.sources.versions import Version, new_version, versions_in_use
+from parcelshift.sources.versions import complete_versions, new_version, versions_in_use
 
 
 class Extracts:
     """A table saved as one extract per value of the column ``by``, where each extract can be replaced alone.
 
+    ``root`` is a plain partitioned Parquet table that holds only the current rows, so any reader can use it. New
+    extracts are written into the folder ``history`` beside it and moved in once all are complete. The ones that they
+    replace are moved there in turn: nothing is deleted. One writer at a time is assumed.
+
     Dates named in ``int96_dates`` are stored as INT96 timestamps at midnight UTC, which older Hive-style
     readers need, and come back as dates.
     """
@@ -25,12 +30,13 @@ class Extracts:
         self.root = root
         self.by = by
         self.int96_dates = int96_dates
+        self.history = root.sibling(f"_{root.name}_history")
 
     def save(self, rows: DataFrame, only: Iterable[object] | None = None, made_with: str = "") -> None:
-        """Replace the whole table, or ``only`` the named extracts, in one step.
+        """Replace the whole table, or ``only`` the named extracts. A stop while writing leaves the table as it was.
 
         A value without rows gets no extract, and its earlier extract no longer counts. ``made_with``
-        describes the settings behind the rows, for ``finished``.
+        describes the settings behind the rows.
         """
         stored = rows.withColumns({name: utc_midnight(name) for name in self.int96_dates})
         notes = {
@@ -39,60 +45,81 @@ class Extracts:
             "made_with": made_with,
             "schema": stored.schema.jsonValue(),
         }
+        self._move_in_last_save()
         with (
             session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "INT96"}),
-            new_version(self.root, **notes) as folder,
+            new_version(self.history, **notes) as folder,
         ):
-            stored.write.partitionBy(self.by).parquet(str(folder))
+            stored.write.partitionBy(self.by).parquet(str(folder / "new"))
+        self._move_in_last_save()
 
     def start_over(self) -> None:
         """Let no earlier extract count any more."""
-        with new_version(self.root, whole=True, replaces=[], made_with="", schema=StructType().jsonValue()):
+        with new_version(self.history, whole=True, replaces=[], made_with="", schema=StructType().jsonValue()):
             pass
+        self._move_in_last_save()
+
+    def made_with(self) -> str | None:
+        """The settings of the last save, or None for files that something else wrote."""
+        return next((version.notes["made_with"] for version in complete_versions(self.history)), None)
 
     def finished(self, made_with: str = "") -> set[str]:
         """The extracts, empty ones included, whose last save by name used these settings."""
         settings = {}
-        for version in reversed(versions_in_use(self.root)):
+        for version in reversed(versions_in_use(self.history)):
             settings.update(dict.fromkeys(version.notes["replaces"], version.notes["made_with"]))
         return {value for value, used in settings.items() if used == made_with}
 
     def folders(self) -> dict[str, str]:
-        """The current folder of each extract."""
-        return self._folders(versions_in_use(self.root))
+        """The folder of each extract."""
+        self._move_in_last_save()
+        return {value: str(folder) for value, folder in self._extracts_in(self.root).items()}
 
     def read(self) -> DataFrame:
-        """All current extracts as one table. Columns match by name and are null where an extract lacks them."""
-        versions = versions_in_use(self.root)
-        schema = _merged_schema(versions)
-        if not schema.fields:
-            raise FileNotFoundError(f"nothing is saved in {self.root}")
-        spark, folders = self.root.spark, self._folders(versions).values()
-        if folders:
-            reader = spark.read.schema(schema).options(basePath=str(self.root), pathGlobFilter="*.parquet")
-            stored = reader.parquet(*folders).select(*schema.names)
-        else:
+        """All extracts as one table, whoever wrote them. Columns match by name and are null where a file lacks them.
+
+        A folder without extracts is read as the Parquet files that lie directly in it. Other files are ignored.
+        """
+        spark, last_save = self.root.spark, next(complete_versions(self.history), None)
+        schema = StructType.fromJson(last_save.notes["schema"]) if last_save else StructType()
+        loose_files = [] if last_save else [self.root / name for name in self.root.child_names() if _is_data_file(name)]
+        if paths := list(self.folders().values()) or loose_files:
+            reader = spark.read.options(basePath=str(self.root), pathGlobFilter="*.parquet", mergeSchema=True)
+            stored = reader.parquet(*map(str, paths))
+            if self.by in schema.names:
+                stored = stored.withColumn(self.by, F.col(self.by).cast(schema[self.by].dataType))
+            in_order = dict.fromkeys(name for name in (*schema.names, *stored.columns) if name in stored.columns)
+            stored = stored.selectExpr(*(f"`{name}`" for name in in_order))
+        elif schema.fields:
             stored = spark.createDataFrame([], schema)
-        return stored.withColumns({name: utc_wall_time(name).cast("date") for name in self.int96_dates})
-
-    def _folders(self, versions: list[Version]) -> dict[str, str]:
-        current: dict[str, str] = {}
-        for version in reversed(versions):
-            for value in version.notes["replaces"]:
-                current.pop(value, None)
-            for name in version.folder.child_names():
-                column, _, value = name.partition("=")
-                if column == self.by:
-                    current[unquote(value)] = f"{version.folder}/{name}"
-        return current
-
-
-def _merged_schema(versions: list[Version]) -> StructType:
-    fields: dict[str, StructField] = {}
-    for version in versions:
-        for field in StructType.fromJson(version.notes["schema"]):
-            fields.setdefault(field.name, StructField(field.name, field.dataType))
-    return StructType(list(fields.values()))
+        else:
+            raise FileNotFoundError(f"nothing is saved in {self.root}")
+        kinds = dict(stored.dtypes)
+        moments = {name: utc_wall_time(name) if kinds[name] == "timestamp" else F.col(name) for name in self.int96_dates}
+        return stored.withColumns({name: moment.cast("date") for name, moment in moments.items()})
+
+    def _move_in_last_save(self) -> None:
+        """Swap the last complete save into the table. Each half is marked when done, so a stopped swap can go on."""
+        save = next(complete_versions(self.history), None)
+        if save is None or (save.folder / "_MOVED_IN").exists():
+            return
+        new = self._extracts_in(save.folder / "new")
+        if not (save.folder / "_MOVED_OUT").exists():
+            for value, folder in self._extracts_in(self.root).items():
+                if save.notes["whole"] or value in new or value in save.notes["replaces"]:
+                    folder.move_into(save.folder / "replaced")
+            (save.folder / "_MOVED_OUT").write_text("")
+        for folder in new.values():
+            folder.move_into(self.root)
+        (save.folder / "_MOVED_IN").write_text("")
+
+    def _extracts_in(self, folder: SharedPath) -> dict[str, SharedPath]:
+        names = (name for name in folder.child_names() if name.startswith(f"{self.by}="))
+        return {unquote(name.partition("=")[2]): folder / name for name in names}
+
+
+def _is_data_file(name: str) -> bool:
+    return name.endswith(".parquet") and not name.startswith((".", "_"))
 
 
 def export_csv(rows: DataFrame, folder: SharedPath) -> None:

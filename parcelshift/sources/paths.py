@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,13 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def sibling(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, self._location.removesuffix(self.name) + name)
+
     def uri(self) -> str:
         """The absolute form with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
@@ -48,7 +56,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -57,6 +65,13 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
+    def move_into(self, folder: SharedPath) -> None:
+        """Move this file or folder into another, which must not yet hold one of its name."""
+        target = folder / self.name
+        self._files.mkdirs(folder._path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def make_folder(self) -> None:
         """Create this folder, which must be new."""
         if self.exists():

@@ -118,6 +118,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     "change_events": {"event_name": "string", "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz"},
     "inspections": {
+        "inspection_id": "bigint",
         "tracking_number": "string",
         "order_id": "bigint",
         "measured_cost": "double",

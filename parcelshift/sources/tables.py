@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelshift.session import concurrently
+from parcelshift.settings import Study
 from parcelshift.sources.schemas import conform
 
 
@@ -20,12 +21,14 @@ def table_path(data_dir: str, table: str) -> str:
 class Sources:
     """Source tables by name. Each is opened and checked against its declared schema when first used.
 
-    ``load`` may be any function from a table name to a DataFrame, such as ``spark.table``.
+    ``load`` may be any function from a table name to a DataFrame, such as ``spark.table``. Where whole tables are
+    costly to get, ``load_for_study`` gives narrower sources for the steps that need only a study's periods and scope.
     """
 
     load: Callable[[str], DataFrame]
     saved_facts: DataFrame | None = None
     parallel_opens: int = 8
+    load_for_study: Callable[[Study], Sources] | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -37,7 +40,12 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from elsewhere. Facts saved from the old ones no longer apply."""
-        return replace(self, load=lambda table: tables[table] if table in tables else self[table], saved_facts=None)
+        return replace(
+            self,
+            load=lambda table: tables[table] if table in tables else self[table],
+            saved_facts=None,
+            load_for_study=self.load_for_study and (lambda study: self.load_for_study(study).replacing(**tables)),
+        )
 
     def with_facts(self, saved_facts: DataFrame) -> Sources:
         """The same sources with a study's saved order facts, which its analysis jobs then use instead of new ones."""

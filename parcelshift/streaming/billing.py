@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,45 +12,53 @@ from parcelshift.functions.columns import named
 from parcelshift.operators.comparison import ARM_SIZES, arm_means
 from parcelshift.operators.rows import stack
 from parcelshift.plans.charges import carrier_charges, priced_predictions, ranked_line
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
+from parcelshift.sources.extracts import Extracts
 from parcelshift.streaming.runner import StreamRun
 
 
 def stream_best_invoice(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each package's main invoice line per carrier up to date. A smaller adjustment never replaces it.
 
-    Lines without a tracking number are set aside in the folder ``untracked_lines``.
+    Lines without a tracking number are set aside in the folder ``untracked_lines``. They pass through the same
+    aggregate, keyed by their whole content and counted, so that the invoices are read once.
     """
     run = StreamRun.of(spark, data, output, files_per_batch)
     lines = carrier_charges(run.streams, study)
-    run.append("untracked_lines", lines.filter("tracking_number IS NULL"), by="carrier")
-    keys, amounts = ["tracking_number", "carrier"], ("rank_amount", "cost", "base_cost")
-    main_lines = (
-        lines.filter("tracking_number IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.max(ranked_line(amounts, ("bill_weight",))).alias("line"))
-        .select("carrier", "tracking_number", *(f"line.{name}" for name in (*amounts, "bill_weight")))
+    amounts = ("rank_amount", "cost", "base_cost")
+    key = F.coalesce("tracking_number", F.to_json(F.struct(*lines.columns)))
+    keys = {"key": key, "carrier": "carrier", "tracked": "tracking_number IS NOT NULL"}
+    main_lines = lines.groupBy(*named(**keys)).agg(
+        F.max(ranked_line(amounts, ("bill_weight",))).alias("line"), F.count("*").alias("copies")
+    )
+    saved = run.upsert("best_invoice", main_lines, list(keys))
+    untracked = saved.filter("NOT tracked").select(
+        F.from_json("key", lines.schema).alias("line"), F.explode(F.sequence(F.lit(1), "copies"))
+    )
+    Extracts(run.folder / "untracked_lines", by="carrier").save(untracked.select("line.*"))
+    return saved.filter("tracked").selectExpr(
+        "carrier", "key AS tracking_number", *(f"line.{name}" for name in (*amounts, "bill_weight"))
     )
-    return run.upsert("best_invoice", main_lines, keys)
 
 
 def stream_invoice_match(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the base cost of each OnTrac shipment: as predicted, until an invoice dated near it arrives.
 
-    A join of two streams could not revise a row it had written. So both are reduced to the highest amounts per
-    package and day, and each micro-batch matches the packages that it touched anew, whichever side came first.
+    A join of two streams could not revise a row it had written. So each package's distinct dated amounts are
+    kept in state, and a micro-batch matches the packages that it touched anew from these alone.
     """
     run = StreamRun.of(spark, data, output, files_per_batch)
     predictions = run.streams["predicted_costs"].filter(F.col("carrier").isin(*SERVICES["ontrac"]))
@@ -60,26 +70,24 @@ def stream_invoice_match(
             ),
         )
         .filter("tracking_number IS NOT NULL AND day IS NOT NULL")
-        .groupBy("tracking_number", "day")
-        .agg(*named(shipped="bool_or(shipped)", predicted="max(base_rate)", invoiced="max(ground_service_charge_cost)"))
+        .groupBy("tracking_number")
+        .agg(F.expr("collect_set(struct(day, shipped, base_rate, ground_service_charge_cost)) AS amounts"))
     )
-    days = run.keyed_table("daily_amounts", ["tracking_number", "day"], amounts)
-    padding = study.scope.padding_days
-    matches = run.keyed_table("invoice_match", ["tracking_number", "ship_date"], _match(days.read(), padding))
-
-    def rematch(changed: DataFrame, batch_id: int) -> None:
-        touched = days.upsert(changed, batch_id)
-        matches.upsert(_match(days.read().join(touched, "tracking_number", "left_semi"), padding), batch_id)
-
-    run.for_each_update("invoice_match", amounts, rematch)
+    match = partial(_match, padding_days=study.scope.padding_days)
+    no_matches = match(spark.createDataFrame([], amounts.schema))
+    matches = run.keyed_table("invoice_match", ["tracking_number", "ship_date"], no_matches)
+    run.for_each_update("invoice_match", amounts, lambda touched, batch_id: matches.upsert(match(touched), batch_id))
     return matches.read()
 
 
-def _match(daily_amounts: DataFrame, padding_days: int) -> DataFrame:
+def _match(packages: DataFrame, padding_days: int) -> DataFrame:
     """Give each day on which a package shipped the highest amount invoiced for it within the padding."""
     nearby = Window.partitionBy("tracking_number").orderBy(F.unix_date("day")).rangeBetween(-padding_days, padding_days)
     return (
-        daily_amounts.withColumn("invoiced_base", F.max("invoiced").over(nearby))
+        packages.select("tracking_number", F.inline("amounts"))
+        .groupBy("tracking_number", "day")
+        .agg(*named(shipped="bool_or(shipped)", predicted="max(base_rate)", invoiced="max(ground_service_charge_cost)"))
+        .withColumn("invoiced_base", F.max("invoiced").over(nearby))
         .filter("shipped")
         .selectExpr(
             "tracking_number",
@@ -95,7 +103,7 @@ def _match(daily_amounts: DataFrame, padding_days: int) -> DataFrame:
 def stream_cost_monitor(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:

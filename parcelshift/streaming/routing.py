@@ -14,7 +14,8 @@ from parcelshift.plans.keys import DESTINATION
 from parcelshift.plans.packages import lines_in_scope
 from parcelshift.plans.routing import routed_items, with_batch_time, with_treatment
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, Study
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Study
 from parcelshift.sources.scratch import materialize
 from parcelshift.streaming.runner import StreamRun
 
@@ -22,7 +23,7 @@ from parcelshift.streaming.runner import StreamRun
 def stream_latest_batch(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -46,7 +47,7 @@ def stream_latest_batch(
 def stream_daily_order_volume(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -75,7 +76,7 @@ def stream_daily_order_volume(
 def stream_route_enrichment(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -95,7 +96,7 @@ def stream_route_enrichment(
 def stream_package_totals(
     spark: SparkSession,
     data: str,
-    study: Study = DEFAULT_STUDY,
+    study: Study = SAMPLE_STUDY,
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:

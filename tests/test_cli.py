@@ -12,6 +12,7 @@ def test_help_lists_the_jobs(capsys):
 
 def test_a_job_takes_its_settings_from_a_file_and_saves_its_result(spark, small_dir, tmp_path):
     settings = tmp_path / "study.toml"
-    settings.write_text('[scope]\nbusiness_unit = "Pharmacy"\nforced_sites = []\n')
+    periods = "control = { start = 2023-09-02, end = 2023-09-06 }\ntreatment = { start = 2023-09-11, end = 2023-09-15 }"
+    settings.write_text(f'{periods}\nscope = {{ business_unit = "Pharmacy" }}')
     main(["eligible_sites", small_dir, "--study", str(settings), "--save", str(tmp_path / "sites")])
     assert sorted(row.site for row in spark.read.parquet(str(tmp_path / "sites")).collect()) == ["MINT1", "MINT2"]

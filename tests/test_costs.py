@@ -4,14 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
-from parcelshift import CostRules, Period, Study
+from parcelshift import CostRules, Period
 from parcelshift.definitions import definition
 from parcelshift.jobs import costs, packages
 from parcelshift.jobs.study import weekly_order_facts
 from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.operators.rows import small_table
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY, WEEKLY_STUDY
+from parcelshift.sample import SAMPLE_STUDY, WEEKLY_SAMPLE_STUDY
 from parcelshift.sources.extracts import Extracts
 from parcelshift.sources.paths import SharedPath
 from parcelshift.sources.versions import versions_in_use
@@ -27,7 +27,7 @@ def sources(spark):
 
 @pytest.fixture(scope="module")
 def orders(sources):
-    return rows_by("order_id", StudyPlan(sources, DEFAULT_STUDY).order_costs)
+    return rows_by("order_id", StudyPlan(sources, SAMPLE_STUDY).order_costs)
 
 
 @pytest.mark.parametrize(
@@ -51,12 +51,12 @@ def test_a_package_counts_once_per_prediction_and_is_reported(spark, sources, or
     assert (orders[3].cpo, orders[3].cpp, orders[3].cpo_predicted, orders[3].num_shipments_order) == (14, 7, 14, 2)
     packages.package_predictions(spark, sources, output=str(tmp_path))
     assert "1 packages have more than one prediction" in caplog.text
-    report = StudyFolder(spark, DEFAULT_STUDY, str(tmp_path)).results("repeated_predictions")
+    report = StudyFolder(spark, SAMPLE_STUDY, str(tmp_path)).results("repeated_predictions")
     assert spark.read.parquet(str(report)).collect() == [("control", "O3", 2)]
 
 
 def test_cost_rules_apply_and_a_period_without_orders_gets_no_extract(spark, sources, tmp_path, caplog):
-    study = Study(cost_rules=CostRules(site_rates={}, default_site_rate=2.0, min_flagged_packages=1))
+    study = replace(SAMPLE_STUDY, cost_rules=CostRules(default_site_rate=2.0, min_flagged_packages=1))
     with caplog.at_level(logging.INFO, "parcelshift"):
         order = rows_by("order_id", costs.order_costs(spark, sources, study, str(tmp_path)))[1]
     assert (order.vcpo, order.oversize_flag) == (4, 1)
@@ -78,7 +78,7 @@ def test_late_invoices_update_only_their_orders_and_only_once(spark, sources, tm
         saved.merge_late_invoices(complete, table_of(spark, "ontrac_invoices", late))
         merged = saved.read().select("order_id", "cpo", "changed")
         assert sorted(merged.collect()) == [(1, 21, 1), (2, 7, 0), (3, 14, 0)]
-    assert_same_rows(saved.read().drop("changed"), StudyPlan(complete, DEFAULT_STUDY).order_costs)
+    assert_same_rows(saved.read().drop("changed"), StudyPlan(complete, SAMPLE_STUDY).order_costs)
     assert spark.read.parquet(str(versions_in_use(saved.table.root)[0].folder)).count() == 2
     old_facts = small_table(
         spark, [["control", 1, 16.0, 4]], "period string, order_id bigint, cpo double, min_zone int"
@@ -94,19 +94,19 @@ def test_a_stopped_backfill_keeps_finished_weeks_and_ends_with_the_same_rows(spa
             raise InterruptedError
         save(extracts, rows, only, made_with)
 
-    extracts = StudyFolder(spark, WEEKLY_STUDY, str(tmp_path)).weekly_costs
+    extracts = StudyFolder(spark, WEEKLY_SAMPLE_STUDY, str(tmp_path)).weekly_costs
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Extracts, "save", stop_in_the_second_week)
-        costs.weekly_order_costs(spark, small_dir, output=str(tmp_path), weeks_per_job=1)
-    before = extracts.folders()
+        costs.weekly_order_costs(spark, small_dir, output=str(tmp_path))
+    before, files = extracts.folders(), set(extracts.read().inputFiles())
     resumed = costs.weekly_order_costs(spark, small_dir, output=str(tmp_path))
     assert list(before) == ["2023-08-28"]
-    assert before.items() < extracts.folders().items()
+    assert files < set(resumed.inputFiles())
     assert_same_rows(resumed, run_sql(definition("weekly_order_costs"), small_dir))
 
 
 def test_weeks_stop_at_the_periods_end_and_are_redone_when_settings_change(spark, sources, tmp_path):
-    study = Study(control=Period("control", date(2023, 8, 26), date(2023, 9, 5)), weekly=True)
+    study = replace(SAMPLE_STUDY, control=Period("control", date(2023, 8, 26), date(2023, 9, 5)), weekly=True)
     first = rows_by("order_id", costs.weekly_order_costs(spark, sources, study, str(tmp_path)))[2]
     assert (first.period, first.week_start, first.week_end) == ("control", date(2023, 9, 2), date(2023, 9, 5))
     assert first.vcpo == 1.05
@@ -115,9 +115,14 @@ def test_weeks_stop_at_the_periods_end_and_are_redone_when_settings_change(spark
     assert rows_by("order_id", costs.weekly_order_costs(spark, sources, new_rates, str(tmp_path)))[2].vcpo == 3
 
 
-def test_a_later_week_replaces_an_orders_earlier_one_and_loading_again_changes_nothing(spark, sources, tmp_path):
+def test_a_later_week_replaces_an_orders_earlier_one_and_a_rerun_adds_only_late_invoices(spark, sources, tmp_path):
     rerouted = {**TABLES["order_items"][0], "batch_id": 10, "batch_dttm": datetime(2023, 9, 5, 16)}
     data = sources.replacing(order_items=table_of(spark, "order_items", [*TABLES["order_items"], rerouted]))
-    first, again = (weekly_order_facts(spark, data, output=str(tmp_path)) for _ in range(2))
-    assert sorted(first.selectExpr("order_id", "day(week_start)").collect()) == [(1, 4), (2, 28), (3, 28)]
+    first = weekly_order_facts(spark, data, output=str(tmp_path)).toArrow()
+    again = weekly_order_facts(spark, data, output=str(tmp_path))
+    assert sorted(again.selectExpr("order_id", "day(week_start)").collect()) == [(1, 4), (2, 28), (3, 28)]
     assert_same_rows(again, first)
+
+    late = table_of(spark, "ontrac_invoices", [*TABLES["ontrac_invoices"], ontrac_line("O1", 5.0)])
+    refreshed = weekly_order_facts(spark, data.replacing(ontrac_invoices=late), output=str(tmp_path))
+    assert rows_by("order_id", refreshed)[1].cpo == 21

@@ -3,7 +3,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from parcelshift.jobs.events import event_study_windows
+from parcelshift.jobs.events import event_chain_members, event_study_windows
 from parcelshift.plans.events import OPEN_END
 from tests.comparing import rows_by
 from tests.tables import sources_of
@@ -29,6 +29,16 @@ def test_a_change_exactly_fifteen_days_later_stays_out_of_the_chain(spark):
     )
 
 
+def test_members_come_with_all_their_intervals_and_need_not_be_mutual(spark):
+    starts = [("long", 1), ("long", 6), ("long", 12), ("short", 6), ("short", 6)]
+    log = [dict(event_name=name, valid_from=datetime(2023, month, 1), valid_to=OPEN_END) for name, month in starts]
+    found = event_chain_members(spark, sources_of(spark, change_events=log)).collect()
+    assert sorted((row.event_name, row.member_name, row.valid_from.month, row.is_seed) for row in found) == [
+        *((seed, "long", month, seed == "long") for seed in ("long", "short") for month in (1, 6, 12)),
+        ("short", "short", 6, True),
+    ]
+
+
 def test_given_dates_replace_derived_ones_but_no_window_reaches_today(spark):
     start, end = date(2023, 1, 1), date(2023, 5, 1)
     assert windows(spark, CHANGES, end=end)["A"] == (3, date(2023, 2, 22), end)

@@ -63,7 +63,7 @@ def test_search_matches_exact_arithmetic_also_on_degenerate_series(spark):
         best = np.flatnonzero(scores.mean(axis=1) <= scores.mean(axis=1).min() + 1e-6)[0]
         for index, own in enumerate(scores):
             expected = (3, sum(own == backtest.FAILED_FIT_SCORE), own.mean(), int(index == best))
-            assert found[name, index + 1][2:] == pytest.approx(expected, rel=1e-9, abs=1e-9), (name, index)
+            assert found[name, index + 1][2:6] == pytest.approx(expected, rel=1e-9, abs=1e-9), (name, index)
 
 
 def test_series_share_one_calendar_and_need_room_for_an_origin(spark):
@@ -118,8 +118,10 @@ def test_the_callers_model_runs_on_every_product_and_may_fail(spark, small_dir):
     found = rows_by(("partnumber", "ma"), demand.seasonal_arima_search(spark, small_dir, **options))
     for part, _, y, _ in demand.product_demand(spark, small_dir).collect():
         errors = [np.mean((np.array(y[origin : origin + 7]) - y[origin - 1]) ** 2) for origin in range(21, len(y) - 6)]
-        assert found[part, 1][-3:] == (len(errors), backtest.FAILED_FIT_SCORE, 0)
-        assert found[part, 0][-3:] == pytest.approx((0, np.mean(errors), 1))
+        assert found[part, 1][-4:] == (len(errors), backtest.FAILED_FIT_SCORE, 0, "ValueError: unsupported")
+        assert found[part, 0][-4:] == pytest.approx((0, np.mean(errors), 1, None))
+    with pytest.raises(TypeError, match="class or function"):
+        PerSeriesModel("SARIMAX", ArimaOrder())
 
 
 @pytest.mark.parametrize("job", [demand.forecast_search, demand.seasonal_arima_search])

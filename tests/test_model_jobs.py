@@ -2,17 +2,25 @@
 
 import hashlib
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from parcelshift import Estimation, Study
+from parcelshift import Estimation
 from parcelshift.definitions import compose, definition
 from parcelshift.jobs import effects, tuning
+from parcelshift.jobs.study import STATE_STUDY, custom_covariate_effects
+from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.plans import analysis
 from parcelshift.plans.model_table import METRICS, covariates
+from parcelshift.sample import SAMPLE_STUDY
 from tests.comparing import rows_by, run_sql
+from tests.facts import SOUND_ORDER
+from tests.tables import sources_of
 
 COVARIATES = list(covariates(Estimation()))
 KEY = ["period", "order_id"]
@@ -95,7 +103,7 @@ def test_the_effect_on_the_treated_is_plausible(spark, data, assert_near_stratum
 
 @pytest.mark.parametrize("estimand", ["ATE", "ATTE"])
 def test_adding_a_constant_to_treated_costs_moves_the_effect_by_that_constant(data, estimand):
-    study = Study(estimation=Estimation(estimand=estimand, propensity_model="logistic", outcome_trees=5))
+    study = replace(SAMPLE_STUDY, estimation=Estimation(estimand=estimand, propensity_model="logistic", outcome_trees=5))
 
     def estimate(extra):
         surcharge = F.when(F.col("period") == "treatment", extra).otherwise(0)
@@ -190,3 +198,24 @@ def test_top_features_are_distinct_covariates_in_falling_order(spark, data):
     ranks, names, importances = zip(*sorted(effects.top_propensity_features(spark, data).collect()))
     assert ranks == (1, 2, 3, 4, 5) and len(set(names) & set(COVARIATES)) == 5
     assert list(importances) == sorted(importances, reverse=True) and 5 / 21 < sum(importances) <= 1
+
+
+def test_state_covariates_remove_confounding_by_state_from_plain_fact_files(spark, tmp_path):
+    random, effect, facts = np.random.default_rng(0), -0.5, []
+    for order in range(1500):
+        is_far = order % 2
+        treated = int(random.random() < 0.25 + 0.5 * is_far)
+        cost = 10 + 6 * is_far + effect * treated + random.normal(0, 0.3)
+        own = dict(order_id=order, zipcode=str(is_far), batch_date=date(2023, 9, 3 + 9 * treated), tcpo=cost, tcpp=cost)
+        facts.append(SOUND_ORDER | own | dict(min_zone_inv=order % 3 or None))
+    (tmp_path / "facts").mkdir()
+    pq.write_table(pa.Table.from_pylist(facts), tmp_path / "facts" / "anyones.parquet")
+    routes = sources_of(spark, routes=[dict(zip5="0", state_code="NY"), dict(zip5="1", state_code="CA")])
+    study = replace(STATE_STUDY, estimation=replace(STATE_STUDY.estimation, outcome_trees=50, propensity_trees=30))
+
+    found = rows_by("metric", custom_covariate_effects(spark, routes, study, str(tmp_path), str(tmp_path / "facts")))
+    assert [found[metric][1:3] for metric in METRICS] == [(63, 1500), (60, 1500)]
+    for row in found.values():
+        assert row.raw_difference > 2 and abs(row.estimate - effect) < 4 * row.std_error < 0.15
+    export = StudyFolder(spark, study, str(tmp_path)).results("model_table")
+    assert "state_ca" in spark.read.csv(str(export), header=True).columns

@@ -5,46 +5,20 @@ from datetime import date
 import pytest
 
 from parcelshift import Estimation, Outcomes
-from parcelshift.jobs import preparation
+from parcelshift.jobs import effects, preparation
 from parcelshift.jobs.study_folder import StudyFolder
+from parcelshift.operators.rows import small_table
 from parcelshift.plans.analysis import raw_comparison
 from parcelshift.plans.facts import with_inspections
-from parcelshift.plans.model_table import ANALYSIS_COLUMNS, ModelPlan, covariates
-from parcelshift.settings import DEFAULT_STUDY
+from parcelshift.plans.model_table import ModelPlan, covariates
+from parcelshift.sample import SAMPLE_STUDY
 from tests.comparing import assert_same_rows, rows_by
+from tests.facts import facts_of
 from tests.tables import table_of
 
-DERIVED = (
-    "treated",
-    "num_orders_day",
-    "dow_weekend",
-    "handling_surch_ind",
-    "residential_surch_ind",
-    "min_zone_has_inv",
-)
-SOUND_ORDER = {name: 1 for name in ANALYSIS_COLUMNS if name not in DERIVED} | dict(
-    period="control",
-    batch_date=date(2023, 9, 3),
-    zipcode="00501",
-    num_shipments_order=2,
-    cpo=16.0,
-    cpp=8.0,
-    vcpo=2.0,
-    tcpo=18.0,
-    tcpp=9.0,
-    actual_weight=10.0,
-    ship_weight=12.0,
-)
-
-
-def facts_of(spark, *changes):
-    return spark.createDataFrame(
-        [{**SOUND_ORDER, "order_id": number, **change} for number, change in enumerate(changes)]
-    )
-
 
 def plan_of(facts, **outcomes):
-    return ModelPlan(facts, replace(DEFAULT_STUDY, outcomes=Outcomes(**outcomes)))
+    return ModelPlan(facts, replace(SAMPLE_STUDY, outcomes=Outcomes(**outcomes)))
 
 
 def test_each_order_is_dropped_by_the_first_rule_it_breaks(spark):
@@ -89,9 +63,12 @@ def test_a_basis_whose_columns_are_missing_is_rejected(spark, basis):
     ("basis", "expected"), [("inspector", (15.6, 7.8, 15, 3)), ("inspector_estimate", (13.6, 6.8, 12, 1))]
 )
 def test_inspector_bases_replace_invoices_and_drop_uninspected_orders(spark, basis, expected):
-    first = dict(tracking_number="A", order_id=0, measured_cost=5.0, estimated_cost=4.0, measured_weight=7.0, units=1)
-    second = dict(tracking_number="B", order_id=0, measured_cost=6.0, estimated_cost=5.0, measured_weight=8.0, units=2)
-    facts = with_inspections(facts_of(spark, {}, {}), table_of(spark, "inspections", [first, first, second]))
+    readings = ("inspection_id", "tracking_number", "measured_cost", "estimated_cost", "measured_weight", "units")
+    inspections = [(1, "A", 9.0, 9.0, 9.0, 9), (2, "A", 5.0, 4.0, 7.0, 1), (3, "B", 6.0, 5.0, 8.0, 2)]
+    inspections = table_of(spark, "inspections", [dict(zip(readings, row), order_id=1) for row in inspections])
+    shipped = [(0, "control", "A"), (0, "control", "B"), (1, "control", "C")]
+    packages = small_table(spark, shipped, "order_id bigint, period string, tracking_number string")
+    facts = with_inspections(facts_of(spark, {}, {}), packages, inspections)
     assert plan_of(facts, basis=basis).clean.select("cpo", "cpp", "ship_weight", "upo").collect() == [
         pytest.approx(expected)
     ]
@@ -115,6 +92,41 @@ def test_covariate_groups_can_be_switched_off_but_package_counts_stay():
 def test_the_csv_export_holds_the_table_and_the_filter_is_reported(spark, small_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "parcelshift"):
         table = preparation.filtered_model_table(spark, small_dir, output=str(tmp_path))
-    export = StudyFolder(spark, DEFAULT_STUDY, str(tmp_path)).results("model_table")
+    export = StudyFolder(spark, SAMPLE_STUDY, str(tmp_path)).results("model_table")
     assert_same_rows(spark.read.csv(str(export), table.schema, header=True, enforceSchema=False), table)
     assert "the filter actual_weight < 67 keeps" in caplog.text and "underweight" in caplog.text
+
+
+def test_a_study_can_name_its_required_columns_but_always_needs_its_covariates(spark):
+    facts = facts_of(spark, {}, dict(min_zone_inv=None), dict(base_cost=None), dict(min_zone=None))
+    study = replace(
+        SAMPLE_STUDY, outcomes=Outcomes(required_columns=["base_cost"]), estimation=Estimation(with_inventory=False)
+    )
+    assert sorted(row.order_id for row in ModelPlan(facts, study).clean.collect()) == [0, 1]
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        dict(outcomes=Outcomes(required_columns=["colour"])),
+        dict(estimation=Estimation(covariates={"cpp": ["min_zone", "colour"]})),
+        dict(estimation=Estimation(covariates={"colour": []})),
+    ],
+)
+def test_unknown_columns_are_named(spark, settings):
+    with pytest.raises(ValueError, match="unknown .*: colour"):
+        ModelPlan(facts_of(spark, {}), replace(SAMPLE_STUDY, **settings))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        preparation.predicted_basis_model_table,
+        preparation.inspector_basis_model_table,
+        preparation.filtered_model_table,
+        effects.estimate_effects_on_treated,
+    ],
+)
+def test_a_variant_job_refuses_a_study_without_its_variant(spark, job):
+    with pytest.raises(ValueError, match="this job"):
+        job(spark, "/no/sources/here", SAMPLE_STUDY)

@@ -1,11 +1,12 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
-from parcelshift import Scope, Study
+from parcelshift import Scope
 from parcelshift.jobs import network, packages
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.settings import DEFAULT_STUDY
+from parcelshift.sample import SAMPLE_STUDY
 from tests.comparing import rows_by
 from tests.tables import eligible_locations, sources_of
 
@@ -62,7 +63,7 @@ def sources(spark, request):
 
 @pytest.fixture(scope="module")
 def supply(sources):
-    return rows_by("order_id", StudyPlan(sources, DEFAULT_STUDY).order_supply)
+    return rows_by("order_id", StudyPlan(sources, SAMPLE_STUDY).order_supply)
 
 
 @pytest.mark.parametrize(
@@ -85,9 +86,19 @@ def test_stocked_sites_keep_unrouted_pairs_and_the_lowest_zone_of_tied_lines(spa
     assert sorted(pairs.collect()) == [(4, "A", None), (4, "C", None), (5, "A", 2), (5, "C", 2)]
 
 
+def test_gaps_in_listings_and_stock_per_product(spark):
+    sources = sources_of(spark, locations=eligible_locations("A", "B", "C"), order_items=ORDERS, **TABLES)
+    gaps, penalties = (
+        {row.partnumber: row[2:] for row in job(spark, sources).collect()}
+        for job in (network.assortment_gaps, network.stockout_zone_penalty)
+    )
+    assert gaps == {1: (3, 0, 0, 4 / 3), 2: (2, 0, 2, 1), 3: (1, 0, 1, 2), 4: (1, 1, 0, 0)}
+    assert penalties == {1: (3, 0, 0, 0), 2: (2, 0, 2, 2), 3: (1, 0, 1, 2), 4: (1, 1, 0, None)}
+
+
 def test_forced_sites_beat_every_rule_and_denied_ones_stay_out(spark):
     locations = [*eligible_locations("A ", "B", None), dict(location_key=9, location_code="\tC")]
-    study = Study(scope=Scope(denied_sites=["B", "C"], forced_sites=["C"]))
+    study = replace(SAMPLE_STUDY, scope=Scope(denied_sites=["B", "C"], forced_sites=["C"]))
     sites = packages.eligible_sites(spark, sources_of(spark, locations=locations), study)
     assert sorted(sites.collect()) == [(0, "A"), (9, "C")]
 

@@ -11,7 +11,8 @@ from parcelshift.operators.joins import lookup
 from parcelshift.plans.packages import main_invoice_lines
 from parcelshift.plans.study_plan import StudyPlan
 from parcelshift.session import session_settings
-from parcelshift.settings import DEFAULT_STUDY, Period
+from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.settings import Period
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Sources
 from tests.tables import sources_of
@@ -19,8 +20,7 @@ from tests.three_orders import TABLES, shipment
 
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
@@ -59,7 +59,7 @@ def test_no_cross_join_python_step_forced_broadcast_or_single_task(spark, small_
 
 
 def test_order_costs_shuffle_each_source_once(spark, small_dir, plan_of):
-    plan = plan_of(StudyPlan.of(spark, small_dir, DEFAULT_STUDY).order_costs)
+    plan = plan_of(StudyPlan.of(spark, small_dir, SAMPLE_STUDY).order_costs)
     leading_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
     assert leading_keys == ["order_id"] * 2 + ["product_part_number"] * 2 + ["tracking_number"] * 4
 
@@ -67,20 +67,20 @@ def test_order_costs_shuffle_each_source_once(spark, small_dir, plan_of):
 def test_undated_invoices_enter_only_the_weeks_of_their_packages(spark):
     history = [dict(shipment_tracking_number=name, amount=5.0) for name in ("U", "U", "older", "oldest")]
     tables = dict(locations=TABLES["locations"], shipment_lines=[shipment("U", 1, "FIRST", 1)], usps_invoices=history)
-    plan = StudyPlan(sources_of(spark, **tables), DEFAULT_STUDY)
+    plan = StudyPlan(sources_of(spark, **tables), SAMPLE_STUDY)
     weeks = Period("year", date(2023, 1, 1), date(2024, 1, 1)).weeks()
-    lines = main_invoice_lines(plan.carrier_charges, plan.shipment_lines, weeks, DEFAULT_STUDY.scope)
+    lines = main_invoice_lines(plan.carrier_charges, plan.shipment_lines, weeks, SAMPLE_STUDY.scope)
     assert sorted(row[:2] for row in lines.collect()) == [("U", f"2023-{day}") for day in ("08-27", "09-03", "09-10")]
 
 
 def test_order_lines_pass_six_shuffles_at_most(spark, small_dir, plan_of):
-    plan = plan_of(StudyPlan.of(spark, small_dir, DEFAULT_STUDY).order_supply)
+    plan = plan_of(StudyPlan.of(spark, small_dir, SAMPLE_STUDY).order_supply)
     on_the_way_to_the_lines = plan[: plan.index("order_items")]
     assert on_the_way_to_the_lines.count("Exchange") == 6
 
 
 def test_periods_reach_the_scans_and_long_text_is_not_read(spark, small_dir, plan_of):
-    plan = plan_of(StudyPlan.of(spark, small_dir, DEFAULT_STUDY).order_facts)
+    plan = plan_of(StudyPlan.of(spark, small_dir, SAMPLE_STUDY).order_facts)
     pushed = set(re.findall(r"GreaterThanOrEqual\((\w+)", plan))
     assert pushed == {
         "batch_dttm",
@@ -116,8 +116,13 @@ def test_the_facts_plan_splits_a_product_and_a_zip_that_hold_half_of_the_rows(sp
         order_items=heated("order_items", "partnumber", "zipcode", "batch_id", "batch_dttm"),
         shipment_lines=heated("shipment_lines", "product_part_number"),
     )
-    with session_settings(spark, SMALL_PARTITIONS):
-        facts = StudyPlan(skewed, DEFAULT_STUDY, [Period("all", date(2023, 8, 1), date(2023, 10, 1))]).order_facts
+    # Equal keys compress so well that at this size a hot partition has hardly more bytes than the others.
+    any_excess = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, SMALL_PARTITIONS | any_excess):
+        facts = StudyPlan(skewed, SAMPLE_STUDY, [Period("all", date(2023, 8, 1), date(2023, 10, 1))]).order_facts
         assert facts.collect()
         split_joins = " ".join(re.findall(r"Join\(skew=true\) \[(.*?)\]", plan_of(facts)))
     assert "product_part_number" in split_joins and split_joins.count("partnumber") == split_joins.count("zipcode") == 2

@@ -6,6 +6,11 @@ from pathlib import Path
 import pytest
 
 from parcelshift import Clock, Estimation, Outcomes, Period, Scope, Study
+from parcelshift.sample import SAMPLE_STUDY
+
+
+def study_treated_from(day):
+    return Study(control=SAMPLE_STUDY.control, treatment=Period("treatment", date(2023, 9, day), date(2023, 9, 9)))
 
 
 def ends(periods):
@@ -31,7 +36,7 @@ def test_local_hours_follow_daylight_saving():
     ("make", "message"),
     [
         (lambda: Period("p", date(2023, 9, 2), date(2023, 9, 2)), "start before it ends"),
-        (lambda: Study(treatment=Period("treatment", date(2023, 9, 5), date(2023, 9, 9))), "before control ends"),
+        (lambda: study_treated_from(5), "before control ends"),
         (lambda: Scope(business_unit="core"), "business_unit"),
         (lambda: Scope(item_type="FROZEN"), "item_type"),
         (lambda: Outcomes(basis="guess"), "basis"),
@@ -46,9 +51,19 @@ def test_invalid_settings_are_rejected(make, message):
 
 
 def test_treatment_may_start_on_the_day_control_ends():
-    assert Study(treatment=Period("treatment", date(2023, 9, 6), date(2023, 9, 9))).treatment.start.day == 6
+    assert study_treated_from(6).treatment.start.day == 6
 
 
-def test_the_example_file_states_the_defaults():
+def test_the_example_file_states_the_sample_study():
     example = Study.from_toml(Path(__file__).parents[1] / "examples" / "study.toml")
-    assert json.dumps(asdict(example), default=str) == json.dumps(asdict(Study()), default=str)
+    assert json.dumps(asdict(example), default=str) == json.dumps(asdict(SAMPLE_STUDY), default=str)
+    assert example.data_settings() == SAMPLE_STUDY.data_settings()
+
+
+def test_a_study_needs_its_own_dates_and_inherits_no_sample_codes():
+    with pytest.raises(TypeError, match="control"):
+        Study(event_name="mine")
+    study = study_treated_from(6)
+    scope = study.scope
+    assert not (scope.denied_sites or scope.forced_sites or scope.foreign_accounts or study.cost_rules.site_rates)
+    assert study.reports.today == date.today()
