@@ -8,7 +8,6 @@ empty text has no tokens; texts and words of any length are encoded whole; resul
 from __future__ import annotations
 
 import json
-import unicodedata
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +34,27 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _SPLIT_WORDS = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_NO_VOCABULARY = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
 # Spellings hold one character per byte, so this one is free to mark the end of a word.
 _WORD_END = "Ā"
+# Characters below this one are split and normalized alike in every version of Unicode.
+_END_OF_LATIN = "\u0250"
 _REMEMBERED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A compiled ``tokenizer.json``. It gives the ids of the tokenizers library, without added special tokens."""
+    """A compiled ``tokenizer.json``. It gives the ids of the tokenizers library, without added special tokens.
+
+    That library's Unicode tables differ from Python's for recent characters, so text beyond the Latin alphabets is cut
+    into words by its own ``splitter``. This has no vocabulary: all ids come from the automaton.
+    """
 
     tables: Broadcast
     labels: Broadcast
     special_ids: dict[str, int]
-    normalizers: tuple[str, ...]
+    splitter: tokenizers.Tokenizer
+    lowercase: bool
     pattern: str
     word_end: str
     decodes_to_bytes: bool
@@ -77,7 +85,8 @@ class Tokenizer:
             tables=spark.sparkContext.broadcast(tables),
             labels=spark.sparkContext.broadcast(pa.array(labels, pa.binary())),
             special_ids=special_ids,
-            normalizers=tuple(step["type"] for step in normalizers),
+            splitter=tokenizers.Tokenizer.from_str(json.dumps(settings | _NO_VOCABULARY)),
+            lowercase={"type": "Lowercase"} in normalizers,
             pattern=WORD_PATTERN if len(splits) == 2 else BYTE_LEVEL_PATTERN,
             word_end=_WORD_END if suffix else "",
             decodes_to_bytes=decodes_to_bytes,
@@ -156,17 +165,15 @@ class _Encoder:
         """Special tokens as they stand, and the words of the normalized text between them."""
         words = []
         for index, part in enumerate(self._split_at_specials(text)):
-            words += [part] if index % 2 else self._find_words(self._normalize(part))
+            words += [part] if index % 2 else self._normalized_words(part)
         return words
 
-    def _normalize(self, text: str) -> str:
-        for step in self._tokenizer.normalizers:
-            if step == "NFC":
-                text = unicodedata.normalize(step, text)
-            elif step == "Lowercase":
-                # The tokenizers library lowers letter by letter, so a final sigma gets no form of its own.
-                text = text.replace("Σ", "σ").lower()
-        return text
+    def _normalized_words(self, text: str) -> list[str]:
+        if max(text, default="") < _END_OF_LATIN:
+            return self._find_words(text.lower() if self._tokenizer.lowercase else text)
+        splitter = self._tokenizer.splitter
+        text = splitter.normalizer.normalize_str(text) if splitter.normalizer else text
+        return [text[start:stop] for _, (start, stop) in splitter.pre_tokenizer.pre_tokenize_str(text)]
 
     def _walk(self, word: str) -> bytes:
         if word in self._tokenizer.special_ids:

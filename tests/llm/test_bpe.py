@@ -22,6 +22,8 @@ TRICKY = (
     "It's WE'LL don't ''s 'S 1234 ½ ² e\u0301 \u0301 Å ǅ ﬁ 日本語 한글 ᄒ\u1161 مرحبا a</w>b",
     "<|endoftext|>x<|startoftext|> <|ENDOFTEXT|> <|endoftext <|endoftext|>\u0301",
     "a\x1cb\x1fc\x85d\u180ee\u200bf\ufeffg\u3000h   i \n\n j\t",
+    "a\u0558b \u1c89 \ua7cb a\u0315\u07fd\u0334",
+    " ".join(f"a{letter}b!{letter}!" for letter in map(chr, range(0x300))),
 )
 
 
@@ -53,8 +55,9 @@ def test_the_automaton_spells_every_word_as_merging_by_rank_does(seed):
 @pytest.mark.parametrize("file", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_texts_get_the_ids_and_decoding_of_the_tokenizers_library(spark, file):
     rng = random.Random(0)
-    shuffled = ("".join(rng.choices("".join(TRICKY), k=40)) for _ in range(300))
-    texts = [*ODD_TEXTS, *TRICKY, *TRICKY, *shuffled, "a" * 100_001, prose(rng, 9_000).replace(" ", ""), prose(rng, 40_000)]
+    shuffled = ("".join(rng.choices("".join(TRICKY[:-1]), k=40)) for _ in range(300))
+    long = ("a" * 100_001, prose(rng, 9_000).replace(" ", ""), prose(rng, 40_000))
+    texts = [*ODD_TEXTS, *TRICKY, *TRICKY, *shuffled, *long]
     library, tokenizer = tokenizers.Tokenizer.from_file(str(FOLDER / file)), Tokenizer.from_file(spark, FOLDER / file)
     docs = with_clashes(documents(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
