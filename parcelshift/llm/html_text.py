@@ -29,9 +29,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by how they shape text: boxes of the layout, blocks within a box, and those without an end tag.
 _BOXES = set("article aside center div footer form header main nav section table td".split())
-_BLOCKS = _BOXES | set(
-    "address blockquote body br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
-    "summary th tr ul".split()
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _BOXES | _HEADINGS | set(
+    "address blockquote body br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary th tr "
+    "ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = set("a dd dt li td th tr".split())
@@ -44,11 +45,14 @@ _FURNITURE_WORDS = set(
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
-# First words of class names that describe an element without saying what it is, as in "has-sidebar".
-_QUALIFIERS = set("category has is no tag with without".split())
+_SITE_HEADERS = ({"header"}, {"site", "header"}, {"top", "header"}, {"topbar"}, {"top", "bar"})
+# Words that make a class name describe an element without saying what it is, as in "has-sidebar".
+_QUALIFIERS = set("and category has is layout no tag with without".split())
 
 # Browsers flatten markup that nests deeper than this.
 _MAX_DEPTH = 512
+# A stretch with a title is taken for the article unless another has this many times its text, as comments may.
+_TITLE_ADVANTAGE = 4
 _FURNITURE, _UNMARKED, _MAIN, _ARTICLE = range(4)
 
 
@@ -86,7 +90,10 @@ def article_of(html: str, window: int = 2, surge: int = 80) -> str:
     threshold = min(surge, sums.max())
     surging = [stretch for stretch in stretches if sums[stretch].max() >= threshold]
 
-    heaviest = max(surging, key=lambda stretch: weights[stretch].sum())
+    def weight(stretch: slice) -> int:
+        return weights[stretch].sum() * (_TITLE_ADVANTAGE if any(line.is_title for line in lines[stretch]) else 1)
+
+    heaviest = max(surging, key=weight)
     box = lines[heaviest.start + int(weights[heaviest].argmax())].box
 
     def in_box(stretch: slice) -> bool:
@@ -167,7 +174,8 @@ def _open(tag: str, attribute_text: str, parent: _Element, position: int) -> _El
         kind = attributes.get("class", "")
         box, box_of_own_text = (*box, kind or position), (*box, kind or attributes.get("id", ""))
     in_link = (tag == "a" and "href" in attributes) or parent.in_link
-    return _Element(tag, _zone(tag, attributes, parent.zone), box, box_of_own_text, in_link, tag == "h1" or parent.in_title)
+    in_title = tag == "h1" or parent.in_title
+    return _Element(tag, _zone(tag, attributes, parent.zone), box, box_of_own_text, in_link, in_title)
 
 
 def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
@@ -177,18 +185,21 @@ def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
         return max(around, _MAIN)
     if around == _FURNITURE or tag in ("html", "body"):
         return around
-    out_of_place = tag == ("article" if around == _ARTICLE else "header")
-    if out_of_place or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _is_marked_as_furniture(attributes):
-        return _FURNITURE
-    return _ARTICLE if tag == "article" else around
-
-
-def _is_marked_as_furniture(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
+    is_furniture = (
+        tag in _FURNITURE_TAGS
+        or role in _FURNITURE_ROLES
+        or (tag, around) in (("article", _ARTICLE), ("header", _UNMARKED))
+        or "hidden" in attributes
+        or _INVISIBLE.search(attributes.get("style", ""))
+        or (tag in _BLOCKS and tag not in _HEADINGS and _is_named_as_furniture(attributes, around))
+    )
+    return _FURNITURE if is_furniture else _ARTICLE if tag == "article" else around
+
+
+def _is_named_as_furniture(attributes: dict[str, str], around: int) -> bool:
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = re.split(r"[-_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
-        if words[0] not in _QUALIFIERS and not _FURNITURE_WORDS.isdisjoint(words):
+        words = set(re.split(r"[-_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+        if (words & _FURNITURE_WORDS and not words & _QUALIFIERS) or (around == _UNMARKED and words in _SITE_HEADERS):
             return True
     return False
 

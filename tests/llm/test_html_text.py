@@ -22,7 +22,10 @@ LAYOUTS = {
     f"<article>{NOISE}</article></article><p>{NOISE}</p></main><aside>{NOISE}</aside><form>{NOISE}</form>",
     "class names": f'<div class="page has-sidebar"><div id="cookieBar">{NOISE}</div><div class="post">{BODY}</div>'
     f'<div class="comment-list"><p>{NOISE * 9}</p></div></div>',
-    "no hints": f"<div>{MENU}</div><div>{NOISE}</div><div>{BODY}</div><div><div><p>{NOISE}</p></div></div><div>© 2024</div>",
+    "no hints": f"<div>{MENU}</div><div>{NOISE}</div><div>{BODY}</div><div><div><p>{NOISE * 5}</p></div></div>"
+    "<div>© 2024</div>",
+    "harmless names": '<div class="site-header">Daily</div><div class="text-with-sidebar">'
+    + BODY.replace("<p>Why?</p>", '<h2 id="related-work"><span class="comment">Why?</span></h2>'),
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><p>{NOISE}</table>",
     "advert inside": f'<div>{BODY.replace("<p>End", f"<div class=ad>{NOISE}</div><p hidden>{NOISE}<p>End")}</div>',
     "links inside": f'<div>{BODY.replace("<p>End", f"<ul><li>{MENU}<li>{MENU}<li>{MENU}</ul><p>End")}</div>',
@@ -74,7 +77,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_sample_pages_give_exactly_their_article_element(spark, medium_dir):
     def expected(html: str) -> str:
-        blocks = re.split(r"</?(?:h1|p|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = re.split(r"</?(?:h1|p|br)>", article.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
 
     wanted = {page["page_id"]: expected(page["html"]) for page in stored_rows(medium_dir, "pages")}
