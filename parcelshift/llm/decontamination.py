@@ -25,6 +25,8 @@ from parcelshift.sources.scratch import materialize
 
 _SMALLEST_WINDOW = 16
 _FILTER_SLOTS = 1 << 22
+# What an item counts in a block beyond its text, for its min-hashes.
+_BYTES_PER_ITEM = 512
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def _distinct_items(benchmark: DataFrame, id_column: str, text_column: str) -> D
 
 def _with_matches(docs: DataFrame, items: DataFrame, text_column: str, search: Search) -> DataFrame:
     """Each document as the struct ``row``, with its ``matches``."""
-    total_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    total_bytes = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     n_blocks = math.ceil(total_bytes / search.block_bytes)
     if n_blocks == 1:
         return docs.select(F.struct("*").alias("row"), _matches(items, text_column, search).alias("matches"))

@@ -130,7 +130,7 @@ class _Linker:
             *named(
                 n_parts="count(*)",
                 n_members="sum(n)",
-                largest="max_by(component, n)",
+                largest="max(struct(n, component)).component",
                 pivot=f"min_by(pivot, xxhash64(pivot, {seed}))",
             )
         )
@@ -153,9 +153,8 @@ class _Linker:
         large = labels.groupBy("component").count().filter(F.col("count") >= self._block_seats)
         nearest = members.groupBy("node", "component").agg(F.min_by("pivot", "lot").alias("pivot"))
         homes = lookup(nearest, large, ["component"]).selectExpr("node", "nvl2(count, ~component, pivot) AS home")
-        placed = self._save(
-            members.join(self._blocks(homes), "node").selectExpr("bucket", "node", "block", "component != largest AS apart")
-        )
+        placed = members.join(self._blocks(homes), "node")
+        placed = self._save(placed.selectExpr("bucket", "node", "block", "component != largest AS apart"))
 
         def meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
             met = lookup(visitors, hosts.selectExpr("bucket", "block AS other").distinct(), ["bucket"], "inner")

@@ -1,8 +1,9 @@
-"""A toxicity classifier on bags of subwords, after Joulin et al. 2017, "Bag of tricks for efficient text classification".
+"""A toxicity classifier on bags of subwords.
 
 A word's vector is the sum of the embeddings of its hashed character n-grams and of the word itself. A text's vector
 is the average over its words, and a linear softmax turns that into the two class probabilities. Embeddings and softmax
 are trained together. A misspelling that training never saw still shares most of its n-grams with the word it hides.
+The model is that of Joulin et al. 2017, "Bag of tricks for efficient text classification".
 """
 
 from __future__ import annotations
@@ -96,7 +97,8 @@ def train_toxicity(
         known = save(restrict_to(usable, texts, ["id"]))
         population = known.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
         clean, toxic = (
-            known.filter(F.col("label") == label).orderBy(drawn).limit(training.max_rows_per_class) for label in (0, 1)
+            _lowest(known.filter(F.col("label") == label), drawn, training.max_rows_per_class, n_rows)
+            for label, n_rows in enumerate(population)
         )
         sample = texts.join(F.broadcast(clean.union(toxic)), "id").distinct()
         sample = sample.orderBy(drawn, "text").limit(2 * training.max_rows_per_class).coalesce(1)
@@ -105,7 +107,9 @@ def train_toxicity(
     return SubwordModel(**pickle.loads(fitted[0].model)) if fitted else _constant_model(population, training)
 
 
-def score_toxicity(docs: DataFrame, model: SubwordModel, text_column: str = "text", threshold: float = 0.7) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: SubwordModel, text_column: str = "text", threshold: float = 0.7
+) -> DataFrame:
     """Add ``score`` and ``predicted``, 1 from the threshold up, to every row, replacing columns of those names."""
     scored = docs.withColumn("score", model.score(docs.sparkSession, text_column))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -116,6 +120,12 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, text_column: str = "text",
     return docs.filter(model.score(docs.sparkSession, text_column) < threshold)
 
 
+def _lowest(rows: DataFrame, drawn: Column, count: int, n_rows: int) -> DataFrame:
+    """The rows with the lowest 64-bit hashes. Hopeless ones go first, or every task would send in ``count`` rows."""
+    share = min(1.0, (2 * count + 100) / max(n_rows, 1))
+    return rows.filter(drawn / 2.0**64 + 0.5 <= share).orderBy(drawn).limit(count)
+
+
 @dataclass(frozen=True)
 class _Bags:
     """A sparse matrix from texts to subwords, in two factors: each text's words, and each distinct word's subwords."""

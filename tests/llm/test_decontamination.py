@@ -14,7 +14,8 @@ BENCHMARK = "item_id long, text string"
 
 
 def shingle_set(text: str | None) -> set[tuple]:
-    own = [plain for word in (text or "").encode().split() if (plain := word.decode().lower().strip(string.punctuation))]
+    plain = (word.decode().lower().strip(string.punctuation) for word in (text or "").encode().split())
+    own = list(filter(None, plain))
     return {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)) if own}
 
 
@@ -24,7 +25,7 @@ def compare_with_all_items(text: str | None, item_sets: dict[int, set]) -> tuple
     return tuple(match for match in shares if match[1] >= 0.8)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 4_000])
+@pytest.mark.parametrize("block_bytes", [1 << 20, 8_000])
 def test_whole_cut_and_scattered_items_match_a_comparison_with_all_items(spark, block_bytes):
     rng = random.Random(4)
     items = [words(rng, count) for count in (1, 4, 5, 6, 14, 20, 21, 37, 54, 300, 700)]
@@ -56,7 +57,8 @@ def test_dropping_needs_no_shuffle_and_copes_with_empty_tables_and_null_item_ids
 
 def test_the_query_matches_a_comparison_with_all_items(spark, medium_dir):
     item_sets = {item["item_id"]: shingle_set(item["text"]) for item in stored_rows(medium_dir, "benchmark")}
-    wanted = {doc["doc_id"]: compare_with_all_items(doc["text"], item_sets) for doc in stored_rows(medium_dir, "documents")}
+    docs = stored_rows(medium_dir, "documents")
+    wanted = {doc["doc_id"]: compare_with_all_items(doc["text"], item_sets) for doc in docs}
     found = contaminated_documents(spark, medium_dir).collect()
     assert {row.doc_id: tuple(map(tuple, row.matches)) for row in found} == wanted and any(wanted.values())
     assert all(row.contaminated == bool(row.matches) == (row.containment >= 0.8) for row in found)
