@@ -20,8 +20,8 @@ from parcelshift.llm.words import Runs
 class CollectionIndex(NamedTuple):
     """One entry per non-empty suffix, in sorted order.
 
-    ``suffixes`` is where it starts among the values of the strings, and ``lcp`` its common prefix with the suffix before
-    it. ``bwt`` is the symbol before it; for a whole string that is a mark above all symbols.
+    ``suffixes`` is where it starts among the values of the strings, and ``lcp`` its common prefix with the suffix
+    before it. ``bwt`` is the symbol before it; for a whole string that is a mark above all symbols.
     """
 
     bwt: np.ndarray

@@ -1,4 +1,4 @@
-"""Connected components, by the star contractions of Kiveris et al. 2014, "Connected components in MapReduce and beyond"."""
+"""Components by the star contractions of Kiveris et al. 2014, "Connected components in MapReduce and beyond"."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cutting byte strings into overlapping fragments, so that equal windows can be brought together without a global index.
+"""Cutting byte strings into overlapping fragments, so that equal windows can meet without a global index.
 
 The anchor of a window is its substring of a fixed length with the least hash: its minimizer, in the words of Roberts
 et al. 2004. Equal windows have equal anchors wherever they stand. A fragment spans consecutive windows with one anchor,

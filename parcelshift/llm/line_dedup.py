@@ -71,7 +71,8 @@ def _cut(docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_
             .orderBy(F.asc_nulls_last("id"), "key")
             .withColumn("doc", F.monotonically_increasing_id())
         )
-        runs = earlier_repeats(sequences, save).groupBy("doc").agg(F.expr("collect_list(array(at, at + length)) AS runs"))
+        repeats = earlier_repeats(sequences, save)
+        runs = repeats.groupBy("doc").agg(F.expr("collect_list(array(at, at + length)) AS runs"))
         runs = materialize(runs.join(sequences, "doc").select("key", "runs"))
     text = F.col("row")[text_column]
     cut = over_texts(text, lambda: partial(_cut_block, min_lines=min_lines, min_chars=min_chars), _CUT_TYPE, "runs")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelshift.llm.bpe import Tokenizer, encode_and_decode
 from parcelshift.llm.corpus import read_table
 from parcelshift.llm.decontamination import find_contamination
+from parcelshift.llm.fingerprints import fingerprint, to_hex
 from parcelshift.llm.html_text import extract_main_text
 from parcelshift.llm.line_dedup import dedup_lines
 from parcelshift.llm.near_dedup import near_duplicates
@@ -42,6 +43,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal: equal for texts with the same paragraphs in any order."""
+    return read_table(spark, data_dir, "documents").select("doc_id", to_hex(fingerprint("text")).alias("fingerprint"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every page, read the archives back, and report each record with its full payload's size and digest.
 
@@ -167,7 +173,9 @@ shingles AS (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 common AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
 ),
 links AS (
     SELECT one, other

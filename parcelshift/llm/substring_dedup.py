@@ -2,8 +2,8 @@
 
 Column-wise construction takes one pass per byte of the longest string, so it suits many short strings and not a few
 long ones. Documents are therefore cut into short overlapping fragments, such that equal windows lie in fragments with
-equal anchors. Fragments are dealt out by anchor, and each task indexes its share in collections of bounded size. Nothing
-is lost: a window whose anchor occurs only once in the corpus cannot be repeated, and all others meet all their copies.
+equal anchors. Fragments are dealt out by anchor, and each task indexes its share in collections of bounded size.
+Nothing is lost: a window whose anchor occurs only once cannot be repeated, and all others meet all their copies.
 """
 
 from __future__ import annotations
@@ -113,8 +113,9 @@ class _Finder:
         crowded = collected.groupBy("anchor").count().filter(F.col("count") > self.max_anchor_fragments)
         if anchor_bytes == self.window or (crowded := self.save(crowded.select("anchor"))).isEmpty():
             return self._index(collected)
-        finer = collected.join(crowded, "anchor", "left_semi").selectExpr("struct(anchor, content) AS key", "data", "copies")
-        spans = self.repeated_spans(self.save(finer), self.window - (self.window - anchor_bytes) // 3)
+        finer = collected.join(crowded, "anchor", "left_semi")
+        finer = self.save(finer.selectExpr("struct(anchor, content) AS key", "data", "copies"))
+        spans = self.repeated_spans(finer, self.window - (self.window - anchor_bytes) // 3)
         return self._index(collected.join(crowded, "anchor", "left_anti")).union(spans.select("key.*", "start", "stop"))
 
     def _index(self, collected: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ def earlier_repeats(sequences: DataFrame, save: Save, block_ranks: int = 1 << 14
 
     array = entries.join(common_prefixes(entries, suffixes, save), "rank", "left").fillna(0, ["lcp"])
     array = array.selectExpr("rank", "symbol", "doc", "at", "lcp", f"rank DIV {block_ranks} AS block")
-    within_blocks = save(array.groupBy("block").applyInArrow(lambda block: _sweep_intervals(block), _SWEPT))
-    across_blocks = within_blocks.filter("open").groupBy("symbol").applyInArrow(lambda rest: _sweep_intervals(rest), _SWEPT)
+    within_blocks = save(array.groupBy("block").applyInArrow(_sweep_intervals, _SWEPT))
+    across_blocks = within_blocks.filter("open").groupBy("symbol").applyInArrow(_sweep_intervals, _SWEPT)
     found = (rows.select("doc", "at", "length") for rows in (later_equals, within_blocks, across_blocks))
     return reduce(DataFrame.union, found).filter("length > 0")
 

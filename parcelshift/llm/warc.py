@@ -81,7 +81,8 @@ def write_warc(
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder=target.uri(), level=compression_level, date=date)
     with workspace(pages.sparkSession) as save:
-        return materialize(_records_to_write(rows, min_revisit_bytes, save).mapInArrow(write, from_arrow_schema(_FILES)))
+        records = _records_to_write(rows, min_revisit_bytes, save)
+        return materialize(records.mapInArrow(write, from_arrow_schema(_FILES)))
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 2 << 20, allow_damaged: bool = False) -> DataFrame:
@@ -232,7 +233,8 @@ def _first_true_records(candidates: DataFrame, doublings: int, save: Save) -> Da
     entries = save(candidates.filter("offset = 0").unionByName(candidates.join(targets, place, "left_semi")))
     pointers = entries.select(*place, F.col("exit").alias("target"), (F.col("offset") == 0).alias("reached"))
     for _ in range(doublings):
-        marks = pointers.filter("reached AND target IS NOT NULL").selectExpr("file", "target AS offset", "true AS marked")
+        reached = pointers.filter("reached AND target IS NOT NULL")
+        marks = reached.selectExpr("file", "target AS offset", "true AS marked")
         onward = pointers.selectExpr("file", "offset AS target", "target AS further")
         pointers = save(
             pointers.join(marks, place, "left")

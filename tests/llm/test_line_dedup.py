@@ -74,6 +74,7 @@ def test_the_query_matches_a_comparison_of_all_suffixes(spark, small_dir):
         if len("".join(lines[doc][at : at + length])) >= 20:
             gone.update((doc, at + step) for step in range(length))
     wanted = {
-        docs[doc]["doc_id"]: [line for at, line in enumerate(own) if (doc, at) not in gone] for doc, own in enumerate(lines)
+        docs[doc]["doc_id"]: [line for at, line in enumerate(own) if (doc, at) not in gone]
+        for doc, own in enumerate(lines)
     }
     assert gone and {row.doc_id: lines_of(row.text) for row in deduplicated_lines(spark, small_dir).collect()} == wanted

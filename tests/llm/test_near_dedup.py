@@ -75,11 +75,13 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
 def test_components_of_long_chains(spark):
     nodes = random.Random(0).sample(range(60), 60)
     chains = [nodes[:40], nodes[40:]]
-    links = small_table(spark, [link for chain in chains for link in zip(chain, chain[1:])], "node long, component long")
+    pairs = [link for chain in chains for link in zip(chain, chain[1:])]
+    links = small_table(spark, pairs, "node long, component long")
     with workspace(spark) as save:
         found = connected_components(links, save).collect()
     assert bag(found) == bag((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
 def test_the_query_matches_its_statement(spark, medium_dir):
-    assert_same_rows(near_duplicate_groups(spark, medium_dir), run_sql(NEAR_DUPLICATE_GROUPS_SQL, medium_dir, "documents"))
+    expected = run_sql(NEAR_DUPLICATE_GROUPS_SQL, medium_dir, "documents")
+    assert_same_rows(near_duplicate_groups(spark, medium_dir), expected)

@@ -41,7 +41,8 @@ def test_the_index_is_that_of_sorting_all_suffixes(tmp_path, seed, max_lcp):
     suffixes = sorted((string[at:], number, at) for number, string in enumerate(strings) for at in range(len(string)))
     shared = [len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
     assert index.suffixes.tolist() == [bounds[number] + at for _, number, at in suffixes]
-    assert index.bwt.tolist() == [strings[number][at - 1] if at else max(255 * seed, 1) + 1 for _, number, at in suffixes]
+    mark = max(255 * seed, 1) + 1
+    assert index.bwt.tolist() == [strings[number][at - 1] if at else mark for _, number, at in suffixes]
     assert index.lcp.tolist() == [0, *(min(length, max_lcp) for length in shared)]
     assert not list(tmp_path.iterdir())
 
@@ -55,11 +56,11 @@ def test_odd_rows_and_crowded_anchors_match_a_count_of_all_windows(spark, window
     texts += [*ODD_TEXTS, "q" * window, "w" * (window + 1), "xyv" * 500, edge, edge[:5], edge[5:], prose(rng, 20_000)]
     rows = [(number % 7 or None, text) for number, text in enumerate(texts)] + [(1, prose(rng, 20))] * 2
     docs = with_clashes(documents(spark, rows), "kept")
-    found = dedup_substrings(docs, window=window, collection_size=500, max_anchor_fragments=max_anchor_fragments).collect()
+    settings = dict(window=window, collection_size=500, max_anchor_fragments=max_anchor_fragments)
+    found = dedup_substrings(docs, **settings).collect()
+    results = ((row.doc_id, row.text, row.n_bytes, tuple(map(tuple, row.removed_spans)), row.kept) for row in found)
     wanted = count_all_windows([text for _, text in rows], window)
-    assert bag((row.doc_id, row.text, row.n_bytes, tuple(map(tuple, row.removed_spans)), row.kept) for row in found) == bag(
-        row + result for row, result in zip(rows, wanted)
-    )
+    assert bag(results) == bag(row + result for row, result in zip(rows, wanted))
     assert keeps_clashes(found)
 
 

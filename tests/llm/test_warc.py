@@ -54,8 +54,8 @@ def test_plain_archives_round_trip_and_small_payloads_are_never_revisits(spark,
     found = read_warc(spark, str(tmp_path / "out")).collect()
     assert len({row.record_id for row in found}) == 5
     assert bag((row.fields["warc-page-id"], row.record_type, row.url, row.payload.decode()) for row in found) == bag(
-        [("1", "response", None, long), ("2", "revisit", "u%0D%0AWARC-Type: x", ""), ("3", "response", "é" * 9000, "é")]
-        + [("4", "response", "u", "")] * 2
+        [("1", "response", None, long), ("2", "revisit", "u%0D%0AWARC-Type: x", "")]
+        + [("3", "response", "é" * 9000, "é"), ("4", "response", "u", ""), ("4", "response", "u", "")]
     )
     with pytest.raises(FileExistsError):
         write_warc(pages, str(tmp_path / "out"))
@@ -68,7 +68,8 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 def test_the_query_stores_each_payload_once_in_archives_that_gzip_reads(spark, small_dir, tmp_path):
     pages = stored_rows(small_dir, "pages")
-    pages += [pages[0], pages[1] | {"page_id": None}, pages[2] | {"page_id": -1}, {"page_id": 90}, {"page_id": 91, "html": ""}]
+    pages += [pages[0], pages[1] | {"page_id": None}, pages[2] | {"page_id": -1}]
+    pages += [{"page_id": 90}, {"page_id": 91, "html": ""}]
     pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
     wanted, responses = [], {}
     for page in sorted(pages, key=lambda page: (page["page_id"] is None, page["page_id"])):
