@@ -61,7 +61,8 @@ def with_inspections(facts: DataFrame, packages: DataFrame, inspections: DataFra
     A package counts once, with its latest inspection, and for the order that it was shipped with: the order noted at
     an inspection may be wrong. Costs per package divide by the inspected packages, and the totals add variable cost.
     """
-    latest = keep_first(inspections.filter("tracking_number IS NOT NULL"), ["tracking_number"], [F.desc("inspection_id")])
+    tracked = inspections.filter("tracking_number IS NOT NULL")
+    latest = keep_first(tracked, ["tracking_number"], [F.desc("inspection_id")])
     inspected = packages.select(*ORDER, "tracking_number").join(latest.drop("order_id"), "tracking_number")
     orders = inspected.groupBy(*ORDER).agg(
         *named(

@@ -214,7 +214,9 @@ class Study:
 
     def data_settings(self) -> str:
         """All that order costs and order facts depend on, as text that is equal exactly if those settings are."""
-        scope = {name: value if isinstance(value, str | int) else sorted(value) for name, value in vars(self.scope).items()}
+        scope = {
+            name: value if isinstance(value, str | int) else sorted(value) for name, value in vars(self.scope).items()
+        }
         settings = {
             "periods": [vars(period) for period in self.periods],
             "weekly": self.weekly,

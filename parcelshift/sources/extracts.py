@@ -94,8 +94,8 @@ class Extracts:
             stored = spark.createDataFrame([], schema)
         else:
             raise FileNotFoundError(f"nothing is saved in {self.root}")
-        kinds = dict(stored.dtypes)
-        moments = {name: utc_wall_time(name) if kinds[name] == "timestamp" else F.col(name) for name in self.int96_dates}
+        instants = {name for name, kind in stored.dtypes if kind == "timestamp"}
+        moments = {name: utc_wall_time(name) if name in instants else F.col(name) for name in self.int96_dates}
         return stored.withColumns({name: moment.cast("date") for name, moment in moments.items()})
 
     def _move_in_last_save(self) -> None:

@@ -103,12 +103,13 @@ def test_the_effect_on_the_treated_is_plausible(spark, data, assert_near_stratum
 
 @pytest.mark.parametrize("estimand", ["ATE", "ATTE"])
 def test_adding_a_constant_to_treated_costs_moves_the_effect_by_that_constant(data, estimand):
-    study = replace(SAMPLE_STUDY, estimation=Estimation(estimand=estimand, propensity_model="logistic", outcome_trees=5))
+    estimation = Estimation(estimand=estimand, propensity_model="logistic", outcome_trees=5)
+    study = replace(SAMPLE_STUDY, estimation=estimation)
 
     def estimate(extra):
         surcharge = F.when(F.col("period") == "treatment", extra).otherwise(0)
         facts = data.saved_facts.withColumns({cost: F.col(cost) + surcharge for cost in ("tcpo", "tcpp")})
-        return rows_by("metric", effects.estimate_effects_on_treated(facts.sparkSession, data.with_facts(facts), study))
+        return rows_by("metric", custom_covariate_effects(facts.sparkSession, data.with_facts(facts), study))
 
     before, after = estimate(0), estimate(25)
     for metric in METRICS:
