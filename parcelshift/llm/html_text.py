@@ -88,12 +88,12 @@ def article_of(html: str, window: int = 2, surge: int = 80) -> str:
     edges = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).tolist()
     stretches = [slice(rise, dive - window + 1) for rise, dive in zip(edges[::2], edges[1::2])]
     threshold = min(surge, sums.max())
-    surging = [stretch for stretch in stretches if sums[stretch].max() >= threshold]
 
-    def weight(stretch: slice) -> int:
-        return weights[stretch].sum() * (_TITLE_ADVANTAGE if any(line.is_title for line in lines[stretch]) else 1)
+    def has_title(stretch: slice) -> bool:
+        return any(line.is_title for line in lines[stretch])
 
-    heaviest = max(surging, key=weight)
+    surging = [stretch for stretch in stretches if sums[stretch].max() >= threshold or has_title(stretch)]
+    heaviest = max(surging, key=lambda stretch: weights[stretch].sum() * _TITLE_ADVANTAGE ** has_title(stretch))
     box = lines[heaviest.start + int(weights[heaviest].argmax())].box
 
     def in_box(stretch: slice) -> bool:

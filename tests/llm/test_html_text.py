@@ -46,6 +46,7 @@ def test_the_article_is_found_in_every_layout(layout):
         ('<p title="a > b">1 < 2<br/>next</p>', "1 < 2\nnext"),
         ("<div>one</div><div>two</div>", "one\ntwo"),
         ("bare", "bare"),
+        (f"<div>{NOISE}</div><div><h1>Bridge closed</h1><p>More to follow.</div>", "Bridge closed\nMore to follow."),
         ("<p>kept<script>never closed <p>", "kept"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
         (f"<nav>{NOISE}</nav>{MENU}", ""),
