@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
+from functools import cached_property
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from parcelshift.llm.words import Runs, min_hashes, shingles, split_words
 
 # A chunk is one long: eight min-hashes, cut to b = 8 bits each.
 SYMBOLS_PER_CHUNK = 8
+_NEGLIGIBLE_CHANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class Similarity:
     words has one shingle, and one without words has none and is linked with nothing.
 
     Signatures meet if they differ in at most ``chunk_errors`` symbols of any of their ``chunks``. By the pigeonhole
-    principle all pairs within ``guaranteed_distance`` do, and so do most that are somewhat further apart.
+    principle all pairs within ``guaranteed_distance`` do, and so do most that are somewhat further apart. Those
+    within ``max_distance`` are then compared on their full sets.
     """
 
     threshold: float = 0.8
@@ -44,6 +48,14 @@ class Similarity:
     def guaranteed_distance(self) -> int:
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @cached_property
+    def max_distance(self) -> int:
+        """The Hamming distance that the signatures of a pair right at the threshold all but never exceed."""
+        size, agree = self.chunks * SYMBOLS_PER_CHUNK, self.threshold
+        chances = (math.comb(size, n) * agree**n * (1 - agree) ** (size - n) for n in range(size + 1))
+        too_few_agree = sum(tail < _NEGLIGIBLE_CHANCE for tail in accumulate(chances))
+        return max(size - too_few_agree, self.guaranteed_distance)
+
     def shingle_sets(self, texts: pa.Array) -> Runs:
         return shingles(*split_words(pc.ascii_lower(texts)), self.width).distinct()
 
@@ -80,7 +92,8 @@ class Similarity:
         for one in range(len(tile) - 1):
             others = one + 1 + np.flatnonzero(after[one + 1 :] != after[one])
             errors_by_chunk = np.bitwise_count((symbols[others] != symbols[one]).view(np.uint64))
-            others = others[(errors_by_chunk <= self.chunk_errors).any(axis=1)]
+            meet = (errors_by_chunk <= self.chunk_errors).any(axis=1)
+            others = others[meet & (errors_by_chunk.sum(axis=1) <= self.max_distance)]
             if len(others) == 0:
                 continue
             marked[sets.row(one)] = True
