@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from parcelshift.llm import fingerprints
 from parcelshift.llm.fingerprints import combine, delete, fingerprint, insert, likeness, to_hex, with_fingerprint
-from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashes, numbered, plan_of, prose, with_clashes
+from parcelshift.llm.queries import document_fingerprints
+from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashes, numbered, plan_of, prose, stored_rows, with_clashes
 
 
 def evaluate(spark, *columns):
@@ -55,3 +56,9 @@ def test_it_runs_in_the_jvm_without_a_shuffle_and_replaces_only_its_own_column(s
     assert found[0] == found[1] != found[2] and keeps_clashes(found) and result.columns == docs.columns
     assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Exchange"))
     assert with_fingerprint(docs.limit(0)).collect() == []
+
+
+def test_the_query_tells_apart_all_sample_documents_that_differ(spark, small_dir):
+    texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(small_dir, "documents")}
+    pairs = {(texts[doc_id], value) for doc_id, value in document_fingerprints(spark, small_dir).collect()}
+    assert len(pairs) == len(set(texts.values())) == len({value for _, value in pairs})
