@@ -165,7 +165,7 @@ class StudyPlan:
     @cached_property
     def order_facts(self) -> DataFrame:
         if self.sources.saved_facts is not None:
-            return self.sources.saved_facts
+            return self._with_inspections(self.sources.saved_facts)
         self.open(*COST_TABLES, *NETWORK_TABLES)
         return self.facts_from(self.weekly_order_costs if self.study.weekly else self.order_costs)
 
@@ -179,8 +179,10 @@ class StudyPlan:
             order_supply = facts.latest_week_supply(facts.label_weeks(self._by_week.order_supply, self.study))
         else:
             order_supply = self.order_supply
-        rows = facts.order_facts(costs, self.route_features, order_supply)
-        if self.study.outcomes.basis.startswith("inspector"):
+        return self._with_inspections(facts.order_facts(costs, self.route_features, order_supply))
+
+    def _with_inspections(self, rows: DataFrame) -> DataFrame:
+        if self.study.outcomes.basis.startswith("inspector") and "cpo_shipment_inspector" not in rows.columns:
             return facts.with_inspections(rows, self.packages, self.sources["inspections"])
         return rows
 

@@ -9,14 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelshift.sources.schemas import REQUIRED_TABLES
+from parcelshift.sources.schemas import SCHEMAS
 from parcelshift.sources.tables import table_path
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the source tables of a folder."""
     with duckdb.connect() as connection:
-        for table in REQUIRED_TABLES:
+        for table in SCHEMAS:
             path = Path(table_path(data_dir, table))
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelshift.operators.rows import small_table
-from parcelshift.sources.schemas import REQUIRED_TABLES, SCHEMAS, schema_ddl
+from parcelshift.sources.schemas import SCHEMAS, schema_ddl
 from parcelshift.sources.tables import Sources, table_path
 
-UNIQUELY_KEYED = ("locations", "products")
+UNIQUELY_KEYED = ("locations", "products", "inspections")
 NEVER_NULL = {
     "locations": {"location_key", "location_code"},
     "products": {"product_part_number"},
@@ -24,6 +24,7 @@ NEVER_NULL = {
     "assortment": {"inv_date", "location_code", "product_part_number"},
     "batch_inventory": {"batch_id", "fc_name", "partnumber"},
     "change_events": {"event_name", "valid_from", "valid_to"},
+    "inspections": {"inspection_id"},
 }
 
 
@@ -43,7 +44,7 @@ def eligible_locations(*codes: str) -> list[dict]:
 
 
 def write_empty_copy(data_dir: str, folder: Path) -> str:
-    for table in REQUIRED_TABLES:
+    for table in SCHEMAS:
         pq.write_table(pq.read_table(table_path(data_dir, table)).slice(0, 0), table_path(folder, table))
     return str(folder)
 
@@ -51,7 +52,7 @@ def write_empty_copy(data_dir: str, folder: Path) -> str:
 def write_dirty_copy(data_dir: str, folder: Path, rate: float = 0.015, seed: int = 7) -> str:
     """Copy the sources with added nulls, NaN, padding, repeated rows, and rows repeated but for one value."""
     chance = random.Random(seed)
-    for table in REQUIRED_TABLES:
+    for table in SCHEMAS:
         original = pq.read_table(table_path(data_dir, table))
         rows = original.to_pylist()
         if table not in UNIQUELY_KEYED:
