@@ -1,6 +1,7 @@
 -- needs: order_facts, shipped_packages
 WITH latest AS (
-    SELECT tracking_number, units, nullif(measured_cost, 'nan') AS cost, nullif(measured_weight, 'nan') AS weight
+    SELECT tracking_number, units, if(isnan(measured_cost), NULL, measured_cost) AS cost,
+        if(isnan(measured_weight), NULL, measured_weight) AS weight
     FROM inspections
     QUALIFY inspection_id = max(inspection_id) OVER (PARTITION BY tracking_number)
 ),

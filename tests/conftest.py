@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Tokyo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "2m",
             "spark.sql.artifact.isolation.enabled": "false",
         },
