@@ -65,4 +65,20 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
     Use ``materialize`` itself for the result that outlives the block.
     """
     with scratch_folder(spark) as folder, session_settings(spark, _CLEAR_SHUFFLE_FILES):
-        yield lambda rows: save_parquet(rows, folder / uuid4().hex)
+
+        def save(rows: DataFrame) -> DataFrame:
+            saved = save_parquet(rows, folder / uuid4().hex)
+            _release_finished_steps(spark)
+            return saved
+
+        yield save
+
+
+def _release_finished_steps(spark: SparkSession) -> None:
+    """Spark lets go of a step's plans and broadcasts only at a garbage collection, which it forces twice an hour.
+
+    Dozens of steps in quick succession would by then have stretched the session's heap to its limit.
+    """
+    runtime = spark._jvm.Runtime.getRuntime()
+    if runtime.totalMemory() > runtime.maxMemory() / 3:
+        runtime.gc()
