@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -144,22 +144,23 @@ class _Encoder:
         self._find_words = regex.compile(tokenizer.pattern).findall
         specials = "|".join(map(regex.escape, sorted(tokenizer.special_ids, key=len, reverse=True)))
         self._split_at_specials = regex.compile(f"({specials or '(?!)'})").split
-        self._ids_of_word = lru_cache(_REMEMBERED_WORDS)(self._walk)
-        self._ids_of_piece = lru_cache(_REMEMBERED_WORDS)(self._split_and_walk)
+        self._known_words: dict[str, bytes] = {}
+        self._known_pieces: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Runs:
         if self._tokenizer.pattern == WORD_PATTERN:
-            (pieces, distinct), ids_of = split_words(texts), self._ids_of_piece
+            pieces, distinct = split_words(texts)
+            packed = _recall(distinct.to_numpy(zero_copy_only=False), self._known_pieces, self._split_and_walk)
         else:
             words = pa.array(map(self._pre_split, texts.to_pylist()), pa.list_(pa.string()))
-            (pieces, distinct), ids_of = number_words(words), self._ids_of_word
-        packed = list(map(ids_of, distinct.to_numpy(zero_copy_only=False)))
+            pieces, distinct = number_words(words)
+            packed = _recall(distinct.to_numpy(zero_copy_only=False), self._known_words, self._walk)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         by_piece = Runs(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes)).take(pieces.values)
         return Runs(by_piece.values, by_piece.offsets[pieces.offsets])
 
     def _split_and_walk(self, piece: str) -> bytes:
-        return b"".join(map(self._ids_of_word, self._pre_split(piece)))
+        return b"".join(_recall(self._pre_split(piece), self._known_words, self._walk))
 
     def _pre_split(self, text: str) -> list[str]:
         """Special tokens as they stand, and the words of the normalized text between them."""
@@ -181,6 +182,13 @@ class _Encoder:
         return array("i", self._automaton.path(word.encode().decode("latin-1") + self._tokenizer.word_end)).tobytes()
 
 
+def _recall(words: Iterable[str], known: dict[str, bytes], encode_word: Callable[[str], bytes]) -> list[bytes]:
+    """The packed ids of each word, encoding only those not yet ``known``. A full memory starts afresh."""
+    if len(known) > _REMEMBERED_WORDS:
+        known.clear()
+    return [known.get(word) or known.setdefault(word, encode_word(word)) for word in words]
+
+
 def _emit_labels(tokenizer: Tokenizer, ids: pa.Array) -> pa.Array:
     labels = list_array(tokenizer.labels.value.take(ids.flatten()), offsets_of(pc.list_value_length(ids).to_numpy()))
     if not tokenizer.decodes_to_bytes:
