@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelshift.session import session_settings
@@ -82,3 +83,19 @@ def _release_finished_steps(spark: SparkSession) -> None:
     runtime = spark._jvm.Runtime.getRuntime()
     if runtime.totalMemory() > runtime.maxMemory() / 3:
         runtime.gc()
+        with suppress(Py4JJavaError):
+            _return_native_memory(spark)
+
+
+def _return_native_memory(spark: SparkSession) -> None:
+    """Do what ``jcmd <pid> System.trim_native_heap`` does: give back the memory that compiling many plans has freed.
+
+    Not every JVM has that command. The server's class is not public, so the call goes through its interface.
+    """
+    java = spark._jvm.java
+    methods = java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(java.lang.Object, 4)
+    arguments[0] = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    invoke.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
