@@ -3,8 +3,9 @@
 Every paragraph is hashed to a vector of 128 lanes, and a fingerprint is the sum of these vectors modulo 2**32. Sums
 ignore order, and a paragraph can be added or taken out later without the rest of the text.
 
-A paragraph fills all of the first 32 lanes, whose 1,024 bits decide equality. It fills just one of the other 96, so
-an edit leaves most of those alone and they tell how alike two texts are.
+A paragraph fills all of the first 32 lanes, whose 1,024 bits decide equality. It fills just one of the other 96, with
+a small number of either sign. Those lanes tell how alike two texts are: an edit leaves most of them alone, and once all
+are in use they are still a count sketch (Charikar, Chen and Farach-Colton 2002) of the paragraphs.
 
 Paragraphs are the non-empty pieces between line feeds, compared exactly and counted as often as they occur. A null or
 empty text has none, and its fingerprint is all zeros. Texts of any length are hashed whole.
@@ -12,7 +13,7 @@ empty text has none, and its fingerprint is all zeros. Texts of any length are h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ DENSE_LANES = 32
 SPARSE_LANES = 96
 LANES = DENSE_LANES + SPARSE_LANES
 MODULUS = 1 << 32
+# A paragraph's number in its sparse lane is from one to two times this large.
+_SPARSE_UNIT = 1 << 16
 
 
 def with_fingerprint(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -51,14 +54,23 @@ def combine(one: Column, other: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0, no paragraph in common, to 1, the same paragraphs: the share of the sparse lanes in use that agree.
+    """An estimate of the share of common paragraphs, from 0 to 1. Equal fingerprints give exactly 1.
 
-    This is about the share of common paragraphs, and falls below it once texts have as many paragraphs as lanes.
+    While at most half of the sparse lanes are in use, it is the share of those that agree, which is exactly 0 for texts
+    without a common paragraph. In longer texts hardly a lane escapes an edit, so the share is estimated from the lanes'
+    inner products instead, with a standard error of about 0.06 at any length. Repeated paragraphs weigh more there.
     """
-    a, b = (F.slice(lanes, DENSE_LANES + 1, SPARSE_LANES) for lanes in (one, other))
-    in_use = F.size(F.array_remove(F.zip_with(a, b, lambda x, y: x + y > 0), False))
-    agreeing = F.size(F.array_remove(F.zip_with(a, b, lambda x, y: (x == y) & (x > 0)), False))
-    return F.coalesce(F.try_divide(agreeing, in_use), F.lit(1.0))
+    a, b = (F.transform(F.slice(lanes, DENSE_LANES + 1, SPARSE_LANES), _signed) for lanes in (one, other))
+
+    def total(term: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.zip_with(a, b, term), F.lit(0.0), lambda so_far, value: so_far + value.cast("double"))
+
+    in_use, agreeing = total(lambda x, y: (x != 0) | (y != 0)), total(lambda x, y: (x == y) & (x != 0))
+    common, different = total(lambda x, y: x * y), total(lambda x, y: (x - y) * (x - y))
+    return (
+        F.when(in_use > SPARSE_LANES / 2, F.greatest(common / (common + different), F.lit(0.0)))
+        .otherwise(F.coalesce(F.try_divide(agreeing, in_use), F.lit(1.0)))
+    )
 
 
 def to_hex(lanes: Column) -> Column:
@@ -92,8 +104,9 @@ def _add_paragraphs(lanes: Column, text: Column | str, sign: int) -> Column:
 
     def add(sums: Column, paragraph: Column) -> Column:
         def add_lane(total: Column, lane: Column) -> Column:
-            filled = (lane < DENSE_LANES) | (lane == paragraph["own_lane"])
-            return F.when(filled, _wrap(total + sign * _wrap(F.xxhash64(lane, paragraph["seed"])))).otherwise(total)
+            bits = F.xxhash64(lane, paragraph["seed"])
+            value = F.when(lane < DENSE_LANES, _wrap(bits)).when(lane == paragraph["own_lane"], _small(bits))
+            return _wrap(total + sign * value.otherwise(0))
 
         return F.transform(sums, add_lane)
 
@@ -103,3 +116,13 @@ def _add_paragraphs(lanes: Column, text: Column | str, sign: int) -> Column:
 
 def _wrap(number: Column) -> Column:
     return number.bitwiseAND(MODULUS - 1)
+
+
+def _small(bits: Column) -> Column:
+    size = _SPARSE_UNIT + bits.bitwiseAND(_SPARSE_UNIT - 1)
+    return F.when(bits < 0, -size).otherwise(size)
+
+
+def _signed(lane: Column) -> Column:
+    """The number nearest to zero that a lane stands for."""
+    return (_wrap(lane + MODULUS // 2) - MODULUS // 2).cast("double")

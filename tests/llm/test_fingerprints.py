@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelshift.llm import fingerprints
@@ -43,6 +44,17 @@ def test_likeness_falls_with_the_share_of_common_paragraphs(spark):
     assert evaluate(spark, likeness(of(""), of("")), likeness(of(""), of("a"))) == [1, 0]
 
 
+@pytest.mark.parametrize("size", [60, 600, 6_000])
+def test_likeness_holds_up_with_far_more_paragraphs_than_lanes(spark, size):
+    def starting_at(first: int):
+        return of("\n".join(f"paragraph {number}" for number in range(first, first + size)))
+
+    shifts = (0, size // 10, size // 2, size)
+    values = evaluate(spark, *(likeness(starting_at(0), starting_at(shift)) for shift in shifts))
+    assert values[0] == 1 and values[-1] >= 0
+    assert values == pytest.approx([(size - shift) / (size + shift) for shift in shifts], abs=0.15)
+
+
 def test_groups_with_the_same_paragraphs_agree_however_these_are_spread(spark):
     docs = documents(spark, [(1, "a\nb"), (1, "a"), (None, "a"), (None, "a"), (None, "b"), (None, None), (2, "a\nb")])
     found = dict(fingerprints.group_fingerprints(docs, ["doc_id"]).collect())
