@@ -3,11 +3,12 @@
 This is the construction of Cox, Garofalo, Rosone and Sciortino 2016, "Lightweight LCP construction for very large
 collections of strings". Pass ``j`` inserts one more symbol of every string, which puts its last ``j`` symbols among the
 shorter suffixes. The new places and common prefixes follow from the transform so far, so no suffixes are ever compared.
-Each pass reads the transform and common prefixes from one sequential file and writes them to the next.
+Each pass streams the transforms and common prefixes of many collections from one sequential file into the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ import numpy as np
 from parcelshift.llm.files import locate
 from parcelshift.llm.words import Runs
 
+_READ_AHEAD_BYTES = 1 << 20
+
 
 class CollectionIndex(NamedTuple):
     """One entry per non-empty suffix, in sorted order.
@@ -29,23 +32,47 @@ class CollectionIndex(NamedTuple):
     suffixes: np.ndarray
 
 
-def build_index(strings: Runs, max_lcp: int, folder: str) -> CollectionIndex:
-    """Index strings of small integers through files in ``folder``. Longer common prefixes are given as ``max_lcp``."""
-    n_strings, mark = len(strings.sizes), int(strings.values.max(initial=0)) + 1
-    symbol_before = np.insert(strings.values.astype(np.min_scalar_type(mark)), strings.offsets[:-1], mark)
-    ends = strings.offsets[1:] + np.arange(n_strings)
-    files = _PassFiles(folder)
+def build_indexes(collections: Sequence[Runs], max_lcp: int, folder: str) -> Iterator[CollectionIndex]:
+    """Index each collection of strings of small integers. Longer common prefixes are given as ``max_lcp``.
 
-    cursors, rows = ends, np.arange(n_strings)
-    files.write(symbol_before[cursors], np.zeros(n_strings, np.min_scalar_type(max_lcp + 1)))
-    while (unfinished := symbol_before[cursors] != mark).any():
-        bwt, lcp = files.read()
-        cursors, rows = cursors[unfinished], rows[unfinished]
-        order, rows, own_lcp, next_lcp = _extend(bwt, lcp, rows, max_lcp)
-        cursors, rows = cursors[order] - 1, rows + n_strings
-        files.write(*_insert(bwt, lcp, rows, symbol_before[cursors], own_lcp, next_lcp))
-    bwt, lcp = files.read()
-    return CollectionIndex(bwt[n_strings:], lcp[n_strings:], _suffix_array(bwt, mark, strings.offsets[1:]))
+    The collections advance together and share the files in ``folder``. So the number of files depends on the longest
+    string alone, and only one collection's transform is in memory at a time.
+    """
+    builders = [_Builder(strings, max_lcp) for strings in collections]
+    file = _PassFile(folder, (builder.start() for builder in builders))
+    for _ in range(max((strings.sizes.max(initial=0) for strings in collections), default=0)):
+        so_far = zip(builders, file.read(), strict=True)
+        file = _PassFile(folder, (builder.insert_column(*part) for builder, part in so_far))
+    for builder, part in zip(builders, file.read(), strict=True):
+        yield builder.finish(*part)
+
+
+class _Builder:
+    """What one collection keeps between passes: how far each string has got, and the row of its longest suffix yet."""
+
+    def __init__(self, strings: Runs, max_lcp: int) -> None:
+        self._max_lcp, self._stops = max_lcp, strings.offsets[1:]
+        self._mark = int(strings.values.max(initial=0)) + 1
+        symbols = strings.values.astype(np.min_scalar_type(self._mark))
+        self._symbol_before = np.insert(symbols, strings.offsets[:-1], self._mark)
+        self._rows = np.arange(len(self._stops))
+        self._cursors = self._stops + self._rows
+
+    def start(self) -> tuple[np.ndarray, np.ndarray]:
+        """The transform and common prefixes of the empty suffixes."""
+        return self._symbol_before[self._cursors], np.zeros(len(self._stops), np.min_scalar_type(self._max_lcp + 1))
+
+    def insert_column(self, bwt: np.ndarray, lcp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        unfinished = self._symbol_before[self._cursors] != self._mark
+        if not unfinished.any():
+            return bwt, lcp
+        order, places, own_lcp, next_lcp = _extend(bwt, lcp, self._rows[unfinished], self._max_lcp)
+        self._cursors, self._rows = self._cursors[unfinished][order] - 1, places + len(self._stops)
+        return _insert(bwt, lcp, self._rows, self._symbol_before[self._cursors], own_lcp, next_lcp)
+
+    def finish(self, bwt: np.ndarray, lcp: np.ndarray) -> CollectionIndex:
+        n_strings = len(self._stops)
+        return CollectionIndex(bwt[n_strings:], lcp[n_strings:], _suffix_array(bwt, self._mark, self._stops))
 
 
 def _extend(bwt: np.ndarray, lcp: np.ndarray, rows: np.ndarray, max_lcp: int) -> tuple[np.ndarray, ...]:
@@ -108,22 +135,23 @@ def _suffix_array(bwt: np.ndarray, mark: int, stops: np.ndarray) -> np.ndarray:
     return suffixes[len(stops) :]
 
 
-class _PassFiles:
-    """The file that one pass leaves for the next. It has a name of its own, and goes once it has been read."""
+class _PassFile:
+    """The file that one pass leaves for the next, with one part per collection.
+
+    Its name is new, so a task that runs again never meets a lost attempt's file. It goes once it has been read.
+    """
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, parts: Iterable[Sequence[np.ndarray]]) -> None:
         self._files, path = locate(folder)
         self._path = f"{path}/pass-{uuid4().hex}"
-        self._layout: list[tuple[int, np.dtype]] = []
-
-    def write(self, *arrays: np.ndarray) -> None:
+        self._layouts: list[list[tuple[int, np.dtype]]] = []
         with self._files.open_output_stream(self._path, compression=None) as file:
-            for values in arrays:
-                file.write(values)
-        self._layout = [(values.nbytes, values.dtype) for values in arrays]
-
-    def read(self) -> list[np.ndarray]:
-        with self._files.open_input_stream(self._path, compression=None) as file:
-            arrays = [np.frombuffer(file.read(size), kind) for size, kind in self._layout]
+            for part in parts:
+                file.writelines(part)
+                self._layouts.append([(values.nbytes, values.dtype) for values in part])
+
+    def read(self) -> Iterator[list[np.ndarray]]:
+        with self._files.open_input_stream(self._path, compression=None, buffer_size=_READ_AHEAD_BYTES) as file:
+            for layout in self._layouts:
+                yield [np.frombuffer(file.read(size), kind) for size, kind in layout]
         self._files.delete_file(self._path)
-        return arrays

@@ -8,10 +8,10 @@ Nothing is lost: a window whose anchor occurs only once cannot be repeated, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelshift.functions.columns import named
 from parcelshift.llm.batches import offsets_of, over_texts, ranges
-from parcelshift.llm.collection_bwt import build_index
+from parcelshift.llm.collection_bwt import CollectionIndex, build_indexes
 from parcelshift.llm.corpus import attach, document_key, or_empty, unpack
 from parcelshift.llm.fragments import fragments
 from parcelshift.llm.words import Runs
@@ -31,6 +31,8 @@ from parcelshift.sources.scratch import Save, materialize, scratch_folder, works
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
 _CUT = pa.struct({"rest": pa.binary(), "spans": pa.list_(_SPAN)})
 _CUT_TYPE = "struct<rest: binary, spans: array<struct<start: int, stop: int>>>"
+# Collections share their pass files until they hold this many fragments, since shared storage is slow to create files.
+_FRAGMENTS_PER_FILE = 1 << 14
 
 
 def dedup_substrings(
@@ -132,55 +134,83 @@ def _index_collections(
     """Gather fragments, sorted by anchor, into collections that never part those of one anchor."""
     columns = ("anchor", "content", "copies", "data")
     rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
-    collection: list[tuple] = []
-    for _, group in groupby(rows, key=itemgetter(0)):
-        collection += group
-        if len(collection) >= size:
-            yield _repeats_in(collection, window, folder)
-            collection = []
-    if collection:
-        yield _repeats_in(collection, window, folder)
-
-
-def _repeats_in(collection: list[tuple], window: int, folder: str) -> pa.RecordBatch:
-    """The spans of each fragment that repeated windows cover.
-
-    Every pass of the construction rewrites the whole transform, so a symbol is made as many bytes as fit a machine word
-    and divide the window. A fragment is entered once for each byte on which its symbols may begin. All windows are then
-    prefixes of suffixes, and equal ones are adjacent in the suffix array: repeated, if they stand for several copies.
+    by_anchor = (list(group) for _, group in groupby(rows, key=itemgetter(0)))
+    gathered = (list(chain.from_iterable(groups)) for groups in _lots(by_anchor, size))
+    for lot in _lots(gathered, _FRAGMENTS_PER_FILE):
+        collections = [_Collection(members, window) for members in lot]
+        strings = [collection.strings() for collection in collections]
+        indexes = build_indexes(strings, window // _symbol_bytes(window), folder)
+        for collection, index in zip(collections, indexes, strict=True):
+            yield collection.repeats(index)
+
+
+def _lots(groups: Iterable[list], size: int) -> Iterator[list[list]]:
+    """Take consecutive groups together until they have ``size`` members."""
+    lot, n_members = [], 0
+    for group in groups:
+        lot.append(group)
+        n_members += len(group)
+        if n_members >= size:
+            yield lot
+            lot, n_members = [], 0
+    if lot:
+        yield lot
+
+
+def _symbol_bytes(window: int) -> int:
+    """As many bytes as fit a machine word and divide the window, since every symbol costs a pass over the transform."""
+    return max(width for width in range(1, 9) if window % width == 0)
+
+
+class _Collection:
+    """Fragments that are indexed together, each entered once for every byte on which its symbols may begin.
+
+    All windows are then prefixes of suffixes, and equal ones are adjacent in the suffix array.
     """
-    anchors, contents, copies, pieces = zip(*collection)
-    sizes = np.array([len(piece) for piece in pieces])
-    bounds = offsets_of(sizes)
-    width = max(width for width in range(1, 9) if window % width == 0)
-    joined = b"".join(pieces) + bytes(7)
-    symbol_at = np.ndarray(bounds[-1], "<u8", joined, strides=(1,)) & np.uint64(256**width - 1)
-
-    n_phases = np.minimum(width, sizes - window + 1)
-    firsts, owners = ranges(bounds[:-1], n_phases), np.repeat(np.arange(len(pieces)), n_phases)
-    lengths = (bounds[owners + 1] - firsts) // width
-    places = np.repeat(firsts, lengths) + width * ranges(np.zeros_like(lengths), lengths)
-    symbols = np.unique(symbol_at[places], return_inverse=True)[1]
-    index = build_index(Runs(symbols, offsets_of(lengths)), window // width, folder)
-
-    places, owners = places[index.suffixes], np.repeat(owners, lengths)[index.suffixes]
-    intervals = np.cumsum(index.lcp < window // width)
-    n_copies = np.bincount(intervals, np.array(copies)[owners])[intervals]
-    repeated = np.zeros(bounds[-1] + len(pieces), bool)
-    repeated[places + owners] = (places + window <= bounds[owners + 1]) & (n_copies > 1)
-
-    # One unused place after each fragment keeps runs of windows from reaching into the next.
-    starts = bounds + np.arange(len(bounds))
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    owners = np.searchsorted(starts, edges[::2], "right") - 1
-    return pa.record_batch(
-        {
-            "anchor": np.array(anchors)[owners],
-            "content": np.array(contents)[owners],
-            "first": (edges[::2] - starts[owners]).astype(np.int32),
-            "last": (edges[1::2] - starts[owners] + window - 1).astype(np.int32),
-        }
-    )
+
+    def __init__(self, members: list[tuple], window: int) -> None:
+        *numbers, self._pieces = zip(*members)
+        self._anchors, self._contents, self._copies = map(np.array, numbers)
+        self._window, self._width = window, _symbol_bytes(window)
+        sizes = np.array([len(piece) for piece in self._pieces])
+        n_phases = np.minimum(self._width, sizes - window + 1)
+        self._bounds = offsets_of(sizes)
+        self._firsts, self._owners = ranges(self._bounds[:-1], n_phases), np.repeat(np.arange(len(sizes)), n_phases)
+        self._lengths = (self._bounds[self._owners + 1] - self._firsts) // self._width
+
+    def strings(self) -> Runs:
+        """One string per fragment and phase, with its symbols numbered from 0."""
+        joined = b"".join(self._pieces) + bytes(7)
+        symbol_at = np.ndarray(self._bounds[-1], "<u8", joined, strides=(1,)) & np.uint64(256**self._width - 1)
+        alphabet, symbols = np.unique(symbol_at[self._places()], return_inverse=True)
+        return Runs(symbols.astype(np.min_scalar_type(len(alphabet))), offsets_of(self._lengths))
+
+    def repeats(self, index: CollectionIndex) -> pa.RecordBatch:
+        """The spans of each fragment that are covered by windows whose interval stands for several copies."""
+        window, bounds = self._window, self._bounds
+        places, owners = self._places()[index.suffixes], np.repeat(self._owners, self._lengths)[index.suffixes]
+        intervals = np.cumsum(index.lcp < window // self._width)
+        n_copies = np.bincount(intervals, self._copies[owners])[intervals]
+
+        # One unused place after each fragment keeps runs of windows from reaching into the next.
+        starts = bounds + np.arange(len(bounds))
+        repeated = np.zeros(starts[-1], bool)
+        repeated[places + owners] = (places + window <= bounds[owners + 1]) & (n_copies > 1)
+        edges = np.flatnonzero(np.diff(repeated, prepend=False))
+        owners = np.searchsorted(starts, edges[::2], "right") - 1
+        return pa.record_batch(
+            {
+                "anchor": self._anchors[owners],
+                "content": self._contents[owners],
+                "first": (edges[::2] - starts[owners]).astype(np.int32),
+                "last": (edges[1::2] - starts[owners] + window - 1).astype(np.int32),
+            }
+        )
+
+    def _places(self) -> np.ndarray:
+        """The byte at which each symbol of the strings begins."""
+        numbers = ranges(np.zeros_like(self._lengths), self._lengths)
+        return np.repeat(self._firsts, self._lengths) + self._width * numbers
 
 
 def _cut_block(strings: pa.Array, spans: pa.Array) -> pa.Array:

@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter
 from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from parcelshift.llm import collection_bwt
 from parcelshift.llm.batches import offsets_of
-from parcelshift.llm.collection_bwt import build_index
+from parcelshift.llm.collection_bwt import build_indexes
 from parcelshift.llm.queries import deduplicated_substrings
 from parcelshift.llm.substring_dedup import dedup_substrings
 from parcelshift.llm.words import Runs
@@ -37,7 +39,7 @@ def test_the_index_is_that_of_sorting_all_suffixes(tmp_path, seed, max_lcp):
     rng = random.Random(seed)
     strings = [rng.choices([0, 1, 255 * seed], k=rng.randint(0, 30)) for _ in range(25)] + [[1] * 300, [], [0], [0]]
     bounds = offsets_of(np.array([len(string) for string in strings]))
-    index = build_index(Runs(np.array(sum(strings, [])), bounds), max_lcp, str(tmp_path))
+    (index,) = build_indexes([Runs(np.array(sum(strings, [])), bounds)], max_lcp, str(tmp_path))
     suffixes = sorted((string[at:], number, at) for number, string in enumerate(strings) for at in range(len(string)))
     shared = [len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
     assert index.suffixes.tolist() == [bounds[number] + at for _, number, at in suffixes]
@@ -47,6 +49,17 @@ def test_the_index_is_that_of_sorting_all_suffixes(tmp_path, seed, max_lcp):
     assert not list(tmp_path.iterdir())
 
 
+def test_collections_of_any_lengths_share_one_file_per_pass(tmp_path):
+    rng = np.random.default_rng(0)
+    sizes = ([3, 1], [40, 0, 7], [0], *([9] * 5 for _ in range(20)))
+    collections = [Runs(rng.integers(0, 3, sum(own)), offsets_of(np.array(own))) for own in sizes]
+    alone = [index for strings in collections for index in build_indexes([strings], 5, str(tmp_path))]
+    with patch.object(collection_bwt, "_PassFile", wraps=collection_bwt._PassFile) as new_file:
+        together = list(build_indexes(collections, 5, str(tmp_path)))
+    np.testing.assert_equal(together, alone)
+    assert new_file.call_count == 41 and not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize("window, max_anchor_fragments", [(1, 1000), (12, 3), (40, 1000)])
 def test_odd_rows_and_crowded_anchors_match_a_count_of_all_windows(spark, window, max_anchor_fragments):
     rng = random.Random(window)
