@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from html import unescape
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -48,11 +50,20 @@ _FURNITURE_WORDS = set(
 _SITE_HEADERS = ({"header"}, {"site", "header"}, {"top", "header"}, {"topbar"}, {"top", "bar"})
 # Words that make a class name describe an element without saying what it is, as in "has-sidebar".
 _QUALIFIERS = set("and category has is layout no tag with without".split())
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 # Browsers flatten markup that nests deeper than this.
 _MAX_DEPTH = 512
 # A stretch with a title is taken for the article unless another has this many times its text, as comments may.
 _TITLE_ADVANTAGE = 4
+# A page's marks are trusted, unless they leave no title and a titled text is this many times as long.
+_MARKS_ADVANTAGE = 4
+# A comments heading counts after this much text within this many lines. Straight after the title it is a byline.
+_PROSE_CHARS, _PROSE_LINES = 80, 20
 _FURNITURE, _UNMARKED, _MAIN, _ARTICLE = range(4)
 
 
@@ -78,22 +89,44 @@ def main_text(html: Column | str, window: int = 2, surge: int = 80) -> Column:
 
 
 def article_of(html: str, window: int = 2, surge: int = 80) -> str:
-    """The text from the first surge to the last dive in the box of the heaviest stretch, the first if they tie."""
-    lines = _strip_markup(html)
-    zone = max((line.zone for line in lines if line.weight), default=None)
-    if zone is None:
-        return ""
+    """The text of the zone that the page marks most clearly as its article.
+
+    Marks can mislead: teasers are called articles, and a form or a "sidebar-wrap" may hold the whole page. So where
+    that text has no title, a much longer one with a title is looked for in the other zones and inside such wrappers.
+    """
+    lines, wrappers = _strip_markup(html)
+    candidates = _candidates(lines, window, surge)
+    article = next(candidates, [])
+    if not _has_title(article):
+        if wrappers:
+            candidates = chain(candidates, _candidates(_strip_markup(html, wrappers)[0], window, surge))
+        needed = _MARKS_ADVANTAGE * max(_weight(article), surge)
+        article = next((other for other in candidates if _has_title(other) and _weight(other) >= needed), article)
+    return "\n".join(line.text for line in article)
+
+
+def _candidates(lines: list[_Line], window: int, surge: int) -> Iterator[list[_Line]]:
+    zones = sorted({line.zone for line in lines if line.weight}, reverse=True)
+    return (_from_surge_to_dive(lines, zone, window, surge) for zone in zones)
+
+
+def _has_title(lines: list[_Line]) -> bool:
+    return any(line.is_title for line in lines)
+
+
+def _weight(lines: list[_Line]) -> int:
+    return sum(line.weight for line in lines)
+
+
+def _from_surge_to_dive(lines: list[_Line], zone: int, window: int, surge: int) -> list[_Line]:
+    """A zone's lines from the first surge to the last dive in the box of its heaviest stretch, the first in a tie."""
     weights = np.array([line.weight * (line.zone == zone) for line in lines])
     sums = np.convolve(weights, np.ones(window, int))
     edges = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).tolist()
     stretches = [slice(rise, dive - window + 1) for rise, dive in zip(edges[::2], edges[1::2])]
     threshold = min(surge, sums.max())
-
-    def has_title(stretch: slice) -> bool:
-        return any(line.is_title for line in lines[stretch])
-
-    surging = [stretch for stretch in stretches if sums[stretch].max() >= threshold or has_title(stretch)]
-    heaviest = max(surging, key=lambda stretch: weights[stretch].sum() * _TITLE_ADVANTAGE ** has_title(stretch))
+    surging = [stretch for stretch in stretches if sums[stretch].max() >= threshold or _has_title(lines[stretch])]
+    heaviest = max(surging, key=lambda stretch: weights[stretch].sum() * _TITLE_ADVANTAGE ** _has_title(lines[stretch]))
     box = lines[heaviest.start + int(weights[heaviest].argmax())].box
 
     def in_box(stretch: slice) -> bool:
@@ -101,7 +134,7 @@ def article_of(html: str, window: int = 2, surge: int = 80) -> str:
 
     start, stop = next(filter(in_box, surging)).start, next(filter(in_box, reversed(stretches))).stop
     kept = (line for stretch in stretches if start <= stretch.start < stop for line in lines[stretch])
-    return "\n".join(line.text for line in kept if line.zone == zone)
+    return [line for line in kept if line.zone == zone]
 
 
 class _Line(NamedTuple):
@@ -121,10 +154,16 @@ class _Element(NamedTuple):
     box_of_own_text: tuple
     in_link: bool = False
     in_title: bool = False
+    position: int = -1
+
 
+def _strip_markup(html: str, wrappers: Collection[int] = ()) -> tuple[list[_Line], set[int]]:
+    """The page's lines, and the positions of the elements around any title that was taken for furniture.
 
-def _strip_markup(html: str) -> list[_Line]:
+    Elements at the positions in ``wrappers`` are not furniture merely for being forms or for their names.
+    """
     lines: list[_Line] = []
+    around_lost_titles: set[int] = set()
     stack = [_Element("", _UNMARKED, (), ())]
     open_tags: Counter[str] = Counter()
     pieces: list[tuple[str, _Element]] = []
@@ -147,6 +186,9 @@ def _strip_markup(html: str) -> list[_Line]:
             _end_block(pieces, lines)
         if markup["closing"]:
             close(tag)
+            if tag in _HEADINGS and _opens_comments(lines):
+                lines[-1] = _Line(box=lines[-1].box)
+                stack[-1] = stack[-1]._replace(zone=_FURNITURE)
         elif tag:
             if tag in _BLOCKS and tag != "br":
                 close("p")
@@ -154,11 +196,20 @@ def _strip_markup(html: str) -> list[_Line]:
                 close(tag)
             self_closed = markup["attributes"][-2:] in ("/", " /", '"/', "'/")
             if tag not in _VOID and not self_closed and len(stack) < _MAX_DEPTH:
-                stack.append(_open(tag, markup["attributes"], stack[-1], markup.start()))
+                stack.append(_open(tag, markup["attributes"], stack[-1], markup.start(), markup.start() in wrappers))
                 open_tags[tag] += 1
+                if tag == "h1" and stack[-1].zone == _FURNITURE:
+                    around_lost_titles.update(element.position for element in stack)
     add_text(html[done:])
     _end_block(pieces, lines)
-    return lines
+    return lines, around_lost_titles
+
+
+def _opens_comments(lines: list[_Line]) -> bool:
+    """Whether the last line, a heading, announces comments on prose that stands before it."""
+    if not lines or not _COMMENTS_HEADING.fullmatch(lines[-1].text):
+        return False
+    return _weight(list(takewhile(lambda line: not line.is_title, reversed(lines[-_PROSE_LINES:])))) >= _PROSE_CHARS
 
 
 def _decode(text: str) -> str:
@@ -166,7 +217,7 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)) if "&" in text else text
 
 
-def _open(tag: str, attribute_text: str, parent: _Element, position: int) -> _Element:
+def _open(tag: str, attribute_text: str, parent: _Element, position: int, is_wrapper: bool) -> _Element:
     """Sibling boxes count as one if they share a class, or have none and hold bare text like paragraphs."""
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     box, box_of_own_text = parent.box, parent.box if tag in _BLOCKS else parent.box_of_own_text
@@ -175,10 +226,11 @@ def _open(tag: str, attribute_text: str, parent: _Element, position: int) -> _El
         box, box_of_own_text = (*box, kind or position), (*box, kind or attributes.get("id", ""))
     in_link = (tag == "a" and "href" in attributes) or parent.in_link
     in_title = tag == "h1" or parent.in_title
-    return _Element(tag, _zone(tag, attributes, parent.zone), box, box_of_own_text, in_link, in_title)
+    zone = _zone(tag, attributes, parent.zone, is_wrapper)
+    return _Element(tag, zone, box, box_of_own_text, in_link, in_title, position)
 
 
-def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
+def _zone(tag: str, attributes: dict[str, str], around: int, is_wrapper: bool) -> int:
     """What an element says about the text in it. The main element overrules a wrapper, such as a page-wide form."""
     role = attributes.get("role")
     if tag == "main" or role == "main":
@@ -186,12 +238,12 @@ def _zone(tag: str, attributes: dict[str, str], around: int) -> int:
     if around == _FURNITURE or tag in ("html", "body"):
         return around
     is_furniture = (
-        tag in _FURNITURE_TAGS
+        (tag in _FURNITURE_TAGS and not (is_wrapper and tag == "form"))
         or role in _FURNITURE_ROLES
         or (tag, around) in (("article", _ARTICLE), ("header", _UNMARKED))
         or "hidden" in attributes
         or _INVISIBLE.search(attributes.get("style", ""))
-        or (tag in _BLOCKS and tag not in _HEADINGS and _is_named_as_furniture(attributes, around))
+        or (tag in _BLOCKS and tag not in _HEADINGS and not is_wrapper and _is_named_as_furniture(attributes, around))
     )
     return _FURNITURE if is_furniture else _ARTICLE if tag == "article" else around
 

@@ -56,6 +56,35 @@ def test_text_is_decoded_and_split_into_blocks(html, text):
     assert article_of(html) == text
 
 
+MISLEADING_MARKS = {
+    "form around everything": '<form><div>{menu}</div><div>{body}</div><div class="ad">{noise}</div></form>',
+    "form around an article": "<div>© 2024</div><form><nav>{menu}</nav><article>{body}</article><p>{noise}</form>",
+    "wrapper with a sidebar": '<div class="content-sidebar-wrap"><div>{body}</div><div id=sidebar>{noise}</div></div>',
+    "state in a class name": '<article class="post comments-open">{body}<div class=comments>{noise}</div></article>',
+    "teasers as articles": "<div>{body}</div><div><article><h2>Next</h2><p>{noise}</p></article></div>",
+    "comments as articles": "<main>{body}<section><article>{noise}</article><article>{noise}</article></section>",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_MARKS)
+def test_a_long_titled_text_overrules_misleading_marks(layout):
+    html = MISLEADING_MARKS[layout].format(menu=MENU, noise=NOISE, body=BODY + f"<p>{FIRST}</p>" * 3)
+    assert article_of(html) == ARTICLE + f"\n{FIRST}" * 3
+
+
+@pytest.mark.parametrize("box", ["form", "div class=modal", "aside"])
+def test_titled_furniture_does_not_replace_a_short_or_missing_article(box):
+    furniture = f"<{box}><h1>Your privacy</h1><p>{NOISE * 2}</p></{box.split()[0]}>"
+    assert article_of(furniture) == "" and article_of(f"{furniture}<article>Brief.</article>") == "Brief."
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 comments", "Reader Comments (3)", "Leave a reply", "Kommentare:"])
+def test_a_comments_heading_ends_the_article_but_not_before_it_began(heading):
+    comments = f"<h3><span>{heading}</span></h3><p>{NOISE}</p><div><p>{NOISE * 9}</p></div>"
+    assert article_of(BODY + comments) == article_of(f"<article>{BODY}<section>{comments}</section>") == ARTICLE
+    assert article_of(f"<div>{NOISE}</div><div><h1>Bridge closed</h1><h4>{heading}</h4><p>{FIRST}").endswith(FIRST)
+
+
 def test_a_wider_window_bridges_the_dive_between_boxes():
     html = f"<div><p>{FIRST}</p><p>{FIRST}</p></div><div><p>{SECOND}</p></div>"
     assert SECOND not in article_of(html, window=2) and SECOND in article_of(html, window=3)
