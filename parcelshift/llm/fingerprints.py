@@ -60,17 +60,17 @@ def likeness(one: Column, other: Column) -> Column:
     without a common paragraph. In longer texts hardly a lane escapes an edit, so the share is estimated from the lanes'
     inner products instead, with a standard error of about 0.06 at any length. Repeated paragraphs weigh more there.
     """
-    a, b = (F.transform(F.slice(lanes, DENSE_LANES + 1, SPARSE_LANES), _signed) for lanes in (one, other))
+    a, b = (F.slice(lanes, DENSE_LANES + 1, SPARSE_LANES) for lanes in (one, other))
 
-    def total(term: Callable[[Column, Column], Column]) -> Column:
-        return F.aggregate(F.zip_with(a, b, term), F.lit(0.0), lambda so_far, value: so_far + value.cast("double"))
+    def count(test: Callable[[Column, Column], Column]) -> Column:
+        return F.size(F.array_remove(F.zip_with(a, b, test), False))
 
-    in_use, agreeing = total(lambda x, y: (x != 0) | (y != 0)), total(lambda x, y: (x == y) & (x != 0))
-    common, different = total(lambda x, y: x * y), total(lambda x, y: (x - y) * (x - y))
-    return (
-        F.when(in_use > SPARSE_LANES / 2, F.greatest(common / (common + different), F.lit(0.0)))
-        .otherwise(F.coalesce(F.try_divide(agreeing, in_use), F.lit(1.0)))
-    )
+    def estimate(in_use: Column) -> Column:
+        agreement = F.coalesce(F.try_divide(count(lambda x, y: (x > 0) & (x == y)), in_use), F.lit(1.0))
+        return F.when(in_use > SPARSE_LANES // 2, _sketched_likeness(a, b)).otherwise(agreement)
+
+    # As the element of an array the count is computed once, however often it is used.
+    return F.transform(F.array(count(lambda x, y: x + y > 0)), estimate)[0]
 
 
 def to_hex(lanes: Column) -> Column:
@@ -105,8 +105,11 @@ def _add_paragraphs(lanes: Column, text: Column | str, sign: int) -> Column:
     def add(sums: Column, paragraph: Column) -> Column:
         def add_lane(total: Column, lane: Column) -> Column:
             bits = F.xxhash64(lane, paragraph["seed"])
-            value = F.when(lane < DENSE_LANES, _wrap(bits)).when(lane == paragraph["own_lane"], _small(bits))
-            return _wrap(total + sign * value.otherwise(0))
+            return (
+                F.when(lane < DENSE_LANES, _wrap(total + sign * _wrap(bits)))
+                .when(lane == paragraph["own_lane"], _wrap(total + sign * _small(bits)))
+                .otherwise(total)
+            )
 
         return F.transform(sums, add_lane)
 
@@ -114,6 +117,16 @@ def _add_paragraphs(lanes: Column, text: Column | str, sign: int) -> Column:
     return F.aggregate(F.transform(F.transform(paragraphs, hashed), placed), lanes, add)
 
 
+def _sketched_likeness(one: Column, other: Column) -> Column:
+    """Of two count sketches, the inner product measures the common paragraphs and the squared distance the others."""
+
+    def total(term: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.zip_with(one, other, term), F.lit(0.0), lambda so_far, value: so_far + value)
+
+    common, different = total(lambda x, y: _signed(x) * _signed(y)), total(lambda x, y: _signed(x - y) ** 2)
+    return F.when(common > 0, common / (common + different)).otherwise(0.0)
+
+
 def _wrap(number: Column) -> Column:
     return number.bitwiseAND(MODULUS - 1)
 
