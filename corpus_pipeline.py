@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelshift.llm.corpus import read_table
-from parcelshift.llm.decontamination import drop_contaminated
+from parcelshift.llm.decontamination import Search, drop_contaminated
 from parcelshift.llm.line_dedup import drop_repeated_lines
 from parcelshift.llm.near_dedup import drop_near_duplicates
 from parcelshift.llm.queries import tokenized, toxicity_model
@@ -37,8 +37,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 0.8 or more of the five-word shingles of an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold 0.8 or more of the five-word shingles of an item of the folder's benchmark.
+
+    Line deduplication may have left only part of an item, so 13 consecutive words of it are enough too, and so are
+    whole lines of it with five words or more.
+    """
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), search=Search(passage_words=13))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

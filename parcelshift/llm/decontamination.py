@@ -4,6 +4,9 @@ MinHash sees resemblance, and a short item hardly resembles the long document th
 "LSH Ensemble", sets are therefore partitioned by size. For each partition of the items, documents are cut into windows
 of that partition's upper size. A containment threshold then implies a least resemblance, from which follows how many
 permutations the partition needs. Whatever collides is verified on the full shingle sets of item and document.
+
+Passages of items form one more partition. They must be held whole, so there one shingle stands for each passage, the
+windows are single shingles, and no passage can be overlooked.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +41,23 @@ class Search:
     found only in documents that consist of just those words; null and wordless items are found nowhere.
     ``miss_rate`` bounds the chance of overlooking a pair right at the threshold. A benchmark of more than
     ``block_bytes`` is indexed and searched in blocks of about that size, one pass over the documents each.
+
+    With ``passage_words``, a document also holds an item if it has every shingle of one of the item's passages: any
+    that many consecutive words, or any consecutive whole lines with at least ``width`` words in all. This finds what is
+    left of an item in a text that has lost lines, and also any text that has such a passage by chance.
     """
 
     width: int = 5
     containment: float = 0.8
     miss_rate: float = 1e-9
     block_bytes: int = 16 << 20
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if not (self.width >= 1 and 0 < self.containment <= 1 and 0 < self.miss_rate < 1):
             raise ValueError(f"settings out of range: {self}")
+        if self.passage_words is not None and self.passage_words < self.width:
+            raise ValueError(f"a passage cannot be shorter than a shingle: {self}")
 
     def permutations(self, smallest_item: int, window: int) -> int:
         """A shared shingle collides when it is the least of its item and window together, wherever the others lie."""
@@ -115,7 +126,8 @@ def _matches(items: DataFrame, text_column: str, search: Search) -> Column:
 
 def _build_index(items: pa.Table, search: Search) -> dict:
     """The items' shingle sets, and per size partition their min-hashes in one sorted table."""
-    sets = shingles(*plain_words(items["text"].combine_chunks()), search.width).distinct()
+    texts = items["text"].combine_chunks()
+    sets = shingles(*plain_words(texts), search.width).distinct()
     sizes = sets.sizes
     windows = 1 << np.ceil(np.log2(np.maximum(sizes, _SMALLEST_WINDOW))).astype(np.int64)
     in_use, partitions = np.zeros(_FILTER_SLOTS, bool), []
@@ -127,23 +139,64 @@ def _build_index(items: pa.Table, search: Search) -> dict:
         keys = _bucket(np.arange(permutations)[:, None], least).ravel()
         order = np.argsort(keys)
         partitions.append((window, permutations, keys[order], members[order % len(members)].astype(np.int32)))
-    item_ids = items["item_id"].combine_chunks()
-    return {"item_ids": item_ids, "item_sets": tuple(sets), "in_use": in_use, "partitions": partitions}
+    return {
+        "item_ids": items["item_id"].combine_chunks(),
+        "item_sets": tuple(sets),
+        "in_use": in_use,
+        "partitions": partitions,
+        "passage_index": _index_passages(texts, search) if search.passage_words else None,
+    }
+
+
+def _index_passages(texts: pa.Array, search: Search) -> dict:
+    """The shingle that starts at each word of the items, and the passages in the order of their first shingle's key."""
+    line_lists = pc.split_pattern(texts, "\n")
+    lines, vocabulary = plain_words(line_lists.flatten())
+    item_bounds = lines.offsets[offsets_of(pc.list_value_length(line_lists).to_numpy())]
+    passages = _passages(item_bounds, np.unique(lines.offsets), search)
+    values = shingles(Runs(lines.values, item_bounds[[0, -1]]), vocabulary, search.width).values
+    least = min_hashes(Runs(values[passages[:, 0]], np.arange(len(passages) + 1)), 1)[0]
+    in_use = np.zeros(_FILTER_SLOTS, bool)
+    in_use[least % _FILTER_SLOTS] = True
+    order = np.argsort(least)
+    return {"values": values, "in_use": in_use, "keys": least[order].astype(np.int64), "passages": passages[order]}
+
+
+def _passages(item_bounds: np.ndarray, line_bounds: np.ndarray, search: Search) -> np.ndarray:
+    """Rows of first word, number of shingles and item. A run of lines that takes in another passage needs no row."""
+    sliding = ranges(item_bounds[:-1], np.maximum(np.diff(item_bounds) - search.passage_words + 1, 0))
+    line_starts = line_bounds[line_bounds + search.width <= line_bounds[-1]]
+    line_stops = line_bounds[np.searchsorted(line_bounds, line_starts + search.width)]
+    short = line_stops - line_starts < search.passage_words
+    starts = np.concatenate((sliding, line_starts[short]), dtype=np.int32)
+    stops = np.concatenate((sliding + search.passage_words, line_stops[short]), dtype=np.int32)
+    items = np.searchsorted(item_bounds[1:], starts, "right").astype(np.int32)
+    return np.column_stack((starts, stops - starts - search.width + 1, items))[stops <= item_bounds[items + 1]]
 
 
 def _search(
-    texts: pa.Array, search: Search, item_ids: pa.Array, item_sets: tuple, in_use: np.ndarray, partitions: list[tuple]
+    texts: pa.Array,
+    search: Search,
+    item_ids: pa.Array,
+    item_sets: tuple,
+    in_use: np.ndarray,
+    partitions: list[tuple],
+    passage_index: dict | None,
 ) -> pa.Array:
     documents, sets = shingles(*plain_words(texts), search.width), Runs(*item_sets)
     hits = [_collisions(documents, in_use, *partition[:3]) for partition in partitions]
+    quoted = Runs(np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64))
+    if passage_index:
+        quoted = _quoted_items(documents, **passage_index)
     needed = Fraction(str(search.containment))
     counts, items, shares = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)], [np.empty(0)]
-    for document in np.flatnonzero(sum(buckets.sizes for buckets in hits)):
+    for document in np.flatnonzero(sum(buckets.sizes for buckets in hits) + quoted.sizes):
         colliding = [_items_in(buckets.row(document), *partition[2:]) for buckets, partition in zip(hits, partitions)]
-        candidates = np.unique(np.concatenate(colliding))
+        candidates = np.unique(np.concatenate([*colliding, quoted.row(document)]))
         wanted = sets.take(candidates)
         shared = wanted.sums(_is_in(wanted.values, np.sort(documents.row(document))))
         held = shared * needed.denominator >= wanted.sizes * needed.numerator
+        held[np.searchsorted(candidates, quoted.row(document))] = True
         counts[document] = held.sum()
         items.append(candidates[held])
         shares.append(shared[held] / wanted.sizes[held])
@@ -151,6 +204,21 @@ def _search(
     return list_array(matches, offsets_of(counts))
 
 
+def _quoted_items(
+    documents: Runs, values: np.ndarray, in_use: np.ndarray, keys: np.ndarray, passages: np.ndarray
+) -> Runs:
+    """For each document, the items of which it has every shingle of some passage."""
+    hits = _collisions(documents, in_use, window=1, permutations=1, keys=keys)
+    counts, quoted = np.zeros_like(hits.sizes), [np.empty(0, np.int32)]
+    for document in np.flatnonzero(hits.sizes):
+        starts, sizes, items = _items_in(hits.row(document), keys, passages).T
+        wanted = Runs(values[ranges(starts, sizes)], offsets_of(sizes))
+        shared = wanted.sums(_is_in(wanted.values, np.sort(documents.row(document))))
+        quoted.append(np.unique(items[shared == sizes]))
+        counts[document] = len(quoted[-1])
+    return Runs(np.concatenate(quoted), offsets_of(counts))
+
+
 def _collisions(documents: Runs, in_use: np.ndarray, window: int, permutations: int, keys: np.ndarray) -> Runs:
     """For each document, the buckets of one size partition that any of its windows falls into."""
     n_windows = -(-documents.sizes // window)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import string
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -46,6 +47,28 @@ def test_whole_cut_and_scattered_items_match_a_comparison_with_all_items(spark,
     assert keeps_clashes(found)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3_000])
+def test_passages_match_a_comparison_with_all_stretches_of_words_and_lines(spark, block_bytes):
+    rng = random.Random(7)
+    items = [[words(rng, count) for count in counts] for counts in ((30,), (4, 14, 5), (2, 0, 3, 12, 4), (3,), (13, 9))]
+    benchmark = [(number, "\n".join(map(" ".join, lines))) for number, lines in enumerate(items)]
+    rows = [(text, ()) for text in ODD_TEXTS]
+    for (number, item), lines in zip(benchmark, items):
+        own, bounds = item.split(), {0, *accumulate(map(len, lines))}
+        for start, stop in combinations(range(len(own) + 1), 2):
+            text = f"{prose(rng, 9)} {' '.join(own[start:stop]).upper()}, {prose(rng, 9)}"
+            share = len(shingle_set(item) & shingle_set(text)) / len(shingle_set(item))
+            inside = [bound for bound in bounds if start <= bound <= stop] or [start]
+            has_passage = stop - start >= 13 or max(inside) - min(inside) >= 5
+            rows.append((text, ((number, share),) if has_passage or share >= 0.8 else ()))
+    docs = documents(spark, [(1, text) for text, _ in rows])
+    table = small_table(spark, [*benchmark, (91, None), (92, "\n?!\n")], BENCHMARK)
+    search = Search(passage_words=13, block_bytes=block_bytes)
+    found = find_contamination(docs, table, search=search).collect()
+    assert bag((row.text, tuple(map(tuple, row.matches))) for row in found) == bag(rows)
+    assert drop_contaminated(docs, table.limit(0), search=search).count() == len(rows)
+
+
 def test_dropping_needs_no_shuffle_and_copes_with_empty_tables_and_null_item_ids(spark):
     docs = with_clashes(documents(spark, [(1, "so a b c d e f it ends"), (2, "a b c d"), (3, None)]), "matches")
     benchmark = small_table(spark, [(None, "a b c d e f")], BENCHMARK)

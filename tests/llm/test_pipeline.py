@@ -41,6 +41,19 @@ def test_every_stage_takes_effect_and_odd_rows_pass(spark, tmp_path):
     assert len(tokens) == len(kept) and {row.doc_id for row in tokens if row.n_tokens == 0} == {82, 83}
 
 
+def test_an_item_is_still_found_after_its_repeated_middle_line_is_deleted(spark, tmp_path):
+    rng = random.Random(6)
+    items = [[prose(rng, count) for count in counts] for counts in ((20, 25, 3), (4, 27, 6))]
+    benchmark = [{"item_id": number, "text": "\n".join(lines)} for number, lines in enumerate(items)]
+    pq.write_table(pa.Table.from_pylist(benchmark), tmp_path / "benchmark.parquet")
+    texts = [f"{prose(rng, 60)} {item['text']} {prose(rng, 60)}" for item in benchmark * 2] + [prose(rng, 60)]
+
+    docs = corpus_pipeline.remove_repeated_lines(spark, documents(spark, list(enumerate(texts))), str(tmp_path))
+    shortened = dict(docs.collect())
+    assert all(lines[0] in shortened[n] and lines[1] not in shortened[n] for n, lines in enumerate(items, start=2))
+    assert corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path)).collect() == [(4, texts[4])]
+
+
 def test_every_stage_leaves_an_empty_table_empty(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), small_dir).collect() == []
