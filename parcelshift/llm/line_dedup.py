@@ -21,21 +21,27 @@ _CUT_TYPE = "struct<rest: string, n_lines: bigint, n_removed: bigint, spans: arr
 
 
 def dedup_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 1, min_chars: int = 20
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_lines: int = 1,
+    min_chars: int = 20,
+    frequent_copies: int = 10,
 ) -> DataFrame:
-    """Delete every maximal run of lines that also starts earlier in the corpus, if it is long enough.
+    """Delete every maximal run of lines that also starts earlier in the corpus, if it is long or frequent enough.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first copy always stays. A run
-    must have ``min_lines`` lines and ``min_chars`` characters: a short line like "Yes." goes only as part of a longer
-    repeat. Lines end at line feeds and are compared without surrounding white space. Blank lines neither match nor
-    interrupt a run, and go only from the inside of one.
+    must have ``min_lines`` lines and ``min_chars`` characters, so that a chance repeat like "Yes." stays. Lines that
+    occur ``frequent_copies`` times or more in the corpus are boilerplate, and a run of them may have fewer characters.
+    Lines end at line feeds and are compared without surrounding white space. Blank lines neither match nor interrupt a
+    run, and go only from the inside of one.
 
     Every row comes back with its text shortened, and with ``n_lines`` and ``n_removed`` (lines that are not blank)
     and ``removed_spans`` (half-open ranges of all lines, from 0); these replace columns of the same names. Null and
     empty texts stay as they are, and texts of any length are indexed whole. Null ids come last, a hash of the text
     orders rows with one id, and rows that agree in id and text are one document and get equal results.
     """
-    cut = _cut(docs, id_column, text_column, min_lines, min_chars)
+    cut = _cut(docs, id_column, text_column, min_lines, min_chars, frequent_copies)
     report = {"n_lines": F.col("cut.n_lines"), "n_removed": F.col("cut.n_removed"), "removed_spans": F.col("cut.spans")}
     return unpack(cut, {text_column: F.col("rest"), **report})
 
@@ -47,12 +53,13 @@ def drop_repeated_lines(
     length_column: str = "n_chars",
     min_lines: int = 1,
     min_chars: int = 20,
+    frequent_copies: int = 10,
 ) -> DataFrame:
     """Apply ``dedup_lines`` and keep the columns as they are. Documents that lose all their lines go.
 
     Where a text changed, ``length_column`` is counted again, if the table has it.
     """
-    cut = _cut(docs, id_column, text_column, min_lines, min_chars)
+    cut = _cut(docs, id_column, text_column, min_lines, min_chars, frequent_copies)
     results = {text_column: F.col("rest")}
     if length_column in docs.columns:
         length = F.length("cut.rest").cast(docs.schema[length_column].dataType)
@@ -60,7 +67,9 @@ def drop_repeated_lines(
     return unpack(cut.filter("cut.n_removed = 0 OR cut.n_removed < cut.n_lines"), results)
 
 
-def _cut(docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_chars: int) -> DataFrame:
+def _cut(
+    docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_chars: int, frequent_copies: int
+) -> DataFrame:
     """Each document as the struct ``row``, with what was ``cut`` and the ``rest``. Only this last join moves texts."""
     key = document_key(id_column, text_column)
     hashes = over_texts(text_column, lambda: _hash_lines, "array<binary>")
@@ -72,7 +81,8 @@ def _cut(docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_
             .withColumn("doc", F.monotonically_increasing_id())
         )
         repeats = earlier_repeats(sequences, save)
-        runs = repeats.groupBy("doc").agg(F.expr("collect_list(array(at, at + length)) AS runs"))
+        repeats = repeats.withColumn("frequent", (F.col("copies") >= frequent_copies).cast("int"))
+        runs = repeats.groupBy("doc").agg(F.expr("collect_list(array(at, at + length, frequent)) AS runs"))
         runs = materialize(runs.join(sequences, "doc").select("key", "runs"))
     text = F.col("row")[text_column]
     cut = over_texts(text, lambda: partial(_cut_block, min_lines=min_lines, min_chars=min_chars), _CUT_TYPE, "runs")
@@ -93,13 +103,19 @@ def _cut_block(texts: pa.Array, runs: pa.Array, min_lines: int, min_chars: int)
 
 
 def _cut_text(text: str, runs: list[list[int]], min_lines: int, min_chars: int) -> tuple:
-    """``runs`` are ranges of the lines that are not blank. The text that is left is null if nothing was cut."""
+    """``runs`` are ranges of the lines that are not blank, each with whether its first line is frequent.
+
+    The text that is left is null if nothing was cut.
+    """
     lines = text.split("\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
     chars_before = [0, *accumulate(len(lines[number].strip()) for number in filled)]
     merged: list[list[int]] = []
-    for start, stop in sorted(runs):
-        if stop - start >= min_lines and chars_before[stop] - chars_before[start] >= min_chars:
+    frequent = {start for start, _, is_frequent in runs if is_frequent}
+    for start, stop, _ in sorted(runs):
+        if chars_before[stop] - chars_before[start] < min_chars:
+            stop = next((at for at in range(start, stop) if at not in frequent), stop)
+        if stop - start >= max(min_lines, 1):
             if merged and start <= merged[-1][1]:
                 merged[-1][1] = max(merged[-1][1], stop)
             else:

@@ -18,7 +18,7 @@ from parcelshift.operators.joins import lookup
 from parcelshift.operators.ranking import with_position
 from parcelshift.sources.scratch import Save
 
-_SWEPT = "rank long, symbol long, doc long, at int, lcp int, length int, open boolean"
+_SWEPT = "rank long, symbol long, copies long, doc long, at int, lcp int, length int, open boolean"
 
 
 def earlier_repeats(sequences: DataFrame, save: Save, block_ranks: int = 1 << 14) -> DataFrame:
@@ -26,11 +26,12 @@ def earlier_repeats(sequences: DataFrame, save: Save, block_ranks: int = 1 << 14
 
     ``sequences`` has a distinct ``doc`` and its ``symbols``, which are binary hashes. A position without such a run has
     no row. Any position may have a second row with a shorter run. No task sorts or sweeps more than ``block_ranks``
-    ranks of the suffix array, or a summary of each such block, however often a symbol occurs.
+    ranks of the suffix array, or a summary of each such block, however often a symbol occurs. ``copies`` is how often
+    the position's own symbol occurs in all sequences.
     """
     suffixes = sort_suffixes(_repeated_symbols(sequences, save), save, block_ranks)
     entries = save(
-        suffixes.groupBy("rank", "symbol", "length", "known")
+        suffixes.groupBy("rank", "symbol", "copies", "length", "known")
         .agg(*named(size="count(*)", first="min(struct(doc, at))"))
         .select("*", "first.*")
         .drop("first")
@@ -39,10 +40,10 @@ def earlier_repeats(sequences: DataFrame, save: Save, block_ranks: int = 1 << 14
     later_equals = lookup(suffixes, firsts, ["rank"], "inner").filter("struct(doc, at) != first")
 
     array = entries.join(common_prefixes(entries, suffixes, save), "rank", "left").fillna(0, ["lcp"])
-    array = array.selectExpr("rank", "symbol", "doc", "at", "lcp", f"rank DIV {block_ranks} AS block")
+    array = array.selectExpr("rank", "symbol", "copies", "doc", "at", "lcp", f"rank DIV {block_ranks} AS block")
     within_blocks = save(array.groupBy("block").applyInArrow(_sweep_intervals, _SWEPT))
     across_blocks = within_blocks.filter("open").groupBy("symbol").applyInArrow(_sweep_intervals, _SWEPT)
-    found = (rows.select("doc", "at", "length") for rows in (later_equals, within_blocks, across_blocks))
+    found = (rows.select("doc", "at", "length", "copies") for rows in (later_equals, within_blocks, across_blocks))
     return reduce(DataFrame.union, found).filter("length > 0")
 
 
@@ -53,7 +54,7 @@ def sort_suffixes(suffixes: DataFrame, save: Save, block_ranks: int) -> DataFram
     those still tied are ranked again, and a stretch without any is set aside. ``known`` is the step at which a rank
     parted from the one before it, so the two share at least that many symbols and fewer than twice as many.
     """
-    place = ("doc", "at", "symbol", "length")
+    place = ("doc", "at", "symbol", "copies", "length")
     stretch = Window.partitionBy("doc", F.col("at") + F.col("length"))
     rows = suffixes.selectExpr(*place, "symbol AS rank", "0 AS known", "true AS tied")
     finished, step = [], 1
@@ -113,17 +114,17 @@ def common_prefixes(entries: DataFrame, suffixes: DataFrame, save: Save) -> Data
 
 
 def _repeated_symbols(sequences: DataFrame, save: Save) -> DataFrame:
-    """The positions of symbols that recur, with the symbol's id and the ``length`` of the suffix that starts there.
+    """The positions of symbols that recur, with the symbol's id and ``copies`` and the ``length`` of the suffix.
 
     The id is the number of such positions with a smaller hash, which is the suffix's rank by its first symbol.
     """
     positions = sequences.select("doc", F.posexplode("symbols").alias("at", "hash"))
     counts = save(positions.groupBy("hash").count().filter("count > 1"))
     ids = with_position(counts, [], ["hash"], F.substring(F.hex("hash"), 1, 3), weight="count")
-    repeated = lookup(positions, ids.selectExpr("hash", "position AS symbol"), ["hash"], "inner")
+    repeated = lookup(positions, ids.selectExpr("hash", "position AS symbol", "count AS copies"), ["hash"], "inner")
     stretch = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at"))
     length = F.max("at").over(Window.partitionBy("doc", "stretch")) - F.col("at") + 1
-    return repeated.withColumn("stretch", stretch).select("doc", "at", "symbol", length.alias("length"))
+    return repeated.withColumn("stretch", stretch).select("doc", "at", "symbol", "copies", length.alias("length"))
 
 
 def _sweep_intervals(entries: pa.Table) -> pa.Table:
@@ -140,7 +141,7 @@ def _sweep_intervals(entries: pa.Table) -> pa.Table:
     is_open = depths < np.maximum(np.minimum.accumulate(lcp), np.minimum.accumulate(lcp_with_next[::-1])[::-1])
     between_open = lcp.copy()
     between_open[is_open] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(is_open)[:-1] + 1))
-    kept = {name: entries[name] for name in ("rank", "symbol", "doc", "at")}
+    kept = {name: entries[name] for name in ("rank", "symbol", "copies", "doc", "at")}
     return pa.table(kept | {"lcp": between_open, "length": depths, "open": is_open})
 
 

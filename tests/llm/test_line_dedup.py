@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def test_later_copies_go_and_short_lines_only_as_part_of_a_run(spark):
     assert (second.n_lines, second.n_removed, second.removed_spans) == (4, 2, [(2, 5)]) and keeps_clashes(found)
 
 
+def test_short_lines_go_once_they_are_frequent(spark):
+    texts = [f"Share\nYes.\nown {n}\nTop" for n in range(9)] + ["Top\nown\n Share "]
+    wanted = [texts[0], *(f"Yes.\nown {n}" for n in range(1, 9)), "own"]
+    found = dedup_lines(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == list(enumerate(wanted))
+    assert sum(row.n_removed for row in found) == 18
+
+
 def test_tied_ids_keep_one_copy_and_emptied_documents_go(spark):
     docs = documents(spark, [(1, f"{NOTICE}\na"), (1, f"b\n{NOTICE}"), (2, NOTICE), (3, None), (4, "")])
     docs = with_clashes(docs.withColumn("n_chars", F.length("text").cast("long")))
@@ -70,7 +79,10 @@ def test_the_query_matches_a_comparison_of_all_suffixes(spark, small_dir):
         return [line.strip() for line in text.split("\n") if line.strip()]
 
     lines, gone = [lines_of(doc["text"]) for doc in docs], set()
+    copies = Counter(line for own in lines for line in own)
     for (doc, at), length in longest_earlier_runs(lines).items():
+        if copies[lines[doc][at]] >= 10:
+            gone.add((doc, at))
         if len("".join(lines[doc][at : at + length])) >= 20:
             gone.update((doc, at + step) for step in range(length))
     wanted = {
