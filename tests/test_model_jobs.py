@@ -1,6 +1,7 @@
 """Jobs that fit models, with their default settings, against plain NumPy versions or held-out accuracy."""
 
 import hashlib
+import pickle
 from dataclasses import replace
 from datetime import date
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from parcelshift import Estimation
@@ -220,3 +222,26 @@ def test_state_covariates_remove_confounding_by_state_from_plain_fact_files(spar
         assert row.raw_difference > 2 and abs(row.estimate - effect) < 4 * row.std_error < 0.15
     export = StudyFolder(spark, study, str(tmp_path)).results("model_table")
     assert "state_ca" in spark.read.csv(str(export), header=True).columns
+
+
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The size of each result that the passes over the training blocks bring back from the executors."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def with_few_trees(study):
+    return replace(study, estimation=replace(study.estimation, outcome_trees=3, propensity_trees=3))
+
+
+def test_custom_covariate_effects_collect_splits_and_no_histograms(spark, data, collected_bytes):
+    custom_covariate_effects(spark, data, with_few_trees(STATE_STUDY))
+    assert 0 < sum(collected_bytes) < 200_000
