@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelshift import Estimation
 from parcelshift.definitions import compose, definition
 from parcelshift.jobs import effects, tuning
-from parcelshift.jobs.study import STATE_STUDY, custom_covariate_effects
+from parcelshift.jobs.study import STATE_STUDY, custom_covariate_effects, estimate_effects
 from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.plans import analysis
 from parcelshift.plans.model_table import METRICS, covariates
@@ -245,3 +245,15 @@ def with_few_trees(study):
 def test_custom_covariate_effects_collect_splits_and_no_histograms(spark, data, collected_bytes):
     custom_covariate_effects(spark, data, with_few_trees(STATE_STUDY))
     assert 0 < sum(collected_bytes) < 200_000
+
+
+@pytest.fixture
+def output_with_facts(spark, data, tmp_path):
+    folder = StudyFolder(spark, SAMPLE_STUDY, str(tmp_path))
+    folder.save_periods(folder.order_facts, data.saved_facts)
+    return str(tmp_path)
+
+
+def test_estimate_effects_collects_splits_and_no_histograms(spark, data, output_with_facts, collected_bytes):
+    estimate_effects(spark, data, with_few_trees(SAMPLE_STUDY), output_with_facts)
+    assert 0 < sum(collected_bytes) < 200_000
