@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelshift import Estimation
 from parcelshift.definitions import compose, definition
 from parcelshift.jobs import effects, tuning
-from parcelshift.jobs.study import STATE_STUDY, custom_covariate_effects, estimate_effects
+from parcelshift.jobs.study import STATE_STUDY, custom_covariate_effects, estimate_effects, run_study
 from parcelshift.jobs.study_folder import StudyFolder
 from parcelshift.plans import analysis
 from parcelshift.plans.model_table import METRICS, covariates
@@ -257,3 +257,8 @@ def output_with_facts(spark, data, tmp_path):
 def test_estimate_effects_collects_splits_and_no_histograms(spark, data, output_with_facts, collected_bytes):
     estimate_effects(spark, data, with_few_trees(SAMPLE_STUDY), output_with_facts)
     assert 0 < sum(collected_bytes) < 200_000
+
+
+def test_a_study_collects_splits_and_no_histograms(spark, data, output_with_facts, collected_bytes):
+    run_study(spark, data, with_few_trees(SAMPLE_STUDY), output_with_facts, mode="model")
+    assert 0 < sum(collected_bytes) < 200_000
