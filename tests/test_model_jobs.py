@@ -17,6 +17,7 @@ from parcelshift.definitions import compose, definition
 from parcelshift.jobs import effects, tuning
 from parcelshift.jobs.study import STATE_STUDY, custom_covariate_effects, estimate_effects, run_study
 from parcelshift.jobs.study_folder import StudyFolder
+from parcelshift.learners import blocks
 from parcelshift.plans import analysis
 from parcelshift.plans.model_table import METRICS, covariates
 from parcelshift.sample import SAMPLE_STUDY
@@ -262,3 +263,9 @@ def test_estimate_effects_collects_splits_and_no_histograms(spark, data, output_
 def test_a_study_collects_splits_and_no_histograms(spark, data, output_with_facts, collected_bytes):
     run_study(spark, data, with_few_trees(SAMPLE_STUDY), output_with_facts, mode="model")
     assert 0 < sum(collected_bytes) < 200_000
+
+
+def test_boosted_crossfit_collects_no_histograms_when_they_are_shuffled(spark, data, collected_bytes, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_UNSHUFFLED_ROWS", 0)
+    effects.boosted_crossfit(spark, data, with_few_trees(SAMPLE_STUDY))
+    assert 0 < sum(collected_bytes) < 200_000
