@@ -269,3 +269,8 @@ def test_boosted_crossfit_collects_no_histograms_when_they_are_shuffled(spark, d
     monkeypatch.setattr(blocks, "_MAX_UNSHUFFLED_ROWS", 0)
     effects.boosted_crossfit(spark, data, with_few_trees(SAMPLE_STUDY))
     assert 0 < sum(collected_bytes) < 200_000
+
+
+def test_effects_on_the_treated_collect_splits_and_hessians_but_no_histograms(spark, data, collected_bytes):
+    effects.estimate_effects_on_treated(spark, data, with_few_trees(effects.ON_TREATED_STUDY))
+    assert 0 < sum(collected_bytes) < 1_000_000
