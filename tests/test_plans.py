@@ -6,15 +6,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from parcelshift.jobs import audits, comparisons, demand, events, network, tuning
+from parcelshift.definitions import definition
+from parcelshift.jobs import audits, comparisons, demand, events, network, study, tuning
 from parcelshift.operators.joins import lookup
+from parcelshift.plans import study_plan
 from parcelshift.plans.packages import main_invoice_lines
 from parcelshift.plans.study_plan import StudyPlan
-from parcelshift.sample import SAMPLE_STUDY
+from parcelshift.sample import SAMPLE_STUDY, WEEKLY_SAMPLE_STUDY
 from parcelshift.session import session_settings
 from parcelshift.settings import Period
 from parcelshift.sources.scratch import materialize
 from parcelshift.sources.tables import Sources
+from tests.comparing import assert_same_rows, run_sql
 from tests.tables import sources_of
 from tests.three_orders import TABLES, shipment
 
@@ -64,6 +67,26 @@ def test_order_costs_shuffle_each_source_once(spark, small_dir, plan_of):
     assert leading_keys == ["order_id"] * 2 + ["product_part_number"] * 2 + ["tracking_number"] * 4
 
 
+def test_rows_are_dealt_out_before_they_are_copied_into_weeks(spark, small_dir, plan_of):
+    plan = plan_of(StudyPlan.of(spark, small_dir, WEEKLY_SAMPLE_STUDY).weekly_order_costs)
+    dealt_by = set(re.findall(r"hashpartitioning\(tracking_number#\d+, (\w+).*REBALANCE", plan))
+    assert dealt_by >= {"order_placed_dttm", "charge_date", "ship_date"}
+    pushed = set(re.findall(r"GreaterThanOrEqual\((\w+)", plan))
+    assert pushed == {"batch_dttm", "order_placed_dttm", "invoice_date", "ship_date"}
+    assert "invoice_note" not in plan and "product_name" not in plan
+
+
+def test_weekly_facts_take_as_many_tasks_as_their_packages_need(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(study_plan, "_PACKAGES_PER_TASK", 700)
+    one_partition = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with session_settings(spark, SMALL_PARTITIONS | one_partition):
+        settings = spark.conf.getAll
+        facts = study.weekly_order_facts(spark, small_dir)
+        assert spark.conf.getAll == settings
+    assert len(facts.inputFiles()) > len(WEEKLY_SAMPLE_STUDY.periods)
+    assert_same_rows(facts, run_sql(definition("weekly_order_facts"), small_dir))
+
+
 def test_undated_invoices_enter_only_the_weeks_of_their_packages(spark):
     history = [dict(shipment_tracking_number=name, amount=5.0) for name in ("U", "U", "older", "oldest")]
     tables = dict(locations=TABLES["locations"], shipment_lines=[shipment("U", 1, "FIRST", 1)], usps_invoices=history)
